@@ -1,0 +1,31 @@
+"""File metadata on whatever file system Spark itself can reach."""
+
+from pyspark.sql import SparkSession
+
+
+class Files:
+    """A thin handle on the Hadoop file system that holds ``location``."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self, path: str) -> bool:
+        return self._system.exists(self._path(path))
+
+    def matches(self, pattern: str) -> bool:
+        """Whether a path, or a glob of paths, names anything."""
+        return self.exists(pattern) or bool(self._system.globStatus(self._path(pattern)))
+
+    def names(self, folder: str) -> list[str]:
+        """The sorted names of a folder's entries. A missing folder has none."""
+        if not self.exists(folder):
+            return []
+        return sorted(status.getPath().getName() for status in self._system.listStatus(self._path(folder)))
+
+    def touch(self, path: str) -> None:
+        """Create an empty file, and fail if it is there already."""
+        self._system.create(self._path(path), False).close()
+
+    def remove(self, path: str) -> None:
+        self._system.delete(self._path(path), True)
