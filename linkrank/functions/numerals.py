@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_MAX_DIGITS = 17
+# This many significant digits identify any double.
+_DIGITS = 17
 
 
 def numeral(score: Column) -> Column:
@@ -13,14 +14,22 @@ def numeral(score: Column) -> Column:
     tiny numbers and small powers of two. Only those take the slow search.
     """
     small_power_of_two = (score < 1e-3) & (score == F.pow(2.0, F.rint(F.log2(score))))
-    suspect = (score >= 1e15) | (score < 1e-307) | small_power_of_two
-    return F.coalesce(F.when(suspect, _shortest_scientific(score)), score.cast("string"))
+    suspect = (score > 0) & (score < float("inf")) & ((score >= 1e15) | (score < 1e-307) | small_power_of_two)
+    return F.when(suspect, _shortest_scientific(score)).otherwise(score.cast("string"))
 
 
 def _shortest_scientific(score: Column) -> Column:
-    spellings = F.transform(
-        F.sequence(F.lit(0), F.lit(_MAX_DIGITS - 1)),
-        lambda decimals: F.printf(F.format_string("%%#.%de", decimals), score),
-    )
-    shortest = F.get(F.filter(spellings, lambda spelling: spelling.cast("double") == score), 0)
-    return F.regexp_replace(F.replace(shortest, F.lit(".e"), F.lit(".0e")), r"e\+?(-?)0*", "E$1")
+    """Cut the digits off at every place, from the first on, and take the first number that reads back as ``score``."""
+    scientific = F.format_string(f"%.{_DIGITS - 1}e", score)
+    digits = F.replace(F.substring_index(scientific, "e", 1), F.lit(".")).cast("long")
+    exponent = F.substring_index(scientific, "e", -1).cast("int") - (_DIGITS - 1)
+
+    def nearest_down_and_up(unit: Column) -> Column:
+        down = digits - digits % unit
+        return F.array(F.when(2 * (digits % unit) < unit, down), down + unit, down)
+
+    units = F.transform(F.sequence(F.lit(_DIGITS - 1), F.lit(0)), lambda power: F.pow(10.0, power).cast("long"))
+    candidates = F.flatten(F.transform(units, nearest_down_and_up))
+    shortest = F.filter(candidates, lambda number: F.concat(number, F.lit("E"), exponent).cast("double") == score)[0]
+    mantissa = F.regexp_replace(shortest.cast("string"), r"^(\d)(\d+?)0*$", "$1.$2")
+    return F.concat(mantissa, F.lit("E"), exponent + F.length(shortest) - 1)

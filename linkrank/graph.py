@@ -1,47 +1,57 @@
 """A link graph laid out for iterative jobs.
 
-Terms are replaced by 64-bit ids. Edges are partitioned by source and vertices by id, once. An iteration then joins
-the two where they lie, and its only shuffle carries sums that each task has already combined per target. The edges of
-a page with very many links are spread over several partitions.
+Terms are replaced by 64-bit ids, and each page's links are packed into one row that is partitioned by its id, once. An
+iteration joins its state with those rows where they lie, and its only shuffle carries values that each task has
+already combined per target. A page with very many links gets several rows, of bounded size, in different partitions.
 """
 
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.operators.ids import TermIds
 from linkrank.operators.links import count_ends, link_pairs, links_and_subjects
-from linkrank.plans.lineage import checkpoint, checkpoint_with
+from linkrank.plans.lineage import cached, checkpoint, checkpoint_with
 from linkrank.plans.partitioning import co_partitioned
 from linkrank.plans.skew import SHARD, HotKeys
 
 
 @dataclass(frozen=True)
 class Edges:
-    """Rows of ``(src, dst, ...)``, partitioned by ``src`` and, for hubs, by shard."""
+    """Distinct edges, packed by source.
+
+    ``table`` has one row per source ``id``, or per shard of a hub, and is partitioned by that. ``dst`` and the edges'
+    other ``values`` are parallel arrays in it.
+    """
 
     table: DataFrame
     hubs: HotKeys
+    values: tuple[str, ...]
 
     @classmethod
-    def lay_out(cls, rows: DataFrame, max_degree: int | None = None) -> "Edges":
-        """Partition and checkpoint distinct edges. A known bound on the out-degree can save the search for hubs."""
-        hubs = HotKeys.find(rows, "src", at_most=max_degree)
-        keys = hubs.join_keys
-        return cls(checkpoint(hubs.spread(rows).repartition(*keys).sortWithinPartitions(*keys)), hubs)
+    def lay_out(cls, rows: DataFrame, hubs: HotKeys | None = None, max_degree: int | None = None) -> "Edges":
+        """Pack and checkpoint rows of ``(src, dst, ...)``.
 
-    @property
+        The sources that need shards are counted, unless the caller knows them as ``hubs`` on ``id``, or knows a
+        ``max_degree`` that rules them out.
+        """
+        hubs = hubs or HotKeys.find(rows.selectExpr("src AS id"), "id", at_most=max_degree)
+        values = tuple(name for name in rows.columns if name not in ("src", "dst"))
+        return cls(checkpoint(_pack(rows, hubs, values)), hubs, values)
+
+    @cached_property
     def rows(self) -> DataFrame:
-        return self.table.drop(SHARD)
+        """One ``(src, dst, ...)`` per edge."""
+        return self._unpack(self.table, [])
 
     def send(self, state: DataFrame) -> DataFrame:
-        """Join each row of ``state`` with the edges that leave its ``id``."""
-        senders = self.hubs.replicate(state.withColumnRenamed("id", "src"))
-        sent = self.table.join(senders, self.hubs.join_keys)
-        return sent.drop(SHARD) if self.hubs.hashes else sent
+        """Give the other columns of each row of ``state`` to the edges that leave its ``id``."""
+        joined = self.table.join(self.hubs.replicate(state), self.hubs.join_keys)
+        return self._unpack(joined, [name for name in state.columns if name != "id"])
 
     def gather(self, state: DataFrame, *aggregates: Column) -> DataFrame:
         """Send ``state`` along the edges and aggregate it per receiving ``id``."""
@@ -49,41 +59,70 @@ class Edges:
 
     @contextmanager
     def cached(self) -> Iterator["Edges"]:
-        with _cached(self.table):
+        with cached(self.table):
             yield self
 
+    def _unpack(self, packed: DataFrame, kept: list[str]) -> DataFrame:
+        edges = f"inline(arrays_zip(dst, {', '.join(self.values)}))" if self.values else "explode(dst) AS dst"
+        return packed.selectExpr("id AS src", edges, *kept)
+
 
 @dataclass(frozen=True)
 class Graph:
-    """Vertices and distinct edges with numeric ids. Use it only inside the ``open_graph`` block that made it.
+    """All pages with their links. Use it only inside the ``open_graph`` block that made it.
 
-    ``vertices`` has ``id``, ``node``, ``out_degree``, ``out_weight`` and ``has_inlinks``. ``edges`` has ``src``,
-    ``dst`` and ``weight``. The two ``max_`` fields are upper bounds, since they count repeats.
+    ``table`` is laid out as that of ``Edges``, with the arrays ``dst`` and ``weight``. It has rows for pages without
+    links too, and repeats the page's ``node``, ``out_degree``, ``out_weight`` and ``n_rows_in`` in each. The last,
+    ``n_links`` and the two ``max_`` fields count repeated links, so they are upper bounds for the distinct ones.
     """
 
-    vertices: DataFrame
-    edges: Edges
+    table: DataFrame
+    hubs: HotKeys
     n_pages: int
+    n_links: int
     max_in_degree: int
     max_out_degree: int
 
+    @cached_property
+    def vertices(self) -> DataFrame:
+        """One row per page, without its links, partitioned by ``id``."""
+        vertices = self.once_per_page(self.table.drop("dst", "weight"))
+        return checkpoint(vertices.repartition("id")) if self.hubs.hashes else vertices
+
+    @cached_property
+    def edges(self) -> Edges:
+        """The distinct links, without weights."""
+        return Edges(self.table.select(*self.hubs.join_keys, "dst"), self.hubs, ())
+
+    def once_per_page(self, rows: DataFrame) -> DataFrame:
+        """Keep one of the rows that a hub has in ``table``, or in a projection of it."""
+        return rows.where(self.hubs.is_first_shard()).drop(SHARD) if self.hubs.hashes else rows
+
+    def join_pages(self, values: DataFrame) -> DataFrame:
+        """``table`` with the columns of ``values``, which has at most one row per ``id``. The links do not move."""
+        return self.table.join(self.hubs.replicate(values), self.hubs.join_keys, "left")
+
     def popular_targets(self) -> HotKeys:
         """The hot keys of a join of the edges on ``dst``."""
-        return HotKeys.find(self.edges.rows, "dst", at_most=self.max_in_degree)
+        targets = self.vertices.selectExpr("id AS dst", "n_rows_in")
+        return HotKeys.from_counts(targets, "dst", "n_rows_in", at_most=self.max_in_degree)
 
     def reversed_edges(self) -> Edges:
         """The edges turned around, for sending from targets to sources."""
-        return Edges.lay_out(self.edges.rows.selectExpr("dst AS src", "src AS dst"), self.max_in_degree)
+        hubs = HotKeys.from_counts(self.vertices, "id", "n_rows_in", at_most=self.max_in_degree)
+        return Edges.lay_out(self.edges.rows.selectExpr("dst AS src", "src AS dst"), hubs)
 
     def neighbours(self) -> Edges:
         """Both directions of every pair of different linked pages. ``mutual`` says that each links to the other."""
         pairs = (
             self.edges.rows.where("src != dst")
-            .selectExpr("inline(array(struct(src, dst), struct(dst AS src, src AS dst)))")
+            .selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
             .groupBy("src", "dst")
             .agg(F.expr("count(*) = 2 AS mutual"))
         )
-        return Edges.lay_out(pairs, self.max_in_degree + self.max_out_degree)
+        degrees = self.vertices.selectExpr("id", "n_rows_in + out_degree AS degree")
+        hubs = HotKeys.from_counts(degrees, "id", "degree", at_most=self.max_in_degree + self.max_out_degree)
+        return Edges.lay_out(pairs, hubs)
 
     def identified(self, rows: DataFrame) -> DataFrame:
         """Replace ``node`` by ``id`` in a table with few rows per node, and leave out nodes that are no pages."""
@@ -93,9 +132,12 @@ class Graph:
         """Replace ``id`` by ``node`` in a table with few rows per id. The checkpointed result outlives the graph."""
         return checkpoint(self.vertices.select("id", "node").join(rows, "id").drop("id"))
 
-    def with_attributes(self, attributes: DataFrame) -> "Graph":
-        """Add the columns of a table with at most one row per ``id`` to the vertices. Missing values are null."""
-        return replace(self, vertices=checkpoint(self.vertices.join(attributes, "id", "left")))
+    @contextmanager
+    def with_attributes(self, attributes: DataFrame) -> Iterator["Graph"]:
+        """Add the columns of a table with at most one row per ``id`` to the pages. Missing values are null."""
+        table = checkpoint(self.join_pages(attributes))
+        with cached(table):
+            yield replace(self, table=table)
 
 
 def open_link_graph(triples: DataFrame, predicate: str) -> AbstractContextManager[Graph]:
@@ -115,30 +157,51 @@ def open_graph(links: DataFrame, pages: DataFrame | None = None) -> Iterator[Gra
     pages, size = checkpoint_with(
         count_ends(links) if pages is None else pages,
         {
-            "n_pages": F.count("*"),
+            "n_pages": F.expr("count(*)"),
             "n_links": F.expr("coalesce(sum(out_degree), 0)"),
-            "max_in": F.expr("coalesce(max(in_degree), 0)"),
-            "max_out": F.expr("coalesce(max(out_degree), 0)"),
+            "max_in_degree": F.expr("coalesce(max(in_degree), 0)"),
+            "max_out_degree": F.expr("coalesce(max(out_degree), 0)"),
         },
     )
     with co_partitioned(links.sparkSession, size["n_pages"] + size["n_links"]):
-        ids = TermIds.number(pages.withColumn("has_inlinks", F.expr("in_degree > 0")).drop("in_degree", "out_degree"))
-        weight = F.sum("weight") if "weight" in links.columns else F.count("*")
-        encoded = ids.encode(links.where("dst IS NOT NULL"), "src", "dst")
-        edges = Edges.lay_out(encoded.groupBy("src", "dst").agg(weight.alias("weight")), size["max_out"])
-        with edges.cached():
-            totals = edges.table.groupBy(F.expr("src AS id")).agg(
-                F.expr("count(*) AS out_degree"), F.expr("sum(weight) AS out_weight")
-            )
-            vertices = checkpoint(ids.table.join(totals, "id", "left").fillna(0, ["out_degree", "out_weight"]))
-            with _cached(vertices):
-                yield Graph(vertices, edges, size["n_pages"], size["max_in"], size["max_out"])
+        ids = TermIds.number(pages.selectExpr("node", "in_degree AS n_rows_in", "out_degree AS n_rows_out"))
+        hubs = HotKeys.from_counts(ids.table, "id", "n_rows_out", at_most=size["max_out_degree"])
+        weight = F.expr("sum(weight) AS weight" if "weight" in links.columns else "count(*) AS weight")
+        edges = ids.encode(links.where("dst IS NOT NULL"), "src", "dst").groupBy("src", "dst").agg(weight)
+        table = _attach(ids.table.drop("n_rows_out"), _pack(edges, hubs, ("weight",)), hubs)
+        with cached(table):
+            yield Graph(table, hubs, **size)
+
+
+def _pack(edges: DataFrame, hubs: HotKeys, values: tuple[str, ...]) -> DataFrame:
+    keys, lists = hubs.join_keys, ("dst", *values)
+    return (
+        hubs.spread(edges.withColumnRenamed("src", "id"))
+        .repartition(*keys)
+        .sortWithinPartitions(*keys)
+        .groupBy(*keys)
+        .agg(F.expr(f"collect_list(struct({', '.join(lists)})) AS edges"))
+        .selectExpr(*keys, *(f"edges.{name} AS {name}" for name in lists))
+    )
 
 
-@contextmanager
-def _cached(frame: DataFrame) -> Iterator[None]:
-    frame.persist()
-    try:
-        yield
-    finally:
-        frame.unpersist()
+def _attach(pages: DataFrame, packed: DataFrame, hubs: HotKeys) -> DataFrame:
+    """Give each page its links and their totals. Only those of the hubs, ``MAX_HOT_KEYS`` rows at most, are broadcast."""
+    shards = checkpoint(
+        hubs.replicate(pages)
+        .join(packed, hubs.join_keys, "left")
+        .selectExpr(
+            "* EXCEPT (dst)",
+            "coalesce(dst, array()) AS dst",
+            "bigint(coalesce(array_size(dst), 0)) AS out_degree",
+            "coalesce(aggregate(weight, 0d, (total, one) -> total + one), 0) AS out_weight",
+        )
+    )
+    if not hubs.hashes:
+        return shards
+    totals = checkpoint(shards.where(hubs.is_hot()).groupBy("id").sum("out_degree", "out_weight"))
+    return checkpoint(
+        shards.join(F.broadcast(totals.toDF("id", "degree", "total")), "id", "left")
+        .withColumns({"out_degree": F.coalesce("degree", "out_degree"), "out_weight": F.coalesce("total", "out_weight")})
+        .drop("degree", "total")
+    )

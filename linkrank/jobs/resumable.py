@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.graph import Graph, open_link_graph
-from linkrank.ranking.iteration import first_state, stepper
+from linkrank.plans.lineage import checkpoint
+from linkrank.ranking.iteration import first_ranks, next_ranks
 from linkrank.ranking.methods import DAMPING, classic
 from linkrank.sources.versions import SnapshotTable
 
@@ -36,21 +37,19 @@ def resumable_pagerank(
         options = f"predicate={predicate} iterations={iterations} scale_teleport={scale_teleport} damping={damping}"
         _claim(SnapshotTable(spark, f"{work_dir}/signature", "signature string"), graph, options)
         resumed_after = saved.version() or 0
-        first, step = first_state(graph, methods), stepper(graph, methods)
-
-        def current_state() -> DataFrame:
-            return first if saved.version() is None else first.drop("rank").join(saved.read(), "id")
-
+        pages = graph.join_pages(saved.read()) if resumed_after else first_ranks(graph, methods)
         for iteration in range(resumed_after + 1, iterations + 1):
-            saved.publish(step(current_state(), onto=first).select("id", "rank"), iteration)
+            advanced = next_ranks(graph, methods, pages, with_changes=False)
+            saved.publish(graph.once_per_page(advanced).select("id", "rank"), iteration)
             if on_saved is not None:
                 on_saved(iteration)
-        return graph.labelled(current_state().select("id", "rank")).withColumn("resumed_after", F.lit(resumed_after))
+            pages = graph.join_pages(saved.read())
+        return checkpoint(graph.once_per_page(pages).select("node", "rank", F.lit(resumed_after).alias("resumed_after")))
 
 
 def _claim(owner: SnapshotTable, graph: Graph, options: str) -> None:
     """Record which run the work folder serves, or check it against the record."""
-    pages, links = graph.vertices.select("id", "node"), graph.edges.rows.select("src", "dst")
+    pages, links = graph.vertices.select("id", "node"), graph.edges.rows
     signature = f"{options} pages={_fingerprint(pages)} links={_fingerprint(links)}"
     if owner.version() is None:
         owner.publish(pages.sparkSession.range(1, numPartitions=1).select(F.lit(signature).alias("signature")))

@@ -5,8 +5,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.operators.links import link_pairs
-from linkrank.operators.triples import complete_triples
+from linkrank.functions.terms import iri_term
+from linkrank.operators.triples import complete_triples, find_triples
 
 # 2^14 registers give a standard error of 0.8%.
 REGISTER_BITS = 14
@@ -56,9 +56,10 @@ def approx_heavy_targets(triples: DataFrame, predicate: str, min_share: float) -
         raise ValueError(f"The share must lie between 0.00001 and 1, got {min_share}.")
     counters, listed = math.ceil(10 / min_share), math.ceil(2 / min_share)
     return (
-        _in_merge_groups(link_pairs(triples, predicate, distinct=False))
-        .groupBy("merge_group")
-        .agg(F.count("*").alias("total"), F.expr(f"approx_top_k_accumulate(dst, {counters}) AS sketch"))
+        _in_merge_groups(find_triples(triples, p=iri_term(predicate)))
+        .groupBy("p", "merge_group")
+        .agg(F.count("*").alias("total"), F.expr(f"approx_top_k_accumulate(o, {counters}) AS sketch"))
+        .groupBy("p")
         .agg(F.sum("total").alias("total"), F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"))
         .selectExpr("total", f"inline(approx_top_k_estimate(sketch, {listed}))")
         .where(F.col("count") / F.col("total") >= min_share)

@@ -1,5 +1,7 @@
 """Lineage cuts that survive the loss of any executor."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -27,12 +29,9 @@ def measured_checkpoint(frame: DataFrame) -> DataFrame:
     A plain one inherits the size estimate of its plan, and a join multiplies estimates. A loop that joins its state
     with itself thus doubles the digits of that number each time, and soon spends longer on it than on the data.
     """
-    cached = frame.select("*").persist()
-    try:
-        cached.count()
-        return checkpoint(cached)
-    finally:
-        cached.unpersist()
+    with cached(frame):
+        frame.count()
+        return checkpoint(frame.select("*"))
 
 
 def checkpoint_with(
@@ -69,5 +68,15 @@ def stage(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[None]:
+    """Keep ``frame`` in the executors' memory, or on their disks, for a ``with`` block."""
+    frame.persist()
+    try:
+        yield
+    finally:
+        frame.unpersist()
+
+
 def _is_due(iteration: int | None) -> bool:
     return iteration is not None and iteration % MEASURE_EVERY == 0

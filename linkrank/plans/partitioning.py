@@ -6,7 +6,7 @@ from contextlib import AbstractContextManager, contextmanager
 from pyspark.sql import SparkSession
 
 MIN_PARTITIONS = 2
-MIN_ROWS_PER_TASK = 10_000
+MIN_ROWS_PER_TASK = 50_000
 MAX_ROWS_PER_TASK = 4_000_000
 
 
@@ -29,6 +29,8 @@ def co_partitioned(spark: SparkSession, n_rows: int) -> AbstractContextManager[N
             "spark.sql.adaptive.enabled": "false",
             "spark.sql.shuffle.partitions": str(partitions_for(spark, n_rows)),
             "spark.sql.autoBroadcastJoinThreshold": "-1",
+            # Lists are collected straight from rows that are sorted already, instead of sorting them twice more.
+            "spark.sql.execution.replaceHashWithSortAgg": "true",
             # Equal stages of different iterations then share one compiled class.
             "spark.sql.codegen.useIdInClassName": "false",
         },

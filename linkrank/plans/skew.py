@@ -48,13 +48,19 @@ class HotKeys:
         shard_rows = shard_rows or hot_row_count(rows.sparkSession)
         if at_most is not None and at_most <= shard_rows:
             return cls(on)
-        heaviest = (
-            rows.groupBy(F.xxhash64(*on).alias("key"))
-            .count()
-            .where(F.col("count") > shard_rows)
-            .orderBy(F.desc("count"), "key")
-            .take(MAX_HOT_KEYS)
-        )
+        return cls._heaviest(rows.groupBy(F.xxhash64(*on).alias("key")).count(), on, shard_rows)
+
+    @classmethod
+    def from_counts(cls, counted: DataFrame, on: str, count: str, *, at_most: int) -> "HotKeys":
+        """As ``find``, from a table that already has each key once, with its number of rows in ``count``."""
+        shard_rows = hot_row_count(counted.sparkSession)
+        if at_most <= shard_rows:
+            return cls((on,))
+        return cls._heaviest(counted.select(F.xxhash64(on).alias("key"), F.col(count).alias("count")), (on,), shard_rows)
+
+    @classmethod
+    def _heaviest(cls, counts: DataFrame, on: tuple[str, ...], shard_rows: int) -> "HotKeys":
+        heaviest = counts.where(F.col("count") > shard_rows).orderBy(F.desc("count"), "key").take(MAX_HOT_KEYS)
         if not heaviest:
             return cls(on)
         shards = min(MAX_SHARDS, -(-heaviest[0]["count"] // shard_rows))
@@ -90,6 +96,9 @@ class HotKeys:
         hashes = ", ".join(f"{value}L" for value in self.hashes)
         return F.expr(f"xxhash64({columns}) IN ({hashes})" if hashes else "false")
 
+    def is_first_shard(self) -> Column:
+        return F.col(SHARD) == 0 if self.hashes else F.lit(True)
+
     def _shard_count(self) -> Column:
         return F.when(self.is_hot(), self.shards).otherwise(1)
 

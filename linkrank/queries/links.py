@@ -86,3 +86,6 @@ def property_graph(spark: SparkSession, data_dir: str, output: str | None = None
     """Write the links as tables of numbered vertices and edges, and return the edges with their terms looked up."""
     output = output or new_folder(spark, "property-graph")
     return export_property_graph(read_table(spark, data_dir, "triples"), LINKS_TO, output).labelled_edges()
+
+
+EDGE_TERMS_SQL = f"WITH {sql.GRAPH} SELECT src, dst, '<{LINKS_TO}>' AS predicate FROM link_rows"

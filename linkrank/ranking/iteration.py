@@ -1,24 +1,30 @@
-"""Run ranking methods over a graph. Several methods share each pass over the edges, one column apiece.
+"""Run ranking methods over a graph. Several methods share each pass over the links, one column apiece.
 
-The state of a run has one row per page: its vertex columns, and for each method its rank under the method's name and
-its last change under ``change_column(name)``.
+The state of a run, called ``pages`` here, is the graph's table with two more columns per method: its rank as ``<name>``
+and the last change of it as ``<name>_change``. Where a method looks back, each page sends its old rank to itself along
+with what it sends to its targets. An iteration thus mentions the one before only once, as one aggregation and one
+join, and several can be chained into one job.
 """
 
-from collections.abc import Callable, Mapping
+import math
+from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from linkrank.graph import Graph
-from linkrank.plans.lineage import checkpoint, checkpoint_with
+from linkrank.plans.lineage import checkpoint_with
 from linkrank.ranking.methods import Method
 
 MAX_ITERATIONS = 200
-
-# With no stop test to evaluate, this many iterations run as one job between two checkpoints.
 ITERATIONS_PER_CHECKPOINT = 5
 
+# A job that runs past the iteration in which the ranks settle has to be redone. On a small graph that is cheaper than
+# a job per iteration. From this many links on it is not, and the stop test is made after each one.
+CAREFUL_FROM_LINKS = 20_000_000
+
 Methods = Mapping[str, Method]
 
 
@@ -35,93 +41,128 @@ class Rankings:
 
     def ranks(self, name: str) -> DataFrame:
         """One method's ``(node, rank)``."""
-        return self.table.select("node", F.col(name).alias("rank")).where("rank IS NOT NULL")
-
-
-def change_column(name: str) -> str:
-    return f"{name}_change"
+        return self.table.selectExpr("node", f"{name} AS rank").where("rank IS NOT NULL")
 
 
 def rank_graph(graph: Graph, methods: Methods, max_iterations: int = MAX_ITERATIONS) -> Rankings:
-    """Run every method to its own end. Raise NotSettledError if one with a tolerance needs over ``max_iterations``."""
-    counts = {method.iterations for method in methods.values()}
-    if len(counts) == 1 and None not in counts:
-        state, iterations = _run_fixed(graph, methods, counts.pop())
-    else:
-        state, iterations = _run_until_done(graph, methods, max_iterations)
-    return Rankings(_finish(graph, state, methods), iterations)
-
-
-def first_state(graph: Graph, methods: Methods) -> DataFrame:
-    columns = {}
-    for name, method in methods.items():
-        columns[name] = columns[change_column(name)] = method.first_rank()
-    return graph.vertices.drop("node").withColumns(columns)
-
-
-def stepper(graph: Graph, methods: Methods) -> Callable[..., DataFrame]:
-    """Build the function that advances a state by one iteration of ``methods`` and leaves other columns alone.
+    """Run every method to its own end. Raise NotSettledError if one with a tolerance needs over ``max_iterations``.
 
-    The new ranks are joined ``onto`` the old state by default. A caller that needs neither changes nor old ranks passes
-    the first state instead, so that a plan of several iterations mentions each of them once.
+    The names of the methods become column names, and must be plain identifiers.
     """
-    outflows, inflows, updates = [], {}, {}
+    pages, iteration, movements = first_ranks(graph, methods), 0, {}
+    running, results, iterations = dict(methods), [], {}
+    while True:
+        done = [name for name, method in running.items() if _is_done(method, iteration, movements.get(name))]
+        if done:
+            is_endpoint = "n_rows_in > 0 OR out_degree > 0 AS is_endpoint"
+            results.append(graph.once_per_page(pages).selectExpr("id", "node", is_endpoint, *done))
+            iterations |= dict.fromkeys(done, iteration)
+            running = {name: method for name, method in running.items() if name not in done}
+        if not running:
+            return Rankings(_combine(results, methods), iterations)
+        stride = min(
+            _stride(graph, method, iteration, movements.get(name), max_iterations) for name, method in running.items()
+        )
+        if any(method.iterations is None for method in running.values()):
+            pages, stride, movements = _advance_until_one_settles(graph, running, pages, stride)
+        else:
+            if iteration:
+                pages, _ = cut_lineage(graph, pages, list(running), {})
+            for _ in range(stride):
+                pages = next_ranks(graph, running, pages, with_changes=False)
+        iteration += stride
+
+
+def first_ranks(graph: Graph, methods: Methods) -> DataFrame:
+    """The state before the first iteration."""
+    return _with_ranks(graph.table, {name: (method.first_rank(),) * 2 for name, method in methods.items()})
+
+
+def next_ranks(graph: Graph, methods: Methods, pages: DataFrame, *, with_changes: bool) -> DataFrame:
+    """The state one iteration on. Methods with fixed iterations can do without the changes, which are then null."""
+    outflows, sums, formulas = {}, [], {}
     for name, method in methods.items():
-        rank, change = F.col(name), F.col(change_column(name))
-        divisor = "out_weight" if method.weighted else "out_degree"
-        outflows.append(F.try_divide(method.outflow(rank, change), divisor).alias(name))
-        inflows[f"{name}_inflow"] = F.sum(rank * F.col("weight") if method.weighted else rank)
-        inflow = F.coalesce(f"{name}_inflow", F.lit(0.0))
-        updates[name], updates[change_column(name)] = method.advance(rank, inflow, graph.n_pages)
-    sends_anything = F.coalesce(*methods).isNotNull()
-    sums = [total.alias(name) for name, total in inflows.items()]
-
-    def step(state: DataFrame, onto: DataFrame | None = None) -> DataFrame:
-        received = graph.edges.gather(state.select("id", *outflows).where(sends_anything), *sums)
-        return (state if onto is None else onto).join(received, "id", "left").withColumns(updates).drop(*inflows)
-
-    return step
-
-
-def _run_fixed(graph: Graph, methods: Methods, iterations: int) -> tuple[DataFrame, dict[str, int]]:
-    state = first = first_state(graph, methods)
-    step = stepper(graph, methods)
-    for done in range(iterations):
-        if done and done % ITERATIONS_PER_CHECKPOINT == 0:
-            state = checkpoint(state.select("id", "out_degree", "out_weight", *methods))
-        state = step(state, onto=first)
-    return state, dict.fromkeys(methods, iterations)
-
-
-def _run_until_done(graph: Graph, methods: Methods, max_iterations: int) -> tuple[DataFrame, dict[str, int]]:
-    state = first_state(graph, methods)
-    finished = {name: 0 for name, method in methods.items() if method.iterations == 0}
-    iteration = 0
-    while running := {name: method for name, method in methods.items() if name not in finished}:
-        step = stepper(graph, running)
-        stop_tests = {
-            name: F.count_if(method.is_moving(F.col(change_column(name))))
-            for name, method in running.items()
-            if method.iterations is None
-        }
-        while finished.keys().isdisjoint(running):
-            iteration += 1
-            state, n_moving = checkpoint_with(step(state), stop_tests, iteration)
-            if iteration >= max_iterations and any(n_moving.values()):
-                raise NotSettledError(f"The ranks have not settled after {iteration} iterations.")
-            for name, method in running.items():
-                if method.iterations == iteration or n_moving.get(name) == 0:
-                    finished[name] = iteration
-    return state, finished
-
-
-def _finish(graph: Graph, state: DataFrame, methods: Methods) -> DataFrame:
-    """Name the pages, and scale the rescaled methods to average 1 over the endpoints of links."""
-    is_endpoint = F.col("is_endpoint")
-    named = graph.vertices.selectExpr("id", "node", "has_inlinks OR out_degree > 0 AS is_endpoint")
-    table, means = checkpoint_with(
-        named.join(state.select("id", *methods), "id"),
-        {name: F.avg(F.when(is_endpoint, F.col(name))) for name, method in methods.items() if method.rescaled},
+        divisor, factor = ("out_weight", "get(weight, place)") if method.weighted else ("out_degree", "1")
+        outflows[f"{name}_outflow"] = f"try_divide({method.outflow(name, f'{name}_change')}, {divisor})"
+        sums.append(f"sum(if(place < size(dst), {name}_outflow * {factor}, NULL)) AS {name}_inflow")
+        if with_changes:
+            sums.append(f"max(if(place = size(dst), {name}, NULL)) AS {name}_before")
+        before = f"{name}_before" if with_changes else "NULL"
+        formulas[name] = method.advance(before, f"coalesce({name}_inflow, 0d)", graph.n_pages)
+    senders = pages.selectExpr(
+        "id AS src",
+        f"if(coalesce({', '.join(outflows.values())}) IS NULL, array(), dst) AS dst",
+        "weight",
+        *methods,
+        *(f"{outflow} AS {name}" for name, outflow in outflows.items()),
     )
-    scaled = {name: F.when(is_endpoint, F.col(name) / mean) for name, mean in means.items()}
-    return table.select("id", "node", *(scaled[name].alias(name) if name in scaled else name for name in methods))
+    receivers = "concat(dst, array(src))" if with_changes else "dst"
+    received = senders.selectExpr("*", f"posexplode({receivers}) AS (place, id)").groupBy("id").agg(*map(F.expr, sums))
+    return _with_ranks(graph.join_pages(received), formulas)
+
+
+def cut_lineage(
+    graph: Graph, pages: DataFrame, columns: list[str], metrics: dict[str, Column]
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Checkpoint some ``columns`` of a state, without the links. ``metrics`` may use them and ``out_degree``."""
+    keys = graph.hubs.join_keys
+    saved, measured = checkpoint_with(pages.select(*keys, "out_degree", *columns), metrics)
+    return graph.table.join(saved.drop("out_degree"), keys), measured
+
+
+def _with_ranks(pages: DataFrame, formulas: dict[str, tuple[str, str]]) -> DataFrame:
+    ranks = [f"{rank} AS {name}" for name, (rank, _) in formulas.items()]
+    changes = [f"{change} AS {name}_change" for name, (_, change) in formulas.items()]
+    return pages.selectExpr("*", *ranks, *changes)
+
+
+def _is_done(method: Method, iteration: int, movement: float | None) -> bool:
+    if method.iterations is not None:
+        return iteration == method.iterations
+    return movement is not None and method.has_settled(movement)
+
+
+def _stride(graph: Graph, method: Method, iteration: int, movement: float | None, max_iterations: int) -> int:
+    """How many more iterations a method can be expected to need, as far as the next checkpoint."""
+    if method.iterations is not None:
+        return min(ITERATIONS_PER_CHECKPOINT, method.iterations - iteration)
+    if iteration >= max_iterations:
+        raise NotSettledError(f"The ranks have not settled after {iteration} iterations.")
+    if graph.n_links >= CAREFUL_FROM_LINKS:
+        return 1
+    longest = min(ITERATIONS_PER_CHECKPOINT, max_iterations - iteration)
+    # In the long run each iteration shrinks the changes by the damping factor.
+    enough = (n for n in range(1, longest) if method.has_settled((movement or math.inf) * method.damping**n))
+    return next(enough, longest)
+
+
+def _advance_until_one_settles(
+    graph: Graph, methods: Methods, start: DataFrame, stride: int
+) -> tuple[DataFrame, int, dict[str, float]]:
+    """Run up to ``stride`` iterations. Return the state, their number, and each tolerance method's last movement."""
+    # Unlike a sum, a maximum is not thrown off when a lost stage is computed a second time.
+    largest = {
+        name: F.expr(f"coalesce(max({method.movement(f'{name}_change')}), 0) AS {name}")
+        for name, method in methods.items()
+        if method.iterations is None
+    }
+    pages = next_ranks(graph, methods, start, with_changes=True)
+    on_the_way = [Observation() for _ in range(1, stride)]
+    for observation in on_the_way:
+        pages = next_ranks(graph, methods, pages.observe(observation, *largest.values()), with_changes=True)
+    pages, movements = cut_lineage(graph, pages, [*methods, *(f"{name}_change" for name in methods)], largest)
+    for taken, observation in enumerate(on_the_way, start=1):
+        if any(methods[name].has_settled(movement) for name, movement in observation.get.items()):
+            return _advance_until_one_settles(graph, methods, start, taken)
+    return pages, stride, movements
+
+
+def _combine(results: list[DataFrame], methods: Methods) -> DataFrame:
+    """Put the methods side by side, and scale the rescaled ones to average 1 over the endpoints of links."""
+    combined = results[0]
+    for result in results[1:]:
+        combined = combined.join(result.drop("node", "is_endpoint"), "id")
+    rescaled = {name: F.expr(f"if(is_endpoint, {name}, NULL)") for name, method in methods.items() if method.rescaled}
+    table, means = checkpoint_with(combined, {name: F.avg(rank) for name, rank in rescaled.items()})
+    ranks = [(rescaled[name] / means[name]).alias(name) if name in rescaled else name for name in methods]
+    return table.select("id", "node", *ranks)

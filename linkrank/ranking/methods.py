@@ -1,4 +1,4 @@
-"""The ranking methods, as formulas over a page's ``rank``, its last ``change`` and the ``inflow`` along its links.
+"""The ranking methods, as SQL formulas over a page's ``rank``, its last ``change`` and the ``inflow`` along its links.
 
 ================  ===============  ====================  ======================
                   repeated links   pages                 stops
@@ -15,9 +15,6 @@ The rank of a page without links is lost in all four. The last two rescale their
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 DAMPING = 0.85
 
 # A change has to exceed the tolerance by this much to be sent, so that rounding cannot decide a tie.
@@ -28,7 +25,7 @@ def teleport_share(damping: float) -> float:
     """``1 - damping`` without the rounding error that would make it 0.15000000000000002."""
     if not 0 <= damping < 1:
         raise ValueError(f"The damping factor must be at least 0 and below 1, got {damping}.")
-    return round(1 - damping, 15)
+    return round(1.0 - damping, 15)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -36,7 +33,7 @@ class PowerIteration:
     """Each iteration sets ``rank = teleport + damping * inflow``.
 
     It runs ``iterations`` times or, if that is None, until every rank changes by less than ``tolerance``. ``start``
-    and ``preference`` name vertex columns that replace the starting rank of 1 and multiply the teleport term.
+    and ``restart`` name page attributes that replace the starting rank of 1 and multiply the teleport term.
     """
 
     iterations: int | None = None
@@ -46,7 +43,7 @@ class PowerIteration:
     weighted: bool = False
     rescaled: bool = False
     start: str | None = None
-    preference: str | None = None
+    restart: str | None = None
 
     def __post_init__(self) -> None:
         teleport_share(self.damping)
@@ -56,24 +53,27 @@ class PowerIteration:
         elif self.iterations < 0:
             raise ValueError(f"The number of iterations must not be negative, got {self.iterations}.")
 
-    def first_rank(self) -> Column:
-        default = self._preference()
-        return default if self.start is None else F.coalesce(self.start, default)
+    def first_rank(self) -> str:
+        return self._restart() if self.start is None else f"coalesce({self.start}, {self._restart()})"
 
-    def outflow(self, rank: Column, change: Column) -> Column:
+    def outflow(self, rank: str, change: str) -> str:
         return rank
 
-    def advance(self, rank: Column, inflow: Column, n_pages: int) -> tuple[Column, Column]:
+    def advance(self, rank: str, inflow: str, n_pages: int) -> tuple[str, str]:
         """The new rank and its change."""
         teleport = teleport_share(self.damping) / (max(n_pages, 1) if self.scale_teleport else 1)
-        new_rank = teleport * self._preference() + self.damping * inflow
-        return new_rank, new_rank - rank
+        new_rank = f"({teleport}d * {self._restart()} + {self.damping}d * {inflow})"
+        return new_rank, f"({new_rank} - {rank})"
+
+    def movement(self, change: str) -> str:
+        """The value whose maximum over all pages tells whether the ranks have settled."""
+        return f"abs({change})"
 
-    def is_moving(self, change: Column) -> Column:
-        return F.abs(change) >= self.tolerance
+    def has_settled(self, largest_movement: float) -> bool:
+        return largest_movement < self.tolerance
 
-    def _preference(self) -> Column:
-        return F.lit(1.0) if self.preference is None else F.coalesce(self.preference, F.lit(0.0))
+    def _restart(self) -> str:
+        return "1d" if self.restart is None else f"coalesce({self.restart}, 0d)"
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -92,22 +92,26 @@ class ChangePropagation:
 
     def __post_init__(self) -> None:
         teleport_share(self.damping)
-        if not self.tolerance >= 0:
-            raise ValueError(f"The tolerance must not be negative, got {self.tolerance}.")
+        if not 0 <= self.tolerance < math.inf:
+            raise ValueError(f"The tolerance must be finite and not negative, got {self.tolerance}.")
 
-    def first_rank(self) -> Column:
-        return F.lit(teleport_share(self.damping))
+    def first_rank(self) -> str:
+        return f"{teleport_share(self.damping)}d"
 
-    def outflow(self, rank: Column, change: Column) -> Column:
-        return F.when(self.is_moving(change), change)
+    def outflow(self, rank: str, change: str) -> str:
+        return f"if({change} - {self.tolerance}d > {_SEND_MARGIN}d, {change}, NULL)"
 
-    def advance(self, rank: Column, inflow: Column, n_pages: int) -> tuple[Column, Column]:
+    def advance(self, rank: str, inflow: str, n_pages: int) -> tuple[str, str]:
         """The new rank and its change."""
-        change = self.damping * inflow
-        return rank + change, change
+        change = f"({self.damping}d * {inflow})"
+        return f"({rank} + {change})", change
+
+    def movement(self, change: str) -> str:
+        """The value whose maximum over all pages tells whether the ranks have settled."""
+        return f"if(out_degree > 0, {change}, 0)"
 
-    def is_moving(self, change: Column) -> Column:
-        return (change - self.tolerance > _SEND_MARGIN) & (F.col("out_degree") > 0)
+    def has_settled(self, largest_movement: float) -> bool:
+        return largest_movement - self.tolerance <= _SEND_MARGIN
 
 
 Method = PowerIteration | ChangePropagation

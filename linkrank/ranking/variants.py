@@ -90,10 +90,11 @@ def _rank_topics(graph: Graph, weights: DataFrame, numbers: range, iterations: i
     )
     shares = by_page.withColumns({name: F.col(name) / total for name, total in totals.items()})
     methods = {
-        f"topic_{number}": PowerIteration(iterations=iterations, damping=damping, preference=f"share_{number}")
+        f"topic_{number}": PowerIteration(iterations=iterations, damping=damping, restart=f"share_{number}")
         for number in numbers
     }
-    table = rank_graph(graph.with_attributes(shares), methods).table
+    with graph.with_attributes(shares) as anchored:
+        table = rank_graph(anchored, methods).table
     pairs = ", ".join(f"{number}, topic_{number}" for number in numbers)
     return table.selectExpr("node", f"stack({len(numbers)}, {pairs}) AS (position, rank)")
 
@@ -103,10 +104,11 @@ def trust_rank(triples: DataFrame, predicate: str, trusted: DataFrame, iteration
 
     A page with a high rank and a low share owes its rank to pages that nobody vouches for.
     """
-    methods = {"rank": classic(iterations), "trusted_rank": PowerIteration(iterations=iterations, preference="trust")}
+    methods = {"rank": classic(iterations), "trusted_rank": PowerIteration(iterations=iterations, restart="trust")}
     with open_link_graph(triples, predicate) as graph:
         trust = graph.identified(trusted.select("node").distinct().withColumn("trust", F.lit(1.0)))
-        table = rank_graph(graph.with_attributes(trust), methods).table
+        with graph.with_attributes(trust) as vouched:
+            table = rank_graph(vouched, methods).table
     return table.selectExpr("node", "rank", "trusted_rank", "least(trusted_rank / rank, 1) AS trusted_share")
 
 

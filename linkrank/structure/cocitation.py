@@ -27,8 +27,8 @@ def cocited_pages(triples: DataFrame, predicate: str, min_shared: int, min_jacca
     if min_shared < 1 or not 0 < min_jaccard <= 1:
         raise ValueError("Related pages must share at least one source, and a positive share of their sources.")
     with open_graph(link_pairs(triples, predicate, distinct=False)) as graph:
-        sources = _ordered_sources(graph, min_shared)
-        candidates, n_candidates = checkpoint_counting(_candidates(sources, min_shared, min_jaccard))
+        sources = ordered_sources(graph, min_shared)
+        candidates, n_candidates = checkpoint_counting(candidate_pairs(sources, min_shared, min_jaccard))
         of_smaller = join_skewed(candidates, sources.selectExpr("dst AS smaller", "src"), "smaller", at_most=n_candidates)
         of_both = join_skewed(of_smaller, sources.select("dst", "src"), ["dst", "src"], "left_semi", at_most=n_candidates)
         related, n_related = checkpoint_counting(
@@ -42,7 +42,7 @@ def cocited_pages(triples: DataFrame, predicate: str, min_shared: int, min_jacca
         return checkpoint(named.selectExpr(*ordered, "n_shared", "jaccard"))
 
 
-def _ordered_sources(graph: Graph, min_shared: int) -> DataFrame:
+def ordered_sources(graph: Graph, min_shared: int) -> DataFrame:
     """``(dst, src, size, remaining)``: the target's number of sources, and how many are left from this one on."""
     sizes = graph.edges.rows.groupBy("dst").agg(F.count("*").alias("size")).where(F.col("size") >= min_shared)
     links = graph.popular_targets().join(graph.edges.send(graph.vertices.select("id", "out_degree")), sizes)
@@ -50,7 +50,7 @@ def _ordered_sources(graph: Graph, min_shared: int) -> DataFrame:
     return checkpoint(ordered.where("out_degree > 1").selectExpr("dst", "src", "size", "size - position + 1 AS remaining"))
 
 
-def _candidates(sources: DataFrame, min_shared: int, min_jaccard: float) -> DataFrame:
+def candidate_pairs(sources: DataFrame, min_shared: int, min_jaccard: float) -> DataFrame:
     """``(dst, smaller, both_sizes)`` for a superset of the related pairs."""
     overlap_share = _SLACK * min_jaccard / (1 + min_jaccard)
     remaining, size = F.col("remaining"), F.col("size")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from linkrank.graph import Edges, Graph, open_link_graph
 from linkrank.operators.links import count_ends
-from linkrank.plans.lineage import checkpoint, checkpoint_counting, checkpoint_with, measured_checkpoint
+from linkrank.plans.lineage import checkpoint_counting, checkpoint_with, measured_checkpoint
 from linkrank.plans.partitioning import co_partitioned
 from linkrank.plans.skew import join_skewed
 from linkrank.structure.groups import all_members, flatten_levels, label_ends, name_groups
@@ -43,7 +43,7 @@ def _weak_labels(graph: Graph) -> DataFrame:
     Every vertex merges into whichever of itself and its neighbours comes first in a fresh pseudo-random order. That
     shrinks any graph by a constant factor in expectation, so the passes are few and get ever cheaper.
     """
-    edges = graph.edges.rows.where("src != dst").select("src", "dst")
+    edges = graph.edges.rows.where("src != dst")
     levels = []
     for level in count(1):
         first = f"if(xxhash64({level}, src) < xxhash64({level}, dst), src, dst) AS first"
@@ -71,7 +71,7 @@ def strong_labels(graph: Graph) -> DataFrame:
     agree on both, since no other can lie on a circle. The best-connected vertex is put first, which settles the giant
     component of a web graph at once.
     """
-    edges = graph.edges.rows.where("src != dst").select("src", "dst")
+    edges = graph.edges.rows.where("src != dst")
     found = [graph.vertices.selectExpr("id", "id AS label").limit(0)]
     while True:
         core, size = checkpoint_with(

@@ -36,18 +36,18 @@ def _count_triangles(neighbours: Edges, degrees: DataFrame) -> DataFrame:
     A page lists only its better-connected neighbours. With m edges it has at most sqrt(2m) of those, and the greatest
     hub has none. Two neighbours close a triangle with every page that is on both their lists.
     """
-    half_known = neighbours.send(degrees).selectExpr("dst AS src", "src AS dst", "n_neighbours AS dst_degree")
+    half_known = neighbours.send(degrees).selectExpr("dst AS id", "src AS other", "n_neighbours AS other_degree")
     lists = checkpoint(
-        neighbours.hubs.join(half_known, degrees.selectExpr("id AS src", "n_neighbours AS src_degree"))
-        .where("src_degree < dst_degree OR (src_degree = dst_degree AND src < dst)")
-        .groupBy("src")
-        .agg(F.collect_list("dst").alias("above"))
+        neighbours.hubs.join(half_known, degrees.selectExpr("id", "n_neighbours AS degree"))
+        .where("degree < other_degree OR (degree = other_degree AND id < other)")
+        .groupBy("id")
+        .agg(F.collect_list("other").alias("above"))
     )
-    sides = lists.where("size(above) > 1").selectExpr("src AS corner", "above AS above_corner", "explode(above) AS src")
+    sides = lists.where("size(above) > 1").selectExpr("id AS corner", "above AS above_corner", "explode(above) AS id")
     return (
         neighbours.hubs.join(sides, lists)
-        .selectExpr("corner", "src", "explode(array_intersect(above_corner, above)) AS apex")
-        .selectExpr("explode(array(corner, src, apex)) AS id")
+        .selectExpr("corner", "id", "explode(array_intersect(above_corner, above)) AS apex")
+        .selectExpr("explode(array(corner, id, apex)) AS id")
         .groupBy("id")
         .agg(F.count("*").alias("n_triangles"))
     )
