@@ -2,7 +2,9 @@
 
 import math
 from collections.abc import Iterable
-from datetime import datetime
+from contextlib import AbstractContextManager
+from datetime import datetime, timedelta
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -10,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from linkrank.sources.files import Files
 from linkrank.sources.tables import SCHEMAS
 
 LINK = "link"
+NOON = datetime(2024, 4, 1, 12)
 
 
 def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
@@ -35,6 +39,31 @@ def graph_of(spark: SparkSession, pairs: Iterable[tuple], more_triples: Iterable
     return frame(spark, [*link_rows(pairs), *more_triples], "triples")
 
 
+def change(change_id: int, op: str | None, src: object, dst: object, minute: float = 0, delay: float = 0) -> tuple:
+    """A row of the feed about a link, made ``minute`` minutes after ``NOON`` and published ``delay`` minutes later."""
+    return change_id, op, page(src), page(LINK), page(dst), after_noon(minute), after_noon(minute + delay)
+
+
+def after_noon(minutes: float) -> datetime:
+    return NOON + timedelta(minutes=minutes)
+
+
+class Stop(Exception):
+    """Stands in for a job that dies."""
+
+
+def stop_before_commit(table: str, version: int) -> AbstractContextManager:
+    """Let a job die when the files of one version of the folder named ``table`` are written, but not yet committed."""
+    touch = Files.touch
+
+    def touch_or_stop(files: Files, path: str) -> None:
+        if f"/{table}/_committed/{version:012d}-" in path:
+            raise Stop
+        touch(files, path)
+
+    return patch.object(Files, "touch", touch_or_stop)
+
+
 def rows_of(table: DataFrame) -> list[tuple]:
     """All rows as tuples, in a fixed order, with timestamps as naive UTC."""
     return in_order(zip(*(map(_plain, column.to_pylist()) for column in table.toArrow().columns)))
