@@ -1,0 +1,23 @@
+"""Link analysis on RDF graphs with PySpark.
+
+The four rankings and the N-Triples reader and writer are importable from here. The README maps out the rest.
+"""
+
+from linkrank.operators.ranks import leading_pages, rank_triples
+from linkrank.ranking.iteration import NotSettledError
+from linkrank.ranking.pagerank import pagerank, pagerank_converged, pagerank_incremental, pagerank_normalized
+from linkrank.session import build_session
+from linkrank.sources.ntriples import read_ntriples, write_ntriples
+
+__all__ = [
+    "NotSettledError",
+    "build_session",
+    "leading_pages",
+    "pagerank",
+    "pagerank_converged",
+    "pagerank_incremental",
+    "pagerank_normalized",
+    "rank_triples",
+    "read_ntriples",
+    "write_ntriples",
+]

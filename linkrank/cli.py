@@ -1,52 +1,92 @@
-"""The command line: rank an N-Triples dump and write the result as N-Triples."""
+"""The command line: check or rank an N-Triples dump, or run a ready-made query over a knowledge base."""
 
 import argparse
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
-
-from linkrank.jobs.programs import converged_rank_report, export_ranks, fixed_rank_report
+from linkrank.jobs.programs import Report, check_dump, converged_rank_report, export_ranks, fixed_rank_report
+from linkrank.queries.catalog import all_queries
 from linkrank.session import build_session
+from linkrank.sources.versions import VersionedFolder
+
+SHOWN_ROWS = 20
 
-SHOWN_PER_METHOD = 20
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = build_parser()
+    options = vars(parser.parse_args(arguments))
+    try:
+        options.pop("run")(**options)
+    except (ValueError, FileNotFoundError) as refusal:
+        parser.error(str(refusal))
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="linkrank", description="Rank the pages of an N-Triples dump.")
-    commands = parser.add_subparsers(dest="command", required=True)
-    fixed = commands.add_parser("fixed", help="report the top pages of both rankings after fixed iterations")
-    converged = commands.add_parser("converged", help="report the top pages of both rankings once they have settled")
-    export = commands.add_parser("export", help="write the classic rank of every page, best first")
-    for command in (fixed, converged, export):
-        command.add_argument("-i", "--input", required=True, dest="input_path", help="N-Triples file, folder or glob")
-        command.add_argument("-o", "--output", required=True, help="folder in which each run commits a new version")
-        command.add_argument("-p", "--predicate", required=True, help="IRI of the link predicate, without <>")
-        command.add_argument(
+    parser = argparse.ArgumentParser(prog="linkrank", description="Link analysis on RDF graphs.")
+    commands = parser.add_subparsers(title="commands", required=True)
+
+    def command(run) -> argparse.ArgumentParser:
+        subparser = commands.add_parser(run.__name__.removeprefix("_"), help=run.__doc__, description=run.__doc__)
+        subparser.set_defaults(run=run)
+        return subparser
+
+    fixed, converged, export, check, query, _ = map(command, (_fixed, _converged, _export, _check, _query, _queries))
+    for reader in (fixed, converged, export, check):
+        reader.add_argument("-i", "--input", required=True, dest="input_path", help="N-Triples file, folder or glob")
+    for writer in (fixed, converged, export, check, query):
+        writer.add_argument("-o", "--output", required=True, help="folder in which each run commits a new version")
+    for ranking in (fixed, converged, export):
+        ranking.add_argument("-p", "--predicate", required=True, help="IRI of the link predicate, without <>")
+        ranking.add_argument(
             "-c", "--scale-teleport", action="store_true", help="divide the classic teleport term by the page count"
         )
-    for command in (fixed, export):
-        command.add_argument("-n", "--iterations", required=True, type=int, help="number of iterations")
+    for ranking in (fixed, export):
+        ranking.add_argument("-n", "--iterations", required=True, type=int, help="number of iterations")
     converged.add_argument("-t", "--tolerance", required=True, type=float, help="change of rank that counts as none")
-    for command in (fixed, converged):
-        command.add_argument("-q", "--limit", required=True, type=int, help="number of pages to report per ranking")
+    for report in (fixed, converged):
+        report.add_argument("-q", "--limit", required=True, type=int, help="number of pages to report per ranking")
+    query.add_argument("name", choices=all_queries(), metavar="NAME", help="see the command 'queries'")
+    query.add_argument("-d", "--data", required=True, dest="data_dir", help="folder of the knowledge base's tables")
     return parser
 
 
-def run(spark: SparkSession, command: str, **options: object) -> None:
-    if command == "export":
-        print(f"Wrote {export_ranks(spark, **options)}")
-        return
-    report = (fixed_rank_report if command == "fixed" else converged_rank_report)(spark, **options)
-    print("{n_pages} pages, {n_subjects} subjects, {n_link_triples} link triples".format(**report.counts))
-    shown = report.rows.where(f"position <= {SHOWN_PER_METHOD}").orderBy("method", "position").drop("rank")
-    shown.show(2 * SHOWN_PER_METHOD, truncate=False)
-    print(f"Wrote {report.folder}")
+def _fixed(**options) -> None:
+    """Report the top pages of both rankings after a fixed number of iterations."""
+    _show(fixed_rank_report(build_session(), **options))
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    parser = build_parser()
-    options = vars(parser.parse_args(arguments))
-    try:
-        run(build_session(f"linkrank {options['command']}"), **options)
-    except (ValueError, FileNotFoundError) as refusal:
-        parser.error(str(refusal))
+def _converged(**options) -> None:
+    """Report the top pages of both rankings once they have settled."""
+    _show(converged_rank_report(build_session(), **options))
+
+
+def _export(**options) -> None:
+    """Write the classic rank of every page as N-Triples, best first."""
+    print(f"Wrote {export_ranks(build_session(), **options)}")
+
+
+def _check(**options) -> None:
+    """List the malformed lines of a dump, with their file, line number and reason."""
+    malformed = check_dump(build_session(), **options)
+    malformed.orderBy("file_name", "line_no").show(SHOWN_ROWS, truncate=80)
+    print(f"{malformed.count()} malformed lines")
+
+
+def _query(name: str, data_dir: str, output: str) -> None:
+    """Run a ready-made query and write its result as Parquet."""
+    spark = build_session()
+    with VersionedFolder(spark, output).commit() as folder:
+        all_queries()[name](spark, data_dir).write.parquet(folder)
+    print(f"Wrote {folder}")
+
+
+def _queries() -> None:
+    """List the ready-made queries."""
+    for name, query in all_queries().items():
+        print(f"{name:30}{query.__doc__}")
+
+
+def _show(report: Report) -> None:
+    print("{n_pages} pages, {n_subjects} subjects, {n_link_triples} link triples".format(**report.counts))
+    shown = report.rows.where(f"position <= {SHOWN_ROWS}").orderBy("method", "position").drop("rank")
+    shown.show(2 * SHOWN_ROWS, truncate=False)
+    print(f"Wrote {report.folder}")

@@ -14,9 +14,9 @@ from linkrank.operators.changes import (
 from linkrank.operators.ids import require_one_to_one
 from linkrank.operators.property_graph import PropertyGraph, extend_dictionary, link_endpoints, property_graph
 from linkrank.operators.triples import POSITIONS
-from linkrank.plans.lineage import stage
+from linkrank.plans.lineage import stage, write_and_read
 from linkrank.ranking.pagerank import pagerank
-from linkrank.sources.ntriples import read_dump
+from linkrank.sources.ntriples import open_dump
 from linkrank.sources.tables import SCHEMAS
 from linkrank.sources.versions import SnapshotTable, UpsertTable, VersionedFolder
 
@@ -67,7 +67,8 @@ def merge_dump(store: SnapshotTable, dump_path: str, quarantine_path: str) -> Da
     Return every triple of either with its ``action``. The old table stays whole until the new one is.
     """
     stored = store.read()
-    actions = stage(merge_actions(stored, read_dump(stored.sparkSession, dump_path, quarantine_path)))
+    with open_dump(stored.sparkSession, dump_path, quarantine_path) as dump:
+        actions = stage(merge_actions(stored, dump))
     store.publish(actions.where("action != 'deleted'").select(*POSITIONS))
     return actions
 
@@ -99,10 +100,7 @@ def upsert_vertex_ids(dictionary: SnapshotTable, triples: DataFrame, predicate:
 
 def export_property_graph(triples: DataFrame, predicate: str, output: str) -> PropertyGraph:
     """Commit the tables ``vertices`` and ``edges`` together as a new version of ``output``, and return them."""
-    spark = triples.sparkSession
     graph = property_graph(triples, predicate)
-    tables = {"vertices": graph.vertices, "edges": graph.edges}
-    with VersionedFolder(spark, output).commit() as folder:
-        for name, table in tables.items():
-            table.write.parquet(f"{folder}/{name}")
-    return PropertyGraph(*(spark.read.schema(table.schema).parquet(f"{folder}/{name}") for name, table in tables.items()))
+    with VersionedFolder(triples.sparkSession, output).commit() as folder:
+        vertices = write_and_read(graph.vertices, f"{folder}/vertices")
+        return PropertyGraph(vertices, write_and_read(graph.edges, f"{folder}/edges"))

@@ -1,4 +1,4 @@
-"""Rank an N-Triples dump and publish the result as N-Triples.
+"""Check or rank an N-Triples dump, and publish the result.
 
 ``output`` is a ``VersionedFolder``. Each run commits one version, which replaces the one before for readers::
 
@@ -16,10 +16,18 @@ from pyspark.sql import functions as F
 from linkrank.functions.terms import iri_text
 from linkrank.operators.links import graph_counts
 from linkrank.operators.ranks import rank_triples
+from linkrank.plans.lineage import write_and_read
 from linkrank.ranking.iteration import Methods
 from linkrank.ranking.pagerank import pagerank
 from linkrank.ranking.reports import converged_methods, fixed_methods, rank_report
-from linkrank.sources.ntriples import read_dump, read_ntriples, write_ntriples
+from linkrank.sources.ntriples import (
+    malformed_lines,
+    open_dump,
+    parse_lines,
+    read_ntriples,
+    read_numbered_lines,
+    write_ntriples,
+)
 from linkrank.sources.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
@@ -67,8 +75,8 @@ def export_ranks(
 ) -> str:
     """Publish every page's classic rank, and return the folder. Its files, taken in name order, descend by rank."""
     with VersionedFolder(spark, output).commit() as folder:
-        triples = read_dump(spark, input_path, f"{folder}/malformed")
-        ranks = pagerank(triples, predicate, iterations, scale_teleport=scale_teleport)
+        with open_dump(spark, input_path, f"{folder}/malformed") as triples:
+            ranks = pagerank(triples, predicate, iterations, scale_teleport=scale_teleport)
         # Sorting by node as well spreads the many pages that tie on the teleport term over several files.
         write_ntriples(rank_triples(ranks.orderBy(F.desc("rank"), "node")), f"{folder}/ranks")
     return f"{folder}/ranks"
@@ -80,14 +88,21 @@ def read_exported_ranks(spark: SparkSession, output: str) -> DataFrame:
     return statements.select("s", "p", iri_text(F.col("o")).cast("double").alias("rank"))
 
 
+def check_dump(spark: SparkSession, input_path: str, output: str) -> DataFrame:
+    """Publish, and return, the ``(file_name, line_no, line_text, reason)`` of every malformed line of a dump."""
+    malformed = malformed_lines(parse_lines(read_numbered_lines(spark, input_path)))
+    with VersionedFolder(spark, output).commit() as folder:
+        return write_and_read(malformed, f"{folder}/malformed")
+
+
 def _report(spark: SparkSession, input_path: str, output: str, predicate: str, methods: Methods, limit: int) -> Report:
     if limit < 0:
         raise ValueError(f"The limit must not be negative, got {limit}.")
     with VersionedFolder(spark, output).commit() as folder:
-        triples = read_dump(spark, input_path, f"{folder}/malformed")
-        counts = graph_counts(triples, predicate).first().asDict()
-        log.info("Ranking %(n_pages)d pages: %(n_subjects)d subjects, %(n_link_triples)d link triples", counts)
-        rows = rank_report(triples, predicate, methods, limit)
+        with open_dump(spark, input_path, f"{folder}/malformed") as triples:
+            counts = graph_counts(triples, predicate).first().asDict()
+            log.info("Ranking %(n_pages)d pages: %(n_subjects)d subjects, %(n_link_triples)d link triples", counts)
+            rows = rank_report(triples, predicate, methods, limit)
         for name in methods:
             write_ntriples(rows.where(F.col("method") == name).orderBy("position"), f"{folder}/{name}")
     return Report(rows, counts, folder)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linkrank.functions.numerals import numeral
 from linkrank.functions.terms import as_iri, iri, iri_term
 from linkrank.operators.links import out_degrees
-from linkrank.plans.ordering import SHORT_LIST_ROWS, first_rows, first_rows_per_group
+from linkrank.plans.ordering import SHORT_LIST_ROWS, first_rows, first_rows_per_group, short_list
 from linkrank.plans.skew import HotKeys
 from linkrank.ranking.methods import DAMPING, teleport_share
 
@@ -87,13 +87,12 @@ def leading_pages(ranks: DataFrame, limit: int) -> DataFrame:
         banded = ranks.withColumn("band", F.floor(F.log(rank) / RELATIVE_TIE))
         return first_rows(banded, [F.desc("band"), "node"], limit).select(F.col("position").cast("int"), "node", "rank")
 
-    cutoff = ranks.select("rank").orderBy(rank.desc()).limit(limit).agg(F.min("rank")).first()[0] or 0.0
+    cutoff = short_list(ranks.select("rank"), [rank.desc()], limit).agg(F.min("rank")).first()[0] or 0.0
     level = F.when(F.abs(rank - cutoff) <= RELATIVE_TIE * cutoff, cutoff).otherwise(rank)
     descending = Window.orderBy(rank.desc())
     starts_tier = F.lag(rank).over(descending) - rank > RELATIVE_TIE * rank
     return (
-        ranks.orderBy(level.desc(), "node")
-        .limit(limit)
+        short_list(ranks, [level.desc(), "node"], limit)
         .withColumn("starts_tier", starts_tier)
         .withColumn("tier", F.count_if("starts_tier").over(descending))
         .select(F.row_number().over(Window.orderBy("tier", "node")).alias("position"), "node", "rank")

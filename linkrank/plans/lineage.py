@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from linkrank.plans.workspace import new_folder, shared_folder
+from linkrank.sources.files import Files
 
 MEASURE_EVERY = 8
 
@@ -62,10 +63,23 @@ def stage(frame: DataFrame) -> DataFrame:
 
     This suits large tables that are read several times, because later reads skip the columns and rows they do not need.
     """
-    spark = frame.sparkSession
-    folder = new_folder(spark, "stage")
+    return write_and_read(frame, new_folder(frame.sparkSession, "stage"))
+
+
+@contextmanager
+def staged(frame: DataFrame) -> Iterator[DataFrame]:
+    """``stage`` for the length of a ``with`` block, after which the folder made for it is removed."""
+    folder = new_folder(frame.sparkSession, "stage")
+    try:
+        yield write_and_read(frame, folder)
+    finally:
+        Files(frame.sparkSession, folder).remove(folder)
+
+
+def write_and_read(frame: DataFrame, folder: str) -> DataFrame:
+    """Write ``frame`` to a new ``folder`` as Parquet, and return what the files hold."""
     frame.write.parquet(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
 @contextmanager

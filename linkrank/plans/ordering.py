@@ -9,7 +9,10 @@ from linkrank.plans.lineage import checkpoint
 from linkrank.plans.skew import HotKeys, join_small
 
 # The longest top list that one task merges. Longer ones are numbered by a distributed sort.
-SHORT_LIST_ROWS = 100_000
+SHORT_LIST_ROWS = 10_000
+
+# The most rows that the partial lists of all tasks may add up to.
+_MERGED_ROWS = 20_000_000
 
 Order = Sequence[Column | str]
 
@@ -19,11 +22,19 @@ def first_rows(frame: DataFrame, order: Order, limit: int | None = None) -> Data
     if limit is not None and limit < 0:
         raise ValueError(f"The limit must not be negative, got {limit}.")
     if limit is not None and limit <= SHORT_LIST_ROWS:
-        return frame.orderBy(*order).limit(limit).withColumn("position", F.row_number().over(Window.orderBy(*order)))
+        return short_list(frame, order, limit).withColumn("position", F.row_number().over(Window.orderBy(*order)))
     numbered = running_total(frame, [], order, F.lit(1)).drop("total").withColumnRenamed("running", "position")
     return numbered if limit is None else numbered.where(F.col("position") <= limit)
 
 
+def short_list(frame: DataFrame, order: Order, limit: int) -> DataFrame:
+    """The first ``limit`` rows, up to ``SHORT_LIST_ROWS``. Every task keeps its own first rows, and one merges them.
+
+    A table of very many partitions is read by fewer, longer tasks, which bounds what that last one has to take in.
+    """
+    return frame.coalesce(_MERGED_ROWS // max(limit, 1)).orderBy(*order).limit(limit)
+
+
 def first_rows_per_group(frame: DataFrame, group: str, order: Order, limit: int) -> DataFrame:
     """Keep each group's first ``limit`` rows and number them from 1 as ``position``.
 

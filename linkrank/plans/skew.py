@@ -71,10 +71,14 @@ class HotKeys:
         return [*self.on, SHARD] if self.hashes else list(self.on)
 
     def spread(self, rows: DataFrame) -> DataFrame:
-        """Deal the rows of each hot key out to its shards, by content, so that a retried task deals them alike."""
+        """Deal the rows of each hot key out to its shards, by content, so that a retried task deals them alike.
+
+        Floating-point numbers and lists have no say, because a retry may sum or collect them in another order.
+        """
         if not self.hashes:
             return rows
-        return rows.withColumn(SHARD, F.pmod(F.hash(F.xxhash64(*rows.columns)), self._shard_count()))
+        stable = [name for name, kind in rows.dtypes if not kind.startswith(("float", "double", "array", "map"))]
+        return rows.withColumn(SHARD, F.pmod(F.hash(F.xxhash64(*self.on, *stable)), self._shard_count()))
 
     def replicate(self, lookup: DataFrame) -> DataFrame:
         """Copy the rows of each hot key to all of its shards."""

@@ -4,6 +4,8 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from posixpath import dirname, normpath
+from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -17,9 +19,10 @@ def shared_folder(spark: SparkSession) -> str:
     one machine is invisible to the other executors and is lost with that machine.
     """
     context = spark.sparkContext
-    named = spark.conf.get(CHECKPOINT_SETTING, None)
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(named or _temporary_folder(context.master))
+    named, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if current is not None and (not named or _lies_in(current, named)):
+        return current
+    context.setCheckpointDir(named or _temporary_folder(context.master))
     return context.getCheckpointDir()
 
 
@@ -28,6 +31,10 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def _lies_in(folder: str, parent: str) -> bool:
+    return dirname(urlsplit(folder).path).endswith(normpath(urlsplit(parent).path or "/"))
+
+
 def _temporary_folder(master: str) -> str:
     if master != "local" and not master.startswith("local["):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")

@@ -7,19 +7,13 @@ from linkrank.jobs.loading import DumpStore
 from linkrank.operators.ranks import CLASSIC_RANK_PROPERTY, NORMALIZED_RANK_PROPERTY
 from linkrank.plans.workspace import new_folder
 from linkrank.queries import sql
+from linkrank.queries.inputs import unpack_dump
 from linkrank.queries.settings import ITERATIONS, LINKS_TO, TOLERANCE, TOP_PAGES
 from linkrank.sources import ntriples
 from linkrank.sources.tables import read_table
 from linkrank.sources.versions import VersionedFolder
 
 
-def unpack_dump(spark: SparkSession, data_dir: str) -> str:
-    """The knowledge base keeps its dump as a table of lines. Write it out as files, and return their folder."""
-    folder = new_folder(spark, "dump")
-    ntriples.write_lines(read_table(spark, data_dir, "nt_lines"), folder)
-    return folder
-
-
 def read_ntriples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid statements of the dump's files."""
     return ntriples.read_ntriples(spark, unpack_dump(spark, data_dir), on_error="skip")

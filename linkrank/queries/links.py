@@ -82,6 +82,11 @@ ADJACENCY_SQL = f"""
 WITH {sql.GRAPH} SELECT src, list(dst ORDER BY dst) AS dsts, count(*) AS out_degree FROM links GROUP BY src"""
 
 
+def adjacency_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lists of targets in blocks of about a thousand, so that even an index page's rows stay small."""
+    return links.adjacency_blocks(links.link_pairs(read_table(spark, data_dir, "triples"), LINKS_TO), block_size=1_000)
+
+
 def property_graph(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the links as tables of numbered vertices and edges, and return the edges with their terms looked up."""
     output = output or new_folder(spark, "property-graph")

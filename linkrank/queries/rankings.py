@@ -6,15 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkrank.graph import open_graph
 from linkrank.operators import property_graph
-from linkrank.plans.lineage import stage
 from linkrank.queries import sql
+from linkrank.queries.inputs import stored_ranks
 from linkrank.queries.settings import ITERATIONS, LINKS_TO, REDIRECTS_TO, TOLERANCE, TOP_PAGES
-from linkrank.queries.stored_ranks import stored_ranks
 from linkrank.ranking import diagnostics, hits, methods, reports, variants
 from linkrank.ranking import pagerank as ranking
 from linkrank.ranking.iteration import rank_graph
 from linkrank.sources.tables import read_table
-from linkrank.structure.redirects import apply_redirects, resolve_redirects
 
 DAMPING_SWEEP = {"rank_50": 0.5, "rank_85": 0.85, "rank_95": 0.95}
 PROBABILITY_TOLERANCE = 0.001
@@ -182,8 +180,7 @@ JOIN {sql.power_iteration(teleport="0.05", damping=0.95)} high USING (node)"""
 def pagerank_redirects_resolved(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classic PageRank after links to redirect pages have been credited to their final targets."""
     triples = read_table(spark, data_dir, "triples")
-    resolved = stage(apply_redirects(triples, resolve_redirects(triples, REDIRECTS_TO)))
-    return ranking.pagerank(resolved, LINKS_TO, ITERATIONS)
+    return variants.pagerank_redirects_resolved(triples, LINKS_TO, REDIRECTS_TO, ITERATIONS)
 
 
 PAGERANK_REDIRECTS_RESOLVED_SQL = f"""

@@ -6,6 +6,7 @@ from linkrank.operators import excerpts, history, ranks
 from linkrank.operators.links import link_pairs, page_universe
 from linkrank.plans.workspace import new_folder
 from linkrank.queries import sql
+from linkrank.queries.inputs import stored_ranks
 from linkrank.queries.settings import LINKS_TO, TITLE, TOLERANCE, TOP_PAGES, TYPE
 from linkrank.sources.tables import SCHEMAS, read_table
 from linkrank.sources.versions import SnapshotTable
@@ -15,11 +16,6 @@ contributions AS (
     SELECT src, dst, rank / count(*) OVER (PARTITION BY src) AS contribution FROM links JOIN stored ON src = node)"""
 
 
-def stored_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rank vector of the latest stored run."""
-    return history.latest_ranks(read_table(spark, data_dir, "rank_history"))
-
-
 def complete_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored ranks fitted to the current pages, with 1 for those that have none."""
     pages = page_universe(read_table(spark, data_dir, "triples"), LINKS_TO)

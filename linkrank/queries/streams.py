@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkrank.plans.workspace import new_folder
 from linkrank.queries import sql
+from linkrank.queries.inputs import stored_ranks
 from linkrank.queries.settings import ITERATIONS, LINKS_TO
-from linkrank.queries.stored_ranks import stored_ranks
 from linkrank.sources.tables import read_table
 from linkrank.streaming.monitors import LinkActivity, LinkBursts
 from linkrank.streaming.sources import replay_changes, replay_lines

@@ -5,9 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from linkrank.jobs import maintenance
 from linkrank.plans.workspace import new_folder
 from linkrank.queries import sql
-from linkrank.queries.dumps import unpack_dump
+from linkrank.queries.inputs import stored_ranks, unpack_dump
 from linkrank.queries.settings import ITERATIONS, LINKS_TO
-from linkrank.queries.stored_ranks import stored_ranks
 from linkrank.sources.tables import SCHEMAS, read_table
 from linkrank.sources.versions import SnapshotTable, VersionedFolder
 

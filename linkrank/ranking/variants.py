@@ -10,11 +10,13 @@ from linkrank.functions.iris import host_of
 from linkrank.graph import Graph, open_graph, open_link_graph
 from linkrank.operators.links import link_pairs, page_universe
 from linkrank.operators.triples import complete_triples, distinct_subjects
-from linkrank.plans.lineage import checkpoint, checkpoint_counting, checkpoint_with, stage
+from linkrank.plans.lineage import checkpoint, checkpoint_counting, checkpoint_with, staged
 from linkrank.plans.ordering import first_rows
 from linkrank.plans.skew import join_small
 from linkrank.ranking.iteration import MAX_ITERATIONS, NotSettledError, rank_graph
 from linkrank.ranking.methods import DAMPING, PowerIteration, classic, teleport_share
+from linkrank.ranking.pagerank import pagerank
+from linkrank.structure.redirects import apply_redirects, resolve_redirects
 
 TOPICS_PER_PASS = 32
 _SUBJECT_BUCKETS = 64
@@ -130,7 +132,7 @@ def pagerank_weighted(triples: DataFrame, vocabulary: DataFrame, iterations: int
     links = edges.select(F.col("s").alias("src"), F.col("o").alias("dst"), (F.col("weight") / heaviest).alias("weight"))
     subjects = distinct_subjects(triples).toDF("src")
     method = PowerIteration(iterations=iterations, weighted=True)
-    with open_graph(stage(links.unionByName(subjects, allowMissingColumns=True))) as graph:
+    with staged(links.unionByName(subjects, allowMissingColumns=True)) as rows, open_graph(rows) as graph:
         return rank_graph(graph, {"rank": method}).ranks("rank")
 
 
@@ -154,6 +156,14 @@ def pagerank_per_predicate(triples: DataFrame, vocabulary: DataFrame, iterations
     return pages.join(linked, ["predicate", "node"], "full").fillna(unlinked_rank, ["rank"])
 
 
+def pagerank_redirects_resolved(
+    triples: DataFrame, predicate: str, redirect_predicate: str, iterations: int
+) -> DataFrame:
+    """Classic PageRank in which a link to a redirect counts for its final target, and redirects are no pages."""
+    with staged(apply_redirects(triples, resolve_redirects(triples, redirect_predicate))) as resolved:
+        return pagerank(resolved, predicate, iterations)
+
+
 def host_rank(triples: DataFrame, predicate: str, iterations: int) -> DataFrame:
     """Rank hosts by the links between their pages, as ``(host, n_pages, rank)``. Links within a host do not count."""
     method = PowerIteration(iterations=iterations, weighted=True)

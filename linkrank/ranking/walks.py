@@ -39,11 +39,11 @@ def pagerank_by_walks(
     with open_link_graph(triples, predicate) as graph:
         ports = _ports(graph)
         starts = graph.vertices.selectExpr("id", "out_degree", f"explode(sequence(1, {walks_per_page})) AS walk")
-        first_port = _draw_port(f"{seed}, 0, id, walk", "out_degree", damping)
+        first_port = _draw_port(f"'{seed}/0', id, walk", "out_degree", damping)
         crowds = _crowds(starts.selectExpr("id", f"{first_port} AS port", "1L AS n"))
         n_moving, tallies = graph.n_pages * walks_per_page, None
         for step in count(1):
-            crowds = _step(crowds, ports, f"{seed}, {step}", damping, max_crowd if n_moving > max_crowd else None)
+            crowds = _step(crowds, ports, f"{seed}/{step}", damping, max_crowd if n_moving > max_crowd else None)
             if step % STEPS_PER_CHECKPOINT:
                 continue
             crowds, measured = checkpoint_with(crowds, {"n_moving": F.sum(F.when(is_moving, F.col("n")))})
@@ -65,7 +65,8 @@ def _step(crowds: DataFrame, ports: DataFrame, salt: str, damping: float, split_
             .repartition("id", "port", "head")
             .selectExpr("*", f"explode(sequence(head, least({size}, head + {split_at - 1}))) AS walk")
         )
-    next_port = _draw_port(f"{salt}, id, port, walk", "dst_degree", damping)
+    # Spark compiles numbers into its generated code but not strings, so a salt as text lets all steps share a class.
+    next_port = _draw_port(f"'{salt}', id, port, walk", "dst_degree", damping)
     return _crowds(
         walks.selectExpr(
             "if(walk = 0, id, dst) AS id", f"if(walk = 0, {_NO_PORT}, {next_port}) AS port", "if(walk = 0, n, 1) AS n"

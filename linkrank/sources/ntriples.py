@@ -4,14 +4,17 @@ The reader is as lenient as real dumps need: it takes relative IRIs, tabs, missi
 line ends. Blank-node labels mean the same node in all files, so a dump written in parts reads back as one graph.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkrank.functions.escapes import ESCAPE, escape, unescape
 from linkrank.functions.terms import BLANK_NODE, LANGUAGE_TAG, is_statement
-from linkrank.plans.lineage import stage
+from linkrank.plans.lineage import checkpoint, staged
+from linkrank.plans.skew import join_small
 from linkrank.sources.files import Files
 
 STATEMENT, SKIPPED, MALFORMED = "statement", "skipped", "malformed"
@@ -53,21 +56,37 @@ def read_ntriples(spark: SparkSession, path: str, on_error: Literal["fail", "ski
     return statements(parsed)
 
 
-def read_dump(spark: SparkSession, path: str, quarantine_path: str) -> DataFrame:
-    """Parse N-Triples once, for a job that reads the triples several times, and set the malformed lines aside.
+@contextmanager
+def open_dump(spark: SparkSession, path: str, quarantine_path: str) -> Iterator[DataFrame]:
+    """Parse N-Triples once, for a ``with`` block that reads the triples several times.
 
-    They are written to ``quarantine_path`` as Parquet, with their file and the reason.
+    The malformed lines are set aside in ``quarantine_path``, as Parquet, with their file and the reason.
     """
-    parsed = stage(without_sound_text(parse_lines(read_lines(spark, path))))
-    malformed_lines(parsed).write.parquet(quarantine_path)
-    return statements(parsed)
+    with staged(without_sound_text(parse_lines(read_lines(spark, path)))) as parsed:
+        malformed_lines(parsed).write.parquet(quarantine_path)
+        yield statements(parsed)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read UTF-8 text files, plain or compressed, as ``(file_name, line_text)``."""
-    if not path or not Files(spark, path).matches(path):
-        raise FileNotFoundError(f"There is no input at {path!r}.")
-    return name_lines(spark.read.text(path, lineSep="\n"))
+    return name_lines(_read_text(spark, path))
+
+
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read text files as ``(file_name, line_no, line_text)``, with lines counted from 1 in each file.
+
+    Large files are still read in blocks by many tasks. A first pass counts the lines of each block, which tells the
+    second where the block starts.
+    """
+    place = {"path": F.col("_metadata.file_path"), "block": F.col("_metadata.file_block_start")}
+    lines = name_lines(_read_text(spark, path).withColumns({**place, "serial": F.monotonically_increasing_id()}))
+    lines_before = F.sum("n_lines").over(Window.partitionBy("path").orderBy("block")) - F.col("n_lines")
+    blocks = checkpoint(
+        lines.groupBy(*place)
+        .agg(F.count("*").alias("n_lines"), F.min("serial").alias("first_serial"))
+        .select(*place, (lines_before + 1 - F.col("first_serial")).alias("offset"))
+    )
+    return join_small(lines, blocks, list(place)).selectExpr("file_name", "serial + offset AS line_no", "line_text")
 
 
 def name_lines(text: DataFrame) -> DataFrame:
@@ -79,7 +98,8 @@ def name_lines(text: DataFrame) -> DataFrame:
         name = F.col("file_name")
     else:
         name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return text.select(name.alias("file_name"), F.col("value").alias("line_text"))
+    others = [column for column in text.columns if column not in ("file_name", "value")]
+    return text.select(name.alias("file_name"), F.col("value").alias("line_text"), *others)
 
 
 def write_lines(lines: DataFrame, path: str) -> None:
@@ -137,6 +157,12 @@ def write_ntriples(triples: DataFrame, path: str, rejects_path: str | None = Non
     triples.select(line.alias("value")).write.text(path)
 
 
+def _read_text(spark: SparkSession, path: str) -> DataFrame:
+    if not path or not Files(spark, path).matches(path):
+        raise FileNotFoundError(f"There is no input at {path!r}.")
+    return spark.read.text(path, lineSep="\n")
+
+
 def _diagnosis(line: Column) -> Column:
     failures = [F.when(~line.rlike(pattern), reason) for pattern, reason in _DIAGNOSES.items()]
     return F.coalesce(*failures, F.lit("the dot is followed by more than a comment"))

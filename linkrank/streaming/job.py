@@ -46,9 +46,9 @@ class StreamJob(ABC):
 
 
 class ChangeAggregation(StreamJob):
-    """A streaming aggregate over the valid changes, each counted once, whose updated rows are upserted into a table.
+    """An aggregate over the valid changes, each counted once, that is upserted into a table batch by batch.
 
-    There is no watermark, because a change counts however late it comes. The state therefore keeps every change id.
+    There is no watermark, because a change counts however late it comes. Spark's state therefore keeps every change.
     """
 
     output_mode = "update"
@@ -57,28 +57,38 @@ class ChangeAggregation(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(root)
-        self._table = UpsertTable(spark, f"{root}/table", f"{self.schema}, version bigint", self.key, self._newest)
+        self._table = UpsertTable(spark, f"{root}/table", self.schema, self.key, self.merge)
 
     @abstractmethod
-    def aggregate(self, changes: DataFrame) -> DataFrame:
-        """Group distinct changes by ``key`` into the columns of ``schema``."""
+    def measure(self, changes: DataFrame) -> DataFrame:
+        """What each change that matters contributes: its ``change_id`` and the columns of ``schema``."""
 
-    def select(self, changes: DataFrame) -> DataFrame:
-        """The changes that matter to this job."""
-        return changes
+    @abstractmethod
+    def merge(self, rows: DataFrame) -> DataFrame:
+        """Combine rows of ``schema`` into one per ``key``."""
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return self.aggregate(self.select(valid_changes(stream)).dropDuplicates(["change_id"]))
+        return first_sightings(self.measure(valid_changes(stream)))
 
     def write(self, batch: DataFrame, version: int) -> None:
-        if not self._table.upsert(batch.withColumn("version", F.lit(version).cast("long")), version):
+        if not self._table.upsert(self.merge(batch), version):
             # Spark commits its state only when the batch is computed, even if the table has its rows already.
             batch.write.format("noop").mode("append").save()
 
     def table(self) -> DataFrame:
         """The aggregate as of the last batch."""
-        return self._table.read().drop("version")
+        return self._table.read()
+
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        values = [name for name in rows.columns if name not in self.key]
-        return rows.groupBy(*self.key).agg(*(F.max_by(name, "version").alias(name) for name in values))
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch that first brings it. The query must run in update mode.
+
+    ``dropDuplicates`` would send every copy of a row to one task. An aggregation folds them before the shuffle.
+    """
+    return (
+        stream.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )

@@ -1,12 +1,13 @@
 """Watch the change feed itself."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkrank.functions.terms import iri_term
 from linkrank.streaming.job import ChangeAggregation
 
 _MICROS = 1_000_000
+_HOUR_SECONDS = 3_600
 
 
 class LinkActivity(ChangeAggregation):
@@ -22,14 +23,20 @@ class LinkActivity(ChangeAggregation):
         super().__init__(spark, root)
         self._late_seconds = late_seconds
 
-    def aggregate(self, changes: DataFrame) -> DataFrame:
+    def measure(self, changes: DataFrame) -> DataFrame:
         delay = F.unix_micros("published_at") - F.unix_micros("changed_at")
-        return changes.groupBy(F.window("changed_at", "1 hour").start.alias("hour_start"), "p").agg(
-            F.count_if(F.col("op") == "add").alias("n_adds"),
-            F.count_if(F.col("op") == "delete").alias("n_deletes"),
-            F.count_if(delay > self._late_seconds * _MICROS).alias("n_late"),
+        return changes.select(
+            "change_id",
+            _period_start(_HOUR_SECONDS).alias("hour_start"),
+            "p",
+            (F.col("op") == "add").cast("long").alias("n_adds"),
+            (F.col("op") == "delete").cast("long").alias("n_deletes"),
+            (delay > self._late_seconds * _MICROS).cast("long").alias("n_late"),
         )
 
+    def merge(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.key).agg(*(F.sum(name).alias(name) for name in ("n_adds", "n_deletes", "n_late")))
+
 
 class LinkBursts(ChangeAggregation):
     """Runs of links added to one page with pauses of at most ``gap_seconds``, a sign that its rank is being pushed.
@@ -46,25 +53,35 @@ class LinkBursts(ChangeAggregation):
         self._predicate = predicate
         self._gap_seconds = gap_seconds
 
-    def select(self, changes: DataFrame) -> DataFrame:
-        return changes.where((F.col("op") == "add") & (F.col("p") == iri_term(self._predicate)))
-
-    def aggregate(self, changes: DataFrame) -> DataFrame:
-        slot = F.window("changed_at", f"{self._gap_seconds} seconds").start
-        return changes.groupBy(F.col("o").alias("node"), slot.alias("slot")).agg(
-            F.min("changed_at").alias("first_at"), F.max("changed_at").alias("last_at"), F.count("*").alias("n_adds")
+    def measure(self, changes: DataFrame) -> DataFrame:
+        return (
+            changes.where((F.col("op") == "add") & (F.col("p") == iri_term(self._predicate)))
+            .withColumn("slot", _period_start(self._gap_seconds))
+            .selectExpr("change_id", "o AS node", "slot", "changed_at AS first_at", "changed_at AS last_at", "1L AS n_adds")
         )
 
+    def merge(self, rows: DataFrame) -> DataFrame:
+        return _spans(rows, *self.key)
+
     def bursts(self, min_adds: int) -> DataFrame:
         """``(node, first_at, last_at, n_adds)`` of the bursts with at least ``min_adds`` links."""
         slots = Window.partitionBy("node").orderBy("slot")
         pause = F.unix_micros("first_at") - F.unix_micros(F.lag("last_at").over(slots))
-        return (
+        numbered = (
             self.table()
             .withColumn("starts_burst", pause > self._gap_seconds * _MICROS)
             .withColumn("burst", F.count_if("starts_burst").over(slots))
-            .groupBy("node", "burst")
-            .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.sum("n_adds").alias("n_adds"))
-            .where(F.col("n_adds") >= min_adds)
-            .drop("burst")
         )
+        return _spans(numbered, "node", "burst").where(F.col("n_adds") >= min_adds).drop("burst")
+
+
+def _period_start(seconds: int) -> Column:
+    """The start of the period in which a change was made. Periods count from the epoch, in any session time zone."""
+    instant = F.unix_micros("changed_at")
+    return F.timestamp_micros(instant - F.pmod(instant, F.lit(seconds * _MICROS)))
+
+
+def _spans(rows: DataFrame, *key: str) -> DataFrame:
+    return rows.groupBy(*key).agg(
+        F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.sum("n_adds").alias("n_adds")
+    )

@@ -28,9 +28,10 @@ def cocited_pages(triples: DataFrame, predicate: str, min_shared: int, min_jacca
         raise ValueError("Related pages must share at least one source, and a positive share of their sources.")
     with open_graph(link_pairs(triples, predicate, distinct=False)) as graph:
         sources = ordered_sources(graph, min_shared)
-        candidates, n_candidates = checkpoint_counting(candidate_pairs(sources, min_shared, min_jaccard))
-        of_smaller = join_skewed(candidates, sources.selectExpr("dst AS smaller", "src"), "smaller", at_most=n_candidates)
-        of_both = join_skewed(of_smaller, sources.select("dst", "src"), ["dst", "src"], "left_semi", at_most=n_candidates)
+        pairs, n_pairs = checkpoint_counting(candidate_pairs(sources, min_shared, min_jaccard))
+        links = sources.select("dst", "src")
+        of_smaller = join_skewed(links.toDF("smaller", "src"), pairs, "smaller", at_most=graph.max_in_degree)
+        of_both = join_skewed(of_smaller, links, ["dst", "src"], "left_semi", at_most=n_pairs)
         related, n_related = checkpoint_counting(
             of_both.groupBy(F.col("smaller").alias("src"), "dst", "both_sizes")
             .agg(F.count("*").alias("n_shared"))

@@ -46,11 +46,11 @@ def _weak_labels(graph: Graph) -> DataFrame:
     edges = graph.edges.rows.where("src != dst")
     levels = []
     for level in count(1):
-        first = f"if(xxhash64({level}, src) < xxhash64({level}, dst), src, dst) AS first"
+        first = f"if(xxhash64('{level}', src) < xxhash64('{level}', dst), src, dst) AS first"
         merges, n_vertices = checkpoint_counting(
             edges.selectExpr("explode(array(src, dst)) AS id", first)
             .groupBy("id")
-            .agg(F.expr(f"min_by(first, xxhash64({level}, first)) AS label"))
+            .agg(F.expr(f"min_by(first, xxhash64('{level}', first)) AS label"))
         )
         levels.append(merges)
         if n_vertices == 0:

@@ -1,4 +1,5 @@
 import random
+from itertools import count
 from types import SimpleNamespace
 
 import pytest
@@ -17,13 +18,13 @@ class UnstartedContext:
     """Stands in for a Spark context that has no checkpoint folder yet."""
 
     def __init__(self, master):
-        self.master, self.folder = master, None
+        self.master, self.folder, self.numbers = master, None, count(1)
 
     def getCheckpointDir(self):
         return self.folder
 
     def setCheckpointDir(self, folder):
-        self.folder = folder
+        self.folder = f"{folder}/application-{next(self.numbers)}"
 
 
 @pytest.fixture
@@ -34,7 +35,10 @@ def skewed(spark):
 
 def test_the_shared_folder_comes_from_the_session():
     cluster = SimpleNamespace(sparkContext=UnstartedContext("yarn"), conf={CHECKPOINT_SETTING: "hdfs:///shared"})
-    assert shared_folder(cluster) == "hdfs:///shared"
+    assert shared_folder(cluster) == "hdfs:///shared/application-1"
+    assert shared_folder(cluster) == "hdfs:///shared/application-1"
+    cluster.conf[CHECKPOINT_SETTING] = "hdfs:///other"
+    assert shared_folder(cluster) == "hdfs:///other/application-2"
 
 
 def test_only_a_local_session_may_fall_back_to_a_temporary_folder():

@@ -108,6 +108,26 @@ def test_the_command_line_refuses_bad_options_and_writes_nothing(spark, tmp_path
     assert not list(tmp_path.iterdir())
 
 
+def test_the_check_numbers_lines_across_the_blocks_of_a_file(spark, tmp_path, capsys):
+    (tmp_path / "dump").mkdir()
+    broken = {"large.nt": [1, 150, 151, 400], "other.nt": [7]}
+    for name, numbers in broken.items():
+        lines = [f"made-up junk {n}" if n in numbers else f"<{n}> <p> <o> ." for n in range(1, 401)]
+        (tmp_path / "dump" / name).write_text("\n".join(lines))
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "0"}):
+        cli.main(["check", "-i", f"{tmp_path}/dump", "-o", f"{tmp_path}/out"])
+    assert "5 malformed lines" in capsys.readouterr().out
+    found = spark.read.parquet(f"{VersionedFolder(spark, f'{tmp_path}/out').latest()}/malformed").drop("reason")
+    assert_rows(found, [(name, n, f"made-up junk {n}") for name, numbers in broken.items() for n in numbers])
+
+
+def test_the_command_line_lists_and_runs_the_ready_made_queries(spark, small_data, tmp_path, capsys):
+    cli.main(["queries"])
+    assert "graph_counts" in capsys.readouterr().out
+    cli.main(["query", "graph_counts", "-d", small_data, "-o", str(tmp_path)])
+    assert spark.read.parquet(VersionedFolder(spark, str(tmp_path)).latest()).first().n_pages > 0
+
+
 def test_an_export_descends_across_its_files_and_a_rerun_replaces_it(spark, tmp_path):
     pairs = [(n, n // 3) for n in range(60)]
     output = f"{tmp_path}/out"
