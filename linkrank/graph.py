@@ -186,7 +186,7 @@ def _pack(edges: DataFrame, hubs: HotKeys, values: tuple[str, ...]) -> DataFrame
 
 
 def _attach(pages: DataFrame, packed: DataFrame, hubs: HotKeys) -> DataFrame:
-    """Give each page its links and their totals. Only those of the hubs, ``MAX_HOT_KEYS`` rows at most, are broadcast."""
+    """Give each page its links and their totals. Those of the hubs, ``MAX_HOT_KEYS`` at most, are broadcast."""
     shards = checkpoint(
         hubs.replicate(pages)
         .join(packed, hubs.join_keys, "left")
@@ -202,6 +202,7 @@ def _attach(pages: DataFrame, packed: DataFrame, hubs: HotKeys) -> DataFrame:
     totals = checkpoint(shards.where(hubs.is_hot()).groupBy("id").sum("out_degree", "out_weight"))
     return checkpoint(
         shards.join(F.broadcast(totals.toDF("id", "degree", "total")), "id", "left")
-        .withColumns({"out_degree": F.coalesce("degree", "out_degree"), "out_weight": F.coalesce("total", "out_weight")})
+        .withColumn("out_degree", F.coalesce("degree", "out_degree"))
+        .withColumn("out_weight", F.coalesce("total", "out_weight"))
         .drop("degree", "total")
     )

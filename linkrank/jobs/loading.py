@@ -46,7 +46,7 @@ class DumpStore:
             _account(self._lines([folder]), link_predicate).write.parquet(f"{folder}/ledger")
 
     def triples(self, predicate: str | None = None) -> DataFrame:
-        """``(s, p, o, file_name)`` with repeats. Asking for one ``predicate`` skips the folders of all other buckets."""
+        """``(s, p, o, file_name)`` with repeats. Asking for one ``predicate`` skips all other buckets."""
         stored = self._lines().where(F.col("kind") == STATEMENT)
         if predicate is not None:
             term = F.lit(iri_term(predicate))

@@ -9,6 +9,7 @@ from linkrank.operators.changes import (
     last_states,
     merge_actions,
     rank_actions,
+    states_after,
     unchanged_states,
 )
 from linkrank.operators.ids import require_one_to_one
@@ -44,6 +45,15 @@ class TripleStore:
         self._rejected.upsert(invalid_changes(changes), version)
         self._states.upsert(changed_states(changes), version)
 
+    def rewrite(self, changes: DataFrame, initial: DataFrame) -> None:
+        """Take a feed and write the table out in full. A new store starts from ``initial``, in the same pass."""
+        if self._states.version() is None:
+            self._rejected.initialize(invalid_changes(changes).distinct())
+            self._states.initialize(states_after(initial, changes))
+        else:
+            self.apply(changes)
+            self.compact()
+
     def compact(self) -> None:
         """Write the updated table out in full, so that readers have nothing left to merge."""
         self._states.compact()
@@ -73,15 +83,11 @@ def merge_dump(store: SnapshotTable, dump_path: str, quarantine_path: str) -> Da
     return actions
 
 
-def refresh_ranks(
-    store: TripleStore, changes: DataFrame, rank_table: SnapshotTable, predicate: str, iterations: int
-) -> DataFrame:
-    """Apply a feed, rank the new graph and publish the ranks. Return ``(node, old_rank, new_rank, action)``.
+def refresh_ranks(store: TripleStore, rank_table: SnapshotTable, predicate: str, iterations: int) -> DataFrame:
+    """Rank the graph as it now stands and publish the ranks. Return ``(node, old_rank, new_rank, action)``.
 
     Nearly every rank changes, so the inserts, updates and deletes go out as one new snapshot.
     """
-    store.apply(changes)
-    store.compact()
     actions = stage(rank_actions(rank_table.read(), pagerank(store.triples(), predicate, iterations)))
     rank_table.publish(actions.where("action != 'delete'").selectExpr("node", "new_rank AS rank"))
     return actions

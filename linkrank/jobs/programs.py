@@ -75,7 +75,7 @@ def export_ranks(
 ) -> str:
     """Publish every page's classic rank, and return the folder. Its files, taken in name order, descend by rank."""
     with VersionedFolder(spark, output).commit() as folder:
-        with open_dump(spark, input_path, f"{folder}/malformed") as triples:
+        with open_dump(spark, input_path, f"{folder}/malformed", predicate) as triples:
             ranks = pagerank(triples, predicate, iterations, scale_teleport=scale_teleport)
         # Sorting by node as well spreads the many pages that tie on the teleport term over several files.
         write_ntriples(rank_triples(ranks.orderBy(F.desc("rank"), "node")), f"{folder}/ranks")
@@ -99,7 +99,7 @@ def _report(spark: SparkSession, input_path: str, output: str, predicate: str, m
     if limit < 0:
         raise ValueError(f"The limit must not be negative, got {limit}.")
     with VersionedFolder(spark, output).commit() as folder:
-        with open_dump(spark, input_path, f"{folder}/malformed") as triples:
+        with open_dump(spark, input_path, f"{folder}/malformed", predicate) as triples:
             counts = graph_counts(triples, predicate).first().asDict()
             log.info("Ranking %(n_pages)d pages: %(n_subjects)d subjects, %(n_link_triples)d link triples", counts)
             rows = rank_report(triples, predicate, methods, limit)

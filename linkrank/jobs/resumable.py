@@ -44,7 +44,8 @@ def resumable_pagerank(
             if on_saved is not None:
                 on_saved(iteration)
             pages = graph.join_pages(saved.read())
-        return checkpoint(graph.once_per_page(pages).select("node", "rank", F.lit(resumed_after).alias("resumed_after")))
+        ranks = checkpoint(graph.once_per_page(pages).select("node", "rank"))
+    return ranks.withColumn("resumed_after", F.lit(resumed_after))
 
 
 def _claim(owner: SnapshotTable, graph: Graph, options: str) -> None:

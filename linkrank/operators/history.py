@@ -20,7 +20,8 @@ def scored_runs(history: DataFrame) -> DataFrame:
 
 def latest_ranks(history: DataFrame) -> DataFrame:
     """The rank vector of the latest run."""
-    return scored_runs(history.where(F.col("run_date") == _last_date(history))).drop("run_date")
+    latest = history.where((F.col("run_date") == _last_date(history)) & F.isnotnull("score"))
+    return latest.groupBy("node").agg(F.max("score").alias("rank"))
 
 
 def previous_ranks(history: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ def links_and_subjects(triples: DataFrame, predicate: str) -> DataFrame:
 
 
 def link_ends(links: DataFrame) -> DataFrame:
-    """One row per end of each ``(src, dst)``: the ``node``, whether it ``is_source``, and whether the row ``is_link``."""
+    """One row per end of each ``(src, dst)``: the ``node``, whether it ``is_source``, and the row ``is_link``."""
     return links.selectExpr(
         "inline(array(struct(src AS node, true AS is_source), struct(dst AS node, false AS is_source)))",
         "dst IS NOT NULL AS is_link",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linkrank.functions.terms import iri_term
 from linkrank.operators.ids import TermIds, assign_free_ids, require_one_to_one
 from linkrank.operators.links import link_pairs
-from linkrank.plans.skew import HotKeys, repeat_rows
+from linkrank.plans.skew import fold_copies, join_small, unfold_copies
 
 
 @dataclass(frozen=True)
@@ -21,10 +21,10 @@ class PropertyGraph:
     def labelled_edges(self) -> DataFrame:
         """The edges with both ids and terms, as ``(src_id, dst_id, src, dst, predicate)``."""
         edges = self.edges.selectExpr("src AS src_id", "dst AS dst_id", "predicate")
-        labelled = edges.groupBy(*edges.columns).count()
+        labelled = fold_copies(edges)
         for end in ("src", "dst"):
-            labelled = HotKeys.find(edges, f"{end}_id").join(labelled, self.vertices.toDF(f"{end}_id", end))
-        return repeat_rows(labelled, "count").select("src_id", "dst_id", "src", "dst", "predicate")
+            labelled = join_small(labelled, self.vertices.toDF(f"{end}_id", end), f"{end}_id", keys_from=edges)
+        return unfold_copies(labelled).select("src_id", "dst_id", "src", "dst", "predicate")
 
 
 def link_endpoints(triples: DataFrame, predicate: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.terms import iri_term, term_datatype, term_kind, term_language, term_value
 from linkrank.plans.ordering import Order, first_rows
-from linkrank.plans.skew import fits_broadcast, join_skewed, repeat_rows
+from linkrank.plans.skew import HotKeys, fits_broadcast, fold_copies, unfold_copies
 
 POSITIONS = ("s", "p", "o")
 
@@ -43,8 +43,8 @@ def match_patterns(triples: DataFrame, patterns: DataFrame) -> DataFrame:
     triples = complete_triples(triples)
     if fits_broadcast(lookup):
         return probes(triples).join(F.broadcast(lookup), on).select("pattern_id", *POSITIONS)
-    matches = join_skewed(probes(triples.groupBy(*POSITIONS).count()), lookup, on)
-    return repeat_rows(matches.select("pattern_id", *POSITIONS, "count"), "count")
+    matches = HotKeys.find(probes(triples), on).join(probes(fold_copies(triples)), lookup)
+    return unfold_copies(matches).select("pattern_id", *POSITIONS)
 
 
 def _if_given(position: str, bit: int) -> Column:

@@ -56,7 +56,7 @@ class HotKeys:
         shard_rows = hot_row_count(counted.sparkSession)
         if at_most <= shard_rows:
             return cls((on,))
-        return cls._heaviest(counted.select(F.xxhash64(on).alias("key"), F.col(count).alias("count")), (on,), shard_rows)
+        return cls._heaviest(counted.select(F.xxhash64(on), count).toDF("key", "count"), (on,), shard_rows)
 
     @classmethod
     def _heaviest(cls, counts: DataFrame, on: tuple[str, ...], shard_rows: int) -> "HotKeys":
@@ -78,7 +78,9 @@ class HotKeys:
         if not self.hashes:
             return rows
         stable = [name for name, kind in rows.dtypes if not kind.startswith(("float", "double", "array", "map"))]
-        return rows.withColumn(SHARD, F.pmod(F.hash(F.xxhash64(*self.on, *stable)), self._shard_count()))
+        shard = F.pmod(F.hash(F.xxhash64(F.lit(SHARD), *stable)), self._shard_count())
+        # A join key that could be null gets a null check pushed down to the scan, which would hash every row twice.
+        return rows.withColumn(SHARD, F.coalesce(shard, F.lit(0)))
 
     def replicate(self, lookup: DataFrame) -> DataFrame:
         """Copy the rows of each hot key to all of its shards."""
@@ -89,7 +91,7 @@ class HotKeys:
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Join the skewed ``rows`` with ``lookup``, which has few rows per key.
 
-        Exact copies in ``rows`` land in one shard, so count them into one row first.
+        Exact copies in ``rows`` land in one shard, so fold them first.
         """
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"A salted join cannot keep unmatched lookup rows, as {how!r} would.")
@@ -122,17 +124,34 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
-def join_small(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Join with a table that is expected to be small: by broadcast if it is, and by a salted shuffle if not."""
+def join_small(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    *,
+    keys_from: DataFrame | None = None,
+) -> DataFrame:
+    """Join with a table that may well be small: by broadcast if it is, and by a salted shuffle if not.
+
+    Hot keys are then counted in ``keys_from``, if that is cheaper to read than ``rows`` and has all their keys.
+    """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), on if isinstance(on, str) else list(on), how)
-    return join_skewed(rows, lookup, on, how)
+    return HotKeys.find(rows if keys_from is None else keys_from, on).join(rows, lookup, how)
+
+
+def fold_copies(rows: DataFrame) -> DataFrame:
+    """Count exact copies into one row, or very many into several rows that a salted join can deal out."""
+    run_length = hot_row_count(rows.sparkSession)
+    return (
+        rows.groupBy(*rows.columns)
+        .agg(F.count("*").alias("_last"))
+        .withColumn("_first", F.explode(F.sequence(F.lit(1), F.col("_last"), F.lit(run_length))))
+        .withColumn("_last", F.least("_last", F.col("_first") + (run_length - 1)))
+    )
 
 
-def repeat_rows(counted: DataFrame, count: str) -> DataFrame:
-    """Expand each row to ``count`` copies. Large counts are cut into runs that different tasks expand."""
-    run_length = hot_row_count(counted.sparkSession)
-    columns = [name for name in counted.columns if name != count]
-    runs = counted.withColumn("_first", F.explode(F.sequence(F.lit(1), F.col(count), F.lit(run_length))))
-    copies = F.sequence(F.col("_first"), F.least(F.col(count), F.col("_first") + (run_length - 1)))
-    return runs.repartition(*columns, "_first").select(*columns, F.explode(copies).alias("_copy")).drop("_copy")
+def unfold_copies(folded: DataFrame) -> DataFrame:
+    """Undo ``fold_copies``, with whatever columns have been joined on since."""
+    return folded.withColumn("_copy", F.explode(F.sequence("_first", "_last"))).drop("_first", "_last", "_copy")

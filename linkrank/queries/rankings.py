@@ -20,7 +20,8 @@ TRACED_ITERATIONS = 20
 
 _SCALED_TELEPORT = "0.15 / (SELECT count(*) FROM pages)"
 _LINK_PREDICATES = """
-link_predicates AS (SELECT predicate AS p, link_weight FROM predicates WHERE link_weight > 0 AND isfinite(link_weight))"""
+link_predicates AS (
+    SELECT predicate AS p, link_weight FROM predicates WHERE link_weight > 0 AND isfinite(link_weight))"""
 
 
 def pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -251,7 +252,8 @@ def convergence_trace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CONVERGENCE_TRACE_SQL = f"""
 WITH {sql.GRAPH}
-SELECT k AS round_no, max(if(change < 1e-9, 0, change)) AS max_change, sum(if(change < 1e-9, 0, change)) AS total_change,
+SELECT k AS round_no, max(if(change < 1e-9, 0, change)) AS max_change,
+       sum(if(change < 1e-9, 0, change)) AS total_change,
        sum(rank) AS rank_sum, sum(if(node IN (SELECT src FROM links), 0, rank)) AS dangling_rank
 FROM {sql.power_iteration(f"k < {TRACED_ITERATIONS}", keep="k > 0")} GROUP BY k"""
 
@@ -277,7 +279,8 @@ pagerank_incremental AS {sql.INCREMENTAL}, pagerank_normalized AS {sql.NORMALIZE
            if(max(a.rank) / min(a.rank) > 1 + 1e-10 AND max(b.rank) / min(b.rank) > 1 + 1e-10,
               corr(ln(a.rank), ln(b.rank)), NULL) AS log_correlation,
            max(abs(a.rank - b.rank)) AS max_gap,
-           (SELECT count(*) FROM {sql.leading(a, TOP_PAGES)} JOIN {sql.leading(b, TOP_PAGES)} USING (node)) AS top_overlap
+           (SELECT count(*) FROM {sql.leading(a, TOP_PAGES)} JOIN {sql.leading(b, TOP_PAGES)}
+            USING (node)) AS top_overlap
     FROM {a} a JOIN {b} b USING (node)"""
     for a, b in combinations(("pagerank", "pagerank_converged", "pagerank_incremental", "pagerank_normalized"), 2)
 )

@@ -24,7 +24,8 @@ def complete_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 COMPLETE_RANKS_SQL = f"""
 WITH {sql.GRAPH}, {sql.STORED_RANKS}
-SELECT node, coalesce(stored.rank, 1) AS rank, stored.rank IS NULL AS is_default FROM pages LEFT JOIN stored USING (node)"""
+SELECT node, coalesce(stored.rank, 1) AS rank, stored.rank IS NULL AS is_default
+FROM pages LEFT JOIN stored USING (node)"""
 
 
 def rank_contributions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The streaming jobs, run as a backfill: the stored feed or dump is replayed in batches, and the final table returned."""
+"""The streaming jobs as backfills: each replays the stored feed or dump in batches, and returns its final table."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -72,7 +72,8 @@ def stream_link_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_LINK_BURSTS_SQL = f"""
 WITH {sql.VALID_CHANGES}, {sql.STORED_RANKS},
 adds AS (
-    SELECT o AS node, epoch_us(changed_at) AS instant, instant - lag(instant) OVER (PARTITION BY o ORDER BY instant) AS pause
+    SELECT o AS node, epoch_us(changed_at) AS instant,
+           instant - lag(instant) OVER (PARTITION BY o ORDER BY instant) AS pause
     FROM valid_changes WHERE op = 'add' AND p = '<{LINKS_TO}>'),
 runs AS (
     SELECT *, count(*) FILTER (pause > {BURST_GAP_SECONDS * 1_000_000}) OVER (PARTITION BY node ORDER BY instant) AS run

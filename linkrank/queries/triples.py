@@ -12,7 +12,8 @@ PREVIEW_ROWS = 1_000
 
 def find_triples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The triples that match each saved pattern."""
-    return triples.match_patterns(read_table(spark, data_dir, "triples"), read_table(spark, data_dir, "triple_patterns"))
+    patterns = read_table(spark, data_dir, "triple_patterns")
+    return triples.match_patterns(read_table(spark, data_dir, "triples"), patterns)
 
 
 FIND_TRIPLES_SQL = f"""

@@ -14,9 +14,7 @@ from linkrank.sources.versions import SnapshotTable, VersionedFolder
 def apply_triple_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The stored triples after the change feed, each with the change that decided it."""
     store = maintenance.TripleStore(spark, output or new_folder(spark, "store"))
-    store.initialize(read_table(spark, data_dir, "triples"))
-    store.apply(read_table(spark, data_dir, "triple_changes"))
-    store.compact()
+    store.rewrite(read_table(spark, data_dir, "triple_changes"), initial=read_table(spark, data_dir, "triples"))
     return store.triples()
 
 
@@ -46,11 +44,10 @@ def refresh_rank_table(spark: SparkSession, data_dir: str, output: str | None =
     """Apply the feed, rank the new graph, publish the ranks, and tell how each row of the rank table changed."""
     output = output or new_folder(spark, "refresh")
     store = maintenance.TripleStore(spark, f"{output}/graph")
-    store.initialize(read_table(spark, data_dir, "triples"))
+    store.rewrite(read_table(spark, data_dir, "triple_changes"), initial=read_table(spark, data_dir, "triples"))
     rank_table = SnapshotTable(spark, f"{output}/ranks", maintenance.RANK_TABLE)
     rank_table.initialize(stored_ranks(spark, data_dir))
-    changes = read_table(spark, data_dir, "triple_changes")
-    return maintenance.refresh_ranks(store, changes, rank_table, LINKS_TO, ITERATIONS)
+    return maintenance.refresh_ranks(store, rank_table, LINKS_TO, ITERATIONS)
 
 
 REFRESH_RANK_TABLE_SQL = f"""

@@ -29,14 +29,14 @@ def converged_methods(tolerance: float, scale_teleport: bool = False) -> Methods
 
 
 def rank_report(triples: DataFrame, predicate: str, methods: Methods, limit: int) -> DataFrame:
-    """The ``limit`` best pages of ``fixed_methods`` or ``converged_methods`` as ``(method, position, s, p, o, rank)``."""
+    """The best pages of ``fixed_methods`` or ``converged_methods`` as ``(method, position, s, p, o, rank)``."""
     if limit < 0:
         raise ValueError(f"The limit must not be negative, got {limit}.")
     with open_link_graph(triples, predicate) as graph:
         rankings = rank_graph(graph, methods)
     lists = [
-        rank_triples(leading_pages(rankings.ranks(name), limit), RANK_PROPERTIES[name]).withColumn("method", F.lit(name))
-        for name in methods
+        rank_triples(leading_pages(rankings.ranks(name), limit), rank_property).withColumn("method", F.lit(name))
+        for name, rank_property in RANK_PROPERTIES.items()
     ]
     return checkpoint(reduce(DataFrame.union, lists).select("method", "position", "s", "p", "o", "rank"))
 

@@ -38,16 +38,16 @@ def pagerank_probability(
         raise ValueError(f"The tolerance must be positive, got {tolerance}.")
     teleport = teleport_share(damping)
     outflow, inflow = F.expr("try_divide(rank, out_degree) AS outflow"), F.expr("sum(outflow) AS inflow")
-    followed = damping * F.coalesce("inflow", F.lit(0.0))
+    previous, followed = F.expr("rank AS previous"), damping * F.coalesce("inflow", F.lit(0.0))
     measures = {"dangling": F.expr("sum(if(out_degree = 0, rank, 0))"), "change": F.expr("sum(abs(rank - previous))")}
     with open_link_graph(triples, predicate) as graph:
         n_pages = max(graph.n_pages, 1)
-        first = graph.vertices.select("id", "out_degree", F.lit(0.0).alias("previous"), F.lit(1 / n_pages).alias("rank"))
+        first = graph.vertices.selectExpr("id", "out_degree", "0d AS previous", f"1 / {n_pages}L AS rank")
         state, totals = checkpoint_with(first, measures)
         for iteration in range(1, max_iterations + 1):
             jumped = (teleport + damping * (totals["dangling"] or 0)) / n_pages
             received = state.join(graph.edges.gather(state.select("id", outflow), inflow), "id", "left")
-            advanced = received.select("id", "out_degree", F.expr("rank AS previous"), (jumped + followed).alias("rank"))
+            advanced = received.select("id", "out_degree", previous, (jumped + followed).alias("rank"))
             state, totals = checkpoint_with(advanced, measures, iteration)
             if (totals["change"] or 0) < tolerance:
                 return graph.labelled(state.select("id", "rank")).withColumn("rounds", F.lit(iteration))

@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Iterative jobs checkpoint often. Spark then drops each checkpoint once nothing can read it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # IRIs begin alike, which makes them slow to sort. Join them by hash whenever a side is measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "128m",
     # The default of 100 is fewer compiled classes than one ranking job goes through.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression doubles the time it takes to build a plan.

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkrank.functions.escapes import ESCAPE, escape, unescape
-from linkrank.functions.terms import BLANK_NODE, LANGUAGE_TAG, is_statement
+from linkrank.functions.terms import BLANK_NODE, LANGUAGE_TAG, iri_term, is_statement
 from linkrank.plans.lineage import checkpoint, staged
 from linkrank.plans.skew import join_small
 from linkrank.sources.files import Files
@@ -57,14 +57,20 @@ def read_ntriples(spark: SparkSession, path: str, on_error: Literal["fail", "ski
 
 
 @contextmanager
-def open_dump(spark: SparkSession, path: str, quarantine_path: str) -> Iterator[DataFrame]:
+def open_dump(
+    spark: SparkSession, path: str, quarantine_path: str, link_predicate: str | None = None
+) -> Iterator[DataFrame]:
     """Parse N-Triples once, for a ``with`` block that reads the triples several times.
 
-    The malformed lines are set aside in ``quarantine_path``, as Parquet, with their file and the reason.
+    The malformed lines are set aside in ``quarantine_path``, as Parquet, with their file and the reason. A ranking
+    names its ``link_predicate`` and gets the objects of all others blanked, since their texts are most of a dump.
     """
-    with staged(without_sound_text(parse_lines(read_lines(spark, path)))) as parsed:
-        malformed_lines(parsed).write.parquet(quarantine_path)
-        yield statements(parsed)
+    parsed = without_sound_text(parse_lines(read_lines(spark, path)))
+    if link_predicate is not None:
+        parsed = parsed.withColumn("o", F.when(F.col("p") == iri_term(link_predicate), F.col("o")).otherwise('""'))
+    with staged(parsed) as stored:
+        malformed_lines(stored).write.parquet(quarantine_path)
+        yield statements(stored)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -111,7 +117,7 @@ def write_lines(lines: DataFrame, path: str) -> None:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add to each ``line_text`` its ``kind`` (statement, skipped or malformed) and a statement's ``s``, ``p``, ``o``."""
+    """Add to each ``line_text`` its ``kind`` (statement, skipped or malformed) and any ``s``, ``p`` and ``o``."""
     line, terms = F.col("line_text"), F.col("_terms")
     # A line holds no line feed, so one match can hand over all three terms. Passing them through a generator keeps
     # the optimizer from copying the match into every filter and column that uses them.

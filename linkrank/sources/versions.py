@@ -152,9 +152,14 @@ class UpsertTable:
         if not pending:
             return base
         updates = self._scan(pending)
-        keys = updates.select(self._key)
+        # Keys are never null. Saying so makes both joins read the base alike, so that it is shuffled once at most.
+        base, keys = _with_keys(base, self._key), _with_keys(updates, self._key).select(self._key)
         touched = base.join(keys, self._key, "left_semi")
         return self._merge(touched.unionByName(updates)).unionByName(base.join(keys, self._key, "left_anti"))
 
     def _scan(self, paths: list[str]) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(*paths)
+
+
+def _with_keys(rows: DataFrame, key: list[str]) -> DataFrame:
+    return rows.where(" AND ".join(f"{column} IS NOT NULL" for column in key))

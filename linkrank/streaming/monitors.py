@@ -56,8 +56,8 @@ class LinkBursts(ChangeAggregation):
     def measure(self, changes: DataFrame) -> DataFrame:
         return (
             changes.where((F.col("op") == "add") & (F.col("p") == iri_term(self._predicate)))
-            .withColumn("slot", _period_start(self._gap_seconds))
-            .selectExpr("change_id", "o AS node", "slot", "changed_at AS first_at", "changed_at AS last_at", "1L AS n_adds")
+            .withColumns({"node": F.col("o"), "slot": _period_start(self._gap_seconds)})
+            .selectExpr("change_id", *self.key, "changed_at AS first_at", "changed_at AS last_at", "1L AS n_adds")
         )
 
     def merge(self, rows: DataFrame) -> DataFrame:

@@ -29,13 +29,14 @@ def replay_changes(changes: DataFrame, spool: str, batches: int) -> DataFrame:
 
 
 def replay_lines(lines: DataFrame, spool: str, batches: int) -> DataFrame:
-    """Stream a dump that is kept as a table of lines in about ``batches`` batches, by way of the new folder ``spool``."""
+    """Stream a table of a dump's lines in about ``batches`` batches, by way of the new folder ``spool``."""
     write_lines(lines, spool)
     return line_stream(lines.sparkSession, spool, _files_per_batch(lines.sparkSession, spool, batches))
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    return spark.readStream if files_per_batch is None else spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream
+    return reader if files_per_batch is None else reader.option("maxFilesPerTrigger", files_per_batch)
 
 
 def _files_per_batch(spark: SparkSession, folder: str, batches: int) -> int:

@@ -48,7 +48,8 @@ def ordered_sources(graph: Graph, min_shared: int) -> DataFrame:
     sizes = graph.edges.rows.groupBy("dst").agg(F.count("*").alias("size")).where(F.col("size") >= min_shared)
     links = graph.popular_targets().join(graph.edges.send(graph.vertices.select("id", "out_degree")), sizes)
     ordered = numbered_per_group(links, "dst", ["out_degree", "src"], at_most=graph.max_in_degree)
-    return checkpoint(ordered.where("out_degree > 1").selectExpr("dst", "src", "size", "size - position + 1 AS remaining"))
+    shareable = ordered.where("out_degree > 1")
+    return checkpoint(shareable.selectExpr("dst", "src", "size", "size - position + 1 AS remaining"))
 
 
 def candidate_pairs(sources: DataFrame, min_shared: int, min_jaccard: float) -> DataFrame:

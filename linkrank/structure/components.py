@@ -103,7 +103,7 @@ def _first_relatives(edges: DataFrame, vertices: DataFrame, n_vertices: int, mas
         "inline(array(struct(src, dst, true AS forward), struct(dst AS src, src AS dst, false AS forward)))"
     )
     shortcut_ends = f"stack(2, ancestor ^ {mask}L, true, descendant ^ {mask}L, false) AS (src, forward)"
-    best_offers = [F.expr("min(if(forward, ancestor, NULL)) AS up"), F.expr("min(if(forward, NULL, descendant)) AS down")]
+    up, down = F.expr("min(if(forward, ancestor, NULL)) AS up"), F.expr("min(if(forward, NULL, descendant)) AS down")
     changed = F.col("changed")
     state = vertices.selectExpr("id", f"id ^ {mask}L AS ancestor", f"id ^ {mask}L AS descendant", "true AS changed")
     with Edges.lay_out(both_ways).cached() as links:
@@ -111,7 +111,7 @@ def _first_relatives(edges: DataFrame, vertices: DataFrame, n_vertices: int, mas
             shortcuts = state.selectExpr("id AS dst", shortcut_ends).where("src != dst")
             from_afar = join_skewed(shortcuts, state.withColumnRenamed("id", "src"), "src", at_most=n_vertices)
             offers = links.send(state.where(changed)).unionByName(from_afar)
-            improved = state.join(offers.groupBy(F.expr("dst AS id")).agg(*best_offers), "id", "left").selectExpr(
+            improved = state.join(offers.groupBy(F.expr("dst AS id")).agg(up, down), "id", "left").selectExpr(
                 "id",
                 "least(ancestor, up) AS ancestor",
                 "least(descendant, down) AS descendant",

@@ -33,7 +33,8 @@ def flatten_levels(levels: Sequence[DataFrame], n_ids: int) -> DataFrame:
 
 def all_members(graph: Graph, labels: DataFrame) -> DataFrame:
     """``(id, node, label)`` of every page. A page without a label is a group of its own."""
-    return checkpoint(graph.vertices.join(labels, "id", "left").selectExpr("id", "node", "coalesce(label, id) AS label"))
+    pages = graph.vertices.join(labels, "id", "left")
+    return checkpoint(pages.selectExpr("id", "node", "coalesce(label, id) AS label"))
 
 
 def name_groups(graph: Graph, members: DataFrame, name: str, facts: DataFrame | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from linkrank.operators.links import link_pairs
 from linkrank.operators.triples import POSITIONS, complete_triples
 from linkrank.plans.lineage import checkpoint_counting
 from linkrank.plans.partitioning import co_partitioned
-from linkrank.plans.skew import HotKeys, join_skewed
+from linkrank.plans.skew import join_skewed, join_small
 
 
 def resolve_redirects(triples: DataFrame, redirect_predicate: str) -> DataFrame:
@@ -19,7 +19,8 @@ def resolve_redirects(triples: DataFrame, redirect_predicate: str) -> DataFrame:
     hops. Each iteration jumps to the target's target, so a chain of n redirects takes log2(n) of them. An iteration
     that finishes no chain proves that only circular ones are left.
     """
-    first_hops = link_pairs(triples, redirect_predicate, distinct=False).groupBy("src").agg(F.min("dst").alias("target"))
+    stated = link_pairs(triples, redirect_predicate, distinct=False)
+    first_hops = stated.groupBy("src").agg(F.min("dst").alias("target"))
     chains, n_open = checkpoint_counting(first_hops.selectExpr("src AS node", "target", "1L AS hops", "false AS done"))
     with co_partitioned(triples.sparkSession, n_open):
         for iteration in count(1):
@@ -47,6 +48,6 @@ def apply_redirects(triples: DataFrame, redirects: DataFrame) -> DataFrame:
     """
     triples = complete_triples(triples)
     aliases = redirects.where("NOT is_circular")
-    kept = HotKeys.find(triples, "s").join(triples.distinct(), aliases.selectExpr("node AS s"), "left_anti")
-    pointed = HotKeys.find(triples, "o").join(kept, aliases.selectExpr("node AS o", "final_target"), "left")
+    kept = join_small(triples.distinct(), aliases.selectExpr("node AS s"), "s", "left_anti", keys_from=triples)
+    pointed = join_small(kept, aliases.selectExpr("node AS o", "final_target"), "o", "left", keys_from=triples)
     return pointed.withColumn("o", F.coalesce("final_target", "o")).select(*POSITIONS)

@@ -13,9 +13,11 @@ LINK, TYPE, TITLE, REDIRECT = (
     f"<{address}>" for address in (settings.LINKS_TO, settings.TYPE, settings.TITLE, settings.REDIRECTS_TO)
 )
 A, B, C, D = (f"<{settings.PAGE_BASE}{name}>" for name in "ABCD")
-SPELLINGS = ["<é>", "<e\u0301>", "<%C3%A9>", "<%c3%a9#x>", "<HTTP://KB.EXAMPLE/page/é>", "<%E9>", "<%E9#>", "<%2541>", "<A>"]
+SPELLINGS = ["<é>", "<e\u0301>", "<%C3%A9>", "<%c3%a9#x>", "<HTTP://KB.EXAMPLE/page/é>"]
+SPELLINGS += ["<%E9>", "<%E9#>", "<%2541>", "<A>"]
 NO_TERMS = ["", " ", "bare", "<open", '"open', '"', "_:", "_:a.", '"x"@', '"x"junk', '"x"^^<a"b>', "<a>\n"]
 LITERALS = ['""', '"a"b"', '"tab\t\\n\n\r😀"@en-GB', '"4"^^<a b>', '"4"^^<>', '"x"@en"', '"<a>"']
+REDIRECTS = [(1, 2), (1, 3), (2, 4), (5, 5), (6, 7), (7, 6), (8, 6)]
 
 TABLES = {
     "triples": [
@@ -28,7 +30,7 @@ TABLES = {
         *((A, TITLE, title) for title in ['"a"@en', '"a!"@en', '"0"@EN', '"0"@en-GB', '"@en', None]),
         (B, TITLE, '""@en'),
         (C, TITLE, A),
-        *((f"<r{src}>", REDIRECT, f"<r{dst}>") for src, dst in [(1, 2), (1, 3), (2, 4), (5, 5), (6, 7), (7, 6), (8, 6)]),
+        *((f"<r{src}>", REDIRECT, f"<r{dst}>") for src, dst in REDIRECTS),
         (None, None, None),
         (None, None, None),
         (None, LINK, A),
@@ -72,7 +74,13 @@ TABLES = {
     "page_labels": [(A, False, False), (B, None, True)],
     "predicates": [(LINK, "iri", False, 1.0), (TITLE, "literal", True, None), (REDIRECT, None, True, float("nan"))],
     "topic_anchors": [("t", A, 1.0), ("t", B, float("inf"))],
-    "triple_patterns": [(1, None, None, None), (2, A, LINK, B), (3, A, LINK, B), (4, None, "", None), (5, None, None, "")],
+    "triple_patterns": [
+        (1, None, None, None),
+        (2, A, LINK, B),
+        (3, A, LINK, B),
+        (4, None, "", None),
+        (5, None, None, ""),
+    ],
     "run_configs": [],
 }
 

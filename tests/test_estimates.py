@@ -49,11 +49,12 @@ def test_quantiles_lie_near_their_places(spark):
     rows = [(f"<{n}>", day, score) for day, scores in runs.items() for n, score in enumerate(scores)]
     history = frame(spark, [*rows, *rows[:9_000], ("<0>", date(2024, 3, 1), None)], "rank_history")
     quantiles = rows_of(rank_quantiles(history, (500, 999)))
-    assert [row[:3] for row in quantiles] == [(day, permille, len(runs[day])) for day in runs for permille in (500, 999)]
+    assert [row[:3] for row in quantiles] == [(day, mark, len(runs[day])) for day in runs for mark in (500, 999)]
     for day, permille, n_pages, score in quantiles:
         ordered, margin = sorted(runs[day]), 0.0005 * n_pages + 1
-        assert score in ordered
-        assert bisect_left(ordered, score) + 1 - margin <= n_pages * permille / 1000 <= bisect_right(ordered, score) + margin
+        first, last = bisect_left(ordered, score) + 1, bisect_right(ordered, score)
+        assert first <= last
+        assert first - margin <= n_pages * permille / 1000 <= last + margin
 
 
 def test_supporters_are_close(spark, salted):
@@ -77,7 +78,8 @@ def test_walks_estimate_the_settled_ranks(spark):
 
 
 def test_walks_do_not_depend_on_how_the_work_is_split(spark):
-    triples = graph_of(spark, [*((n, "hub") for n in range(30)), *(("hub", f"end{n}") for n in range(3))], ODD_TRIPLES[:3])
+    funnel = [(n, "hub") for n in range(30)] + [("hub", f"end{n}") for n in range(3)]
+    triples = graph_of(spark, funnel, ODD_TRIPLES[:3])
     whole = rows_of(pagerank_by_walks(triples, LINK, 50))
     with overridden(spark, {HOT_ROWS_SETTING: "1"}):
         assert rows_of(pagerank_by_walks(triples.repartition(3), LINK, 50)) == whole

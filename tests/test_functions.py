@@ -51,7 +51,8 @@ def test_only_scheme_and_host_are_lower_cased(spark):
 
 
 def test_percent_escapes_are_decoded_once_and_only_if_valid(spark):
-    expected = {"%C3%a9": "é", "%2541": "%41", "%C3%A9%FF-%41": "%C3%A9%FF-A", "5%+%zz%": "5%+%zz%", "%ED%A0%80": "%ED%A0%80"}
+    expected = {"%C3%a9": "é", "%2541": "%41", "%C3%A9%FF-%41": "%C3%A9%FF-A"}
+    expected |= {unchanged: unchanged for unchanged in ("5%+%zz%", "%ED%A0%80")}
     assert applied(spark, percent_decoded, expected) == expected
 
 

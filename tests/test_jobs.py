@@ -53,12 +53,11 @@ def test_stopped_and_repeated_loads_store_each_line_once(spark, tmp_path):
 def test_a_feed_gives_the_same_store_in_any_slices(spark, tmp_path):
     newer = [change(5, "delete", 1, 2, minute=9), change(2, "add", 3, 4), change(7, "touch", 5, 6)]
     older = [change(9, "add", 1, 2, minute=1), change(1, "delete", 3, 4), change(3, "delete", 8, 9)]
-    for name, slices in {"late": [newer, older, newer], "at once": [older + newer]}.items():
+    initial = graph_of(spark, [(1, 2), (5, 6), (5, 6)], [(None, "<link>", "<1>")])
+    for name, slices in {"late": [newer, older], "repeated": [older, newer, newer], "at once": [older + newer]}.items():
         store = TripleStore(spark, f"{tmp_path}/{name}")
-        store.initialize(graph_of(spark, [(1, 2), (5, 6), (5, 6)], [(None, "<link>", "<1>")]))
         for changes in slices:
-            store.compact()
-            store.apply(frame(spark, changes, "triple_changes"))
+            store.rewrite(frame(spark, changes, "triple_changes"), initial)
         assert_rows(store.triples(), [("<3>", "<link>", "<4>", 2), ("<5>", "<link>", "<6>", None)])
         assert rows_of(store.quarantine().select("change_id", "reason")) == [(7, "unknown_op")]
 
@@ -79,12 +78,14 @@ def test_a_stopped_merge_leaves_the_store_whole_and_a_repeated_one_changes_nothi
 
 def test_a_refresh_leaves_exactly_the_new_ranks_however_often_it_runs(spark, tmp_path):
     store = TripleStore(spark, f"{tmp_path}/graph")
-    store.initialize(graph_of(spark, [(1, 2)]))
     table = SnapshotTable(spark, f"{tmp_path}/ranks", RANK_TABLE)
     table.publish(frame(spark, [("<1>", 0.5), ("<2>", 0.7)], RANK_TABLE))
     changes = frame(spark, [change(1, "delete", 1, 2), change(2, "add", 1, 3)], "triple_changes")
 
-    actions = refresh_ranks(store, changes, table, LINK, 1)
-    assert_rows(actions, [("<1>", 0.5, 0.15, "update"), ("<2>", 0.7, None, "delete"), ("<3>", None, 1.0, "insert")])
-    refresh_ranks(store, changes, table, LINK, 1)
+    def refresh():
+        store.rewrite(changes, initial=graph_of(spark, [(1, 2)]))
+        return refresh_ranks(store, table, LINK, 1)
+
+    assert_rows(refresh(), [("<1>", 0.5, 0.15, "update"), ("<2>", 0.7, None, "delete"), ("<3>", None, 1.0, "insert")])
+    refresh()
     assert_rows(table.read(), [("<1>", 0.15), ("<3>", 1.0)])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from linkrank.plans import ordering
 from linkrank.plans.lineage import MEASURE_EVERY, checkpoint, checkpoint_counting
 from linkrank.plans.partitioning import MAX_ROWS_PER_TASK, co_partitioned, partitions_for
-from linkrank.plans.skew import SHARD, HotKeys, fits_broadcast, join_skewed, join_small, repeat_rows
+from linkrank.plans.skew import SHARD, HotKeys, fits_broadcast, fold_copies, join_skewed, join_small, unfold_copies
 from linkrank.plans.workspace import CHECKPOINT_SETTING, shared_folder
 from tests.support import assert_rows, by_key, frame, physical_plan, rows_of
 
@@ -92,15 +92,17 @@ def test_a_lookup_is_broadcast_only_if_it_was_measured_to_fit(spark, skewed, eit
         assert ("BroadcastHashJoin" in physical_plan(join_small(skewed, lookup, "key"))) == fits_broadcast(lookup)
 
 
-def test_counted_rows_are_expanded(spark, either_plan):
-    counts = {"a": 1, "b": 2, "c": 7}
-    expanded = repeat_rows(frame(spark, counts.items(), "key string, n bigint"), "n")
-    assert by_key(expanded.groupBy("key").count()) == counts
+def test_copies_fold_into_bounded_runs_and_unfold_again(spark, salted):
+    rows = [(key,) for key in "abbccccccc"]
+    folded = fold_copies(frame(spark, rows, "key string"))
+    assert by_key(folded.groupBy("key").count()) == {"a": 1, "b": 1, "c": 4}
+    assert_rows(unfold_copies(folded), rows)
 
 
 def test_running_totals_across_ranges_equal_a_window(spark, either_plan):
     draw = random.Random(1)
-    rows = frame(spark, [(draw.choice("aaab"), n, draw.randrange(9)) for n in range(200)], "g string, n int, amount int")
+    values = [(draw.choice("aaab"), n, draw.randrange(9)) for n in range(200)]
+    rows = frame(spark, values, "g string, n int, amount int")
     group = Window.partitionBy("g")
     expected = rows.select("*", F.sum("amount").over(group), F.sum("amount").over(group.orderBy(F.desc("n"))))
     with co_partitioned(spark, 5 * MAX_ROWS_PER_TASK):
@@ -121,5 +123,6 @@ def test_short_and_long_top_lists_agree(skewed, monkeypatch, limit):
 
 def test_the_top_of_a_group_is_cut_before_the_shuffle(spark):
     rows = spark.range(100).selectExpr("id % 2 AS key", "id")
-    after_shuffle, before_shuffle = physical_plan(ordering.first_rows_per_group(rows, "key", ["id"], 3)).split("Exchange")
+    plan = physical_plan(ordering.first_rows_per_group(rows, "key", ["id"], 3))
+    after_shuffle, before_shuffle = plan.split("Exchange")
     assert "WindowGroupLimit" in before_shuffle and "Window " in after_shuffle

@@ -137,5 +137,6 @@ def test_an_export_descends_across_its_files_and_a_rerun_replaces_it(spark, tmp_
     expected = sorted(PlainGraph(link_rows(pairs)).classic(2).values(), reverse=True)
     assert [float(line.split()[2].strip("<>")) for line in lines_in(folder)] == pytest.approx(expected)
 
-    export_ranks(spark, write_dump(tmp_path / "new.nt", [], '<a b> <link> "a b" .'), output, predicate=LINK, iterations=1)
+    newer = write_dump(tmp_path / "new.nt", [], '<a b> <link> "a b" .')
+    export_ranks(spark, newer, output, predicate=LINK, iterations=1)
     assert_rows(read_exported_ranks(spark, output).drop("p"), [("<a b>", 0.15), ("<a b>", 1.0)])

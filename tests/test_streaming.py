@@ -90,18 +90,21 @@ def test_late_changes_correct_their_utc_hour_and_copies_count_once(spark, feed,
 
 
 def test_a_late_add_joins_two_bursts(spark, feed, tmp_path):
-    minutes = [0, 10, 30, 30, 40.01]
-    feed.send(*(change(n, "add", n, "hot", minute) for n, minute in enumerate(minutes)), change(8, "delete", 1, "hot", 20))
+    def burst(first_minute, last_minute, n_adds):
+        return "<hot>", after_noon(first_minute), after_noon(last_minute), n_adds
+
+    adds = [change(n, "add", n, "hot", minute) for n, minute in enumerate([0, 10, 30, 30, 40.01])]
+    feed.send(*adds, change(8, "delete", 1, "hot", 20))
     job = LinkBursts(spark, f"{tmp_path}/job", LINK, gap_seconds=600)
     job.catch_up(feed.stream())
-    assert_rows(job.bursts(2), [("<hot>", after_noon(0), after_noon(10), 2), ("<hot>", after_noon(30), after_noon(30), 2)])
+    assert_rows(job.bursts(2), [burst(0, 10, 2), burst(30, 30, 2)])
 
     feed.send(change(9, "add", 9, "hot", minute=20, delay=9_000), change(0, "add", 0, "hot"))
     with stopped(), stop_before_commit("batches", version=2):
         job.catch_up(feed.stream())
     job = LinkBursts(spark, f"{tmp_path}/job", LINK, gap_seconds=600)
     job.catch_up(feed.stream())
-    assert_rows(job.bursts(2), [("<hot>", after_noon(0), after_noon(30), 5)])
+    assert_rows(job.bursts(2), [burst(0, 30, 5)])
 
 
 def test_ranks_are_published_whole_and_pages_that_left_are_removed(spark, feed, tmp_path):

@@ -26,8 +26,9 @@ def test_weak_components_with_a_long_path(spark, salted):
 
 
 def test_strong_components_with_a_long_ring(spark, salted):
-    rings = [*chain("ring", 200), ("ring200", "ring0"), (5, "ring7"), ("a", "b"), ("b", "a"), ("b", 0), ("self", "self")]
-    triples = random_triples(30, 40) + link_rows(rings)
+    closed = [*chain("ring", 200), ("ring200", "ring0"), (5, "ring7"), ("self", "self")]
+    leaking = [("a", "b"), ("b", "a"), ("b", 0)]
+    triples = random_triples(30, 40) + link_rows(closed + leaking)
     plain = PlainGraph(triples)
     expected = []
     for node in plain.pages:
@@ -43,7 +44,8 @@ def test_hops_from_the_nearest_sound_anchor(spark, salted):
     anchors += [("b", page(0), 0.0), ("c", page("gone"), 1.0)]
     starts, targets = {"a": [page(0), page(7)], "b": [page("path0")]}, PlainGraph(triples).targets
     expected = [(topic, *found) for topic, nodes in starts.items() for found in distances(nodes, targets).items()]
-    assert_rows(hops_from_anchors(frame(spark, triples, "triples"), LINK, frame(spark, anchors, "topic_anchors")), expected)
+    hops = hops_from_anchors(frame(spark, triples, "triples"), LINK, frame(spark, anchors, "topic_anchors"))
+    assert_rows(hops, expected)
 
 
 def test_mutual_links_and_triangles(spark, salted):
@@ -62,8 +64,11 @@ def test_mutual_links_and_triangles(spark, salted):
 def test_related_pages_are_all_found(spark, salted, min_shared, min_jaccard):
     triples = random_triples(14, 150) + random_triples(60, 40, seed=2)
     sources = PlainGraph(triples).sources
-    pairs = [(a, b, len(sources[a] & sources[b]), len(sources[a] | sources[b])) for a, b in combinations(sorted(sources), 2)]
-    expected = [(a, b, both, both / either) for a, b, both, either in pairs if both >= min_shared and both / either >= min_jaccard]
+    expected = []
+    for a, b in combinations(sorted(sources), 2):
+        both, either = len(sources[a] & sources[b]), len(sources[a] | sources[b])
+        if both >= min_shared and both / either >= min_jaccard:
+            expected.append((a, b, both, both / either))
     assert any(jaccard == min_jaccard for *_, jaccard in expected)
     assert_rows(cocitation.cocited_pages(frame(spark, triples, "triples"), LINK, min_shared, min_jaccard), expected)
 

@@ -15,7 +15,10 @@ def counts(spark, **values):
 
 
 def summing_table(spark, root, **options):
-    return UpsertTable(spark, str(root), SCHEMA, ["key"], lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")), **options)
+    def add_up(rows):
+        return rows.groupBy("key").agg(F.sum("n").alias("n"))
+
+    return UpsertTable(spark, str(root), SCHEMA, ["key"], add_up, **options)
 
 
 def test_a_folder_counts_only_once_its_block_has_ended(spark, tmp_path):
