@@ -81,8 +81,7 @@ def _query(name: str, data_dir: str, output: str) -> None:
 
 def _queries() -> None:
     """List the ready-made queries."""
-    for name, query in all_queries().items():
-        print(f"{name:30}{query.__doc__}")
+    print("\n".join(f"{name:30}{query.__doc__}" for name, query in all_queries().items()))
 
 
 def _show(report: Report) -> None:

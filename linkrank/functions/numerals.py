@@ -1,4 +1,4 @@
-"""Scores as text."""
+"""Scores and weights: which are sound, and how they are spelled."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -7,6 +7,11 @@ from pyspark.sql import functions as F
 _DIGITS = 17
 
 
+def is_positive_finite(number: Column) -> Column:
+    # Spark orders NaN above infinity, so the upper bound rules out both.
+    return (number > 0) & (number < float("inf"))
+
+
 def numeral(score: Column) -> Column:
     """Spell a positive double with the fewest digits that read back as it: ``0.575``, ``2.0``, ``1.25E7``.
 
@@ -14,7 +19,7 @@ def numeral(score: Column) -> Column:
     tiny numbers and small powers of two. Only those take the slow search.
     """
     small_power_of_two = (score < 1e-3) & (score == F.pow(2.0, F.rint(F.log2(score))))
-    suspect = (score > 0) & (score < float("inf")) & ((score >= 1e15) | (score < 1e-307) | small_power_of_two)
+    suspect = is_positive_finite(score) & ((score >= 1e15) | (score < 1e-307) | small_power_of_two)
     return F.when(suspect, _shortest_scientific(score)).otherwise(score.cast("string"))
 
 

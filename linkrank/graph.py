@@ -87,7 +87,7 @@ class Graph:
     def vertices(self) -> DataFrame:
         """One row per page, without its links, partitioned by ``id``."""
         vertices = self.once_per_page(self.table.drop("dst", "weight"))
-        return checkpoint(vertices.repartition("id")) if self.hubs.hashes else vertices
+        return checkpoint(vertices.repartition("id")) if self.hubs.shards else vertices
 
     @cached_property
     def edges(self) -> Edges:
@@ -96,7 +96,7 @@ class Graph:
 
     def once_per_page(self, rows: DataFrame) -> DataFrame:
         """Keep one of the rows that a hub has in ``table``, or in a projection of it."""
-        return rows.where(self.hubs.is_first_shard()).drop(SHARD) if self.hubs.hashes else rows
+        return rows.where(self.hubs.is_first_shard()).drop(SHARD) if self.hubs.shards else rows
 
     def join_pages(self, values: DataFrame) -> DataFrame:
         """``table`` with the columns of ``values``, which has at most one row per ``id``. The links do not move."""
@@ -197,7 +197,7 @@ def _attach(pages: DataFrame, packed: DataFrame, hubs: HotKeys) -> DataFrame:
             "coalesce(aggregate(weight, 0d, (total, one) -> total + one), 0) AS out_weight",
         )
     )
-    if not hubs.hashes:
+    if not hubs.shards:
         return shards
     totals = checkpoint(shards.where(hubs.is_hot()).groupBy("id").sum("out_degree", "out_weight"))
     return checkpoint(

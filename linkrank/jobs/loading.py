@@ -19,6 +19,8 @@ from linkrank.sources.versions import VersionedFolder
 # Predicates are too many and too long to name folders, so they are hashed into this many.
 PREDICATE_BUCKETS = 8
 
+MAX_LISTED_FILES = 50_000
+
 _LINES = "file_name string, line_text string, s string, p string, o string, kind string, bucket int"
 _LEDGER = "file_name string, n_lines bigint, n_triples bigint, n_links bigint, n_skipped bigint, n_malformed bigint"
 
@@ -36,9 +38,7 @@ class DumpStore:
 
     def load(self, path: str, link_predicate: str) -> None:
         """Store the files at ``path`` that the ledger lacks. This takes one pass over the text and no shuffle of it."""
-        lines = read_lines(self._spark, path)
-        if self._loads.versions():
-            lines = join_small(lines, self.ledger().select("file_name"), "file_name", "left_anti")
+        lines = self._not_yet_loaded(read_lines(self._spark, path))
         parsed = without_sound_text(parse_lines(lines)).withColumn("bucket", _bucket(F.col("p")))
         with self._loads.commit() as folder:
             ordered = parsed.sortWithinPartitions("kind", "bucket", "p")
@@ -62,6 +62,16 @@ class DumpStore:
         paths = [f"{folder}/ledger" for folder in self._loads.versions().values()]
         return self._spark.read.schema(_LEDGER).parquet(*paths)
 
+    def _not_yet_loaded(self, lines: DataFrame) -> DataFrame:
+        """A list of names lets Spark skip the files unopened. With too many for that, their lines are joined away."""
+        if not self._loads.versions():
+            return lines
+        loaded = self.ledger().select("file_name")
+        names = [row.file_name for row in loaded.take(MAX_LISTED_FILES + 1)]
+        if len(names) <= MAX_LISTED_FILES:
+            return lines.where(~F.col("file_name").isin(names))
+        return join_small(lines, loaded, "file_name", "left_anti")
+
     def _lines(self, folders: list[str] | None = None) -> DataFrame:
         paths = [f"{folder}/lines" for folder in folders or self._loads.versions().values()]
         return self._spark.read.schema(_LINES).option("ignoreInvalidPartitionPaths", True).parquet(*paths)

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.graph import Graph, open_link_graph
+from linkrank.operators.ranks import DAMPING
 from linkrank.plans.lineage import checkpoint
 from linkrank.ranking.iteration import first_ranks, next_ranks
-from linkrank.ranking.methods import DAMPING, classic
+from linkrank.ranking.methods import classic
 from linkrank.sources.versions import SnapshotTable
 
 

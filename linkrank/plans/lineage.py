@@ -7,8 +7,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from linkrank.files import Files
 from linkrank.plans.workspace import new_folder, shared_folder
-from linkrank.sources.files import Files
 
 MEASURE_EVERY = 8
 
@@ -83,11 +83,11 @@ def write_and_read(frame: DataFrame, folder: str) -> DataFrame:
 
 
 @contextmanager
-def cached(frame: DataFrame) -> Iterator[None]:
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` in the executors' memory, or on their disks, for a ``with`` block."""
     frame.persist()
     try:
-        yield
+        yield frame
     finally:
         frame.unpersist()
 

@@ -5,15 +5,17 @@ from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
+TASK_ROWS_SETTING = "spark.linkrank.taskRows"
+DEFAULT_TASK_ROWS = 8_000_000
+MIN_TASK_ROWS = 50_000
 MIN_PARTITIONS = 2
-MIN_ROWS_PER_TASK = 50_000
-MAX_ROWS_PER_TASK = 4_000_000
 
 
 def partitions_for(spark: SparkSession, n_rows: int) -> int:
     """Choose a partition count that keeps every core busy and every partition small enough for memory."""
-    worth_starting = min(spark.sparkContext.defaultParallelism, n_rows // MIN_ROWS_PER_TASK)
-    return max(MIN_PARTITIONS, worth_starting, -(-n_rows // MAX_ROWS_PER_TASK))
+    task_rows = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+    worth_starting = min(spark.sparkContext.defaultParallelism, n_rows // MIN_TASK_ROWS)
+    return max(MIN_PARTITIONS, worth_starting, -(-n_rows // task_rows))
 
 
 def co_partitioned(spark: SparkSession, n_rows: int) -> AbstractContextManager[None]:
@@ -29,6 +31,8 @@ def co_partitioned(spark: SparkSession, n_rows: int) -> AbstractContextManager[N
             "spark.sql.adaptive.enabled": "false",
             "spark.sql.shuffle.partitions": str(partitions_for(spark, n_rows)),
             "spark.sql.autoBroadcastJoinThreshold": "-1",
+            # Nearly every id of a loop's state is in the graph, so a Bloom filter costs a job and removes nothing.
+            "spark.sql.optimizer.runtime.bloomFilter.enabled": "false",
             # Lists are collected straight from rows that are sorted already, instead of sorting them twice more.
             "spark.sql.execution.replaceHashWithSortAgg": "true",
             # Equal stages of different iterations then share one compiled class.

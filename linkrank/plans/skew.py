@@ -1,7 +1,8 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,6 @@ DEFAULT_BROADCAST_BYTES = 16 << 20
 
 # Only the heaviest keys are salted. Any other key then holds less than 1/2000 of the rows, and joins as usual.
 MAX_HOT_KEYS = 2_000
-MAX_SHARDS = 10_000
 SHARD = "_shard"
 
 
@@ -27,12 +27,12 @@ class HotKeys:
     """The keys of a table that are too frequent for one task, and the number of shards to cut each into.
 
     Keys are held as hashes, so their size does not depend on the length of a term. Two keys with the same hash are
-    merely both salted. With no hot keys every method falls back to the plain plan.
+    merely both salted. Shard counts are powers of two, so that a few set lookups find any key's. With no hot keys
+    every method falls back to the plain plan.
     """
 
     on: tuple[str, ...]
-    hashes: tuple[int, ...] = ()
-    shards: int = 1
+    shards: Mapping[int, int] = field(default_factory=dict)
 
     @classmethod
     def find(
@@ -61,32 +61,29 @@ class HotKeys:
     @classmethod
     def _heaviest(cls, counts: DataFrame, on: tuple[str, ...], shard_rows: int) -> "HotKeys":
         heaviest = counts.where(F.col("count") > shard_rows).orderBy(F.desc("count"), "key").take(MAX_HOT_KEYS)
-        if not heaviest:
-            return cls(on)
-        shards = min(MAX_SHARDS, -(-heaviest[0]["count"] // shard_rows))
-        return cls(on, tuple(row["key"] for row in heaviest), shards)
+        return cls(on, {key: 1 << ((n_rows - 1) // shard_rows).bit_length() for key, n_rows in heaviest})
 
     @property
     def join_keys(self) -> list[str]:
-        return [*self.on, SHARD] if self.hashes else list(self.on)
+        return [*self.on, SHARD] if self.shards else list(self.on)
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """Deal the rows of each hot key out to its shards, by content, so that a retried task deals them alike.
 
         Floating-point numbers and lists have no say, because a retry may sum or collect them in another order.
         """
-        if not self.hashes:
+        if not self.shards:
             return rows
         stable = [name for name, kind in rows.dtypes if not kind.startswith(("float", "double", "array", "map"))]
-        shard = F.pmod(F.hash(F.xxhash64(F.lit(SHARD), *stable)), self._shard_count())
+        shard = F.pmod(F.hash(F.xxhash64(F.lit(SHARD), *stable)), self._shard_count)
         # A join key that could be null gets a null check pushed down to the scan, which would hash every row twice.
         return rows.withColumn(SHARD, F.coalesce(shard, F.lit(0)))
 
     def replicate(self, lookup: DataFrame) -> DataFrame:
         """Copy the rows of each hot key to all of its shards."""
-        if not self.hashes:
+        if not self.shards:
             return lookup
-        return lookup.withColumn(SHARD, F.explode(F.sequence(F.lit(0), self._shard_count() - 1)))
+        return lookup.withColumn(SHARD, F.explode(F.sequence(F.lit(0), self._shard_count - 1)))
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Join the skewed ``rows`` with ``lookup``, which has few rows per key.
@@ -98,15 +95,22 @@ class HotKeys:
         return self.spread(rows).join(self.replicate(lookup), self.join_keys, how).drop(SHARD)
 
     def is_hot(self) -> Column:
-        columns = ", ".join(f"`{name}`" for name in self.on)
-        hashes = ", ".join(f"{value}L" for value in self.hashes)
-        return F.expr(f"xxhash64({columns}) IN ({hashes})" if hashes else "false")
+        return F.expr(self._is_among(self.shards) if self.shards else "false")
 
     def is_first_shard(self) -> Column:
-        return F.col(SHARD) == 0 if self.hashes else F.lit(True)
+        return F.col(SHARD) == 0 if self.shards else F.lit(True)
 
+    @cached_property
     def _shard_count(self) -> Column:
-        return F.when(self.is_hot(), self.shards).otherwise(1)
+        cases = " ".join(
+            f"WHEN {self._is_among(key for key in self.shards if self.shards[key] == count)} THEN {count}"
+            for count in sorted(set(self.shards.values()), reverse=True)
+        )
+        return F.expr(f"CASE WHEN NOT {self._is_among(self.shards)} THEN 1 {cases} END")
+
+    def _is_among(self, hashes: Iterable[int]) -> str:
+        columns = ", ".join(f"`{name}`" for name in self.on)
+        return f"xxhash64({columns}) IN ({', '.join(f'{value}L' for value in hashes)})"
 
 
 def join_skewed(

@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linkrank.plans.partitioning import co_partitioned
 from linkrank.plans.workspace import new_folder
 from linkrank.queries import sql
 from linkrank.queries.inputs import stored_ranks
 from linkrank.queries.settings import ITERATIONS, LINKS_TO
 from linkrank.sources.tables import read_table
+from linkrank.streaming.job import ChangeAggregation
 from linkrank.streaming.monitors import LinkActivity, LinkBursts
 from linkrank.streaming.sources import replay_changes, replay_lines
 from linkrank.streaming.tables import LinkDegrees, RankRefresh, TripleLoader
@@ -21,6 +23,13 @@ def _replayed_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_changes(read_table(spark, data_dir, "triple_changes"), new_folder(spark, "feed"), BATCHES)
 
 
+def _aggregate_feed(spark: SparkSession, data_dir: str, job: ChangeAggregation) -> None:
+    """Spark cannot adapt the partitions of a stream's state, so they are sized for the feed before it starts."""
+    feed = _replayed_feed(spark, data_dir)
+    with co_partitioned(spark, read_table(spark, data_dir, "triple_changes").count()):
+        job.catch_up(feed)
+
+
 def stream_ntriples_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct triples of the dump's files as they arrive, and how many lines stated each."""
     job = TripleLoader(spark, new_folder(spark, "loader"))
@@ -49,7 +58,7 @@ FROM endpoints"""
 def stream_link_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many triples of each predicate were added and deleted in each hour."""
     job = LinkActivity(spark, new_folder(spark, "activity"), LATE_SECONDS)
-    job.catch_up(_replayed_feed(spark, data_dir))
+    _aggregate_feed(spark, data_dir, job)
     return job.table()
 
 
@@ -64,7 +73,7 @@ FROM valid_changes GROUP BY ALL"""
 def stream_link_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages that gained ten links or more in quick succession, with their stored rank."""
     job = LinkBursts(spark, new_folder(spark, "bursts"), LINKS_TO, BURST_GAP_SECONDS)
-    job.catch_up(_replayed_feed(spark, data_dir))
+    _aggregate_feed(spark, data_dir, job)
     ranks = stored_ranks(spark, data_dir).withColumnRenamed("rank", "stored_rank")
     return job.bursts(BURST_MIN_ADDS).join(ranks, "node", "left")
 

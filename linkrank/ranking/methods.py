@@ -15,19 +15,12 @@ The rank of a page without links is lost in all four. The last two rescale their
 import math
 from dataclasses import dataclass
 
-DAMPING = 0.85
+from linkrank.operators.ranks import DAMPING, teleport_share
 
 # A change has to exceed the tolerance by this much to be sent, so that rounding cannot decide a tie.
 _SEND_MARGIN = 1e-12
 
 
-def teleport_share(damping: float) -> float:
-    """``1 - damping`` without the rounding error that would make it 0.15000000000000002."""
-    if not 0 <= damping < 1:
-        raise ValueError(f"The damping factor must be at least 0 and below 1, got {damping}.")
-    return round(1.0 - damping, 15)
-
-
 @dataclass(frozen=True, kw_only=True)
 class PowerIteration:
     """Each iteration sets ``rank = teleport + damping * inflow``.

@@ -3,19 +3,22 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.functions.iris import host_of
+from linkrank.functions.numerals import is_positive_finite
 from linkrank.graph import Graph, open_graph, open_link_graph
 from linkrank.operators.links import link_pairs, page_universe
+from linkrank.operators.ranks import DAMPING, teleport_share
 from linkrank.operators.triples import complete_triples, distinct_subjects
 from linkrank.plans.lineage import checkpoint, checkpoint_counting, checkpoint_with, staged
 from linkrank.plans.ordering import first_rows
 from linkrank.plans.skew import join_small
 from linkrank.ranking.iteration import MAX_ITERATIONS, NotSettledError, rank_graph
-from linkrank.ranking.methods import DAMPING, PowerIteration, classic, teleport_share
+from linkrank.ranking.methods import PowerIteration, classic
 from linkrank.ranking.pagerank import pagerank
+from linkrank.structure.distances import usable_anchors
 from linkrank.structure.redirects import apply_redirects, resolve_redirects
 
 TOPICS_PER_PASS = 32
@@ -78,12 +81,6 @@ def pagerank_personalized(
     return join_small(ranks, topics.select("position", "topic"), "position").select("topic", "node", "rank")
 
 
-def usable_anchors(graph: Graph, anchors: DataFrame) -> DataFrame:
-    """``(topic, id, weight)`` of the anchors that are pages, each with its greatest positive finite weight."""
-    weighed = anchors.where(_is_positive_finite("weight")).groupBy("topic", "node").agg(F.max("weight").alias("weight"))
-    return graph.identified(weighed)
-
-
 def _rank_topics(graph: Graph, weights: DataFrame, numbers: range, iterations: int, damping: float) -> DataFrame:
     own_weight = {f"share_{number}": F.expr(f"if(position = {number}, weight, NULL)") for number in numbers}
     by_page, totals = checkpoint_with(
@@ -183,9 +180,5 @@ def host_rank(triples: DataFrame, predicate: str, iterations: int) -> DataFrame:
 
 
 def _link_weights(vocabulary: DataFrame) -> DataFrame:
-    return vocabulary.where(_is_positive_finite("link_weight")).selectExpr("predicate AS p", "link_weight AS weight")
-
-
-def _is_positive_finite(column: str) -> Column:
-    # Spark orders NaN above infinity, so the upper bound rules out both.
-    return (F.col(column) > 0) & (F.col(column) < float("inf"))
+    declared = vocabulary.where(is_positive_finite(F.col("link_weight")))
+    return declared.selectExpr("predicate AS p", "link_weight AS weight")

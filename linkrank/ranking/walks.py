@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.graph import Graph, open_link_graph
-from linkrank.plans.lineage import checkpoint, checkpoint_with
+from linkrank.operators.ranks import DAMPING, teleport_share
+from linkrank.plans.lineage import cached, checkpoint, checkpoint_with
 from linkrank.plans.ordering import numbered_per_group
 from linkrank.plans.skew import hot_row_count
-from linkrank.ranking.methods import DAMPING, teleport_share
 
 STEPS_PER_CHECKPOINT = 8
 
@@ -36,8 +36,7 @@ def pagerank_by_walks(
     rank = teleport_share(damping) * F.col("visits") / walks_per_page
     max_crowd = _CROWD_FACTOR * hot_row_count(triples.sparkSession)
     is_moving = F.col("port") != _NO_PORT
-    with open_link_graph(triples, predicate) as graph:
-        ports = _ports(graph)
+    with open_link_graph(triples, predicate) as graph, cached(_ports(graph)) as ports:
         starts = graph.vertices.selectExpr("id", "out_degree", f"explode(sequence(1, {walks_per_page})) AS walk")
         first_port = _draw_port(f"'{seed}/0', id, walk", "out_degree", damping)
         crowds = _crowds(starts.selectExpr("id", f"{first_port} AS port", "1L AS n"))

@@ -11,11 +11,11 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linkrank.files import Files
 from linkrank.functions.escapes import ESCAPE, escape, unescape
 from linkrank.functions.terms import BLANK_NODE, LANGUAGE_TAG, iri_term, is_statement
 from linkrank.plans.lineage import checkpoint, staged
 from linkrank.plans.skew import join_small
-from linkrank.sources.files import Files
 
 STATEMENT, SKIPPED, MALFORMED = "statement", "skipped", "malformed"
 

@@ -15,7 +15,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkrank.sources.files import Files
+from linkrank.files import Files
 
 
 class VersionedFolder:

@@ -9,6 +9,7 @@ from linkrank.operators.changes import changed_states, last_states
 from linkrank.operators.links import count_ends, link_pairs
 from linkrank.operators.triples import POSITIONS, find_triples
 from linkrank.plans.lineage import checkpoint
+from linkrank.plans.skew import join_small
 from linkrank.ranking.pagerank import pagerank
 from linkrank.sources.ntriples import malformed_lines, parse_lines, statements, without_sound_text
 from linkrank.sources.versions import SnapshotTable, UpsertTable, VersionedFolder
@@ -66,7 +67,7 @@ class LinkDegrees(StreamJob):
         return stream.where(F.col("p") == iri_term(self._predicate))
 
     def write(self, batch: DataFrame, version: int) -> None:
-        self._degrees.upsert(self._degree_changes(changed_states(batch), version), version)
+        self._degrees.upsert(self._degree_changes(checkpoint(changed_states(batch)), version), version)
         self._links.apply(batch, version)
 
     def degrees(self) -> DataFrame:
@@ -74,7 +75,8 @@ class LinkDegrees(StreamJob):
         return self._degrees.read().where("in_degree > 0 OR out_degree > 0")
 
     def _degree_changes(self, changed: DataFrame, version: int) -> DataFrame:
-        before = checkpoint(self._links.states(version - 1).join(changed, list(POSITIONS), "left_semi"))
+        touched = changed.select(*POSITIONS)
+        before = checkpoint(join_small(self._links.states(version - 1), touched, POSITIONS, "left_semi"))
         after = last_states(before.unionByName(changed))
         ends = "stack(2, s, 0, sign, o, sign, 0) AS (node, in_degree, out_degree)"
         signed = after.withColumn("sign", F.lit(1)).unionByName(before.withColumn("sign", F.lit(-1)))

@@ -43,24 +43,25 @@ def _weak_labels(graph: Graph) -> DataFrame:
     Every vertex merges into whichever of itself and its neighbours comes first in a fresh pseudo-random order. That
     shrinks any graph by a constant factor in expectation, so the passes are few and get ever cheaper.
     """
-    edges = graph.edges.rows.where("src != dst")
+    edges, n_edges = graph.edges.rows.where("src != dst"), graph.n_links
     levels = []
     for level in count(1):
         first = f"if(xxhash64('{level}', src) < xxhash64('{level}', dst), src, dst) AS first"
-        merges, n_vertices = checkpoint_counting(
-            edges.selectExpr("explode(array(src, dst)) AS id", first)
-            .groupBy("id")
-            .agg(F.expr(f"min_by(first, xxhash64('{level}', first)) AS label"))
-        )
+        with co_partitioned(edges.sparkSession, n_edges):
+            merges = measured_checkpoint(
+                edges.selectExpr("explode(array(src, dst)) AS id", first)
+                .groupBy("id")
+                .agg(F.expr(f"min_by(first, xxhash64('{level}', first)) AS label"))
+            )
+            edges, n_edges = checkpoint_counting(
+                label_ends(edges, merges, min(n_edges, graph.n_pages))
+                .where("src_label != dst_label")
+                .selectExpr("least(src_label, dst_label) AS src", "greatest(src_label, dst_label) AS dst")
+                .distinct()
+            )
         levels.append(merges)
-        if n_vertices == 0:
+        if n_edges == 0:
             return flatten_levels(levels, graph.n_pages)
-        edges = measured_checkpoint(
-            label_ends(edges, merges, n_vertices)
-            .where("src_label != dst_label")
-            .selectExpr("least(src_label, dst_label) AS src", "greatest(src_label, dst_label) AS dst")
-            .distinct()
-        )
 
 
 def strong_labels(graph: Graph) -> DataFrame:

@@ -5,10 +5,10 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.graph import Edges, open_link_graph
+from linkrank.functions.numerals import is_positive_finite
+from linkrank.graph import Edges, Graph, open_link_graph
 from linkrank.operators.sketches import distinct_estimate
 from linkrank.plans.lineage import checkpoint, checkpoint_counting
-from linkrank.ranking.variants import usable_anchors
 
 # 2^9 registers per page give a standard error of 4.6%.
 SUPPORTER_REGISTER_BITS = 9
@@ -23,6 +23,12 @@ def hops_from_anchors(triples: DataFrame, predicate: str, anchors: DataFrame) ->
         return graph.labelled(reached).select("topic", "node", "hops")
 
 
+def usable_anchors(graph: Graph, anchors: DataFrame) -> DataFrame:
+    """``(topic, id, weight)`` of the anchors that are pages, each with its greatest positive finite weight."""
+    sound = anchors.where(is_positive_finite(F.col("weight")))
+    return graph.identified(sound.groupBy("topic", "node").agg(F.max("weight").alias("weight")))
+
+
 def breadth_first(edges: Edges, starts: DataFrame, search: str) -> DataFrame:
     """Run one search per value of the column ``search``, all together, from the distinct ids in ``starts``.
 

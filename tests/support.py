@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from linkrank.sources.files import Files
+from linkrank.files import Files
 from linkrank.sources.tables import SCHEMAS
 
 LINK = "link"

@@ -1,5 +1,8 @@
+import gzip
+
 import pytest
 
+from linkrank.jobs import loading
 from linkrank.jobs.loading import DumpStore
 from linkrank.jobs.maintenance import RANK_TABLE, TripleStore, merge_dump, refresh_ranks
 from linkrank.jobs.resumable import ForeignStateError, resumable_pagerank
@@ -31,7 +34,9 @@ def test_saved_iterations_of_another_run_are_refused(spark, tmp_path):
         resumable_pagerank(graph_of(spark, [(2, 1)]), LINK, 1, str(tmp_path))
 
 
-def test_stopped_and_repeated_loads_store_each_line_once(spark, tmp_path):
+@pytest.mark.parametrize("max_listed_files", [0, 10])
+def test_stopped_and_repeated_loads_store_each_line_once(spark, tmp_path, monkeypatch, max_listed_files):
+    monkeypatch.setattr(loading, "MAX_LISTED_FILES", max_listed_files)
     dump = tmp_path / "dump"
     dump.mkdir()
     (dump / "a.nt").write_text("<a> <link> <b> .\n<a> <link> <b> .\n# note\nmade-up junk\n")
@@ -50,6 +55,16 @@ def test_stopped_and_repeated_loads_store_each_line_once(spark, tmp_path):
     assert_rows(store.ledger(), [("a.nt", 4, 2, 2, 1, 1), ("b.nt", 1, 1, 0, 0, 0)])
 
 
+def test_a_loaded_file_is_not_opened_again(spark, tmp_path):
+    packed = tmp_path / "a.nt.gz"
+    packed.write_bytes(gzip.compress(b"<a> <link> <b> .\n"))
+    store = DumpStore(spark, f"{tmp_path}/store")
+    store.load(str(packed), LINK)
+    packed.write_bytes(b"made-up bytes that cannot be unpacked")
+    store.load(str(packed), LINK)
+    assert store.triples().count() == 1
+
+
 def test_a_feed_gives_the_same_store_in_any_slices(spark, tmp_path):
     newer = [change(5, "delete", 1, 2, minute=9), change(2, "add", 3, 4), change(7, "touch", 5, 6)]
     older = [change(9, "add", 1, 2, minute=1), change(1, "delete", 3, 4), change(3, "delete", 8, 9)]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from linkrank.plans import ordering
 from linkrank.plans.lineage import MEASURE_EVERY, checkpoint, checkpoint_counting
-from linkrank.plans.partitioning import MAX_ROWS_PER_TASK, co_partitioned, partitions_for
+from linkrank.plans.partitioning import DEFAULT_TASK_ROWS, co_partitioned, partitions_for
 from linkrank.plans.skew import SHARD, HotKeys, fits_broadcast, fold_copies, join_skewed, join_small, unfold_copies
 from linkrank.plans.workspace import CHECKPOINT_SETTING, shared_folder
 from tests.support import assert_rows, by_key, frame, physical_plan, rows_of
@@ -65,7 +65,7 @@ def test_session_settings_come_back_after_a_failure(spark):
 
 
 def test_the_partition_count_grows_with_the_data(spark):
-    assert partitions_for(spark, 50_000 * MAX_ROWS_PER_TASK) == 50_000
+    assert partitions_for(spark, 50_000 * DEFAULT_TASK_ROWS) == 50_000
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -80,10 +80,10 @@ def test_a_salted_join_refuses_to_keep_unmatched_lookup_rows(skewed):
 
 
 def test_a_key_with_a_third_of_the_rows_is_dealt_out_evenly(spark):
-    rows = spark.range(30_000).selectExpr("if(id % 3 = 0, -1, id) AS key", "id")
+    rows = spark.range(30_000).selectExpr("if(id % 3 = 0, -1, if(id < 2000, -2, id)) AS key", "id")
     hot = HotKeys.find(rows, "key", shard_rows=1_000)
-    assert (len(hot.hashes), hot.shards) == (1, 10)
-    assert hot.spread(rows).groupBy("key", SHARD).count().agg(F.max("count")).first()[0] < 1_200
+    assert sorted(hot.shards.values()) == [2, 16]
+    assert hot.spread(rows).groupBy("key", SHARD).count().agg(F.max("count")).first()[0] < 1_000
 
 
 def test_a_lookup_is_broadcast_only_if_it_was_measured_to_fit(spark, skewed, either_plan):
@@ -105,7 +105,7 @@ def test_running_totals_across_ranges_equal_a_window(spark, either_plan):
     rows = frame(spark, values, "g string, n int, amount int")
     group = Window.partitionBy("g")
     expected = rows.select("*", F.sum("amount").over(group), F.sum("amount").over(group.orderBy(F.desc("n"))))
-    with co_partitioned(spark, 5 * MAX_ROWS_PER_TASK):
+    with co_partitioned(spark, 5 * DEFAULT_TASK_ROWS):
         assert_rows(ordering.running_total(rows, ["g"], [F.desc("n")], F.col("amount")), rows_of(expected))
 
 
