@@ -1,8 +1,4 @@
-import logging
-
 from linkrank.cli import main
 
 if __name__ == "__main__":
-    logging.basicConfig(format="%(asctime)s %(message)s")
-    logging.getLogger("linkrank").setLevel(logging.INFO)
     main()

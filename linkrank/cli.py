@@ -1,6 +1,7 @@
 """The command line: check or rank an N-Triples dump, or run a ready-made query over a knowledge base."""
 
 import argparse
+import logging
 from collections.abc import Sequence
 
 from linkrank.jobs.programs import Report, check_dump, converged_rank_report, export_ranks, fixed_rank_report
@@ -14,6 +15,8 @@ SHOWN_ROWS = 20
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = build_parser()
     options = vars(parser.parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("linkrank").setLevel(logging.INFO)
     try:
         options.pop("run")(**options)
     except (ValueError, FileNotFoundError) as refusal:

@@ -13,7 +13,8 @@ from linkrank.operators.changes import (
     unchanged_states,
 )
 from linkrank.operators.ids import require_one_to_one
-from linkrank.operators.property_graph import PropertyGraph, extend_dictionary, link_endpoints, property_graph
+from linkrank.operators.links import link_endpoints
+from linkrank.operators.property_graph import PropertyGraph, extend_dictionary, property_graph
 from linkrank.operators.triples import POSITIONS
 from linkrank.plans.lineage import stage, write_and_read
 from linkrank.ranking.pagerank import pagerank

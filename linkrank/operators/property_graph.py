@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.terms import iri_term
 from linkrank.operators.ids import TermIds, assign_free_ids, require_one_to_one
-from linkrank.operators.links import link_pairs
+from linkrank.operators.links import link_endpoints, link_pairs
 from linkrank.plans.skew import fold_copies, join_small, unfold_copies
 
 
@@ -27,11 +27,6 @@ class PropertyGraph:
         return unfold_copies(labelled).select("src_id", "dst_id", "src", "dst", "predicate")
 
 
-def link_endpoints(triples: DataFrame, predicate: str) -> DataFrame:
-    """Every source and target of a link once, as ``node``."""
-    return link_pairs(triples, predicate, distinct=False).selectExpr("explode(array(src, dst)) AS node").distinct()
-
-
 def property_graph(triples: DataFrame, predicate: str) -> PropertyGraph:
     """Number the endpoints of one predicate's links, check that no two share an id, and encode the links."""
     ids = TermIds.number(link_endpoints(triples, predicate))

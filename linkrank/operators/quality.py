@@ -3,9 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.functions.iris import absolute, composed, lower_case_origin, percent_decoded, without_fragment
-from linkrank.functions.terms import iri, iri_text, is_iri, is_literal, is_statement
-from linkrank.operators.links import link_pairs
+from linkrank.functions.terms import is_iri, is_literal, is_statement
 from linkrank.operators.triples import POSITIONS, complete_triples
 from linkrank.plans.lineage import checkpoint_counting
 from linkrank.plans.skew import join_skewed, join_small
@@ -77,25 +75,3 @@ def validate_triples(triples: DataFrame, vocabulary: DataFrame) -> DataFrame:
         .select(*POSITIONS, F.coalesce("problem", "shared_problem").alias("problem"), "n_rows")
         .where("problem IS NOT NULL")
     )
-
-
-def iri_spelling_groups(triples: DataFrame, predicate: str, base: str) -> DataFrame:
-    """The link endpoints that spell the same address as another, as ``(term, canonical, n_spellings)``.
-
-    Spellings may differ in a fragment, the case of scheme and host, percent escapes, Unicode form, and in being
-    relative to ``base``. Each of them collects its own part of the page's rank.
-    """
-    address = F.col("canonical")
-    spellings, n_terms = checkpoint_counting(
-        link_pairs(triples, predicate, distinct=False)
-        .select(F.explode(F.array("src", "dst")).alias("term"))
-        .where(is_iri(F.col("term")))
-        .distinct()
-        .withColumn("canonical", without_fragment(iri_text(F.col("term"))))
-        .withColumn("canonical", absolute(address, base))
-        .withColumn("canonical", lower_case_origin(address))
-        .withColumn("canonical", percent_decoded(address))
-        .withColumn("canonical", iri(composed(address)))
-    )
-    shared = spellings.groupBy("canonical").agg(F.count("*").alias("n_spellings")).where("n_spellings > 1")
-    return join_skewed(spellings, shared, "canonical", at_most=n_terms).select("term", "canonical", "n_spellings")

@@ -8,7 +8,7 @@ from linkrank.graph import open_graph
 from linkrank.operators import property_graph
 from linkrank.queries import sql
 from linkrank.queries.inputs import stored_ranks
-from linkrank.queries.settings import ITERATIONS, LINKS_TO, REDIRECTS_TO, TOLERANCE, TOP_PAGES
+from linkrank.queries.settings import ITERATIONS, LINKS_TO, PAGE_BASE, REDIRECTS_TO, TOLERANCE, TOP_PAGES
 from linkrank.ranking import diagnostics, hits, methods, reports, variants
 from linkrank.ranking import pagerank as ranking
 from linkrank.ranking.iteration import rank_graph
@@ -193,6 +193,20 @@ resolved AS (
 SELECT node, rank FROM {sql.CLASSIC}"""
 
 
+def pagerank_spellings_merged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classic PageRank after all spellings of an address have been merged into one page."""
+    return variants.pagerank_spellings_merged(read_table(spark, data_dir, "triples"), LINKS_TO, PAGE_BASE, ITERATIONS)
+
+
+PAGERANK_SPELLINGS_MERGED_SQL = f"""
+WITH {sql.spellings("(SELECT s AS node FROM triples UNION SELECT o FROM triples)")},
+merged AS (
+    SELECT coalesce(a.canonical, s) AS s, p, coalesce(b.canonical, o) AS o
+    FROM triples LEFT JOIN spellings a ON a.term = s LEFT JOIN spellings b ON b.term = o),
+{sql.graph("merged")}
+SELECT node, rank FROM {sql.CLASSIC}"""
+
+
 def trust_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each page's rank stems from pages that were judged not to be spam."""
     trusted = read_table(spark, data_dir, "page_labels").where("NOT is_spam")

@@ -1,6 +1,6 @@
 """Common table expressions, in DuckDB's dialect, that the SQL statements of the queries share."""
 
-from linkrank.queries.settings import ITERATIONS, LINKS_TO, REDIRECTS_TO, TOLERANCE
+from linkrank.queries.settings import ITERATIONS, LINKS_TO, PAGE_BASE, REDIRECTS_TO, TOLERANCE
 
 FIXED = f"k < {ITERATIONS}"
 UNSETTLED = f"(SELECT max(change) FROM steps) >= {TOLERANCE}"
@@ -103,6 +103,25 @@ row_shares AS (SELECT src, dst, 1 / count(*) OVER (PARTITION BY src) AS share FR
 GRAPH = graph()
 
 
+def spellings(nodes: str) -> str:
+    """The ``canonical`` spelling of each IRI ``term`` in a table of nodes."""
+    return f"""
+cut AS (SELECT node AS term, split_part(node[2:-2], '#', 1) AS text FROM {nodes} WHERE {is_iri("node")}),
+based AS (SELECT term, if(regexp_matches(text, '^[A-Za-z]+://'), text, '{PAGE_BASE}' || text) AS text FROM cut),
+origins AS (SELECT *, regexp_extract(text, '^[^/]*//[^/]*') AS origin FROM based),
+lowered AS (
+    SELECT term, translate(origin, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+                 || substr(text, length(origin) + 1) AS text
+    FROM origins),
+spellings AS (
+    SELECT term, '<' || nfc_normalize(array_to_string(list_transform(
+               regexp_extract_all(text, '(?:%[0-9A-Fa-f]{{2}})+|[^%]+|%'),
+               lambda piece: if(piece[1] = '%' AND piece != '%',
+                                coalesce(try(decode(unhex(replace(piece, '%', '')))), piece), piece)), ''))
+           || '>' AS canonical
+    FROM lowered)"""
+
+
 def power_iteration(
     go_on: str = FIXED,
     *,

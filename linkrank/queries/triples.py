@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkrank.operators import quality, triples
+from linkrank.operators import quality, spellings, triples
 from linkrank.queries import sql
 from linkrank.queries.settings import LINKS_TO, PAGE_BASE
 from linkrank.sources.tables import read_table
@@ -100,23 +100,9 @@ QUALIFY problem IS NOT NULL"""
 
 def iri_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages whose rank is split because links spell their IRI in several ways."""
-    return quality.iri_spelling_groups(read_table(spark, data_dir, "triples"), LINKS_TO, PAGE_BASE)
+    return spellings.iri_spelling_groups(read_table(spark, data_dir, "triples"), LINKS_TO, PAGE_BASE)
 
 
-IRI_SPELLING_GROUPS_SQL = rf"""
-WITH {sql.GRAPH},
-cut AS (SELECT node AS term, split_part(node[2:-2], '#', 1) AS text FROM endpoints WHERE {sql.is_iri("node")}),
-based AS (SELECT term, if(regexp_matches(text, '^[A-Za-z]+://'), text, '{PAGE_BASE}' || text) AS text FROM cut),
-origins AS (SELECT *, regexp_extract(text, '^[^/]*//[^/]*') AS origin FROM based),
-lowered AS (
-    SELECT term, translate(origin, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
-                 || substr(text, length(origin) + 1) AS text
-    FROM origins),
-spellings AS (
-    SELECT term, '<' || nfc_normalize(array_to_string(list_transform(
-               regexp_extract_all(text, '(?:%[0-9A-Fa-f]{{2}})+|[^%]+|%'),
-               lambda piece: if(piece[1] = '%' AND piece != '%',
-                                coalesce(try(decode(unhex(replace(piece, '%', '')))), piece), piece)), ''))
-           || '>' AS canonical
-    FROM lowered)
+IRI_SPELLING_GROUPS_SQL = f"""
+WITH {sql.GRAPH}, {sql.spellings("endpoints")}
 SELECT term, canonical, count(*) OVER (PARTITION BY canonical) AS n_spellings FROM spellings QUALIFY n_spellings > 1"""

@@ -8,7 +8,7 @@ join, and several can be chained into one job.
 
 import math
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -25,6 +25,8 @@ ITERATIONS_PER_CHECKPOINT = 5
 # a job per iteration. From this many links on it is not, and the stop test is made after each one.
 CAREFUL_FROM_LINKS = 20_000_000
 
+_IS_LINKED = "n_rows_in > 0 OR out_degree > 0"
+
 Methods = Mapping[str, Method]
 
 
@@ -49,27 +51,29 @@ def rank_graph(graph: Graph, methods: Methods, max_iterations: int = MAX_ITERATI
 
     The names of the methods become column names, and must be plain identifiers.
     """
+    linked = replace(graph, table=graph.table.where(_IS_LINKED))
     pages, iteration, movements = first_ranks(graph, methods), 0, {}
     running, results, iterations = dict(methods), [], {}
     while True:
         done = [name for name, method in running.items() if _is_done(method, iteration, movements.get(name))]
         if done:
-            is_endpoint = "n_rows_in > 0 OR out_degree > 0 AS is_endpoint"
-            results.append(graph.once_per_page(pages).selectExpr("id", "node", is_endpoint, *done))
+            results.append(graph.once_per_page(pages).where(_IS_LINKED).select("id", "node", *done))
             iterations |= dict.fromkeys(done, iteration)
             running = {name: method for name, method in running.items() if name not in done}
         if not running:
-            return Rankings(_combine(results, methods), iterations)
+            return Rankings(_combine(graph, methods, results), iterations)
         stride = min(
             _stride(graph, method, iteration, movements.get(name), max_iterations) for name, method in running.items()
         )
         if any(method.iterations is None for method in running.values()):
-            pages, stride, movements = _advance_until_one_settles(graph, running, pages, stride)
+            # Pages in no link move in the first iteration, which counts for the stop test, and never again.
+            moving = linked if iteration else graph
+            pages, stride, movements = _advance_until_one_settles(moving, running, pages, stride)
         else:
             if iteration:
-                pages, _ = cut_lineage(graph, pages, list(running), {})
+                pages, _ = cut_lineage(linked, pages, list(running), {})
             for _ in range(stride):
-                pages = next_ranks(graph, running, pages, with_changes=False)
+                pages = next_ranks(linked, running, pages, with_changes=False)
         iteration += stride
 
 
@@ -157,12 +161,20 @@ def _advance_until_one_settles(
     return pages, stride, movements
 
 
-def _combine(results: list[DataFrame], methods: Methods) -> DataFrame:
-    """Put the methods side by side, and scale the rescaled ones to average 1 over the endpoints of links."""
+def _combine(graph: Graph, methods: Methods, results: list[DataFrame]) -> DataFrame:
+    """Put the methods side by side, add the pages that are in no link, and scale the rescaled methods to average 1."""
     combined = results[0]
     for result in results[1:]:
-        combined = combined.join(result.drop("node", "is_endpoint"), "id")
-    rescaled = {name: F.expr(f"if(is_endpoint, {name}, NULL)") for name, method in methods.items() if method.rescaled}
-    table, means = checkpoint_with(combined, {name: F.avg(rank) for name, rank in rescaled.items()})
-    ranks = [(rescaled[name] / means[name]).alias(name) if name in rescaled else name for name in methods]
-    return table.select("id", "node", *ranks)
+        combined = combined.join(result.drop("node"), "id")
+    unlinked_ranks = [f"{_unlinked_rank(method, graph.n_pages)} AS {name}" for name, method in methods.items()]
+    unlinked = graph.table.where(f"NOT ({_IS_LINKED})").selectExpr("id", "node", *unlinked_ranks)
+    table, means = checkpoint_with(
+        unlinked.unionByName(combined), {name: F.avg(name) for name, method in methods.items() if method.rescaled}
+    )
+    return table.withColumns({name: F.col(name) / mean for name, mean in means.items()})
+
+
+def _unlinked_rank(method: Method, n_pages: int) -> str:
+    if method.rescaled:
+        return "double(NULL)"
+    return method.first_rank() if method.iterations == 0 else method.advance("NULL", "0d", n_pages)[0]

@@ -11,6 +11,7 @@ from linkrank.functions.numerals import is_positive_finite
 from linkrank.graph import Graph, open_graph, open_link_graph
 from linkrank.operators.links import link_pairs, page_universe
 from linkrank.operators.ranks import DAMPING, teleport_share
+from linkrank.operators.spellings import merge_spellings
 from linkrank.operators.triples import complete_triples, distinct_subjects
 from linkrank.plans.lineage import checkpoint, checkpoint_counting, checkpoint_with, staged
 from linkrank.plans.ordering import first_rows
@@ -161,6 +162,12 @@ def pagerank_redirects_resolved(
         return pagerank(resolved, predicate, iterations)
 
 
+def pagerank_spellings_merged(triples: DataFrame, predicate: str, base: str, iterations: int) -> DataFrame:
+    """Classic PageRank in which all spellings of an address are one page, under its canonical IRI."""
+    with staged(merge_spellings(triples, predicate, base)) as merged:
+        return pagerank(merged, predicate, iterations)
+
+
 def host_rank(triples: DataFrame, predicate: str, iterations: int) -> DataFrame:
     """Rank hosts by the links between their pages, as ``(host, n_pages, rank)``. Links within a host do not count."""
     method = PowerIteration(iterations=iterations, weighted=True)

@@ -13,6 +13,7 @@ from linkrank.plans.partitioning import co_partitioned
 from linkrank.plans.skew import join_skewed
 from linkrank.structure.groups import all_members, flatten_levels, label_ends, name_groups
 
+_LEVELS_PER_ORDER = 4
 _SMALLEST_ID = -(1 << 63)
 
 
@@ -40,18 +41,20 @@ def rank_traps(triples: DataFrame, predicate: str) -> DataFrame:
 def _weak_labels(graph: Graph) -> DataFrame:
     """Randomised contraction (Bögeholz, Brand and Todor, 2020).
 
-    Every vertex merges into whichever of itself and its neighbours comes first in a fresh pseudo-random order. That
-    shrinks any graph by a constant factor in expectation, so the passes are few and get ever cheaper.
+    Every vertex merges into whichever of itself and its neighbours comes first in a pseudo-random order. A fresh order
+    shrinks any graph by a constant factor in expectation, so the passes are few and get ever cheaper. Each order is
+    kept for a few levels: a hub then holds the first place of its neighbourhood, and swallows all of it at once.
     """
     edges, n_edges = graph.edges.rows.where("src != dst"), graph.n_links
     levels = []
-    for level in count(1):
-        first = f"if(xxhash64('{level}', src) < xxhash64('{level}', dst), src, dst) AS first"
+    for level in count():
+        order = f"'{level // _LEVELS_PER_ORDER}'"
+        first = f"if(xxhash64({order}, src) < xxhash64({order}, dst), src, dst) AS first"
         with co_partitioned(edges.sparkSession, n_edges):
             merges = measured_checkpoint(
                 edges.selectExpr("explode(array(src, dst)) AS id", first)
                 .groupBy("id")
-                .agg(F.expr(f"min_by(first, xxhash64('{level}', first)) AS label"))
+                .agg(F.expr(f"min_by(first, xxhash64({order}, first)) AS label"))
             )
             edges, n_edges = checkpoint_counting(
                 label_ends(edges, merges, min(n_edges, graph.n_pages))

@@ -73,6 +73,11 @@ def test_ranks_that_stop_abruptly_report_the_first_quiet_iteration(spark):
     assert_rows(ranks, [("<1>", 0.15, 3), ("<2>", 0.2775, 3)])
 
 
+def test_a_page_in_no_link_counts_for_the_stop_test(spark):
+    ranks = pagerank_converged(graph_of(spark, [(1, 1)], UNLINKED), LINK, 0.01)
+    assert_rows(ranks, [("<1>", 1.0, 2), ("<6>", 0.15, 2)])
+
+
 def test_a_warm_start_from_settled_ranks_needs_one_iteration(spark):
     start = frame(spark, [("<1>", 0.15), ("<2>", 0.2775), ("<gone>", 9.0)], "node string, rank double")
     ranks = pagerank_converged(graph_of(spark, [(1, 2), (3, 3)]), LINK, 1e-9, start=start)

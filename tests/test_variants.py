@@ -47,6 +47,12 @@ def test_an_unused_predicate_gives_every_subject_the_teleport_term(spark, salted
     assert_rows(ranks, [*teleported, ("<used>", "<2>", 1.0)])
 
 
+def test_spellings_of_one_address_become_one_page(spark, salted):
+    links = [("a", "%62"), ("a", "HTTP://X/b#top"), ("a", "b"), ("http://x/a", "c")]
+    ranks = variants.pagerank_spellings_merged(graph_of(spark, links), LINK, "http://x/", 1)
+    assert_rows(ranks, [("<http://x/a>", 0.15), ("<http://x/b>", 0.575), ("<http://x/c>", 0.575)])
+
+
 def test_trust_flows_only_from_trusted_pages(spark):
     trusted = frame(spark, [("<1>",), ("<1>",), ("<gone>",)], "node string")
     ranks = variants.trust_rank(graph_of(spark, [(1, 3), (2, 3)]), LINK, trusted, 1)
