@@ -62,7 +62,7 @@ def running_total(frame: DataFrame, groups: Sequence[str], order: Order, amount:
     """Add ``running``, the sum of ``amount`` up to and including each row of its group, and the group's ``total``.
 
     The rows are cut into sorted ranges. Each range sums on its own and adds the sums of the ranges before it. The
-    checkpoint fixes the range bounds, which Spark draws anew whenever a plan runs.
+    checkpoint fixes the range bounds, which Spark draws anew whenever a plan runs. ``groups`` must hold no nulls.
     """
     ranges = checkpoint(
         frame.repartitionByRange(*groups, *order).withColumns({"_range": F.spark_partition_id(), "_amount": amount})

@@ -86,22 +86,24 @@ def next_ranks(graph: Graph, methods: Methods, pages: DataFrame, *, with_changes
     """The state one iteration on. Methods with fixed iterations can do without the changes, which are then null."""
     outflows, sums, formulas = {}, [], {}
     for name, method in methods.items():
-        divisor, factor = ("out_weight", "get(weight, place)") if method.weighted else ("out_degree", "1")
+        divisor, factor = ("out_weight", "weight") if method.weighted else ("out_degree", "1")
         outflows[f"{name}_outflow"] = f"try_divide({method.outflow(name, f'{name}_change')}, {divisor})"
-        sums.append(f"sum(if(place < size(dst), {name}_outflow * {factor}, NULL)) AS {name}_inflow")
+        sums.append(f"sum(if(weight IS NULL, NULL, {name}_outflow * {factor})) AS {name}_inflow")
         if with_changes:
-            sums.append(f"max(if(place = size(dst), {name}, NULL)) AS {name}_before")
+            sums.append(f"max(if(weight IS NULL, {name}, NULL)) AS {name}_before")
         before = f"{name}_before" if with_changes else "NULL"
         formulas[name] = method.advance(before, f"coalesce({name}_inflow, 0d)", graph.n_pages)
-    senders = pages.selectExpr(
-        "id AS src",
-        f"if(coalesce({', '.join(outflows.values())}) IS NULL, array(), dst) AS dst",
-        "weight",
-        *methods,
-        *(f"{outflow} AS {name}" for name, outflow in outflows.items()),
+
+    receivers = f"if(coalesce({', '.join(outflows.values())}) IS NULL, array(), arrays_zip(dst, weight))"
+    if with_changes:
+        # A page's message to itself is the one without a weight.
+        receivers = f"concat({receivers}, array(struct(id AS dst, NULL AS weight)))"
+    received = (
+        pages.selectExpr(f"{receivers} AS receivers", *methods, *(f"{sql} AS {name}" for name, sql in outflows.items()))
+        .selectExpr("inline(receivers) AS (id, weight)", *methods, *outflows)
+        .groupBy("id")
+        .agg(*map(F.expr, sums))
     )
-    receivers = "concat(dst, array(src))" if with_changes else "dst"
-    received = senders.selectExpr("*", f"posexplode({receivers}) AS (place, id)").groupBy("id").agg(*map(F.expr, sums))
     return _with_ranks(graph.join_pages(received), formulas)
 
 

@@ -1,4 +1,4 @@
-"""Weakly and strongly connected components, in a number of passes that does not grow with the length of paths."""
+"""Weakly and strongly connected components, in far fewer passes than the longest path has links."""
 
 from functools import reduce
 from itertools import count
@@ -100,19 +100,20 @@ def strong_labels(graph: Graph) -> DataFrame:
 def _first_relatives(edges: DataFrame, vertices: DataFrame, n_vertices: int, mask: int) -> DataFrame:
     """The least ``id ^ mask`` among each vertex's ancestors and among its descendants, itself included.
 
-    Besides its neighbours, a vertex asks the ancestor and the descendant that it knows of so far. These shortcuts let
-    a mark cross a long chain or ring in about a logarithmic number of iterations.
+    A vertex hears from its neighbours when their marks change. It also asks the ancestor and the descendant that it
+    knows of so far, unless that is the first of all. These shortcuts let a mark cross a long chain or ring in about a
+    logarithmic number of iterations.
     """
     both_ways = edges.selectExpr(
         "inline(array(struct(src, dst, true AS forward), struct(dst AS src, src AS dst, false AS forward)))"
     )
     shortcut_ends = f"stack(2, ancestor ^ {mask}L, true, descendant ^ {mask}L, false) AS (src, forward)"
     up, down = F.expr("min(if(forward, ancestor, NULL)) AS up"), F.expr("min(if(forward, NULL, descendant)) AS down")
-    changed = F.col("changed")
+    changed, first_of_all = F.col("changed"), mask ^ _SMALLEST_ID
     state = vertices.selectExpr("id", f"id ^ {mask}L AS ancestor", f"id ^ {mask}L AS descendant", "true AS changed")
     with Edges.lay_out(both_ways).cached() as links:
         for iteration in count(1):
-            shortcuts = state.selectExpr("id AS dst", shortcut_ends).where("src != dst")
+            shortcuts = state.selectExpr("id AS dst", shortcut_ends).where(f"src NOT IN (dst, {first_of_all}L)")
             from_afar = join_skewed(shortcuts, state.withColumnRenamed("id", "src"), "src", at_most=n_vertices)
             offers = links.send(state.where(changed)).unionByName(from_afar)
             improved = state.join(offers.groupBy(F.expr("dst AS id")).agg(up, down), "id", "left").selectExpr(

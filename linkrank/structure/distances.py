@@ -1,5 +1,6 @@
 """How far pages lie from each other along links."""
 
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from linkrank.plans.lineage import checkpoint, checkpoint_counting
 # 2^9 registers per page give a standard error of 4.6%.
 SUPPORTER_REGISTER_BITS = 9
 
-_FRONTIERS_PER_MERGE = 8
+_FRONTIERS_PER_MERGE = 6
 
 
 def hops_from_anchors(triples: DataFrame, predicate: str, anchors: DataFrame) -> DataFrame:
@@ -32,17 +33,26 @@ def usable_anchors(graph: Graph, anchors: DataFrame) -> DataFrame:
 def breadth_first(edges: Edges, starts: DataFrame, search: str) -> DataFrame:
     """Run one search per value of the column ``search``, all together, from the distinct ids in ``starts``.
 
-    The result adds ``hops``. Only the pages reached last follow their links, and only new ones are written.
+    The result adds ``hops``. Only the pages reached last follow their links, and only new ones are written. What was
+    reached before stays partitioned and sorted, so it is neither shuffled nor sorted again to rule out old pages.
     """
-    reached = frontier = checkpoint(starts.select(search, "id", F.lit(0).alias("hops")).repartition(search, "id"))
+    key = ["id", search]
+
+    def in_key_order(rows: DataFrame) -> DataFrame:
+        return checkpoint(rows.repartition(*key).sortWithinPartitions(*key))
+
+    frontier = in_key_order(starts.select(*key, F.lit(0).alias("hops")))
+    reached = [frontier]
     for hops in count(1):
-        met = edges.send(frontier).groupBy(search, F.expr("dst AS id")).agg(F.expr("min(hops) + 1 AS hops"))
-        frontier, n_new = checkpoint_counting(met.join(reached, [search, "id"], "left_anti"), iteration=hops)
+        met = edges.send(frontier).groupBy(F.expr("dst AS id"), search).agg(F.expr("min(hops) + 1 AS hops"))
+        for known in reached:
+            met = met.join(known, key, "left_anti")
+        frontier, n_new = checkpoint_counting(met, iteration=hops)
         if n_new == 0:
-            return reached
-        reached = reached.union(frontier)
-        if hops % _FRONTIERS_PER_MERGE == 0:
-            reached = checkpoint(reached.repartition(search, "id"))
+            return reduce(DataFrame.union, reached)
+        reached.append(frontier)
+        if len(reached) > _FRONTIERS_PER_MERGE:
+            reached = [in_key_order(reduce(DataFrame.union, reached))]
 
 
 def approx_supporters(triples: DataFrame, predicate: str, distance: int) -> DataFrame:

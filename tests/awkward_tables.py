@@ -1,13 +1,9 @@
 """A tiny knowledge base of edge cases. All of it is made up for the tests, the corrupted text included."""
 
 from datetime import date, timedelta
-from pathlib import Path
-
-import pyarrow.parquet as pq
-from pyspark.sql import SparkSession
 
 from linkrank.queries import settings
-from tests.support import NOON, frame
+from tests.support import NOON
 
 LINK, TYPE, TITLE, REDIRECT = (
     f"<{address}>" for address in (settings.LINKS_TO, settings.TYPE, settings.TITLE, settings.REDIRECTS_TO)
@@ -83,9 +79,3 @@ TABLES = {
     ],
     "run_configs": [],
 }
-
-
-def write_awkward_tables(spark: SparkSession, folder: Path) -> str:
-    for name, rows in TABLES.items():
-        pq.write_table(frame(spark, rows, name).toArrow(), folder / f"{name}.parquet")
-    return str(folder)

@@ -4,10 +4,12 @@ import math
 from collections.abc import Iterable
 from contextlib import AbstractContextManager
 from datetime import datetime, timedelta
+from pathlib import Path
 from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -26,6 +28,14 @@ def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def write_tables(spark: SparkSession, folder: Path, tables: dict[str, list[tuple]]) -> str:
+    """Save rows as the tables of a knowledge base, and return its folder."""
+    folder.mkdir(exist_ok=True)
+    for name, rows in tables.items():
+        pq.write_table(frame(spark, rows, name).toArrow(), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def page(name: object) -> str:
     return f"<{name}>"
 

@@ -11,11 +11,11 @@ from linkrank.learning.embeddings import page_embeddings
 from linkrank.learning.logistic import fit_logistic
 from linkrank.learning.spam import area_under_roc, score_spam
 from linkrank.queries import models
-from linkrank.queries.settings import LINKS_TO
+from linkrank.queries.settings import LINKS_TO, TYPE
 from linkrank.queries.structure import link_communities
 from linkrank.sources.tables import read_table
 from tests.brute_force import ODD_TRIPLES, PlainGraph, random_triples
-from tests.support import LINK, by_key, frame, link_rows, page, rows_of
+from tests.support import LINK, by_key, frame, link_rows, page, rows_of, write_tables
 
 AREAS = {name: [f"{name}{number}" for number in range(30)] for name in "abc"}
 
@@ -94,6 +94,22 @@ def test_held_out_quality_on_the_sample_tables(spark, medium_data, caplog, query
     assert report.args[0] >= least_quality
 
 
+@pytest.mark.parametrize("query", [models.learn_spam_pages, models.learn_page_classes], ids=["spam", "classes"])
+def test_held_out_answers_change_no_prediction(spark, tmp_path, query):
+    def predictions(folder, swapped):
+        triples = [(s, page(LINKS_TO) if p == page(LINK) else p, o) for s, p, o in clustered_triples()]
+        labels = []
+        for name, area in AREAS.items():
+            for number, member in enumerate(area):
+                held_out = number % 2 == 0
+                is_wrong = held_out and swapped
+                triples.append((page(member), page(TYPE), page("other" if is_wrong else name)))
+                labels.append((page(member), (name == "a") != is_wrong, held_out))
+        return rows_of(query(spark, write_tables(spark, folder, {"triples": triples, "page_labels": labels})))
+
+    assert predictions(tmp_path / "true", swapped=False) == predictions(tmp_path / "swapped", swapped=True)
+
+
 def test_modularity_on_the_sample_tables(spark, small_data):
     plain = PlainGraph(rows_of(read_table(spark, small_data, "triples")), LINKS_TO)
     assert plain.modularity(by_key(link_communities(spark, small_data).drop("n_pages"))) > 0.45

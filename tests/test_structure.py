@@ -1,9 +1,10 @@
 from itertools import combinations, pairwise
+from unittest.mock import Mock
 
 import pytest
 
 from linkrank.graph import open_link_graph
-from linkrank.structure import cocitation
+from linkrank.structure import cocitation, components
 from linkrank.structure.communities import link_communities
 from linkrank.structure.components import rank_traps, weak_components
 from linkrank.structure.distances import hops_from_anchors
@@ -25,7 +26,7 @@ def test_weak_components_with_a_long_path(spark, salted):
     assert_rows(weak_components(frame(spark, triples, "triples"), LINK), expected)
 
 
-def test_strong_components_with_a_long_ring(spark, salted):
+def test_strong_components_with_a_long_ring(spark, salted, monkeypatch):
     closed = [*chain("ring", 200), ("ring200", "ring0"), (5, "ring7"), ("self", "self")]
     leaking = [("a", "b"), ("b", "a"), ("b", 0)]
     triples = random_triples(30, 40) + link_rows(closed + leaking)
@@ -35,7 +36,10 @@ def test_strong_components_with_a_long_ring(spark, salted):
         ahead = distances([node], plain.targets).keys()
         group = ahead & distances([node], plain.sources).keys()
         expected.append((node, min(group), len(group), bool(plain.targets[node]) and ahead == group))
+    iterations = Mock(wraps=components.checkpoint_counting)
+    monkeypatch.setattr(components, "checkpoint_counting", iterations)
     assert_rows(rank_traps(frame(spark, triples, "triples"), LINK), expected)
+    assert iterations.call_count < 60
 
 
 def test_hops_from_the_nearest_sound_anchor(spark, salted):
