@@ -94,13 +94,13 @@ def next_ranks(graph: Graph, methods: Methods, pages: DataFrame, *, with_changes
         before = f"{name}_before" if with_changes else "NULL"
         formulas[name] = method.advance(before, f"coalesce({name}_inflow, 0d)", graph.n_pages)
 
-    receivers = f"if(coalesce({', '.join(outflows.values())}) IS NULL, array(), arrays_zip(dst, weight))"
+    receivers = f"if(coalesce({', '.join(outflows)}) IS NULL, array(), arrays_zip(dst, weight))"
     if with_changes:
         # A page's message to itself is the one without a weight.
         receivers = f"concat({receivers}, array(struct(id AS dst, NULL AS weight)))"
     received = (
-        pages.selectExpr(f"{receivers} AS receivers", *methods, *(f"{sql} AS {name}" for name, sql in outflows.items()))
-        .selectExpr("inline(receivers) AS (id, weight)", *methods, *outflows)
+        pages.selectExpr("id", "dst", "weight", *methods, *(f"{sql} AS {name}" for name, sql in outflows.items()))
+        .selectExpr(f"inline({receivers}) AS (id, weight)", *methods, *outflows)
         .groupBy("id")
         .agg(*map(F.expr, sums))
     )
