@@ -13,6 +13,10 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The full URI of a path."""
+        return self._system.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def matches(self, pattern: str) -> bool:
         """Whether a path, or a glob of paths, names anything."""
         return self.exists(pattern) or bool(self._system.globStatus(self._path(pattern)))

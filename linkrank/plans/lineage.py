@@ -76,6 +76,20 @@ def staged(frame: DataFrame) -> Iterator[DataFrame]:
         Files(frame.sparkSession, folder).remove(folder)
 
 
+class StageChain:
+    """Stages one table after another, each made from the one before, and keeps only the latest on disk."""
+
+    def __init__(self) -> None:
+        self._folder: str | None = None
+
+    def advance(self, frame: DataFrame) -> DataFrame:
+        earlier, self._folder = self._folder, new_folder(frame.sparkSession, "stage")
+        written = write_and_read(frame, self._folder)
+        if earlier is not None:
+            Files(frame.sparkSession, earlier).remove(earlier)
+        return written
+
+
 def write_and_read(frame: DataFrame, folder: str) -> DataFrame:
     """Write ``frame`` to a new ``folder`` as Parquet, and return what the files hold."""
     frame.write.parquet(folder)

@@ -20,7 +20,8 @@ _SMALLEST_ID = -(1 << 63)
 def weak_components(triples: DataFrame, predicate: str) -> DataFrame:
     """``(node, component, n_pages)`` for the pieces between which no link runs, each named by its smallest term."""
     with open_link_graph(triples, predicate) as graph:
-        return name_groups(graph, all_members(graph, _weak_labels(graph)), "component")
+        labels = connected_labels(graph.edges.rows.where("src != dst"), graph.n_links, graph.n_pages)
+        return name_groups(graph, all_members(graph, labels), "component")
 
 
 def rank_traps(triples: DataFrame, predicate: str) -> DataFrame:
@@ -38,14 +39,14 @@ def rank_traps(triples: DataFrame, predicate: str) -> DataFrame:
         return name_groups(graph, members, "component", closed).fillna(False, ["is_trap"])
 
 
-def _weak_labels(graph: Graph) -> DataFrame:
-    """Randomised contraction (Bögeholz, Brand and Todor, 2020).
+def connected_labels(edges: DataFrame, n_edges: int, n_vertices: int) -> DataFrame:
+    """``(id, label)`` for the ends of ``(src, dst)`` edges, with one label for each component. The counts are bounds.
 
-    Every vertex merges into whichever of itself and its neighbours comes first in a pseudo-random order. A fresh order
-    shrinks any graph by a constant factor in expectation, so the passes are few and get ever cheaper. Each order is
-    kept for a few levels: a hub then holds the first place of its neighbourhood, and swallows all of it at once.
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Every vertex merges into whichever of itself and
+    its neighbours comes first in a pseudo-random order. A fresh order shrinks any graph by a constant factor in
+    expectation, so the passes are few and get ever cheaper. Each order is kept for a few levels: a hub then holds the
+    first place of its neighbourhood, and swallows all of it at once.
     """
-    edges, n_edges = graph.edges.rows.where("src != dst"), graph.n_links
     levels = []
     for level in count():
         order = f"'{level // _LEVELS_PER_ORDER}'"
@@ -57,14 +58,14 @@ def _weak_labels(graph: Graph) -> DataFrame:
                 .agg(F.expr(f"min_by(first, xxhash64({order}, first)) AS label"))
             )
             edges, n_edges = checkpoint_counting(
-                label_ends(edges, merges, min(n_edges, graph.n_pages))
+                label_ends(edges, merges, min(n_edges, n_vertices))
                 .where("src_label != dst_label")
                 .selectExpr("least(src_label, dst_label) AS src", "greatest(src_label, dst_label) AS dst")
                 .distinct()
             )
         levels.append(merges)
         if n_edges == 0:
-            return flatten_levels(levels, graph.n_pages)
+            return flatten_levels(levels, n_vertices)
 
 
 def strong_labels(graph: Graph) -> DataFrame:
