@@ -1,11 +1,11 @@
 """Toxicity scores from a support vector machine with a subsequence string kernel.
 
-The machine judges sentences, and a document is as toxic as its worst one, so length does not dilute an insult. The
-kernel between two sentences is the sum of the word kernel over their words. With Nyström landmarks the margin of a
-sentence becomes a sum of word scores, and each distinct word is scored once.
+The machine judges sentences. The kernel between two of them is the sum of the word kernel over their words. With Nyström
+landmarks the margin of a sentence becomes a sum of word scores, and each distinct word is scored once. A document's
+score weighs its worst margin, the evidence in all its sentences, and the density of that evidence.
 
-Labels are given for documents. Every sentence of a clean one is a clean example, and the sentence of a toxic one that
-the model so far finds worst is a toxic example (Andrews, Tsochantaridis and Hofmann, 2003).
+Labels are given for documents. Every sentence of a clean one is a clean example, and the sentences of a toxic one that
+the model so far finds worst are toxic examples (Andrews, Tsochantaridis and Hofmann, 2003).
 """
 
 from collections.abc import Callable, Sequence
@@ -14,55 +14,63 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from linkrank.llm.batches import WordMemo, expand, per_batch, per_worker, slices
-from linkrank.llm.frames import text_or_empty, with_fields
+from linkrank.llm.frames import spare_name, text_or_empty, with_fields
 from linkrank.llm.string_kernel import LandmarkKernel
 from linkrank.plans.lineage import staged
 from linkrank.plans.ordering import short_list
 
 _SENTENCE_WORDS = 32
+_STEM_LENGTHS = (5, 7)
 _EXAMPLE_CHARACTERS = 4_096
 _TEXT_BYTES_AT_ONCE = 4 << 20
-_TRAINING_PASSES, _NEWTON_STEPS = 3, 20
-_PENALTY = 1.0
+_SENTENCES_NAMED = 5
+_TRAINING_PASSES, _NEWTON_STEPS = 4, 20
+_SENTENCE_PENALTY, _POOLING_PENALTY = 0.25, 1.0
+
+# No sentence weighs more than one of this margin.
+_MAX_MARGIN = 2.0
 
 # The slope of the logistic curve from margin to score. The machine's boundary is the score 0.5.
 _STEEPNESS = 4.0
 
 
 class ToxicityModel(NamedTuple):
-    """A sentence's margin is ``bias`` plus, for each of its words, the kernel with each landmark times its weight."""
+    """A sentence's margin is ``bias`` plus, for each of its words, the kernel with each landmark times its weight.
+
+    ``pooling`` holds the weights of a document's three signals, and then their bias.
+    """
 
     landmarks: list[str]
     weights: np.ndarray
     bias: float
+    pooling: tuple[float, ...] = (1.0, 0.0, 0.0, 0.0)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``score``, from 0 to 1 and toxic from 0.5, and the words of the ``worst_sentence``, which decides it.
+    """Add ``score``, from 0 to 1 and toxic from 0.5, and the words of up to five ``worst_sentences``.
 
     Only ``text`` is read, and all of it. A text that is null or has no letters scores as a sentence without words.
     """
-    judge = per_worker(docs.sparkSession, _Judge, *model)
-
-    def score(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([judge().worst_sentences(texts[part]) for part in slices(texts, _TEXT_BYTES_AT_ONCE)])
-
-    scored = per_batch(score, "struct<score: double, worst_sentence: string>")
-    return with_fields(docs, scored(F.make_valid_utf8(text_or_empty())))
+    spare = spare_name(docs)
+    verdict, (*weights, bias) = F.col(spare), model.pooling
+    margin = sum((verdict.signals[number] * weight for number, weight in enumerate(weights)), F.lit(bias))
+    score = (1 + F.tanh(margin * _STEEPNESS / 2)) / 2
+    result = F.struct(score.alias("score"), verdict.worst_sentences.alias("worst_sentences"))
+    return with_fields(docs.withColumn(spare, _verdict(docs, model)), result).drop(spare)
 
 
 def train_toxicity(
-    docs: DataFrame, labels: DataFrame, *, documents_per_class: int = 4_000, n_landmarks: int = 768
+    docs: DataFrame, labels: DataFrame, *, documents_per_class: int = 3_000, n_landmarks: int = 768
 ) -> ToxicityModel:
     """Fit a model on at most ``documents_per_class`` toxic and as many clean documents, chosen by a hash of their ids.
 
     ``labels`` has ``doc_id`` and ``toxic``, 0 or 1. Other labels are ignored, and of two for one document 1 wins.
-    Without toxic examples, the model finds everything clean. Executors pick the sentences, one for each document and
-    pass, and only those are collected for the fit.
+    Without toxic examples, the model finds everything clean. Executors pick the sentences, up to five for each
+    document and pass, and only those are collected for the fit.
     """
     with staged(_sample(docs, labels, documents_per_class)) as sample:
         model = _first_guess(sample, n_landmarks)
@@ -71,14 +79,32 @@ def train_toxicity(
         features, to_weights = _nystroem(model.landmarks)
         clean = {""}
         for _ in range(_TRAINING_PASSES):
-            worst = score_toxicity(sample, model).select("worst_sentence", "toxic").distinct()
-            examples = worst.where(F.length("worst_sentence") <= _EXAMPLE_CHARACTERS).collect()
-            clean |= {sentence for sentence, is_toxic in examples if not is_toxic}
-            toxic = {sentence for sentence, _ in examples} - clean
+            examples = _examples(sample, model)
+            clean |= {sentence for row in examples if not row.toxic for sentence in row.worst_sentences}
+            toxic = {sentence for row in examples for sentence in row.worst_sentences} - clean
             signs = np.repeat([1.0, -1.0], [len(toxic), len(clean)])
-            normal, bias = _fit_svm(features([*sorted(toxic), *sorted(clean)]), signs)
+            *normal, bias = _fit_svm(features([*sorted(toxic), *sorted(clean)]), signs, _SENTENCE_PENALTY)
             model = ToxicityModel(model.landmarks, to_weights @ normal, bias)
-        return model
+        examples = _examples(sample, model)
+    signs = np.array([1.0 if row.toxic else -1.0 for row in examples])
+    return model._replace(pooling=_fit_svm(np.array([row.signals for row in examples]), signs, _POOLING_PENALTY))
+
+
+def _verdict(docs: DataFrame, model: ToxicityModel) -> Column:
+    judge = per_worker(docs.sparkSession, _Judge, model.landmarks, model.weights, model.bias)
+
+    def verdicts(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([judge().verdicts(texts[part]) for part in slices(texts, _TEXT_BYTES_AT_ONCE)])
+
+    judged = per_batch(verdicts, "struct<signals: array<double>, worst_sentences: array<string>>")
+    return judged(F.make_valid_utf8(text_or_empty()))
+
+
+def _examples(sample: DataFrame, model: ToxicityModel) -> list[Row]:
+    """The verdicts on the sample, without sentences that are too long to be language."""
+    bounded = F.filter("worst_sentences", lambda sentence: F.length(sentence) <= _EXAMPLE_CHARACTERS)
+    verdicts = sample.select("toxic", _verdict(sample, model).alias("verdict")).select("toxic", "verdict.*")
+    return sorted(verdicts.withColumn("worst_sentences", bounded).collect())
 
 
 class _Judge:
@@ -86,34 +112,48 @@ class _Judge:
         self._kernel, self._weights, self._bias = LandmarkKernel(landmarks), weights, bias
         self._scores = WordMemo(self._score_tokens, pa.float64(), 24 << 20)
 
-    def worst_sentences(self, texts: pa.Array) -> pa.StructArray:
+    def verdicts(self, texts: pa.Array) -> pa.StructArray:
         tokens, text_bounds = _tokens(texts)
         bounds = _sentence_bounds(tokens, text_bounds)
         margins = self._bias + np.add.reduceat(self._scores(tokens).to_numpy(), bounds[:-1])
         firsts = np.searchsorted(bounds, text_bounds)
-        worst = np.lexsort((-margins, expand(np.diff(firsts))[0]))[firsts[:-1]]
-        sentences = pa.LargeListArray.from_arrays(bounds, tokens).take(worst)
+        text, place = expand(np.diff(firsts))
+        worst_first = np.lexsort((-margins, text))
+        margins = np.minimum(margins[worst_first], _MAX_MARGIN)
+        evidence = np.add.reduceat(np.square(np.maximum(margins + 1, 0) / 2), firsts[:-1])
+        density = evidence / (np.diff(text_bounds) / _SENTENCE_WORDS + 1)
+        signals = pa.array(np.column_stack([margins[firsts[:-1]], np.log1p(evidence), np.sqrt(density)]).tolist())
+
+        named = np.flatnonzero((place == 0) | ((place < _SENTENCES_NAMED) & (margins > 0)))
+        sentences = pa.ListArray.from_arrays(bounds, tokens).take(worst_first[named])
         words = pa.ListArray.from_arrays(sentences.offsets, _letters(sentences.values))
-        scores = (1 + np.tanh(_STEEPNESS / 2 * margins[worst])) / 2
-        joined = pc.utf8_trim_whitespace(pc.binary_join(words, " "))
-        return pa.StructArray.from_arrays([scores, joined], ["score", "worst_sentence"])
+        per_text = pa.ListArray.from_arrays(np.searchsorted(named, firsts), pc.binary_join(words, " "))
+        return pa.StructArray.from_arrays([signals, per_text], ["signals", "worst_sentences"])
 
     def _score_tokens(self, tokens: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([rows @ self._weights for rows in self._kernel.rows(_letters(tokens).to_pylist())]))
+        blocks = self._kernel.rows(_letters(tokens).to_pylist())
+        return pa.array(np.concatenate([rows @ self._weights for rows in blocks]))
 
 
 def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """What stands between white space, and the bounds of each text's tokens. Spaced-out letters become one token."""
+    """What stands between white space, and the bounds of each text's tokens. A token said twice in a row counts once."""
     split = pc.ascii_split_whitespace(pc.replace_substring(pc.ascii_lower(texts.cast(pa.string())), "\n", ".\n"))
-    tokens, text_bounds = split.values, split.offsets.to_numpy()
+    tokens, text_bounds = _join_spaced_letters(split.values, split.offsets.to_numpy())
+    is_new = np.concatenate([[True], pc.not_equal(tokens[1:], tokens[:-1]), [True]])
+    is_new[text_bounds] = True
+    return tokens.filter(is_new[:-1]), np.cumsum(is_new)[text_bounds] - 1
+
+
+def _join_spaced_letters(tokens: pa.Array, text_bounds: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """Three or more single characters in a row become one token, by dropping the offsets between them."""
     is_single = pc.utf8_length(pc.ascii_rtrim(tokens, ".,!?")).to_numpy() == 1
     follows_single = np.append(False, is_single[1:] & is_single[:-1])
     follows_single[text_bounds[:-1]] = False
     continues_run = follows_single & (np.roll(follows_single, 1) | np.roll(follows_single, -1))
     kept = np.flatnonzero(np.append(~continues_run, True))
     byte_offsets = np.frombuffer(tokens.buffers()[1], np.int32, len(tokens) + 1)[kept]
-    merged = pa.StringArray.from_buffers(len(kept) - 1, pa.py_buffer(byte_offsets), tokens.buffers()[2])
-    return merged, np.searchsorted(kept, text_bounds)
+    joined = pa.StringArray.from_buffers(len(kept) - 1, pa.py_buffer(byte_offsets), tokens.buffers()[2])
+    return joined, np.searchsorted(kept, text_bounds)
 
 
 def _sentence_bounds(tokens: pa.Array, text_bounds: np.ndarray) -> np.ndarray:
@@ -136,11 +176,20 @@ def _sample(docs: DataFrame, labels: DataFrame, documents_per_class: int) -> Dat
         for wanted in (True, False)
     )
     texts = docs.select("doc_id", F.make_valid_utf8(text_or_empty()).alias("text"))
-    return texts.join(F.broadcast(toxic.union(clean)), "doc_id").select("text", "toxic").distinct()
+    # The copies and near copies of one toxic text would make all its words look toxic, so one of them stands for all.
+    signature = F.expr("array_min(transform(words, (word, i) -> xxhash64(word, get(words, i + 1), get(words, i + 2))))")
+    chosen = texts.join(F.broadcast(toxic.union(clean)), "doc_id")
+    return (
+        chosen.withColumn("words", F.split("text", r"\s+"))
+        .select("text", "toxic", signature.alias("signature"))
+        .repartition(docs.sparkSession.sparkContext.defaultParallelism, "signature")
+        .groupBy("signature", "toxic")
+        .agg(F.min("text").alias("text"))
+    )
 
 
 def _first_guess(sample: DataFrame, n_landmarks: int) -> ToxicityModel:
-    """Three quarters of the landmarks are the words that most point to toxic documents, weighted by how much.
+    """Three quarters of the landmarks are the words and stems that most point to toxic documents, weighted by that.
 
     The others are the commonest words, from which the machine learns what is harmless.
     """
@@ -151,9 +200,11 @@ def _first_guess(sample: DataFrame, n_landmarks: int) -> ToxicityModel:
 
     # The lower end of Wilson's interval, at three standard errors, for the share of toxic documents among a word's own.
     at_least = F.expr("(n_toxic + 4.5 - 3 * sqrt(n_toxic * (n - n_toxic) / n + 2.25)) / (n + 9)")
+    stems = [F.expr(f"transform(words, word -> left(word, {length}))") for length in _STEM_LENGTHS]
     counts = (
         sample.select("toxic", per_batch(words_of, "array<string>")("text").alias("words"))
-        .select("toxic", F.explode(F.array_distinct("words")).alias("word"))
+        .withColumn("words", F.array_distinct("words"))
+        .select("toxic", F.explode(F.array_distinct(F.concat("words", *stems))).alias("word"))
         .where(F.length("word").between(1, _EXAMPLE_CHARACTERS))
         .groupBy("word")
         .agg(F.count("*").alias("n"), F.count_if("toxic").alias("n_toxic"))
@@ -185,10 +236,10 @@ def _nystroem(landmarks: list[str]) -> tuple[Callable[[Sequence[str]], np.ndarra
     return features, whitening
 
 
-def _fit_svm(features: np.ndarray, signs: np.ndarray) -> tuple[np.ndarray, float]:
-    """The normal and bias that minimise the squared hinge loss, by Newton steps over the support vectors."""
+def _fit_svm(features: np.ndarray, signs: np.ndarray, penalty: float) -> tuple[float, ...]:
+    """The normal and then the bias that minimise the squared hinge loss, by Newton steps over the support vectors."""
     points = np.pad(features, ((0, 0), (0, 1)), constant_values=1)
-    ridge = np.diag(np.append(np.ones(features.shape[1]), 1e-3)) / (2 * _PENALTY)
+    ridge = np.diag(np.append(np.ones(features.shape[1]), 1e-3)) / (2 * penalty)
     supports = np.ones(len(points), bool)
     for _ in range(_NEWTON_STEPS):
         active = points[supports]
@@ -196,4 +247,4 @@ def _fit_svm(features: np.ndarray, signs: np.ndarray) -> tuple[np.ndarray, float
         earlier, supports = supports, signs * (points @ plane.astype(np.float32)) < 1
         if (supports == earlier).all() or not supports.any():
             break
-    return plane[:-1], float(plane[-1])
+    return tuple(plane.tolist())

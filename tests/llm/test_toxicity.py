@@ -42,7 +42,7 @@ def test_disguised_insults_are_caught_anywhere_in_a_text(spark, model):
     texts = [*(f"bake {word} mokeli" for word in disguises), f"{prose(5, 50_000)} scoundrel"]
     rows = score_toxicity(documents(spark, texts), model).collect()
     assert [row.text[:40] for row in rows if row.score < 0.5] == []
-    assert rows[-1].worst_sentence.endswith("scoundrel")
+    assert rows[-1].worst_sentences[0].endswith("scoundrel")
 
 
 def test_clean_and_odd_rows_score_low(spark, model):
