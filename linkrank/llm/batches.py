@@ -110,12 +110,16 @@ class WordMemo:
         self._words, self._values = pa.array([], pa.string()), pa.array([], value_type)
 
     def __call__(self, words: pa.Array) -> pa.Array:
-        n_known = len(self._words)
-        coded = pa.concat_arrays([self._words, words.cast(pa.string())]).dictionary_encode()
-        new = coded.dictionary[n_known:]
-        self._words = coded.dictionary
+        coded = words.cast(pa.string()).dictionary_encode()
+        # The hash table is built of the few words at hand, and the many remembered ones only probe it.
+        codes = pc.index_in(self._words, coded.dictionary).fill_null(-1).to_numpy()
+        places = np.full(len(coded.dictionary), -1)
+        places[codes[codes >= 0]] = np.flatnonzero(codes >= 0)
+        new = coded.dictionary.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, new])
         self._values = pa.concat_arrays([self._values, *(self._compute(new[part]) for part in slices(new, 1 << 15))])
-        values = self._values.take(coded.indices[n_known:])
+        values = self._values.take(places).take(coded.indices)
         while len(self._words) and self._words.nbytes + self._values.nbytes > self._max_bytes:
             n_kept = len(self._words) * 3 // 4
             self._words, self._values = self._words[:n_kept], self._values[:n_kept]

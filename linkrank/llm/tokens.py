@@ -20,7 +20,9 @@ from linkrank.llm.frames import text_or_empty
 
 ID_TYPE = np.dtype("<u4")
 _ID_LISTS = pa.list_(pa.uint32())
-_TEXT_BYTES_AT_ONCE = 8 << 20
+_TEXT_BYTES_AT_ONCE, _MEMO_BYTES = 8 << 20, 64 << 20
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_STOPS = ".,;:!?"
 
 
 class Encoder:
@@ -36,7 +38,10 @@ class Encoder:
         self._tokenizer, self._end_id = Tokenizer.from_str(definition), end_id
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._ids_of_words = WordMemo(self._ids_of, _ID_LISTS) if self._ignores_white_space() else None
+        self._ids_of_words = None
+        if self._ignores_white_space():
+            plain = _PlainWords(self._tokenizer, self._ids_of)
+            self._ids_of_words = WordMemo(plain.ids_of if plain.agrees() else self._ids_of, _ID_LISTS, _MEMO_BYTES)
 
     def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
         """For some documents at a time: their ``doc_id``, all their ids, and the offsets of each document in those."""
@@ -68,6 +73,40 @@ class Encoder:
         return all(ids == apart for ids in self._ids_of(pa.array(texts)).to_pylist())
 
 
+class _PlainWords:
+    """A short cut for words of Latin-1 letters with at most one stop after them, which go straight to the model.
+
+    Normalising and splitting a word takes three times as long as encoding it. For these words both are done once per
+    letter instead. ``agrees`` tells whether the tokenizer is one for which that makes no difference.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, the_long_way: Callable[[pa.Array], pa.Array]):
+        self._tokenize, self._the_long_way = tokenizer.model.tokenize, the_long_way
+        self._spellings = {ord(letter): self._spelling(tokenizer, letter) for letter in _LETTERS}
+        self._ids_of_stops = dict(zip(["", *_STOPS], the_long_way(pa.array(["", *_STOPS])).to_pylist()))
+        self._added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+
+    def agrees(self) -> bool:
+        stems = [_LETTERS, _LETTERS[::-1], *(f"{letter}a{letter}{letter}" for letter in _LETTERS)]
+        words = pa.array([stem + stop for stem in stems for stop in self._ids_of_stops])
+        hides_added_token = any(not token.strip(_LETTERS + _STOPS) for token in self._added)
+        return not hides_added_token and self.ids_of(words) == self._the_long_way(words)
+
+    def ids_of(self, words: pa.Array) -> pa.Array:
+        parts = pc.extract_regex(words, f"^(?P<stem>[{_LETTERS}]+)(?P<stop>[{_STOPS}]?)$")
+        stems, stops = (column.to_numpy(zero_copy_only=False) for column in parts.drop_null().flatten())
+        spelled = " ".join(stems).translate(self._spellings).split(" ")
+        ids = [[token.id for token in self._tokenize(stem)] + self._ids_of_stops[stop] for stem, stop in zip(spelled, stops)]
+        both = pa.concat_arrays([pa.array(ids, _ID_LISTS), self._the_long_way(words.filter(parts.is_null()))])
+        return both.take(pc.sort_indices(pc.sort_indices(parts.is_null())))
+
+    @staticmethod
+    def _spelling(tokenizer: Tokenizer, letter: str) -> str:
+        normal = tokenizer.normalizer.normalize_str(letter) if tokenizer.normalizer else letter
+        parts = tokenizer.pre_tokenizer.pre_tokenize_str(normal) if tokenizer.pre_tokenizer else [(normal, None)]
+        return "".join(part for part, _ in parts)
+
+
 def shared_encoder(spark: SparkSession, tokenizer_file: str, end_id: int) -> Callable[[], Encoder]:
     """Read the vocabulary here, and send it to the executors, which need no copy of the file."""
     return per_worker(spark, Encoder, Path(tokenizer_file).read_text(encoding="utf-8"), end_id)
