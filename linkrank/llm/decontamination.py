@@ -5,7 +5,6 @@ normalised to their words with one space around each, so a match starts and ends
 """
 
 import re
-import string
 from collections.abc import Sequence
 from fractions import Fraction
 from typing import Any
@@ -15,6 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkrank.functions.text import ascii_lower
 from linkrank.llm.batches import per_row, per_worker
 from linkrank.llm.frames import spare_name, text_or_empty, with_fields
 from linkrank.plans.lineage import stage, staged
@@ -63,12 +63,11 @@ def find_contamination(
 
 
 def _windows(benchmark: DataFrame, columns: Sequence[str], window_words: int) -> DataFrame:
-    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
     firsts = F.sequence(F.lit(1), F.greatest(F.size("words") - (window_words - 1), F.lit(1)))
     window = F.array_join(F.slice("words", F.col("first"), window_words), " ")
     return (
         benchmark.select(F.col("item_id").cast("string"), F.explode(F.array(*map(text_or_empty, columns))).alias("text"))
-        .select("item_id", F.regexp_extract_all(lowered, F.lit(_WORD), 0).alias("words"))
+        .select("item_id", F.regexp_extract_all(ascii_lower(F.col("text")), F.lit(_WORD), 0).alias("words"))
         .where(F.size("words") > 0)
         .withColumn("first", F.explode(firsts))
         .select(window.cast("binary").alias("window"), "item_id")

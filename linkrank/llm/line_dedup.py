@@ -9,6 +9,7 @@ import string
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkrank.functions.text import ascii_lower
 from linkrank.llm.frames import text_or_empty, with_finding
 from linkrank.plans.lineage import stage, staged
 from linkrank.plans.skew import join_small
@@ -69,13 +70,12 @@ def _lines() -> Column:
 
 def _hashed_lines(docs: DataFrame, min_length: int) -> DataFrame:
     """``(line_hash, doc_id, position)``. The hash has 128 bits, so that 10^12 lines have no collision to expect."""
-    key = F.translate("line", string.ascii_uppercase, string.ascii_lowercase)
     return (
         docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
         .select("doc_id", F.posexplode(_lines()).alias("position", "line"))
         .withColumn("line", F.btrim("line", F.lit(string.whitespace)))
         .where(F.length("line") >= min_length)
-        .select(F.unhex(F.md5(key)).alias("line_hash"), "doc_id", "position")
+        .select(F.unhex(F.md5(ascii_lower(F.col("line")))).alias("line_hash"), "doc_id", "position")
     )
 
 
