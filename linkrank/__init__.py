@@ -4,6 +4,7 @@ The four rankings and the N-Triples reader and writer are importable from here.
 """
 
 from linkrank.operators.ranks import leading_pages, rank_triples
+from linkrank.plans.workspace import release_scratch
 from linkrank.ranking.iteration import NotSettledError
 from linkrank.ranking.pagerank import pagerank, pagerank_converged, pagerank_incremental, pagerank_normalized
 from linkrank.session import build_session
@@ -19,5 +20,6 @@ __all__ = [
     "pagerank_normalized",
     "rank_triples",
     "read_ntriples",
+    "release_scratch",
     "write_ntriples",
 ]

@@ -2,7 +2,8 @@
 
 Terms are replaced by 64-bit ids, and each page's links are packed into one row that is partitioned by its id, once. An
 iteration joins its state with those rows where they lie, and its only shuffle carries values that each task has
-already combined per target. A page with very many links gets several rows, of bounded size, in different partitions.
+already combined per target. The links of a hub, a page with very many, lie in a table of their own, in shards of
+bounded size. Only the hubs' few rows of state travel to those.
 """
 
 from collections.abc import Iterator
@@ -17,19 +18,22 @@ from linkrank.operators.ids import TermIds
 from linkrank.operators.links import count_ends, link_pairs, links_and_subjects
 from linkrank.plans.lineage import cached, checkpoint, checkpoint_with
 from linkrank.plans.partitioning import co_partitioned
-from linkrank.plans.skew import SHARD, HotKeys
+from linkrank.plans.skew import HotKeys
+
+IS_LINKED = "n_rows_in > 0 OR out_degree > 0"
 
 
 @dataclass(frozen=True)
 class Edges:
     """Distinct edges, packed by source.
 
-    ``table`` has one row per source ``id``, or per shard of a hub, and is partitioned by that. ``dst`` and the edges'
-    other ``values`` are parallel arrays in it.
+    ``table`` has one row per source ``id``, and is partitioned by it. ``dst`` and the edges' other ``values`` are
+    parallel arrays in it. If there are ``hubs``, their edges are in ``hub_table`` instead, with one row per shard.
     """
 
     table: DataFrame
     hubs: HotKeys
+    hub_table: DataFrame | None
     values: tuple[str, ...]
 
     @classmethod
@@ -39,19 +43,32 @@ class Edges:
         The sources that need shards are counted, unless the caller knows them as ``hubs`` on ``id``, or knows a
         ``max_degree`` that rules them out.
         """
-        hubs = hubs or HotKeys.find(rows.selectExpr("src AS id"), "id", at_most=max_degree)
+        if hubs is None:
+            hubs = HotKeys.find(rows.selectExpr("src AS id"), "id", at_most=max_degree)
+        packed = cls.pack(rows, hubs)
+        return replace(packed, table=checkpoint(packed.table))
+
+    @classmethod
+    def pack(cls, rows: DataFrame, hubs: HotKeys) -> "Edges":
+        """As ``lay_out``, for a caller that goes on to checkpoint ``table`` together with more."""
         values = tuple(name for name in rows.columns if name not in ("src", "dst"))
-        return cls(checkpoint(_pack(rows, hubs, values)), hubs, values)
+        ordinary, of_hubs = hubs.split((checkpoint(rows) if hubs else rows).withColumnRenamed("src", "id"))
+        hub_table = checkpoint(_pack(hubs.spread(of_hubs), hubs.join_keys, values)) if hubs else None
+        return cls(_pack(ordinary, ["id"], values), hubs, hub_table, values)
 
     @cached_property
     def rows(self) -> DataFrame:
         """One ``(src, dst, ...)`` per edge."""
-        return self._unpack(self.table, [])
+        ordinary = self._unpack(self.table, [])
+        return ordinary.union(self._unpack(self.hub_table, [])) if self.hubs else ordinary
 
     def send(self, state: DataFrame) -> DataFrame:
         """Give the other columns of each row of ``state`` to the edges that leave its ``id``."""
-        joined = self.table.join(self.hubs.replicate(state), self.hubs.join_keys)
-        return self._unpack(joined, [name for name in state.columns if name != "id"])
+        return self._send(self.table.join(state, "id"), state)
+
+    def send_attached(self, rows: DataFrame) -> DataFrame:
+        """As ``send``, for a state that is joined with the arrays of ``table`` already."""
+        return self._send(rows, rows.drop("dst", *self.values))
 
     def gather(self, state: DataFrame, *aggregates: Column) -> DataFrame:
         """Send ``state`` along the edges and aggregate it per receiving ``id``."""
@@ -62,6 +79,14 @@ class Edges:
         with cached(self.table):
             yield self
 
+    def _send(self, attached: DataFrame, state: DataFrame) -> DataFrame:
+        kept = [name for name in state.columns if name != "id"]
+        ordinary = self._unpack(attached, kept)
+        if not self.hubs:
+            return ordinary
+        shards = self.hubs.replicate(state, only_hot=True).join(self.hub_table, self.hubs.join_keys)
+        return ordinary.union(self._unpack(shards, kept))
+
     def _unpack(self, packed: DataFrame, kept: list[str]) -> DataFrame:
         edges = f"inline(arrays_zip(dst, {', '.join(self.values)}))" if self.values else "explode(dst) AS dst"
         return packed.selectExpr("id AS src", edges, *kept)
@@ -71,14 +96,16 @@ class Edges:
 class Graph:
     """All pages with their links. Use it only inside the ``open_graph`` block that made it.
 
-    ``table`` is laid out as that of ``Edges``, with the arrays ``dst`` and ``weight``. It has rows for pages without
-    links too, and repeats the page's ``node``, ``out_degree``, ``out_weight`` and ``n_rows_in`` in each. The last,
-    ``n_links`` and the two ``max_`` fields count repeated links, so they are upper bounds for the distinct ones.
+    ``table`` and ``hub_table`` are laid out as those of ``Edges``, with the arrays ``dst`` and ``weight``. The first
+    has a row for every page, with its ``node``, ``out_degree``, ``out_weight`` and ``n_rows_in``. The last, ``n_links``
+    and the two ``max_`` fields count repeated links, so they are upper bounds for the distinct ones.
     """
 
     table: DataFrame
     hubs: HotKeys
+    hub_table: DataFrame | None
     n_pages: int
+    n_subjects: int
     n_links: int
     max_in_degree: int
     max_out_degree: int
@@ -86,21 +113,21 @@ class Graph:
     @cached_property
     def vertices(self) -> DataFrame:
         """One row per page, without its links, partitioned by ``id``."""
-        vertices = self.once_per_page(self.table.drop("dst", "weight"))
-        return checkpoint(vertices.repartition("id")) if self.hubs.shards else vertices
+        return self.table.drop("dst", "weight")
 
     @cached_property
     def edges(self) -> Edges:
         """The distinct links, without weights."""
-        return Edges(self.table.select(*self.hubs.join_keys, "dst"), self.hubs, ())
+        hub_table = self.hub_table.drop("weight") if self.hubs else None
+        return Edges(self.table.select("id", "dst"), self.hubs, hub_table, ())
 
-    def once_per_page(self, rows: DataFrame) -> DataFrame:
-        """Keep one of the rows that a hub has in ``table``, or in a projection of it."""
-        return rows.where(self.hubs.is_first_shard()).drop(SHARD) if self.hubs.shards else rows
+    @cached_property
+    def weighted_edges(self) -> Edges:
+        return Edges(self.table.select("id", "dst", "weight"), self.hubs, self.hub_table, ("weight",))
 
     def join_pages(self, values: DataFrame) -> DataFrame:
         """``table`` with the columns of ``values``, which has at most one row per ``id``. The links do not move."""
-        return self.table.join(self.hubs.replicate(values), self.hubs.join_keys, "left")
+        return self.table.join(values, "id", "left")
 
     def popular_targets(self) -> HotKeys:
         """The hot keys of a join of the edges on ``dst``."""
@@ -142,22 +169,22 @@ class Graph:
 
 def open_link_graph(triples: DataFrame, predicate: str) -> AbstractContextManager[Graph]:
     """The graph of one predicate's links, with every subject as a page. An edge weighs its number of triples."""
-    pages = count_ends(links_and_subjects(triples, predicate))
-    return open_graph(link_pairs(triples, predicate, distinct=False), pages)
+    return open_graph(link_pairs(triples, predicate, distinct=False), links_and_subjects(triples, predicate))
 
 
 @contextmanager
-def open_graph(links: DataFrame, pages: DataFrame | None = None) -> Iterator[Graph]:
+def open_graph(links: DataFrame, with_pages: DataFrame | None = None) -> Iterator[Graph]:
     """Build the graph of ``links`` and keep it cached and co-partitioned for a ``with`` block.
 
     ``links`` has the terms ``src`` and ``dst`` and is read twice. A row with a null ``dst`` only declares a page. An
-    edge weighs the sum of its rows' ``weight``, or their number if there is no such column. ``pages`` can stand in
-    for ``count_ends(links)``, with further rows for pages that are in no link.
+    edge weighs the sum of its rows' ``weight``, or their number if there is no such column. ``with_pages`` has the
+    same links and further rows that declare pages, and then takes the place of ``links`` for the first reading.
     """
     pages, size = checkpoint_with(
-        count_ends(links) if pages is None else pages,
+        count_ends(links if with_pages is None else with_pages, F.expr("bool_or(is_source) AS is_subject")),
         {
             "n_pages": F.expr("count(*)"),
+            "n_subjects": F.expr("count_if(is_subject)"),
             "n_links": F.expr("coalesce(sum(out_degree), 0)"),
             "max_in_degree": F.expr("coalesce(max(in_degree), 0)"),
             "max_out_degree": F.expr("coalesce(max(out_degree), 0)"),
@@ -168,16 +195,15 @@ def open_graph(links: DataFrame, pages: DataFrame | None = None) -> Iterator[Gra
         hubs = HotKeys.from_counts(ids.table, "id", "n_rows_out", at_most=size["max_out_degree"])
         weight = F.expr("sum(weight) AS weight" if "weight" in links.columns else "count(*) AS weight")
         edges = ids.encode(links.where("dst IS NOT NULL"), "src", "dst").groupBy("src", "dst").agg(weight)
-        table = _attach(ids.table.drop("n_rows_out"), _pack(edges, hubs, ("weight",)), hubs)
-        with cached(table):
-            yield Graph(table, hubs, **size)
+        packed = Edges.pack(edges, hubs)
+        with cached(checkpoint(_attach(ids.table.drop("n_rows_out"), packed))) as table:
+            yield Graph(table, hubs, packed.hub_table, **size)
 
 
-def _pack(edges: DataFrame, hubs: HotKeys, values: tuple[str, ...]) -> DataFrame:
-    keys, lists = hubs.join_keys, ("dst", *values)
+def _pack(edges: DataFrame, keys: list[str], values: tuple[str, ...]) -> DataFrame:
+    lists = ("dst", *values)
     return (
-        hubs.spread(edges.withColumnRenamed("src", "id"))
-        .repartition(*keys)
+        edges.repartition(*keys)
         .sortWithinPartitions(*keys)
         .groupBy(*keys)
         .agg(F.expr(f"collect_list(struct({', '.join(lists)})) AS edges"))
@@ -185,24 +211,17 @@ def _pack(edges: DataFrame, hubs: HotKeys, values: tuple[str, ...]) -> DataFrame
     )
 
 
-def _attach(pages: DataFrame, packed: DataFrame, hubs: HotKeys) -> DataFrame:
-    """Give each page its links and their totals. Those of the hubs, ``MAX_HOT_KEYS`` at most, are broadcast."""
-    shards = checkpoint(
-        hubs.replicate(pages)
-        .join(packed, hubs.join_keys, "left")
-        .selectExpr(
-            "* EXCEPT (dst)",
-            "coalesce(dst, array()) AS dst",
-            "bigint(coalesce(array_size(dst), 0)) AS out_degree",
-            "coalesce(aggregate(weight, 0d, (total, one) -> total + one), 0) AS out_weight",
-        )
-    )
-    if not hubs.shards:
-        return shards
-    totals = checkpoint(shards.where(hubs.is_hot()).groupBy("id").sum("out_degree", "out_weight"))
-    return checkpoint(
-        shards.join(F.broadcast(totals.toDF("id", "degree", "total")), "id", "left")
-        .withColumn("out_degree", F.coalesce("degree", "out_degree"))
-        .withColumn("out_weight", F.coalesce("total", "out_weight"))
-        .drop("degree", "total")
-    )
+def _attach(pages: DataFrame, packed: Edges) -> DataFrame:
+    """Give each page its links and their totals. A hub gets only the totals."""
+    degree, weight = "bigint(array_size(dst))", "aggregate(weight, 0d, (total, one) -> total + one)"
+    pages = pages.join(packed.table, "id", "left")
+    if packed.hubs:
+        totals = F.expr(f"sum({degree}) AS hub_degree"), F.expr(f"sum({weight}) AS hub_weight")
+        pages = pages.join(packed.hub_table.groupBy("id").agg(*totals), "id", "left")
+        degree, weight = f"coalesce(hub_degree, {degree})", f"coalesce(hub_weight, {weight})"
+    return pages.selectExpr(
+        "* EXCEPT (dst)",
+        "coalesce(dst, array()) AS dst",
+        f"coalesce({degree}, 0) AS out_degree",
+        f"coalesce({weight}, 0) AS out_weight",
+    ).drop("hub_degree", "hub_weight")

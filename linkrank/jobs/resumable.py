@@ -40,12 +40,11 @@ def resumable_pagerank(
         resumed_after = saved.version() or 0
         pages = graph.join_pages(saved.read()) if resumed_after else first_ranks(graph, methods)
         for iteration in range(resumed_after + 1, iterations + 1):
-            advanced = next_ranks(graph, methods, pages, with_changes=False)
-            saved.publish(graph.once_per_page(advanced).select("id", "rank"), iteration)
+            saved.publish(next_ranks(graph, methods, pages).select("id", "rank"), iteration)
             if on_saved is not None:
                 on_saved(iteration)
             pages = graph.join_pages(saved.read())
-        ranks = checkpoint(graph.once_per_page(pages).select("node", "rank"))
+        ranks = checkpoint(pages.select("node", "rank"))
     return ranks.withColumn("resumed_after", F.lit(resumed_after))
 
 

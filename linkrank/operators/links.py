@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.terms import iri_term
 from linkrank.operators.triples import complete_triples, find_triples
-from linkrank.plans.skew import join_skewed
+from linkrank.plans.lineage import checkpoint
+from linkrank.plans.skew import HotKeys, join_skewed
 
 
 def link_pairs(triples: DataFrame, predicate: str, distinct: bool = True) -> DataFrame:
@@ -42,13 +43,13 @@ def link_ends(links: DataFrame) -> DataFrame:
     ).where("node IS NOT NULL")
 
 
-def count_ends(links: DataFrame) -> DataFrame:
-    """Per ``node``, the number of rows of ``links`` that lead to it (``in_degree``) and from it (``out_degree``)."""
-    return (
-        link_ends(links)
-        .groupBy("node")
-        .agg(F.expr("count_if(NOT is_source) AS in_degree"), F.expr("count_if(is_source AND is_link) AS out_degree"))
-    )
+def count_ends(links: DataFrame, *more: Column) -> DataFrame:
+    """Per ``node``, the number of rows of ``links`` that lead to it (``in_degree``) and from it (``out_degree``).
+
+    ``more`` are further aggregates over ``link_ends``.
+    """
+    degrees = F.expr("count_if(NOT is_source) AS in_degree"), F.expr("count_if(is_source AND is_link) AS out_degree")
+    return link_ends(links).groupBy("node").agg(*degrees, *more)
 
 
 def page_universe(triples: DataFrame, predicate: str) -> DataFrame:
@@ -105,12 +106,21 @@ def out_degrees(links: DataFrame) -> DataFrame:
 
 
 def adjacency(links: DataFrame) -> DataFrame:
-    """Distinct links as one row per source: ``(src, dsts, out_degree)`` with sorted targets.
+    """Links as one row per source: ``(src, dsts, out_degree)`` with sorted targets. Repeats count once.
 
-    A row is as large as its page's list, and Spark holds at most 2 GB in one value. Use ``adjacency_blocks`` where a
-    page can have tens of millions of links. The rankings use neither.
+    The targets of a hub are sorted in ranges by many tasks, and one only strings those together. Still, a row is as
+    large as its page's list, and Spark holds at most 2 GB in one value. Use ``adjacency_blocks`` where a page can have
+    tens of millions of links. The rankings use neither.
     """
-    return links.groupBy("src").agg(_sorted_targets()).withColumn("out_degree", F.size("dsts").cast("long"))
+    hubs = HotKeys.find(links, "src")
+    ordinary, of_hubs = hubs.split(links)
+    lists = ordinary.groupBy("src").agg(F.sort_array(F.collect_set("dst")).alias("dsts"))
+    if hubs:
+        ranges = of_hubs.distinct().repartitionByRange("src", "dst")
+        ranges = checkpoint(ranges.withColumn("range", F.spark_partition_id()))
+        in_order = F.flatten(F.sort_array(F.collect_list(F.struct("range", "dsts")))["dsts"])
+        lists = lists.union(ranges.groupBy("src", "range").agg(_sorted_targets()).groupBy("src").agg(in_order))
+    return lists.withColumn("out_degree", F.size("dsts").cast("long"))
 
 
 def adjacency_blocks(links: DataFrame, block_size: int) -> DataFrame:

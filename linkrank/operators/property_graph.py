@@ -1,6 +1,7 @@
 """Link triples as numbered vertices and edges, the form that graph tools take."""
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from linkrank.functions.terms import iri_term
 from linkrank.operators.ids import TermIds, assign_free_ids, require_one_to_one
 from linkrank.operators.links import link_endpoints, link_pairs
-from linkrank.plans.skew import fold_copies, join_small, unfold_copies
+from linkrank.plans.skew import HotKeys, fits_broadcast, fold_copies, unfold_copies
 
 
 @dataclass(frozen=True)
@@ -21,10 +22,13 @@ class PropertyGraph:
     def labelled_edges(self) -> DataFrame:
         """The edges with both ids and terms, as ``(src_id, dst_id, src, dst, predicate)``."""
         edges = self.edges.selectExpr("src AS src_id", "dst AS dst_id", "predicate")
-        labelled = fold_copies(edges)
-        for end in ("src", "dst"):
-            labelled = join_small(labelled, self.vertices.toDF(f"{end}_id", end), f"{end}_id", keys_from=edges)
-        return unfold_copies(labelled).select("src_id", "dst_id", "src", "dst", "predicate")
+        ends = {f"{end}_id": self.vertices.toDF(f"{end}_id", end) for end in ("src", "dst")}
+        if fits_broadcast(self.vertices):
+            labelled = reduce(lambda rows, key: rows.join(F.broadcast(ends[key]), key), ends, edges)
+        else:
+            folded = reduce(lambda rows, key: HotKeys.find(edges, key).join(rows, ends[key]), ends, fold_copies(edges))
+            labelled = unfold_copies(folded)
+        return labelled.select("src_id", "dst_id", "src", "dst", "predicate")
 
 
 def property_graph(triples: DataFrame, predicate: str) -> PropertyGraph:

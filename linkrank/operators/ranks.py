@@ -1,15 +1,17 @@
 """Work on rank vectors, which are tables of ``(node, rank)`` with one row per node."""
 
+from itertools import pairwise
 from typing import Literal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrank.functions.numerals import numeral
 from linkrank.functions.terms import as_iri, iri, iri_term
 from linkrank.operators.links import out_degrees
-from linkrank.plans.ordering import SHORT_LIST_ROWS, first_rows, first_rows_per_group, short_list
-from linkrank.plans.skew import HotKeys
+from linkrank.plans.lineage import checkpoint
+from linkrank.plans.ordering import SHORT_LIST_ROWS, first_rows, first_rows_per_group, running_total, short_list
+from linkrank.plans.skew import HotKeys, join_skewed
 
 DAMPING = 0.85
 
@@ -85,28 +87,50 @@ def leading_pages(ranks: DataFrame, limit: int) -> DataFrame:
     """As ``top_ranked``, for freshly computed ranks: those within ``RELATIVE_TIE`` of each other go by node.
 
     The last bits of a sum depend on the order in which partial sums arrive. Without this margin, pages of equal rank
-    would swap places from run to run. ``ranks`` is read twice.
+    would swap places from run to run. Ranks that are chained by such gaps form one tier, so a shorter list is always
+    the start of a longer one. ``ranks`` is read several times.
     """
-    rank = F.col("rank")
     if limit > SHORT_LIST_ROWS:
         limit = min(limit, ranks.count())
     if limit > SHORT_LIST_ROWS:
-        # A list this long is sorted across tasks, where ranks are put in bands instead of being chained by their gaps.
-        banded = ranks.withColumn("band", F.floor(F.log(rank) / RELATIVE_TIE))
-        return first_rows(banded, [F.desc("band"), "node"], limit).select(F.col("position").cast("int"), "node", "rank")
-
-    cutoff = short_list(ranks.select("rank"), [rank.desc()], limit).agg(F.min("rank")).first()[0] or 0.0
-    level = F.when(F.abs(rank - cutoff) <= RELATIVE_TIE * cutoff, cutoff).otherwise(rank)
-    descending = Window.orderBy(rank.desc())
-    starts_tier = F.lag(rank).over(descending) - rank > RELATIVE_TIE * rank
+        tiered = join_skewed(ranks, _tiers(ranks), "rank")
+        return first_rows(tiered, ["tier", "node"], limit).select(F.col("position").cast("int"), "node", "rank")
+
+    rank, (lowest, highest) = F.col("rank"), _last_tier(ranks, limit)
+    descending = Window.orderBy(F.desc("level"))
+    levelled = ranks.withColumn("level", F.when(rank.between(lowest, highest), highest).otherwise(rank))
     return (
-        short_list(ranks, [level.desc(), "node"], limit)
-        .withColumn("starts_tier", starts_tier)
+        short_list(levelled, [F.desc("level"), "node"], limit)
+        .withColumn("starts_tier", ~_ties(F.lag("level").over(descending), F.col("level")))
         .withColumn("tier", F.count_if("starts_tier").over(descending))
         .select(F.row_number().over(Window.orderBy("tier", "node")).alias("position"), "node", "rank")
     )
 
 
+def _ties(higher: Column | float, lower: Column | float) -> Column | bool:
+    return higher - lower <= RELATIVE_TIE * lower
+
+
+def _last_tier(ranks: DataFrame, limit: int) -> tuple[float, float]:
+    """The lowest and the highest rank of the tier in which a short list ends."""
+    rank = F.col("rank")
+    listed = sorted(row["rank"] for row in short_list(ranks.select("rank"), [rank.desc()], limit).collect()) or [0.0]
+    highest = next((lower for lower, higher in pairwise(listed) if not _ties(higher, lower)), listed[-1])
+    lowest = listed[0]
+    while (lower := ranks.where((rank < lowest) & _ties(lowest, rank)).agg(F.min("rank")).first()[0]) is not None:
+        lowest = lower
+    return lowest, highest
+
+
+def _tiers(ranks: DataFrame) -> DataFrame:
+    """``(rank, tier)`` of every distinct rank, worked out across tasks."""
+    numbered = checkpoint(first_rows(ranks.select("rank").distinct(), [F.desc("rank")]))
+    above = numbered.selectExpr("position + 1 AS position", "rank AS higher")
+    starts_tier = F.when(_ties(F.col("higher"), F.col("rank")), 0).otherwise(1)
+    counted = running_total(numbered.join(above, "position", "left"), [], ["position"], starts_tier)
+    return counted.selectExpr("rank", "running AS tier")
+
+
 def rank_triples(
     ranks: DataFrame,
     rank_property: str = CLASSIC_RANK_PROPERTY,

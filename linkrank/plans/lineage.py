@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from linkrank.files import Files
-from linkrank.plans.workspace import new_folder, shared_folder
+from linkrank.plans.workspace import borrowed_folder, scratch_folder, shared_folder
 
 MEASURE_EVERY = 8
 
@@ -30,9 +30,12 @@ def measured_checkpoint(frame: DataFrame) -> DataFrame:
     A plain one inherits the size estimate of its plan, and a join multiplies estimates. A loop that joins its state
     with itself thus doubles the digits of that number each time, and soon spends longer on it than on the data.
     """
-    with cached(frame):
+    frame.persist()
+    try:
         frame.count()
         return checkpoint(frame.select("*"))
+    finally:
+        frame.unpersist()
 
 
 def checkpoint_with(
@@ -63,17 +66,14 @@ def stage(frame: DataFrame) -> DataFrame:
 
     This suits large tables that are read several times, because later reads skip the columns and rows they do not need.
     """
-    return write_and_read(frame, new_folder(frame.sparkSession, "stage"))
+    return write_and_read(frame, scratch_folder(frame.sparkSession, "stage"))
 
 
 @contextmanager
 def staged(frame: DataFrame) -> Iterator[DataFrame]:
     """``stage`` for the length of a ``with`` block, after which the folder made for it is removed."""
-    folder = new_folder(frame.sparkSession, "stage")
-    try:
+    with borrowed_folder(frame.sparkSession, "stage") as folder:
         yield write_and_read(frame, folder)
-    finally:
-        Files(frame.sparkSession, folder).remove(folder)
 
 
 class StageChain:
@@ -83,7 +83,7 @@ class StageChain:
         self._folder: str | None = None
 
     def advance(self, frame: DataFrame) -> DataFrame:
-        earlier, self._folder = self._folder, new_folder(frame.sparkSession, "stage")
+        earlier, self._folder = self._folder, scratch_folder(frame.sparkSession, "stage")
         written = write_and_read(frame, self._folder)
         if earlier is not None:
             Files(frame.sparkSession, earlier).remove(earlier)
@@ -97,13 +97,17 @@ def write_and_read(frame: DataFrame, folder: str) -> DataFrame:
 
 
 @contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``frame`` in the executors' memory, or on their disks, for a ``with`` block."""
-    frame.persist()
+def cached(saved: DataFrame) -> Iterator[DataFrame]:
+    """Keep the result of a ``checkpoint`` in the executors' memory, or on their disks, for a ``with`` block.
+
+    ``DataFrame.persist`` would serve only the first mention of it in a plan, and send the others to the shared folder.
+    """
+    rows = saved._jdf.logicalPlan().rdd()
+    rows.persist(saved.sparkSession._jvm.org.apache.spark.storage.StorageLevel.MEMORY_AND_DISK())
     try:
-        yield frame
+        yield saved
     finally:
-        frame.unpersist()
+        rows.unpersist(False)
 
 
 def _is_due(iteration: int | None) -> bool:

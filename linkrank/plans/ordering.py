@@ -51,10 +51,11 @@ def numbered_per_group(frame: DataFrame, group: str, order: Order, *, at_most: i
     """
     hot = HotKeys.find(frame, group, at_most=at_most)
     position = F.row_number().over(Window.partitionBy(group).orderBy(*order)).cast("long")
-    small = frame.where(~hot.is_hot()).withColumn("position", position)
-    if not hot.shards:
+    small, large = hot.split(frame)
+    small = small.withColumn("position", position)
+    if not hot:
         return small
-    large = running_total(frame.where(hot.is_hot()), [group], order, F.lit(1))
+    large = running_total(large, [group], order, F.lit(1))
     return small.unionByName(large.drop("total").withColumnRenamed("running", "position"))
 
 

@@ -1,15 +1,21 @@
 """One fixed partitioning for the length of an iterative job."""
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 TASK_ROWS_SETTING = "spark.linkrank.taskRows"
 DEFAULT_TASK_ROWS = 8_000_000
 MIN_TASK_ROWS = 50_000
 MIN_PARTITIONS = 2
 
+# For each session and setting: its own value under the key None, then the values of the open ``overridden`` blocks.
+_claims: dict[tuple[str, str], dict[object, str | None]] = {}
+_claims_lock = threading.Lock()
+
 
 def partitions_for(spark: SparkSession, n_rows: int) -> int:
     """Choose a partition count that keeps every core busy and every partition small enough for memory."""
@@ -18,6 +24,13 @@ def partitions_for(spark: SparkSession, n_rows: int) -> int:
     return max(MIN_PARTITIONS, worth_starting, -(-n_rows // task_rows))
 
 
+def join_size(left: DataFrame, right: DataFrame, on: str) -> int:
+    """The rows that a join reads and makes, from the products of its keys' counts."""
+    sides = left.selectExpr(on, "true AS is_left").union(right.selectExpr(on, "false"))
+    per_key = sides.groupBy(on).agg(F.expr("count_if(is_left) * count_if(NOT is_left) + count(*) AS n_rows"))
+    return per_key.agg(F.sum("n_rows")).first()[0] or 0
+
+
 def co_partitioned(spark: SparkSession, n_rows: int) -> AbstractContextManager[None]:
     """Plan the queries of a ``with`` block so that tables hashed on the same key join without a shuffle.
 
@@ -43,15 +56,36 @@ def co_partitioned(spark: SparkSession, n_rows: int) -> AbstractContextManager[N
 
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply session settings for a ``with`` block, and put the earlier values back afterwards."""
-    earlier = {name: spark.conf.get(name, None) for name in settings}
+    """Apply session settings for a ``with`` block. The session's own values come back, however blocks overlap."""
+    block, session = object(), spark._jsparkSession.sessionUUID()
     try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
+        with _claims_lock:
+            for name, value in settings.items():
+                _claims.setdefault((session, name), {None: spark.conf.get(name, None)})[block] = value
+                spark.conf.set(name, value)
         yield
     finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        with _claims_lock:
+            for name in settings:
+                if block in (claims := _claims.get((session, name), {})):
+                    del claims[block]
+                    _set_or_unset(spark, name, list(claims.values())[-1])
+                    if len(claims) == 1:
+                        del _claims[session, name]
+
+
+def own_session(spark: SparkSession) -> SparkSession:
+    """A session with the same settings, for a job that runs beside other work and changes some of them."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name) or name.startswith(("spark.linkrank.", "spark.checkpoint.")):
+            if session.conf.get(name, None) != value:
+                session.conf.set(name, value)
+    return session
+
+
+def _set_or_unset(spark: SparkSession, name: str, value: str | None) -> None:
+    if value is None:
+        spark.conf.unset(name)
+    else:
+        spark.conf.set(name, value)

@@ -1,19 +1,20 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
-from functools import cached_property
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkrank.plans.lineage import checkpoint, checkpoint_counting
+
 HOT_ROWS_SETTING = "spark.linkrank.hotKeyRows"
 DEFAULT_HOT_ROWS = 100_000
 BROADCAST_BYTES_SETTING = "spark.linkrank.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 16 << 20
 
-# Only the heaviest keys are salted. Any other key then holds less than 1/2000 of the rows, and joins as usual.
-MAX_HOT_KEYS = 2_000
+# The most hot keys that are broadcast, at twelve bytes each.
+BROADCAST_KEYS = 500_000
 SHARD = "_shard"
 
 
@@ -26,13 +27,14 @@ def hot_row_count(spark: SparkSession) -> int:
 class HotKeys:
     """The keys of a table that are too frequent for one task, and the number of shards to cut each into.
 
-    Keys are held as hashes, so their size does not depend on the length of a term. Two keys with the same hash are
-    merely both salted. Shard counts are powers of two, so that a few set lookups find any key's. With no hot keys
-    every method falls back to the plain plan.
+    Keys are held as hashes, in tables of ``(_key, _n_shards)``. Two keys with the same hash are merely both salted. The
+    ``heaviest`` are counted to fit a broadcast. Any ``others`` are looked up by a shuffle, which none of them is heavy
+    enough to skew. With no hot keys the object is false, and every method falls back to the plain plan.
     """
 
     on: tuple[str, ...]
-    shards: Mapping[int, int] = field(default_factory=dict)
+    heaviest: DataFrame | None = None
+    others: DataFrame | None = None
 
     @classmethod
     def find(
@@ -48,7 +50,7 @@ class HotKeys:
         shard_rows = shard_rows or hot_row_count(rows.sparkSession)
         if at_most is not None and at_most <= shard_rows:
             return cls(on)
-        return cls._heaviest(rows.groupBy(F.xxhash64(*on).alias("key")).count(), on, shard_rows)
+        return cls._among(rows.groupBy(F.xxhash64(*on).alias("key")).count(), on, shard_rows)
 
     @classmethod
     def from_counts(cls, counted: DataFrame, on: str, count: str, *, at_most: int) -> "HotKeys":
@@ -56,34 +58,49 @@ class HotKeys:
         shard_rows = hot_row_count(counted.sparkSession)
         if at_most <= shard_rows:
             return cls((on,))
-        return cls._heaviest(counted.select(F.xxhash64(on), count).toDF("key", "count"), (on,), shard_rows)
+        return cls._among(counted.select(F.xxhash64(on), count).toDF("key", "count"), (on,), shard_rows)
 
     @classmethod
-    def _heaviest(cls, counts: DataFrame, on: tuple[str, ...], shard_rows: int) -> "HotKeys":
-        heaviest = counts.where(F.col("count") > shard_rows).orderBy(F.desc("count"), "key").take(MAX_HOT_KEYS)
-        return cls(on, {key: 1 << ((n_rows - 1) // shard_rows).bit_length() for key, n_rows in heaviest})
+    def _among(cls, counts: DataFrame, on: tuple[str, ...], shard_rows: int) -> "HotKeys":
+        n_shards = f"shiftleft(1, int(ceil(log2(count / {shard_rows})))) AS _n_shards"
+        hot, n_hot = checkpoint_counting(counts.where(F.col("count") > shard_rows).selectExpr("key AS _key", n_shards))
+        if n_hot <= BROADCAST_KEYS:
+            return cls(on, hot if n_hot else None)
+        heaviest = checkpoint(hot.orderBy(F.desc("_n_shards"), "_key").limit(BROADCAST_KEYS))
+        return cls(on, heaviest, checkpoint(hot.join(F.broadcast(heaviest), "_key", "left_anti")))
+
+    def __bool__(self) -> bool:
+        return self.heaviest is not None
 
     @property
     def join_keys(self) -> list[str]:
-        return [*self.on, SHARD] if self.shards else list(self.on)
+        return [*self.on, SHARD] if self else list(self.on)
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of ordinary keys, and those of hot keys."""
+        if not self:
+            return rows, rows.limit(0)
+        counted = self._with_shard_count(rows)
+        return counted.where("_n_shards = 1").drop("_n_shards"), counted.where("_n_shards > 1").drop("_n_shards")
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """Deal the rows of each hot key out to its shards, by content, so that a retried task deals them alike.
 
         Floating-point numbers and lists have no say, because a retry may sum or collect them in another order.
         """
-        if not self.shards:
+        if not self:
             return rows
         stable = [name for name, kind in rows.dtypes if not kind.startswith(("float", "double", "array", "map"))]
-        shard = F.pmod(F.hash(F.xxhash64(F.lit(SHARD), *stable)), self._shard_count)
+        shard = F.pmod(F.hash(F.xxhash64(F.lit(SHARD), *stable)), F.col("_n_shards"))
         # A join key that could be null gets a null check pushed down to the scan, which would hash every row twice.
-        return rows.withColumn(SHARD, F.coalesce(shard, F.lit(0)))
+        return self._with_shard_count(rows).withColumn(SHARD, F.coalesce(shard, F.lit(0))).drop("_n_shards")
 
-    def replicate(self, lookup: DataFrame) -> DataFrame:
+    def replicate(self, lookup: DataFrame, *, only_hot: bool = False) -> DataFrame:
         """Copy the rows of each hot key to all of its shards."""
-        if not self.shards:
+        if not self:
             return lookup
-        return lookup.withColumn(SHARD, F.explode(F.sequence(F.lit(0), self._shard_count - 1)))
+        counted = self._with_shard_count(lookup).where(F.col("_n_shards") > int(only_hot))
+        return counted.withColumn(SHARD, F.expr("explode(sequence(0, _n_shards - 1))")).drop("_n_shards")
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Join the skewed ``rows`` with ``lookup``, which has few rows per key.
@@ -94,23 +111,12 @@ class HotKeys:
             raise ValueError(f"A salted join cannot keep unmatched lookup rows, as {how!r} would.")
         return self.spread(rows).join(self.replicate(lookup), self.join_keys, how).drop(SHARD)
 
-    def is_hot(self) -> Column:
-        return F.expr(self._is_among(self.shards) if self.shards else "false")
-
-    def is_first_shard(self) -> Column:
-        return F.col(SHARD) == 0 if self.shards else F.lit(True)
-
-    @cached_property
-    def _shard_count(self) -> Column:
-        cases = " ".join(
-            f"WHEN {self._is_among(key for key in self.shards if self.shards[key] == count)} THEN {count}"
-            for count in sorted(set(self.shards.values()), reverse=True)
-        )
-        return F.expr(f"CASE WHEN NOT {self._is_among(self.shards)} THEN 1 {cases} END")
-
-    def _is_among(self, hashes: Iterable[int]) -> str:
-        columns = ", ".join(f"`{name}`" for name in self.on)
-        return f"xxhash64({columns}) IN ({', '.join(f'{value}L' for value in hashes)})"
+    def _with_shard_count(self, rows: DataFrame) -> DataFrame:
+        counted = rows.withColumn("_key", F.xxhash64(*self.on)).join(F.broadcast(self.heaviest), "_key", "left")
+        if self.others is not None:
+            lighter = counted.where("_n_shards IS NULL").drop("_n_shards").join(self.others, "_key", "left")
+            counted = counted.where("_n_shards IS NOT NULL").unionByName(lighter)
+        return counted.drop("_key").fillna(1, ["_n_shards"])
 
 
 def join_skewed(

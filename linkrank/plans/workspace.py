@@ -4,13 +4,20 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
 from posixpath import dirname, normpath
 from urllib.parse import urlsplit
 
+from py4j.protocol import Py4JError
 from pyspark.sql import SparkSession
 
+from linkrank.files import Files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scratch: list[tuple[Files, str]] = []
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return this application's own folder under ``spark.checkpoint.dir``, and make Spark checkpoint into it.
@@ -31,6 +38,36 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A ``new_folder`` for data that a lazy result rests on. It goes with ``release_scratch``, or at exit."""
+    folder = new_folder(spark, purpose)
+    _scratch.append((Files(spark, folder), folder))
+    return folder
+
+
+@contextmanager
+def borrowed_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A ``new_folder`` that is removed at the end of a ``with`` block."""
+    folder = new_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        Files(spark, folder).remove(folder)
+
+
+def release_scratch() -> None:
+    """Remove this program's scratch folders. Results that were returned before, and not written out, go with them."""
+    while _scratch:
+        files, folder = _scratch.pop()
+        files.remove(folder)
+
+
+@atexit.register
+def _release_unless_spark_is_gone() -> None:
+    with suppress(Py4JError, ConnectionError):
+        release_scratch()
+
+
 def _lies_in(folder: str, parent: str) -> bool:
     return dirname(urlsplit(folder).path).endswith(normpath(urlsplit(parent).path or "/"))
 

@@ -75,7 +75,7 @@ SELECT 'out', out_degree, count(*) FROM degrees GROUP BY out_degree"""
 
 def adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each linking page with the sorted list of its targets."""
-    return links.adjacency(links.link_pairs(read_table(spark, data_dir, "triples"), LINKS_TO))
+    return links.adjacency(links.link_pairs(read_table(spark, data_dir, "triples"), LINKS_TO, distinct=False))
 
 
 ADJACENCY_SQL = f"""

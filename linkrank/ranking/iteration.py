@@ -1,34 +1,32 @@
-"""Run ranking methods over a graph. Several methods share each pass over the links, one column apiece.
+"""Run ranking methods over a graph. Power iterations share each pass over the links, with one column of ranks apiece.
 
-The state of a run, called ``pages`` here, is the graph's table with two more columns per method: its rank as ``<name>``
-and the last change of it as ``<name>_change``. Where a method looks back, each page sends its old rank to itself along
-with what it sends to its targets. An iteration thus mentions the one before only once, as one aggregation and one
-join, and several can be chained into one job.
+Fixed iterations need no old ranks. Their state, ``pages``, is the graph's table with the ranks beside the links. Each
+mentions the one before only once, so several can be chained into one job. A stop test compares with the old ranks, so
+its state, ``ranks``, is the vertices without their links, checkpointed after every iteration.
 """
 
-import math
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
-from typing import Any
+from itertools import count
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
 
-from linkrank.graph import Graph
-from linkrank.plans.lineage import checkpoint_with
-from linkrank.ranking.methods import Method
+from linkrank.graph import IS_LINKED, Graph
+from linkrank.plans.lineage import checkpoint, checkpoint_with
+from linkrank.ranking.methods import ChangePropagation, Method, PowerIteration
+from linkrank.ranking.propagation import propagate_changes
 
 MAX_ITERATIONS = 200
 ITERATIONS_PER_CHECKPOINT = 5
 
-# A job that runs past the iteration in which the ranks settle has to be redone. On a small graph that is cheaper than
-# a job per iteration. From this many links on it is not, and the stop test is made after each one.
-CAREFUL_FROM_LINKS = 20_000_000
-
-_IS_LINKED = "n_rows_in > 0 OR out_degree > 0"
-
 Methods = Mapping[str, Method]
 
+# Some methods' ranks, as ``id`` and a column for each, and their number of iterations, or None if they never settled.
+_Outcome = tuple[DataFrame, int | None]
+
 
 class NotSettledError(RuntimeError):
     """The ranks were still moving after the permitted number of iterations."""
@@ -39,137 +37,119 @@ class Rankings:
     """``table`` has ``id``, ``node`` and one column per method, null for pages that the method does not rank."""
 
     table: DataFrame
-    iterations: dict[str, int]
+    iterations: dict[str, int | None]
 
     def ranks(self, name: str) -> DataFrame:
         """One method's ``(node, rank)``."""
         return self.table.selectExpr("node", f"{name} AS rank").where("rank IS NOT NULL")
 
 
-def rank_graph(graph: Graph, methods: Methods, max_iterations: int = MAX_ITERATIONS) -> Rankings:
-    """Run every method to its own end. Raise NotSettledError if one with a tolerance needs over ``max_iterations``.
+def rank_graph(
+    graph: Graph, methods: Methods, max_iterations: int = MAX_ITERATIONS, *, must_settle: bool = True
+) -> Rankings:
+    """Run every method to its own end. Their names become column names, and must be plain identifiers.
 
-    The names of the methods become column names, and must be plain identifiers.
+    A method with a tolerance that needs over ``max_iterations`` raises NotSettledError. Without ``must_settle`` it
+    stops there instead, and its ``iterations`` are None.
     """
-    linked = replace(graph, table=graph.table.where(_IS_LINKED))
-    pages, iteration, movements = first_ranks(graph, methods), 0, {}
-    running, results, iterations = dict(methods), [], {}
-    while True:
-        done = [name for name, method in running.items() if _is_done(method, iteration, movements.get(name))]
-        if done:
-            results.append(graph.once_per_page(pages).where(_IS_LINKED).select("id", "node", *done))
-            iterations |= dict.fromkeys(done, iteration)
-            running = {name: method for name, method in running.items() if name not in done}
-        if not running:
-            return Rankings(_combine(graph, methods, results), iterations)
-        stride = min(
-            _stride(graph, method, iteration, movements.get(name), max_iterations) for name, method in running.items()
-        )
-        if any(method.iterations is None for method in running.values()):
-            # Pages in no link move in the first iteration, which counts for the stop test, and never again.
-            moving = linked if iteration else graph
-            pages, stride, movements = _advance_until_one_settles(moving, running, pages, stride)
-        else:
-            if iteration:
-                pages, _ = cut_lineage(linked, pages, list(running), {})
-            for _ in range(stride):
-                pages = next_ranks(linked, running, pages, with_changes=False)
-        iteration += stride
+    shared = {name: method for name, method in methods.items() if isinstance(method, PowerIteration)}
+    runs = [_propagate(graph, name, method, max_iterations) for name, method in methods.items() if name not in shared]
+    if any(method.iterations is None for method in shared.values()):
+        runs.append(_iterate_with_stop_test(graph, shared, max_iterations))
+    elif shared:
+        runs.append(_iterate(graph, shared))
+    # Late iterations leave most cores idle, so independent loops run side by side.
+    with ThreadPoolExecutor(len(runs)) as threads:
+        finished = threads.map(inheritable_thread_target(graph.table.sparkSession)(lambda run: [*run]), runs)
+        outcomes = [outcome for run in finished for outcome in run]
+    iterations = {name: number for ranks, number in outcomes for name in ranks.columns[1:]}
+    if must_settle and None in iterations.values():
+        raise NotSettledError(f"The ranks have not settled after {max_iterations} iterations.")
+    return Rankings(_combine(graph, methods, [ranks for ranks, _ in outcomes]), iterations)
 
 
 def first_ranks(graph: Graph, methods: Methods) -> DataFrame:
-    """The state before the first iteration."""
-    return _with_ranks(graph.table, {name: (method.first_rank(),) * 2 for name, method in methods.items()})
+    """The ``pages`` before the first iteration."""
+    return graph.table.selectExpr("*", *(f"{method.first_rank()} AS {name}" for name, method in methods.items()))
+
+
+def next_ranks(graph: Graph, methods: Methods, pages: DataFrame) -> DataFrame:
+    """The ``pages`` one iteration on."""
+    received = graph.join_pages(_inflows(methods, pages, graph.weighted_edges.send_attached, "dst", "weight"))
+    formulas = (f"{method.next_rank(f'{name}_inflow', graph.n_pages)} AS {name}" for name, method in methods.items())
+    return received.selectExpr("*", *formulas)
+
+
+def without_links(pages: DataFrame) -> DataFrame:
+    """The ``ranks`` of some ``pages``."""
+    return pages.drop("node", "dst", "weight")
 
 
-def next_ranks(graph: Graph, methods: Methods, pages: DataFrame, *, with_changes: bool) -> DataFrame:
-    """The state one iteration on. Methods with fixed iterations can do without the changes, which are then null."""
-    outflows, sums, formulas = {}, [], {}
+def next_changes(graph: Graph, methods: Methods, ranks: DataFrame) -> DataFrame:
+    """The ``ranks`` one iteration on, with each method's ``<name>_change``. ``ranks`` is read twice."""
+    columns = [name for name in graph.vertices.columns if name != "node"]
+    for name, method in methods.items():
+        rank = method.next_rank(f"{name}_inflow", graph.n_pages)
+        columns += [f"{rank} - {name} AS {name}_change", f"{rank} AS {name}"]
+    return ranks.join(_inflows(methods, ranks, graph.weighted_edges.send), "id", "left").selectExpr(*columns)
+
+
+def _inflows(methods: Methods, state: DataFrame, send: Callable[[DataFrame], DataFrame], *links: str) -> DataFrame:
+    outflows, sums = [], []
     for name, method in methods.items():
         divisor, factor = ("out_weight", "weight") if method.weighted else ("out_degree", "1")
-        outflows[f"{name}_outflow"] = f"try_divide({method.outflow(name, f'{name}_change')}, {divisor})"
-        sums.append(f"sum(if(weight IS NULL, NULL, {name}_outflow * {factor})) AS {name}_inflow")
-        if with_changes:
-            sums.append(f"max(if(weight IS NULL, {name}, NULL)) AS {name}_before")
-        before = f"{name}_before" if with_changes else "NULL"
-        formulas[name] = method.advance(before, f"coalesce({name}_inflow, 0d)", graph.n_pages)
-
-    receivers = f"if(coalesce({', '.join(outflows)}) IS NULL, array(), arrays_zip(dst, weight))"
-    if with_changes:
-        # A page's message to itself is the one without a weight.
-        receivers = f"concat({receivers}, array(struct(id AS dst, NULL AS weight)))"
-    received = (
-        pages.selectExpr("id", "dst", "weight", *methods, *(f"{sql} AS {name}" for name, sql in outflows.items()))
-        .selectExpr(f"inline({receivers}) AS (id, weight)", *methods, *outflows)
-        .groupBy("id")
-        .agg(*map(F.expr, sums))
-    )
-    return _with_ranks(graph.join_pages(received), formulas)
-
-
-def cut_lineage(
-    graph: Graph, pages: DataFrame, columns: list[str], metrics: dict[str, Column]
-) -> tuple[DataFrame, dict[str, Any]]:
-    """Checkpoint some ``columns`` of a state, without the links. ``metrics`` may use them and ``out_degree``."""
-    keys = graph.hubs.join_keys
-    saved, measured = checkpoint_with(pages.select(*keys, "out_degree", *columns), metrics)
-    return graph.table.join(saved.drop("out_degree"), keys), measured
-
-
-def _with_ranks(pages: DataFrame, formulas: dict[str, tuple[str, str]]) -> DataFrame:
-    ranks = [f"{rank} AS {name}" for name, (rank, _) in formulas.items()]
-    changes = [f"{change} AS {name}_change" for name, (_, change) in formulas.items()]
-    return pages.selectExpr("*", *ranks, *changes)
-
-
-def _is_done(method: Method, iteration: int, movement: float | None) -> bool:
-    if method.iterations is not None:
-        return iteration == method.iterations
-    return movement is not None and method.has_settled(movement)
-
-
-def _stride(graph: Graph, method: Method, iteration: int, movement: float | None, max_iterations: int) -> int:
-    """How many more iterations a method can be expected to need, as far as the next checkpoint."""
-    if method.iterations is not None:
-        return min(ITERATIONS_PER_CHECKPOINT, method.iterations - iteration)
-    if iteration >= max_iterations:
-        raise NotSettledError(f"The ranks have not settled after {iteration} iterations.")
-    if graph.n_links >= CAREFUL_FROM_LINKS:
-        return 1
-    longest = min(ITERATIONS_PER_CHECKPOINT, max_iterations - iteration)
-    # In the long run each iteration shrinks the changes by the damping factor.
-    enough = (n for n in range(1, longest) if method.has_settled((movement or math.inf) * method.damping**n))
-    return next(enough, longest)
-
-
-def _advance_until_one_settles(
-    graph: Graph, methods: Methods, start: DataFrame, stride: int
-) -> tuple[DataFrame, int, dict[str, float]]:
-    """Run up to ``stride`` iterations. Return the state, their number, and each tolerance method's last movement."""
-    # Unlike a sum, a maximum is not thrown off when a lost stage is computed a second time.
-    largest = {
-        name: F.expr(f"coalesce(max({method.movement(f'{name}_change')}), 0) AS {name}")
-        for name, method in methods.items()
-        if method.iterations is None
-    }
-    pages = next_ranks(graph, methods, start, with_changes=True)
-    on_the_way = [Observation() for _ in range(1, stride)]
-    for observation in on_the_way:
-        pages = next_ranks(graph, methods, pages.observe(observation, *largest.values()), with_changes=True)
-    pages, movements = cut_lineage(graph, pages, [*methods, *(f"{name}_change" for name in methods)], largest)
-    for taken, observation in enumerate(on_the_way, start=1):
-        if any(methods[name].has_settled(movement) for name, movement in observation.get.items()):
-            return _advance_until_one_settles(graph, methods, start, taken)
-    return pages, stride, movements
+        outflows.append(f"try_divide({name}, {divisor}) AS {name}_outflow")
+        sums.append(F.expr(f"sum({name}_outflow * {factor}) AS {name}_inflow"))
+    return send(state.selectExpr("id", *links, *outflows)).groupBy(F.expr("dst AS id")).agg(*sums)
+
+
+def _iterate(graph: Graph, methods: Methods) -> Iterator[_Outcome]:
+    linked = replace(graph, table=graph.table.where(IS_LINKED))
+    # The hubs read the state a second time, so with them a chain would double in size with each iteration.
+    stride = 1 if graph.hubs else ITERATIONS_PER_CHECKPOINT
+    pages = first_ranks(linked, methods)
+    for iteration in count():
+        if done := [name for name, method in methods.items() if method.iterations == iteration]:
+            yield pages.select("id", *done), iteration
+        if not (methods := {name: method for name, method in methods.items() if name not in done}):
+            return
+        if iteration and iteration % stride == 0:
+            pages = linked.table.join(checkpoint(pages.select("id", *methods)), "id")
+        pages = next_ranks(linked, methods, pages)
+
+
+def _iterate_with_stop_test(graph: Graph, methods: Methods, max_iterations: int) -> Iterator[_Outcome]:
+    ranks, largest = without_links(first_ranks(graph, methods)), {}
+    for iteration in count():
+        done = [name for name, method in methods.items() if method.iterations == iteration]
+        done += [name for name, change in largest.items() if change < methods[name].tolerance]
+        tested = [name for name, method in methods.items() if method.iterations is None and name not in done]
+        if done:
+            yield ranks.select("id", *done), iteration
+        if tested and iteration >= max_iterations:
+            yield ranks.select("id", *tested), None
+            done, tested = done + tested, []
+        if not (methods := {name: method for name, method in methods.items() if name not in done}):
+            return
+        # Pages in no link move in the first iteration, which counts for the stop test, and never again.
+        advanced = next_changes(graph, methods, ranks.where(IS_LINKED) if iteration == 1 else ranks)
+        # Unlike a sum, a maximum is not thrown off when a lost stage is computed a second time.
+        changes = {name: F.expr(f"coalesce(max(abs({name}_change)), 0)") for name in tested}
+        ranks, largest = checkpoint_with(advanced, changes, iteration + 1)
+
+
+def _propagate(graph: Graph, name: str, method: ChangePropagation, max_iterations: int) -> Iterator[_Outcome]:
+    ranks, iterations = propagate_changes(graph, method, max_iterations)
+    yield ranks.toDF("id", name), iterations
 
 
 def _combine(graph: Graph, methods: Methods, results: list[DataFrame]) -> DataFrame:
     """Put the methods side by side, add the pages that are in no link, and scale the rescaled methods to average 1."""
-    combined = results[0]
-    for result in results[1:]:
-        combined = combined.join(result.drop("node"), "id")
+    combined = graph.table.where(IS_LINKED).select("id", "node")
+    for result in results:
+        combined = combined.join(result, "id")
     unlinked_ranks = [f"{_unlinked_rank(method, graph.n_pages)} AS {name}" for name, method in methods.items()]
-    unlinked = graph.table.where(f"NOT ({_IS_LINKED})").selectExpr("id", "node", *unlinked_ranks)
+    unlinked = graph.table.where(f"NOT ({IS_LINKED})").selectExpr("id", "node", *unlinked_ranks)
     table, means = checkpoint_with(
         unlinked.unionByName(combined), {name: F.avg(name) for name, method in methods.items() if method.rescaled}
     )
@@ -179,4 +159,4 @@ def _combine(graph: Graph, methods: Methods, results: list[DataFrame]) -> DataFr
 def _unlinked_rank(method: Method, n_pages: int) -> str:
     if method.rescaled:
         return "double(NULL)"
-    return method.first_rank() if method.iterations == 0 else method.advance("NULL", "0d", n_pages)[0]
+    return method.first_rank() if method.iterations == 0 else method.next_rank("0d", n_pages)

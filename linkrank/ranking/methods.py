@@ -1,4 +1,4 @@
-"""The ranking methods, as SQL formulas over a page's ``rank``, its last ``change`` and the ``inflow`` along its links.
+"""The ranking methods, as SQL formulas over the ``inflow`` along a page's links and its last ``change`` of rank.
 
 ================  ===============  ====================  ======================
                   repeated links   pages                 stops
@@ -49,21 +49,9 @@ class PowerIteration:
     def first_rank(self) -> str:
         return self._restart() if self.start is None else f"coalesce({self.start}, {self._restart()})"
 
-    def outflow(self, rank: str, change: str) -> str:
-        return rank
-
-    def advance(self, rank: str, inflow: str, n_pages: int) -> tuple[str, str]:
-        """The new rank and its change."""
+    def next_rank(self, inflow: str, n_pages: int) -> str:
         teleport = teleport_share(self.damping) / (max(n_pages, 1) if self.scale_teleport else 1)
-        new_rank = f"({teleport}d * {self._restart()} + {self.damping}d * {inflow})"
-        return new_rank, f"({new_rank} - {rank})"
-
-    def movement(self, change: str) -> str:
-        """The value whose maximum over all pages tells whether the ranks have settled."""
-        return f"abs({change})"
-
-    def has_settled(self, largest_movement: float) -> bool:
-        return largest_movement < self.tolerance
+        return f"({teleport}d * {self._restart()} + {self.damping}d * coalesce({inflow}, 0d))"
 
     def _restart(self) -> str:
         return "1d" if self.restart is None else f"coalesce({self.restart}, 0d)"
@@ -79,8 +67,6 @@ class ChangePropagation:
     tolerance: float
     damping: float = DAMPING
 
-    iterations = None
-    weighted = True
     rescaled = True
 
     def __post_init__(self) -> None:
@@ -91,20 +77,8 @@ class ChangePropagation:
     def first_rank(self) -> str:
         return f"{teleport_share(self.damping)}d"
 
-    def outflow(self, rank: str, change: str) -> str:
-        return f"if({change} - {self.tolerance}d > {_SEND_MARGIN}d, {change}, NULL)"
-
-    def advance(self, rank: str, inflow: str, n_pages: int) -> tuple[str, str]:
-        """The new rank and its change."""
-        change = f"({self.damping}d * {inflow})"
-        return f"({rank} + {change})", change
-
-    def movement(self, change: str) -> str:
-        """The value whose maximum over all pages tells whether the ranks have settled."""
-        return f"if(out_degree > 0, {change}, 0)"
-
-    def has_settled(self, largest_movement: float) -> bool:
-        return largest_movement - self.tolerance <= _SEND_MARGIN
+    def is_sent(self, change: str) -> str:
+        return f"{change} - {self.tolerance}d > {_SEND_MARGIN}d"
 
 
 Method = PowerIteration | ChangePropagation

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from linkrank.graph import open_link_graph
 from linkrank.operators.ranks import CLASSIC_RANK_PROPERTY, NORMALIZED_RANK_PROPERTY, leading_pages, rank_triples
 from linkrank.plans.lineage import checkpoint
-from linkrank.ranking.iteration import Methods, rank_graph
+from linkrank.ranking.iteration import MAX_ITERATIONS, Methods, Rankings, rank_graph
 from linkrank.ranking.methods import classic, converged, incremental, normalized
 
 RANK_PROPERTIES = {"classic": CLASSIC_RANK_PROPERTY, "normalized": NORMALIZED_RANK_PROPERTY}
@@ -33,7 +33,11 @@ def rank_report(triples: DataFrame, predicate: str, methods: Methods, limit: int
     if limit < 0:
         raise ValueError(f"The limit must not be negative, got {limit}.")
     with open_link_graph(triples, predicate) as graph:
-        rankings = rank_graph(graph, methods)
+        return top_lists(rank_graph(graph, methods), limit)
+
+
+def top_lists(rankings: Rankings, limit: int) -> DataFrame:
+    """The rows of ``rank_report``, from rankings that are done."""
     lists = [
         rank_triples(leading_pages(rankings.ranks(name), limit), rank_property).withColumn("method", F.lit(name))
         for name, rank_property in RANK_PROPERTIES.items()
@@ -41,22 +45,20 @@ def rank_report(triples: DataFrame, predicate: str, methods: Methods, limit: int
     return checkpoint(reduce(DataFrame.union, lists).select("method", "position", "s", "p", "o", "rank"))
 
 
-def serve_rank_requests(triples: DataFrame, requests: DataFrame) -> DataFrame:
+def serve_rank_requests(triples: DataFrame, requests: DataFrame, max_iterations: int = MAX_ITERATIONS) -> DataFrame:
     """Answer a table of ranking requests with rows of ``(run_id, method, position, node, rank)``.
 
     A request has a ``run_id``, a ``job_kind`` of ``fixed`` or ``converged``, and the options in ``REQUEST_DEFAULTS``,
-    where null takes the default. One that cannot be run gets a single row with the method ``rejected``. Requests for
-    the same predicate share one graph, and its passes.
+    where null takes the default. One that cannot be run gets a single row with the method ``rejected``, and one that
+    needs over ``max_iterations`` a single row with ``unsettled``. Requests for one predicate share their passes.
     """
     requests = requests.fillna(REQUEST_DEFAULTS)
-    rejected = requests.where(~_is_runnable()).selectExpr(
-        "run_id", "'rejected' AS method", "0 AS position", "string(NULL) AS node", "double(NULL) AS rank"
-    )
+    rejected = _without_answer(requests.where(~_is_runnable()), "rejected")
     pending = requests.where(_is_runnable()).where("row_limit > 0").orderBy("predicate", "run_id")
     answers = [
         answer
         for predicate, same_graph in groupby(checkpoint(pending).toLocalIterator(), lambda request: request.predicate)
-        for answer in _answer(triples, predicate, same_graph)
+        for answer in _answer(triples, predicate, same_graph, max_iterations)
     ]
     return reduce(DataFrame.unionByName, answers, rejected)
 
@@ -69,7 +71,12 @@ def _is_runnable() -> Column:
     )
 
 
-def _answer(triples: DataFrame, predicate: str, requests: Iterable[Row]) -> Iterator[DataFrame]:
+def _without_answer(requests: DataFrame, reason: str) -> DataFrame:
+    blanks = "0 AS position", "string(NULL) AS node", "double(NULL) AS rank"
+    return requests.selectExpr("run_id", f"'{reason}' AS method", *blanks)
+
+
+def _answer(triples: DataFrame, predicate: str, requests: Iterable[Row], max_iterations: int) -> Iterator[DataFrame]:
     with open_link_graph(triples, predicate) as graph:
         while batch := list(islice(requests, REQUESTS_PER_PASS)):
             runs = {
@@ -77,14 +84,19 @@ def _answer(triples: DataFrame, predicate: str, requests: Iterable[Row]) -> Iter
                 for number, request in enumerate(batch)
                 for name, method in _methods_of(request).items()
             }
-            rankings = rank_graph(graph, {column: method for column, (_, _, method) in runs.items()})
+            methods = {column: method for column, (_, _, method) in runs.items()}
+            rankings = rank_graph(graph, methods, max_iterations, must_settle=False)
+            unsettled = {runs[column][0].run_id for column, number in rankings.iterations.items() if number is None}
             lists = [
                 leading_pages(rankings.ranks(column), request.row_limit).withColumns(
                     {"run_id": F.lit(request.run_id).cast("long"), "method": F.lit(name)}
                 )
                 for column, (request, name, _) in runs.items()
+                if request.run_id not in unsettled
             ]
-            yield checkpoint(reduce(DataFrame.union, lists))
+            ids = F.explode(F.lit(sorted(unsettled)).cast("array<bigint>")).alias("run_id")
+            failures = _without_answer(triples.sparkSession.range(1, numPartitions=1).select(ids), "unsettled")
+            yield checkpoint(reduce(DataFrame.unionByName, lists, failures))
 
 
 def _methods_of(request: Row) -> Methods:

@@ -24,6 +24,7 @@ from linkrank.structure.redirects import apply_redirects, resolve_redirects
 
 TOPICS_PER_PASS = 32
 _SUBJECT_BUCKETS = 64
+_LISTED_PREDICATES = 1_000
 
 
 def pagerank_probability(
@@ -125,7 +126,7 @@ def pagerank_weighted(triples: DataFrame, vocabulary: DataFrame, iterations: int
     """Rank over every ``predicate`` of the vocabulary that has a ``link_weight``, each link in proportion to it."""
     weights = _link_weights(vocabulary)
     heaviest = weights.agg(F.max("weight")).first()[0]
-    edges = join_small(complete_triples(triples), weights, "p").distinct()
+    edges = declared_links(triples, weights).distinct()
     # Only ratios matter, and weights of at most 1 keep the totals finite.
     links = edges.select(F.col("s").alias("src"), F.col("o").alias("dst"), (F.col("weight") / heaviest).alias("weight"))
     subjects = distinct_subjects(triples).toDF("src")
@@ -141,11 +142,11 @@ def pagerank_per_predicate(triples: DataFrame, vocabulary: DataFrame, iterations
     touch take no part in the iterations, and get the teleport term afterwards.
     """
     method = classic(iterations)
-    predicates = _link_weights(vocabulary).select("p")
-    links = join_small(complete_triples(triples), predicates, "p", "left_semi").selectExpr(
+    predicates = _link_weights(vocabulary).select("p").distinct()
+    links = declared_links(triples, predicates).selectExpr(
         "struct(p AS predicate, s AS node) AS src", "struct(p AS predicate, o AS node) AS dst"
     )
-    with open_graph(links) as graph:
+    with staged(links) as rows, open_graph(rows) as graph:
         linked = rank_graph(graph, {"rank": method}).table.select("node.*", "rank")
     subjects = distinct_subjects(triples).withColumn("bucket", F.pmod(F.hash("node"), F.lit(_SUBJECT_BUCKETS)))
     per_bucket = predicates.selectExpr("p AS predicate", f"explode(sequence(0, {_SUBJECT_BUCKETS - 1})) AS bucket")
@@ -186,6 +187,14 @@ def host_rank(triples: DataFrame, predicate: str, iterations: int) -> DataFrame:
     return hosts.join(ranks.withColumnRenamed("node", "host"), "host")
 
 
+def declared_links(triples: DataFrame, declared: DataFrame) -> DataFrame:
+    """Join the triples with ``declared`` on ``p``. A vocabulary that is short enough to list also filters the scan."""
+    listed = [row.p for row in declared.select("p").take(_LISTED_PREDICATES + 1)]
+    if len(listed) <= _LISTED_PREDICATES:
+        triples = triples.where(F.col("p").isin(listed))
+    return join_small(complete_triples(triples), declared, "p")
+
+
 def _link_weights(vocabulary: DataFrame) -> DataFrame:
     declared = vocabulary.where(is_positive_finite(F.col("link_weight")))
     return declared.selectExpr("predicate AS p", "link_weight AS weight")

@@ -118,6 +118,22 @@ def physical_plan(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString()
 
 
+def lineage(table: DataFrame) -> str:
+    return table._jdf.queryExecution().toRdd().toDebugString()
+
+
+def shuffled_rows(table: DataFrame) -> list[int]:
+    """Run a plan that is not adaptive, and return how many rows each of its shuffles wrote, largest first."""
+    table.collect()
+    pending, written = [table._jdf.queryExecution().executedPlan()], []
+    while pending:
+        node = pending.pop()
+        pending += [node.children().apply(number) for number in range(node.children().size())]
+        if node.nodeName() == "Exchange":
+            written.append(node.metrics().apply("shuffleRecordsWritten").value())
+    return sorted(written, reverse=True)
+
+
 def _plain(value: object) -> object:
     return value.replace(tzinfo=None) if isinstance(value, datetime) else value
 

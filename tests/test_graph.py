@@ -3,16 +3,17 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from linkrank.graph import open_link_graph
+from linkrank.graph import open_graph, open_link_graph
 from linkrank.jobs.maintenance import export_property_graph, upsert_vertex_ids
 from linkrank.operators import ids
 from linkrank.operators.links import adjacency_blocks, link_pairs
+from linkrank.operators.property_graph import label_ranks, property_graph
 from linkrank.operators.triples import find_triples
 from linkrank.ranking.pagerank import pagerank
 from linkrank.sources.tables import SCHEMAS, read_table
 from linkrank.sources.versions import SnapshotTable
 from tests.brute_force import PlainGraph, random_triples
-from tests.support import LINK, assert_rows, by_key, frame, physical_plan, rows_of
+from tests.support import LINK, assert_rows, by_key, frame, lineage, physical_plan, rows_of
 
 TRIPLES = random_triples(30, 60)
 GRAPH = PlainGraph(TRIPLES)
@@ -52,21 +53,37 @@ def test_the_layout_holds_every_link_once_and_every_degree_whole(triples, either
 
 def test_a_hub_is_spread_over_rows_and_partitions(triples, salted):
     with open_link_graph(triples, LINK) as graph:
-        shards = rows_of(graph.table.where("node = '<0>'").select(F.size("dst"), F.spark_partition_id()))
+        shards = rows_of(graph.hub_table.where("id = xxhash64('<0>')").select(F.size("dst"), F.spark_partition_id()))
     assert max(size for size, _ in shards) < len(GRAPH.targets["<0>"]) / 2
     assert len({partition for _, partition in shards}) > 1
 
 
-def test_nothing_stays_cached_after_a_graph_is_closed(triples):
+def test_thousands_of_hubs_are_all_split(spark, salted):
+    links = spark.range(2_100 * 32).selectExpr("string(id div 32) AS src", "string(id % 32) AS dst")
+    with open_graph(links) as graph:
+        assert graph.hub_table.agg(F.count_distinct("id"), F.max(F.size("dst")) < 16).first() == (2_100, True)
+        assert graph.table.agg(F.max(F.size("dst")), F.min("out_degree")).first() == (0, 32)
+
+
+def test_every_mention_of_an_open_graph_is_cached_and_nothing_stays_so(spark, triples):
     with open_link_graph(triples, LINK) as graph:
-        assert graph.table.storageLevel.useMemory
-    assert not graph.table.storageLevel.useMemory
+        assert graph.table.count() == graph.n_pages
+        assert lineage(graph.table.join(graph.table, "id")).count("CachedPartitions") == 2
+    assert not spark.sparkContext._jsc.getPersistentRDDs()
 
 
 def test_adjacency_blocks_add_up_to_the_whole_list(triples, salted):
     blocks = rows_of(adjacency_blocks(link_pairs(triples, LINK), block_size=3))
     assert sorted((src, dst) for src, _, dsts, _ in blocks for dst in dsts) == sorted(GRAPH.links)
     assert sum(src == "<0>" for src, *_ in blocks) > 1
+    assert all(len(dsts) <= 3 * 3 and degree == len(GRAPH.targets[src]) for src, _, dsts, degree in blocks)
+
+
+def test_labelled_ranks_carry_the_id_of_their_node(spark, triples):
+    vertices = property_graph(triples, LINK).vertices
+    node_of = by_key(vertices)
+    ranks = frame(spark, [(number, float(len(node))) for number, node in node_of.items()], "id bigint, rank double")
+    assert by_key(label_ranks(ranks, vertices)) == {number: (node, len(node)) for number, node in node_of.items()}
 
 
 def test_colliding_hashes_do_not_merge_pages(triples, colliding_hashes):

@@ -3,12 +3,15 @@ import math
 import pytest
 
 from linkrank.graph import open_link_graph
-from linkrank.ranking import iteration
-from linkrank.ranking.iteration import NotSettledError, cut_lineage, first_ranks, next_ranks, rank_graph
+from linkrank.plans.lineage import checkpoint
+from linkrank.plans.partitioning import overridden
+from linkrank.plans.skew import HOT_ROWS_SETTING
+from linkrank.ranking.iteration import NotSettledError, first_ranks, next_changes, rank_graph, without_links
 from linkrank.ranking.methods import classic, converged, incremental, normalized
 from linkrank.ranking.pagerank import pagerank, pagerank_converged, pagerank_incremental, pagerank_normalized
+from linkrank.ranking.propagation import pass_on
 from tests.brute_force import PlainGraph, random_triples
-from tests.support import LINK, assert_rows, by_key, frame, graph_of, page, physical_plan
+from tests.support import LINK, assert_rows, by_key, frame, graph_of, lineage, page, physical_plan, shuffled_rows
 
 TRIANGLE = [(1, 2), (1, 3), (2, 3), (3, 1)]
 
@@ -58,8 +61,7 @@ def test_known_ranks_of_an_awkward_graph(spark, salted):
     assert_known_ranks(graph_of(spark, AWKWARD, UNLINKED), cases)
 
 
-def test_a_large_graph_is_tested_after_every_iteration_with_the_same_result(spark, monkeypatch):
-    monkeypatch.setattr(iteration, "CAREFUL_FROM_LINKS", 0)
+def test_both_tolerance_rankings_equal_brute_force(spark):
     triples = random_triples(40, 80)
     plain = PlainGraph(triples)
     with open_link_graph(frame(spark, triples, "triples").repartition(5), LINK) as graph:
@@ -117,17 +119,34 @@ def test_without_links_subjects_get_the_teleport_term_and_nothing_is_rescaled(sp
 def test_an_iteration_shuffles_once_and_stays_in_the_jvm(spark):
     methods = {"rank": converged(0.01)}
     with open_link_graph(graph_of(spark, TRIANGLE), LINK) as graph:
-        pages, plans = first_ranks(graph, methods), []
+        ranks, plans = without_links(first_ranks(graph, methods)), []
         for _ in range(3):
-            pages = next_ranks(graph, methods, pages, with_changes=True)
-            plans.append(physical_plan(pages))
-            pages, _ = cut_lineage(graph, pages, ["rank"], {})
+            ranks = next_changes(graph, methods, ranks)
+            plans.append(physical_plan(ranks))
+            advanced, ranks = ranks, checkpoint(ranks)
+            assert "CachedPartitions" in lineage(advanced)
     assert [plan.count("Exchange") for plan in plans] == [1, 1, 1]
     assert len(plans[1].splitlines()) == len(plans[2].splitlines())
-    assert "InMemoryTableScan" in plans[2] and "partial_sum" in plans[2] and "Python" not in plans[2]
+    assert "partial_sum" in plans[2] and "Python" not in plans[2]
+
+
+def test_a_hub_adds_only_its_own_shards_to_what_an_iteration_shuffles(spark):
+    links = [*((n, n + 1) for n in range(400)), *(("hub", n) for n in range(400))]
+    methods = {"rank": converged(0.01)}
+    with overridden(spark, {HOT_ROWS_SETTING: "100"}), open_link_graph(graph_of(spark, links), LINK) as graph:
+        ranks = checkpoint(without_links(first_ranks(graph, methods)))
+        sums, *others = shuffled_rows(next_changes(graph, methods, ranks))
+    assert sums > 400 and others == [4]
+
+
+def test_late_changes_shuffle_rows_in_proportion_to_their_senders(spark):
+    links, method = [*TRIANGLE, *((f"from {n}", f"to {n}") for n in range(300))], incremental(0.001)
+    with open_link_graph(graph_of(spark, links), LINK) as graph:
+        early = pass_on(graph, method, graph.vertices.selectExpr("id", "0.15d AS change"))
+        assert sum(shuffled_rows(early)) > 300
+        assert sum(shuffled_rows(pass_on(graph, method, checkpoint(early)))) <= len(TRIANGLE)
 
 
 def test_a_result_rests_on_files_and_not_on_what_executors_hold(spark):
     ranks = pagerank(graph_of(spark, TRIANGLE), LINK, 1)
-    lineage = ranks._jdf.queryExecution().toRdd().toDebugString()
-    assert "ReliableCheckpointRDD" in lineage and "Shuffled" not in lineage
+    assert "ReliableCheckpointRDD" in lineage(ranks) and "Shuffled" not in lineage(ranks)

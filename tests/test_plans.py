@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from linkrank.plans import ordering
-from linkrank.plans.lineage import MEASURE_EVERY, checkpoint, checkpoint_counting
-from linkrank.plans.partitioning import DEFAULT_TASK_ROWS, co_partitioned, partitions_for
+from linkrank.files import Files
+from linkrank.plans import ordering, skew
+from linkrank.plans.lineage import MEASURE_EVERY, StageChain, checkpoint, checkpoint_counting
+from linkrank.plans.partitioning import DEFAULT_TASK_ROWS, co_partitioned, join_size, overridden, partitions_for
 from linkrank.plans.skew import SHARD, HotKeys, fits_broadcast, fold_copies, join_skewed, join_small, unfold_copies
-from linkrank.plans.workspace import CHECKPOINT_SETTING, shared_folder
+from linkrank.plans.workspace import CHECKPOINT_SETTING, release_scratch, shared_folder
 from tests.support import assert_rows, by_key, frame, physical_plan, rows_of
 
 
@@ -64,6 +65,30 @@ def test_session_settings_come_back_after_a_failure(spark):
     assert spark.conf.getAll == before
 
 
+def test_session_settings_come_back_after_blocks_that_overlap(spark):
+    name, before = "spark.sql.shuffle.partitions", spark.conf.getAll
+    first, second = overridden(spark, {name: "3"}), overridden(spark, {name: "5"})
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get(name) == "5"
+    assert spark.conf.getAll == before
+
+
+def test_scratch_tables_go_when_they_are_superseded_or_released(spark):
+    chain, files = StageChain(), Files(spark, shared_folder(spark))
+    first = chain.advance(spark.range(3))
+    second = chain.advance(first.where("id > 0"))
+    assert not files.exists(first.inputFiles()[0]) and second.count() == 2
+    release_scratch()
+    assert not files.exists(second.inputFiles()[0])
+
+
+def test_a_join_is_sized_by_the_products_of_its_counts(skewed):
+    rows = skewed.where("key IN ('hot', 'warm')")
+    assert join_size(rows, rows, "key") == 30 * 30 + 3 * 3 + 2 * 33
+
+
 def test_the_partition_count_grows_with_the_data(spark):
     assert partitions_for(spark, 50_000 * DEFAULT_TASK_ROWS) == 50_000
 
@@ -82,14 +107,23 @@ def test_a_salted_join_refuses_to_keep_unmatched_lookup_rows(skewed):
 def test_a_key_with_a_third_of_the_rows_is_dealt_out_evenly(spark):
     rows = spark.range(30_000).selectExpr("if(id % 3 = 0, -1, if(id < 2000, -2, id)) AS key", "id")
     hot = HotKeys.find(rows, "key", shard_rows=1_000)
-    assert sorted(hot.shards.values()) == [2, 16]
+    assert sorted(by_key(hot.heaviest).values()) == [2, 16]
     assert hot.spread(rows).groupBy("key", SHARD).count().agg(F.max("count")).first()[0] < 1_000
 
 
+def test_hot_keys_beyond_those_that_are_broadcast_are_split_too(spark, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_KEYS", 10)
+    rows = spark.range(4_000).selectExpr("id % 100 AS key", "id")
+    hot = HotKeys.find(rows, "key", shard_rows=5)
+    assert hot.spread(rows).groupBy("key", SHARD).count().agg(F.max("count")).first()[0] < 20
+    assert hot.join(rows, spark.range(50, 200).toDF("key")).count() == 2_000
+
+
 def test_a_lookup_is_broadcast_only_if_it_was_measured_to_fit(spark, skewed, either_plan):
     lookup = frame(spark, [("hot", 1)], "key string, fact int")
     with co_partitioned(spark, 10):
-        assert ("BroadcastHashJoin" in physical_plan(join_small(skewed, lookup, "key"))) == fits_broadcast(lookup)
+        plan = physical_plan(join_small(skewed, lookup, "key"))
+    assert ("BroadcastHashJoin [key" in plan) == fits_broadcast(lookup)
 
 
 def test_copies_fold_into_bounded_runs_and_unfold_again(spark, salted):

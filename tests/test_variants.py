@@ -6,8 +6,9 @@ from linkrank.ranking import variants
 from linkrank.ranking.diagnostics import compare_methods, convergence_trace
 from linkrank.ranking.hits import hubs_and_authorities
 from linkrank.ranking.methods import classic, normalized
+from linkrank.sources.tables import read_table
 from tests.brute_force import PlainGraph, random_triples
-from tests.support import LINK, assert_rows, by_key, frame, graph_of, link_rows, page
+from tests.support import LINK, assert_rows, by_key, frame, graph_of, link_rows, page, physical_plan
 
 TRIPLES = random_triples(20, 30)
 
@@ -16,6 +17,12 @@ def vocabulary(spark, **weights):
     return frame(spark, [(page(name), None, None, weight) for name, weight in weights.items()], "predicates")
 
 
+def test_the_declared_predicates_reach_the_scan(spark, small_data):
+    declared = frame(spark, [("<a>",), ("<b>",)], "p string")
+    links = variants.declared_links(read_table(spark, small_data, "triples"), declared)
+    assert "In(p, [<a>,<b>])" in physical_plan(links).partition("PushedFilters")[2]
+
+
 def test_probabilities_add_up_to_one_and_are_the_settled_classic_ranks_rescaled(spark, salted):
     ranks = by_key(variants.pagerank_probability(frame(spark, TRIPLES, "triples"), LINK, 0.01).drop("rounds"))
     settled = PlainGraph(TRIPLES).classic(tolerance=1e-9)
