@@ -1,8 +1,20 @@
 """File metadata on whatever file system Spark itself can reach."""
 
+from collections.abc import Iterator
+from typing import Any, NamedTuple
+
 from pyspark.sql import SparkSession
 
 
+class Entry(NamedTuple):
+    """A file by its ``path`` and by its percent-encoded ``uri``. Spark's readers pass over it if it ``is_hidden``."""
+
+    path: str
+    uri: str
+    size: int
+    is_hidden: bool
+
+
 class Files:
     """A thin handle on the Hadoop file system that holds ``location``."""
 
@@ -27,9 +39,28 @@ class Files:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._path(folder)))
 
+    def walk(self, pattern: str) -> Iterator[Entry]:
+        """Every file at or below a path, or a glob of paths."""
+        path = self._path(pattern)
+        found = [self._system.getFileStatus(path)] if self.exists(pattern) else self._system.globStatus(path)
+        for status in found or []:
+            yield from self._walk(status, status.isFile() and _is_hidden(status.getPath().getName()))
+
     def touch(self, path: str) -> None:
         """Create an empty file, and fail if it is there already."""
         self._system.create(self._path(path), False).close()
 
     def remove(self, path: str) -> None:
         self._system.delete(self._path(path), True)
+
+    def _walk(self, status: Any, is_hidden: bool) -> Iterator[Entry]:
+        path = status.getPath()
+        if status.isFile():
+            yield Entry(path.toString(), path.toUri().toString(), status.getLen(), is_hidden)
+        else:
+            for child in self._system.listStatus(path):
+                yield from self._walk(child, is_hidden or _is_hidden(child.getPath().getName()))
+
+
+def _is_hidden(name: str) -> bool:
+    return name.startswith(".") or (name.startswith("_") and "=" not in name)

@@ -1,35 +1,28 @@
 """Parse dumps once into Parquet, so that later rankings read one predicate instead of all the text."""
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.functions.terms import iri_term
-from linkrank.plans.skew import join_small
-from linkrank.sources.ntriples import (
-    MALFORMED,
-    SKIPPED,
-    STATEMENT,
-    malformed_lines,
-    parse_lines,
-    read_lines,
-    without_sound_text,
-)
+from linkrank.sources.lines import file_name, list_files, read_files, with_file_names
+from linkrank.sources.ntriples import MALFORMED, SKIPPED, STATEMENT, malformed_lines, parse_lines, without_sound_text
 from linkrank.sources.versions import VersionedFolder
 
 # Predicates are too many and too long to name folders, so they are hashed into this many.
 PREDICATE_BUCKETS = 8
 
-MAX_LISTED_FILES = 50_000
-
-_LINES = "file_name string, line_text string, s string, p string, o string, kind string, bucket int"
-_LEDGER = "file_name string, n_lines bigint, n_triples bigint, n_links bigint, n_skipped bigint, n_malformed bigint"
+_LINES = "uri string, line_text string, s string, p string, o string, kind string, bucket int"
+_COUNTS = ["n_lines", "n_triples", "n_links", "n_skipped", "n_malformed"]
+_LEDGER = f"uri string, size bigint, {' bigint, '.join(_COUNTS)} bigint"
+_LISTING = pa.schema({"path": pa.string(), "uri": pa.string(), "size": pa.int64()})
 
 
 class DumpStore:
     """The statements, the malformed lines and a ledger of every file loaded so far.
 
-    All three are committed together, and a file is known by its name. A load that is repeated, or stopped and started
-    again, therefore stores no line twice.
+    All three are committed together, and a file is known by its full path and its size. A load that is repeated, or
+    stopped and started again, therefore stores no line twice.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -38,12 +31,16 @@ class DumpStore:
 
     def load(self, path: str, link_predicate: str) -> None:
         """Store the files at ``path`` that the ledger lacks. This takes one pass over the text and no shuffle of it."""
-        lines = self._not_yet_loaded(read_lines(self._spark, path))
+        entries = pa.Table.from_pylist([entry._asdict() for entry in list_files(self._spark, path)], _LISTING)
+        new = self._spark.createDataFrame(entries).join(self.files(), ["uri", "size"], "left_anti")
+        if not (paths := [row.path for row in new.collect()]):
+            return
+        lines = read_files(self._spark, paths)
         parsed = without_sound_text(parse_lines(lines)).withColumn("bucket", _bucket(F.col("p")))
         with self._loads.commit() as folder:
             ordered = parsed.sortWithinPartitions("kind", "bucket", "p")
             ordered.write.partitionBy("kind", "bucket").parquet(f"{folder}/lines")
-            _account(self._lines([folder]), link_predicate).write.parquet(f"{folder}/ledger")
+            _account(new, self._lines([folder]), link_predicate).write.parquet(f"{folder}/ledger")
 
     def triples(self, predicate: str | None = None) -> DataFrame:
         """``(s, p, o, file_name)`` with repeats. Asking for one ``predicate`` skips all other buckets."""
@@ -51,27 +48,22 @@ class DumpStore:
         if predicate is not None:
             term = F.lit(iri_term(predicate))
             stored = stored.where((F.col("bucket") == _bucket(term)) & (F.col("p") == term))
-        return stored.select("s", "p", "o", "file_name")
+        return with_file_names(stored.select("s", "p", "o", "uri"))
 
     def quarantine(self) -> DataFrame:
         """``(file_name, line_text, reason)`` of the malformed lines."""
-        return malformed_lines(self._lines()).drop("bucket")
+        return with_file_names(malformed_lines(self._lines()).drop("bucket"))
 
     def ledger(self) -> DataFrame:
-        """One row per file, in which ``n_lines = n_triples + n_skipped + n_malformed``."""
+        """One row per ``file_name``, in which ``n_lines = n_triples + n_skipped + n_malformed``."""
+        by_name = self.files().groupBy(file_name(F.col("uri")).alias("file_name"))
+        return by_name.agg(*(F.sum(name).alias(name) for name in _COUNTS))
+
+    def files(self) -> DataFrame:
+        """The counts of the ledger for each single file, by its ``uri`` and ``size``."""
         paths = [f"{folder}/ledger" for folder in self._loads.versions().values()]
         return self._spark.read.schema(_LEDGER).parquet(*paths)
 
-    def _not_yet_loaded(self, lines: DataFrame) -> DataFrame:
-        """A list of names lets Spark skip the files unopened. With too many for that, their lines are joined away."""
-        if not self._loads.versions():
-            return lines
-        loaded = self.ledger().select("file_name")
-        names = [row.file_name for row in loaded.take(MAX_LISTED_FILES + 1)]
-        if len(names) <= MAX_LISTED_FILES:
-            return lines.where(~F.col("file_name").isin(names))
-        return join_small(lines, loaded, "file_name", "left_anti")
-
     def _lines(self, folders: list[str] | None = None) -> DataFrame:
         paths = [f"{folder}/lines" for folder in folders or self._loads.versions().values()]
         return self._spark.read.schema(_LINES).option("ignoreInvalidPartitionPaths", True).parquet(*paths)
@@ -81,12 +73,15 @@ def _bucket(predicate: Column) -> Column:
     return F.pmod(F.hash(predicate), F.lit(PREDICATE_BUCKETS))
 
 
-def _account(lines: DataFrame, link_predicate: str) -> DataFrame:
-    kind = F.col("kind")
-    return lines.groupBy("file_name").agg(
+def _account(files: DataFrame, lines: DataFrame, link_predicate: str) -> DataFrame:
+    """Start from the listing, so that an empty file has its row. It spells a URI's host unlike Spark's reader."""
+    kind, place = F.col("kind"), F.regexp_replace("uri", "^[^/]*(//[^/]*)?", "")
+    counts = lines.groupBy("uri").agg(
         F.count("*").alias("n_lines"),
         F.count_if(kind == STATEMENT).alias("n_triples"),
         F.count_if(F.col("p") == iri_term(link_predicate)).alias("n_links"),
         F.count_if(kind == SKIPPED).alias("n_skipped"),
         F.count_if(kind == MALFORMED).alias("n_malformed"),
     )
+    listed = files.withColumn("place", place).join(counts.withColumn("place", place).drop("uri"), "place", "left")
+    return listed.select("uri", "size", *_COUNTS).fillna(0)

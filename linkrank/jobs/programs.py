@@ -5,6 +5,7 @@
     <version>/classic/part-*      rank triples of each method, or ranks/part-* for an export
     <version>/normalized/part-*
     <version>/malformed/          the lines that were set aside, as Parquet
+    <version>/counts/             the numbers of pages, subjects and link triples of a report, as JSON
 """
 
 import logging
@@ -14,24 +15,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.functions.terms import iri_text
-from linkrank.operators.links import graph_counts
+from linkrank.graph import open_link_graph
 from linkrank.operators.ranks import rank_triples
 from linkrank.plans.lineage import write_and_read
-from linkrank.ranking.iteration import Methods
+from linkrank.ranking.iteration import Methods, NotSettledError, rank_graph
 from linkrank.ranking.pagerank import pagerank
-from linkrank.ranking.reports import converged_methods, fixed_methods, rank_report
-from linkrank.sources.ntriples import (
-    malformed_lines,
-    open_dump,
-    parse_lines,
-    read_ntriples,
-    read_numbered_lines,
-    write_ntriples,
-)
+from linkrank.ranking.reports import converged_methods, fixed_methods, serve_rank_requests, top_lists
+from linkrank.sources.lines import read_numbered_lines
+from linkrank.sources.ntriples import malformed_lines, open_dump, parse_lines, read_ntriples, write_ntriples
+from linkrank.sources.tables import write_figures
 from linkrank.sources.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
 
+_NAMED_RUNS = 20
+
 
 @dataclass(frozen=True)
 class Report:
@@ -84,25 +82,37 @@ def export_ranks(
 
 def read_exported_ranks(spark: SparkSession, output: str) -> DataFrame:
     """The latest export under ``output``, as ``(s, p, rank)``."""
-    statements = read_ntriples(spark, f"{VersionedFolder(spark, output).latest()}/ranks")
-    return statements.select("s", "p", iri_text(F.col("o")).cast("double").alias("rank"))
+    return read_ntriples(spark, output).select("s", "p", iri_text(F.col("o")).cast("double").alias("rank"))
 
 
 def check_dump(spark: SparkSession, input_path: str, output: str) -> DataFrame:
     """Publish, and return, the ``(file_name, line_no, line_text, reason)`` of every malformed line of a dump."""
     malformed = malformed_lines(parse_lines(read_numbered_lines(spark, input_path)))
+    malformed = malformed.withColumn("line_text", F.regexp_replace("line_text", r"\r\z", ""))
     with VersionedFolder(spark, output).commit() as folder:
         return write_and_read(malformed, f"{folder}/malformed")
 
 
+def publish_rank_answers(triples: DataFrame, requests: DataFrame, output: str, **options: int) -> DataFrame:
+    """Publish, and return, the rows of ``serve_rank_requests``. Requests that did not settle then fail the job."""
+    with VersionedFolder(triples.sparkSession, output).commit() as folder:
+        answers = write_and_read(serve_rank_requests(triples, requests, **options), folder)
+    if run_ids := [row.run_id for row in answers.where("method = 'unsettled'").orderBy("run_id").take(_NAMED_RUNS)]:
+        raise NotSettledError(f"The runs {run_ids} have not settled. The other answers are in {folder}.")
+    return answers
+
+
 def _report(spark: SparkSession, input_path: str, output: str, predicate: str, methods: Methods, limit: int) -> Report:
     if limit < 0:
         raise ValueError(f"The limit must not be negative, got {limit}.")
     with VersionedFolder(spark, output).commit() as folder:
-        with open_dump(spark, input_path, f"{folder}/malformed", predicate) as triples:
-            counts = graph_counts(triples, predicate).first().asDict()
+        dump = open_dump(spark, input_path, f"{folder}/malformed", predicate)
+        with dump as triples, open_link_graph(triples, predicate) as graph:
+            counts = {"n_pages": graph.n_pages, "n_subjects": graph.n_subjects, "n_link_triples": graph.n_links}
             log.info("Ranking %(n_pages)d pages: %(n_subjects)d subjects, %(n_link_triples)d link triples", counts)
-            rows = rank_report(triples, predicate, methods, limit)
+            rankings = rank_graph(graph, methods)
+        rows = top_lists(rankings, limit).withMetadata("rank", counts)
+        write_figures(spark, counts, f"{folder}/counts")
         for name in methods:
             write_ntriples(rows.where(F.col("method") == name).orderBy("position"), f"{folder}/{name}")
     return Report(rows, counts, folder)

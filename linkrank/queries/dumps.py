@@ -1,15 +1,17 @@
 """Jobs that begin or end with N-Triples files."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from linkrank.jobs import programs
 from linkrank.jobs.loading import DumpStore
 from linkrank.operators.ranks import CLASSIC_RANK_PROPERTY, NORMALIZED_RANK_PROPERTY
-from linkrank.plans.workspace import new_folder
+from linkrank.plans.workspace import borrowed_folder, new_folder
 from linkrank.queries import sql
 from linkrank.queries.inputs import unpack_dump
 from linkrank.queries.settings import ITERATIONS, LINKS_TO, TOLERANCE, TOP_PAGES
-from linkrank.sources import ntriples
+from linkrank.sources import lines, ntriples
 from linkrank.sources.tables import read_table
 from linkrank.sources.versions import VersionedFolder
 
@@ -31,11 +33,22 @@ MALFORMED_LINE_PLACES_SQL = f"""
 WITH {sql.DUMP} SELECT file_name, line_no, line_text FROM lines WHERE NOT is_statement AND NOT is_skipped"""
 
 
+def check_dump(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The malformed lines of the dump's files, with line numbers that are worked out from the files alone."""
+    with borrowed_folder(spark, "dump") as dump:
+        lines.write_numbered_lines(read_table(spark, data_dir, "nt_lines"), dump)
+        return programs.check_dump(spark, dump, output or new_folder(spark, "check"))
+
+
+CHECKED_LINE_PLACES_SQL = f"""
+SELECT file_name, line_no, rtrim(line_text, chr(13)) AS line_text FROM ({MALFORMED_LINE_PLACES_SQL})"""
+
+
 def write_ntriples(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save the stored triples as N-Triples, set aside those that are no statements, and return the written lines."""
     with VersionedFolder(spark, output or new_folder(spark, "ntriples")).commit() as folder:
         ntriples.write_ntriples(read_table(spark, data_dir, "triples"), f"{folder}/triples", f"{folder}/rejected")
-    return ntriples.read_lines(spark, f"{folder}/triples").select("line_text")
+    return lines.read_lines(spark, f"{folder}/triples").select("line_text")
 
 
 def _escaped_iri(term: str) -> str:
@@ -56,8 +69,14 @@ FROM (SELECT *, {sql.literal_text("o")} AS text, regexp_extract(o, '[^"]*$') AS
 
 def load_triple_store(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the dump into a triple table, and account for every line of every file."""
-    store = DumpStore(spark, output or new_folder(spark, "store"))
-    store.load(unpack_dump(spark, data_dir), LINKS_TO)
+    output = output or new_folder(spark, "store")
+    # The store knows files by their path, so a rerun has to find them where they were.
+    unpacked = VersionedFolder(spark, f"{output}/dumps/{uuid.uuid5(uuid.NAMESPACE_URL, data_dir)}")
+    if not unpacked.versions():
+        with unpacked.commit() as folder:
+            lines.write_lines(read_table(spark, data_dir, "nt_lines"), folder)
+    store = DumpStore(spark, output)
+    store.load(unpacked.latest(), LINKS_TO)
     return store.ledger()
 
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from linkrank.operators.history import latest_ranks
-from linkrank.plans.workspace import new_folder
-from linkrank.sources.ntriples import write_lines
+from linkrank.plans.workspace import scratch_folder
+from linkrank.sources.lines import write_lines
 from linkrank.sources.tables import read_table
 
 
@@ -15,6 +15,6 @@ def stored_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unpack_dump(spark: SparkSession, data_dir: str) -> str:
     """The knowledge base keeps its dump as a table of lines. Write it out as files, and return their folder."""
-    folder = new_folder(spark, "dump")
+    folder = scratch_folder(spark, "dump")
     write_lines(read_table(spark, data_dir, "nt_lines"), folder)
     return folder

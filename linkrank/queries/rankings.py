@@ -5,11 +5,13 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 
 from linkrank.graph import open_graph
+from linkrank.jobs import programs
 from linkrank.operators import property_graph
+from linkrank.plans.workspace import new_folder
 from linkrank.queries import sql
 from linkrank.queries.inputs import stored_ranks
 from linkrank.queries.settings import ITERATIONS, LINKS_TO, PAGE_BASE, REDIRECTS_TO, TOLERANCE, TOP_PAGES
-from linkrank.ranking import diagnostics, hits, methods, reports, variants
+from linkrank.ranking import diagnostics, hits, methods, variants
 from linkrank.ranking import pagerank as ranking
 from linkrank.ranking.iteration import rank_graph
 from linkrank.sources.tables import read_table
@@ -300,7 +302,7 @@ pagerank_incremental AS {sql.INCREMENTAL}, pagerank_normalized AS {sql.NORMALIZE
 )
 
 
-def configured_rank_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def configured_rank_runs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The top lists that the table of ranking requests asks for."""
     triples, requests = read_table(spark, data_dir, "triples"), read_table(spark, data_dir, "run_configs")
-    return reports.serve_rank_requests(triples, requests)
+    return programs.publish_rank_answers(triples, requests, output or new_folder(spark, "answers"))

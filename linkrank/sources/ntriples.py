@@ -8,14 +8,13 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.files import Files
 from linkrank.functions.escapes import ESCAPE, escape, unescape
 from linkrank.functions.terms import BLANK_NODE, LANGUAGE_TAG, iri_term, is_statement
-from linkrank.plans.lineage import checkpoint, staged
-from linkrank.plans.skew import join_small
+from linkrank.plans.lineage import staged
+from linkrank.sources.lines import file_name, read_lines_by_uri, with_file_names
 
 STATEMENT, SKIPPED, MALFORMED = "statement", "skipped", "malformed"
 
@@ -41,16 +40,16 @@ _DIAGNOSES = {
 
 
 def read_ntriples(spark: SparkSession, path: str, on_error: Literal["fail", "skip"] = "fail") -> DataFrame:
-    """Read a file, folder or glob of N-Triples as ``(s, p, o)``, keeping repeats.
+    """Read a file, a folder tree, a glob or a job's output folder of N-Triples as ``(s, p, o)``, keeping repeats.
 
     A malformed line fails the job that reaches it, unless ``on_error`` is ``"skip"``.
     """
     if on_error not in ("fail", "skip"):
         raise ValueError(f"on_error must be 'fail' or 'skip', got {on_error!r}.")
-    parsed = parse_lines(read_lines(spark, path))
+    parsed = parse_lines(read_lines_by_uri(spark, path))
     if on_error == "fail":
         line = F.col("line_text")
-        message = F.format_string("Malformed line in %s (%s): %s", "file_name", _diagnosis(line), line)
+        message = F.format_string("Malformed line in %s (%s): %s", file_name(F.col("uri")), _diagnosis(line), line)
         kind = F.when(F.col("kind") == MALFORMED, F.raise_error(message)).otherwise(F.col("kind"))
         parsed = parsed.withColumn("kind", kind)
     return statements(parsed)
@@ -65,57 +64,14 @@ def open_dump(
     The malformed lines are set aside in ``quarantine_path``, as Parquet, with their file and the reason. A ranking
     names its ``link_predicate`` and gets the objects of all others blanked, since their texts are most of a dump.
     """
-    parsed = without_sound_text(parse_lines(read_lines(spark, path)))
+    parsed = without_sound_text(parse_lines(read_lines_by_uri(spark, path)))
     if link_predicate is not None:
         parsed = parsed.withColumn("o", F.when(F.col("p") == iri_term(link_predicate), F.col("o")).otherwise('""'))
     with staged(parsed) as stored:
-        malformed_lines(stored).write.parquet(quarantine_path)
+        with_file_names(malformed_lines(stored)).write.parquet(quarantine_path)
         yield statements(stored)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read UTF-8 text files, plain or compressed, as ``(file_name, line_text)``."""
-    return name_lines(_read_text(spark, path))
-
-
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read text files as ``(file_name, line_no, line_text)``, with lines counted from 1 in each file.
-
-    Large files are still read in blocks by many tasks. A first pass counts the lines of each block, which tells the
-    second where the block starts.
-    """
-    place = {"path": F.col("_metadata.file_path"), "block": F.col("_metadata.file_block_start")}
-    lines = name_lines(_read_text(spark, path).withColumns({**place, "serial": F.monotonically_increasing_id()}))
-    lines_before = F.sum("n_lines").over(Window.partitionBy("path").orderBy("block")) - F.col("n_lines")
-    blocks = checkpoint(
-        lines.groupBy(*place)
-        .agg(F.count("*").alias("n_lines"), F.min("serial").alias("first_serial"))
-        .select(*place, (lines_before + 1 - F.col("first_serial")).alias("offset"))
-    )
-    return join_small(lines, blocks, list(place)).selectExpr("file_name", "serial + offset AS line_no", "line_text")
-
-
-def name_lines(text: DataFrame) -> DataFrame:
-    """Turn a batch or streaming text source into ``(file_name, line_text)``.
-
-    A file that is stored in parts, as a folder ``file_name=NAME``, goes by that name.
-    """
-    if "file_name" in text.columns:
-        name = F.col("file_name")
-    else:
-        name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    others = [column for column in text.columns if column not in ("file_name", "value")]
-    return text.select(name.alias("file_name"), F.col("value").alias("line_text"), *others)
-
-
-def write_lines(lines: DataFrame, path: str) -> None:
-    """Unpack a dump that is kept as a table of ``(file_name, line_text)`` into a folder of text files.
-
-    Each file is written in parts, so that no task has to hold a large one alone.
-    """
-    lines.select("file_name", "line_text").write.partitionBy("file_name").text(path)
-
-
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add to each ``line_text`` its ``kind`` (statement, skipped or malformed) and any ``s``, ``p`` and ``o``."""
     line, terms = F.col("line_text"), F.col("_terms")
@@ -163,12 +119,6 @@ def write_ntriples(triples: DataFrame, path: str, rejects_path: str | None = Non
     triples.select(line.alias("value")).write.text(path)
 
 
-def _read_text(spark: SparkSession, path: str) -> DataFrame:
-    if not path or not Files(spark, path).matches(path):
-        raise FileNotFoundError(f"There is no input at {path!r}.")
-    return spark.read.text(path, lineSep="\n")
-
-
 def _diagnosis(line: Column) -> Column:
     failures = [F.when(~line.rlike(pattern), reason) for pattern, reason in _DIAGNOSES.items()]
     return F.coalesce(*failures, F.lit("the dot is followed by more than a comment"))

@@ -1,6 +1,10 @@
 """The Parquet tables of a knowledge base."""
 
+import json
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SCHEMAS = {
     "triples": "s string, p string, o string",
@@ -24,3 +28,8 @@ SCHEMAS = {
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder of files, with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def write_figures(spark: SparkSession, figures: Mapping[str, float | None], folder: str) -> None:
+    """Write a few named numbers to a new folder, as one line of JSON."""
+    spark.range(1, numPartitions=1).select(F.lit(json.dumps(dict(figures)))).write.text(folder)

@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from linkrank.sources.ntriples import name_lines, write_lines
+from linkrank.sources.lines import TEXT_OPTIONS, lines_by_uri, list_files, with_file_names, write_lines
 from linkrank.sources.tables import SCHEMAS
 
+# By default Spark ignores a file that is a week older than the newest one, as a moved or copied file may well be.
+_ANY_AGE = "365000d"
+
 
 def change_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The change feed that arrives in ``folder`` as Parquet files."""
@@ -15,8 +18,9 @@ def change_stream(spark: SparkSession, folder: str, files_per_batch: int | None
 
 
 def line_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The ``(file_name, line_text)`` of the text files that arrive in ``folder``."""
-    return name_lines(_reader(spark, files_per_batch).text(folder, lineSep="\n"))
+    """The ``(file_name, line_text)`` of the text files that arrive in ``folder`` or below it."""
+    list_files(spark, folder)
+    return with_file_names(lines_by_uri(_reader(spark, files_per_batch).text(folder, **TEXT_OPTIONS)))
 
 
 def replay_changes(changes: DataFrame, spool: str, batches: int) -> DataFrame:
@@ -35,7 +39,7 @@ def replay_lines(lines: DataFrame, spool: str, batches: int) -> DataFrame:
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream
+    reader = spark.readStream.option("maxFileAge", _ANY_AGE)
     return reader if files_per_batch is None else reader.option("maxFilesPerTrigger", files_per_batch)
 
 

@@ -39,6 +39,7 @@ TABLES = {
         for name, lines in {
             "a b+%41.nt": [f"{A} {LINK} {B} .", f"{A}{LINK}{B}.#c\r", f"\t_:b.1\t{LINK}\t_:x.\r", "\r", "  # note", ""],
             "_hidden.nt": [rf'{B} {TITLE} "\u00e9\\n\"" .', rf'{B} {TITLE} "\uD83D\uDE00" .', f"{C} {LINK} {A}", "."],
+            "marks.nt": [f"\ufeff{A} {LINK} {D} .", f"{D} {LINK} {A} .", "\ufeff# note", f"\ufeff{A} {LINK} {C} ."],
             "comments.nt": ["# nothing else"],
         }.items()
         for number, text in enumerate(lines, start=1)

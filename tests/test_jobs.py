@@ -2,7 +2,6 @@ import gzip
 
 import pytest
 
-from linkrank.jobs import loading
 from linkrank.jobs.loading import DumpStore
 from linkrank.jobs.maintenance import RANK_TABLE, TripleStore, merge_dump, refresh_ranks
 from linkrank.jobs.resumable import ForeignStateError, resumable_pagerank
@@ -34,9 +33,7 @@ def test_saved_iterations_of_another_run_are_refused(spark, tmp_path):
         resumable_pagerank(graph_of(spark, [(2, 1)]), LINK, 1, str(tmp_path))
 
 
-@pytest.mark.parametrize("max_listed_files", [0, 10])
-def test_stopped_and_repeated_loads_store_each_line_once(spark, tmp_path, monkeypatch, max_listed_files):
-    monkeypatch.setattr(loading, "MAX_LISTED_FILES", max_listed_files)
+def test_stopped_and_repeated_loads_store_each_line_once(spark, tmp_path):
     dump = tmp_path / "dump"
     dump.mkdir()
     (dump / "a.nt").write_text("<a> <link> <b> .\n<a> <link> <b> .\n# note\nmade-up junk\n")
@@ -55,12 +52,24 @@ def test_stopped_and_repeated_loads_store_each_line_once(spark, tmp_path, monkey
     assert_rows(store.ledger(), [("a.nt", 4, 2, 2, 1, 1), ("b.nt", 1, 1, 0, 0, 0)])
 
 
+def test_files_of_one_name_in_two_folders_and_empty_files_are_all_accounted_for(spark, tmp_path):
+    store = DumpStore(spark, f"{tmp_path}/store")
+    for month in ("march", "april"):
+        (tmp_path / month).mkdir()
+        (tmp_path / month / "links [é].nt").write_text(f"<{month}> <link> <b> .\n")
+        (tmp_path / month / f"{month}.nt").touch()
+        store.load(str(tmp_path / month), LINK)
+    assert rows_of(store.triples().select("s")) == [("<april>",), ("<march>",)]
+    empty = (0, 0, 0, 0, 0)
+    assert_rows(store.ledger(), [("links [é].nt", 2, 2, 2, 0, 0), ("march.nt", *empty), ("april.nt", *empty)])
+
+
 def test_a_loaded_file_is_not_opened_again(spark, tmp_path):
     packed = tmp_path / "a.nt.gz"
     packed.write_bytes(gzip.compress(b"<a> <link> <b> .\n"))
     store = DumpStore(spark, f"{tmp_path}/store")
     store.load(str(packed), LINK)
-    packed.write_bytes(b"made-up bytes that cannot be unpacked")
+    packed.write_bytes(b"made-up bytes, not gzip".ljust(packed.stat().st_size))
     store.load(str(packed), LINK)
     assert store.triples().count() == 1
 

@@ -4,7 +4,8 @@ import random
 import pytest
 from pyspark.errors import PySparkException
 
-from linkrank.sources.ntriples import malformed_lines, parse_lines, read_lines, read_ntriples, write_ntriples
+from linkrank.sources.lines import read_lines, read_numbered_lines, write_lines
+from linkrank.sources.ntriples import malformed_lines, parse_lines, read_ntriples, write_ntriples
 from tests.support import assert_rows, by_key, frame, physical_plan, rows_of
 
 OBJECTS = {
@@ -64,6 +65,32 @@ def test_reads_plain_and_compressed_files_and_keeps_repeats(spark, tmp_path):
     assert rows_of(read_lines(spark, f"{tmp_path}/*.nt").select("file_name").distinct()) == [("a b+%41.nt",)]
 
 
+def test_subfolders_are_read_and_a_file_that_spark_would_skip_is_refused(spark, tmp_path):
+    (tmp_path / "sub").mkdir()
+    for name in ("a.nt", "sub/b.nt", "_SUCCESS"):
+        (tmp_path / name).write_text(f"<{name}> <p> <o> .")
+    assert rows_of(read_ntriples(spark, str(tmp_path)).select("s")) == [("<a.nt>",), ("<sub/b.nt>",)]
+    (tmp_path / "sub" / "_c.nt").write_text("<c> <p> <o> .")
+    with pytest.raises(ValueError, match="_c.nt"):
+        read_ntriples(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("step", [1, -1])
+def test_a_line_that_starts_with_a_byte_order_mark_keeps_it_in_any_row_order(spark, tmp_path, step):
+    lines = [("a.nt", "\ufeff<a> <p> <b> ."), ("a.nt", "\ufeff"), ("a.nt", "<a> <p> <c> .")][::step]
+    write_lines(frame(spark, lines, "file_name string, line_text string").coalesce(1), f"{tmp_path}/dump")
+    assert_rows(read_lines(spark, f"{tmp_path}/dump"), lines)
+
+
+def test_numbered_lines_are_the_bytes_between_line_feeds(spark, tmp_path):
+    files = {"a.nt": ["\ufeffone\r", "\ufeff\u2028\f", "last"], "b.nt": ["\ufeffonly", ""], "c.nt": ["", "é", ""]}
+    for name, lines in {**files, "empty.nt": []}.items():
+        (tmp_path / name).write_bytes("\n".join(lines).encode())
+    ended = {name: lines if lines[-1] else lines[:-1] for name, lines in files.items()}
+    expected = [(name, *line) for name, lines in ended.items() for line in enumerate(lines, start=1)]
+    assert_rows(read_numbered_lines(spark, str(tmp_path)), expected)
+
+
 def test_strict_reading_fails_on_a_malformed_line(spark, tmp_path):
     (tmp_path / "dump.nt").write_text("<a> <p> <b> .\n<a> <p>\n")
     assert read_ntriples(spark, str(tmp_path), on_error="skip").count() == 1

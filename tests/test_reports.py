@@ -4,14 +4,17 @@ from pathlib import Path
 import pytest
 
 from linkrank import cli
-from linkrank.jobs.programs import export_ranks, read_exported_ranks
+from linkrank.jobs.programs import export_ranks, publish_rank_answers, read_exported_ranks
 from linkrank.operators import ranks as rank_operators
 from linkrank.operators.ranks import XSD_DOUBLE, leading_pages, rank_triples
 from linkrank.plans.partitioning import overridden
+from linkrank.queries.rankings import configured_rank_runs
+from linkrank.ranking.iteration import NotSettledError
 from linkrank.ranking.reports import serve_rank_requests
+from linkrank.sources.ntriples import read_ntriples
 from linkrank.sources.versions import VersionedFolder
 from tests.brute_force import PlainGraph, best_first, random_triples
-from tests.support import LINK, assert_rows, by_key, frame, link_rows, rows_of
+from tests.support import LINK, assert_rows, by_key, frame, graph_of, link_rows, rows_of, write_tables
 
 RANKS = "node string, rank double"
 
@@ -38,6 +41,12 @@ def test_a_long_list_is_sorted_across_tasks(spark, monkeypatch):
     assert by_key(leading_pages(ranks, 3).drop("rank")) == {1: "c", 2: "a", 3: "b"}
 
 
+@pytest.mark.parametrize("limit", [3, 10_000, 10_001])
+def test_lists_of_any_length_agree_on_a_chain_of_ties_around_one(spark, limit):
+    ranks = spark.range(10_010).selectExpr("format_string('%05d', id) AS node", "1 + (id % 5 - 2) * 0.9e-10 AS rank")
+    assert by_key(leading_pages(ranks, limit).drop("rank")) == {n + 1: f"{n:05d}" for n in range(limit)}
+
+
 def test_other_layouts_of_rank_triples(spark):
     ranks = frame(spark, [("_:b", 0.575)], RANKS)
     assert_rows(rank_triples(ranks, "p", rank_as="literal"), [("_:b", 0.575, "<b>", "<p>", f'"0.575"^^<{XSD_DOUBLE}>')])
@@ -74,6 +83,21 @@ def test_requests_are_served_or_rejected_one_by_one(spark):
     assert_rows(answers, expected)
 
 
+def test_the_stored_requests_are_answered(spark, tmp_path):
+    tables = {"triples": link_rows([(1, 2)]), "run_configs": [(7, "converged", LINK, None, 0.2, None, 1)]}
+    answers = configured_rank_runs(spark, write_tables(spark, tmp_path, tables))
+    assert_rows(answers, [(7, "classic", 1, "<2>", 0.2775), (7, "normalized", 1, "<1>", 1.0)])
+
+
+def test_a_request_that_does_not_settle_fails_only_after_the_other_answers_are_written(spark, tmp_path):
+    rows = [(1, "fixed", LINK, 3, None, None, 1), (2, "converged", LINK, None, 1e-16, None, 1)]
+    triples, requests = graph_of(spark, [(1, 2), (2, 1)]), frame(spark, rows, "run_configs")
+    with pytest.raises(NotSettledError, match=r"runs \[2\]"):
+        publish_rank_answers(triples, requests, str(tmp_path), max_iterations=2)
+    written = spark.read.parquet(VersionedFolder(spark, str(tmp_path)).latest())
+    assert_rows(written.select("run_id", "method"), [(1, "classic"), (1, "normalized"), (2, "unsettled")])
+
+
 def test_the_command_line_reports_both_rankings(spark, tmp_path, capsys):
     dump = write_dump(tmp_path / "dump.nt", [(1, 2), (1, 3), (2, 3), (3, 1)], '<4> <title> "Four".', "made-up junk")
     cli.main(["fixed", "-i", dump, "-o", f"{tmp_path}/out", "-p", LINK, "-n", "1", "-q", "2", "-c"])
@@ -88,6 +112,8 @@ def test_the_command_line_reports_both_rankings(spark, tmp_path, capsys):
     ]
     assert [float(o.strip("<>")) for _, _, o, _ in written] == pytest.approx([1.3125, 0.8875, 1.425, 1.0])
     assert rows_of(spark.read.parquet(f"{folder}/malformed").drop("reason")) == [("dump.nt", "made-up junk")]
+    assert spark.read.json(f"{folder}/counts").first().asDict() == {"n_pages": 4, "n_subjects": 4, "n_link_triples": 4}
+    assert read_ntriples(spark, f"{tmp_path}/out").count() == 4
 
 
 @pytest.mark.parametrize(
@@ -140,3 +166,4 @@ def test_an_export_descends_across_its_files_and_a_rerun_replaces_it(spark, tmp_
     newer = write_dump(tmp_path / "new.nt", [], '<a b> <link> "a b" .')
     export_ranks(spark, newer, output, predicate=LINK, iterations=1)
     assert_rows(read_exported_ranks(spark, output).drop("p"), [("<a b>", 0.15), ("<a b>", 1.0)])
+    assert_rows(read_ntriples(spark, output).drop("p"), [("<a b>", "<0.15>"), ("<a b>", "<1.0>")])
