@@ -32,8 +32,8 @@ class TripleStore:
     in slices in any order, and the store ends up the same.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self._states = UpsertTable(spark, f"{root}/triples", TRIPLE_STATE, POSITIONS, last_states)
+    def __init__(self, spark: SparkSession, root: str, n_buckets: int | None = None):
+        self._states = UpsertTable(spark, f"{root}/triples", TRIPLE_STATE, POSITIONS, last_states, n_buckets=n_buckets)
         rejected = f"{SCHEMAS['triple_changes']}, reason string"
         self._rejected = UpsertTable(spark, f"{root}/quarantine", rejected, ["change_id"], lambda rows: rows.distinct())
 
@@ -59,13 +59,13 @@ class TripleStore:
         """Write the updated table out in full, so that readers have nothing left to merge."""
         self._states.compact()
 
-    def states(self, version: int | None = None) -> DataFrame:
-        """What is known of each triple, deleted ones too, now or after slice ``version``."""
-        return self._states.read(version)
+    def states_of(self, triples: DataFrame, version: int | None = None) -> DataFrame:
+        """What is known of some distinct ``(s, p, o)``, deleted ones too, now or after slice ``version``."""
+        return self._states.look_up(triples, version)
 
     def triples(self) -> DataFrame:
         """``(s, p, o, last_change_id)`` of the triples that exist."""
-        return self.states().where("present").selectExpr(*POSITIONS, "change_id AS last_change_id")
+        return self._states.read().where("present").selectExpr(*POSITIONS, "change_id AS last_change_id")
 
     def quarantine(self) -> DataFrame:
         """Every invalid change once, with the ``reason``."""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from linkrank.plans.partitioning import co_partitioned
-from linkrank.plans.workspace import new_folder
+from linkrank.plans.workspace import new_folder, scratch_folder
 from linkrank.queries import sql
 from linkrank.queries.inputs import stored_ranks
 from linkrank.queries.settings import ITERATIONS, LINKS_TO
@@ -20,7 +20,7 @@ BURST_MIN_ADDS = 10
 
 
 def _replayed_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replay_changes(read_table(spark, data_dir, "triple_changes"), new_folder(spark, "feed"), BATCHES)
+    return replay_changes(read_table(spark, data_dir, "triple_changes"), scratch_folder(spark, "feed"), BATCHES)
 
 
 def _aggregate_feed(spark: SparkSession, data_dir: str, job: ChangeAggregation) -> None:
@@ -33,7 +33,7 @@ def _aggregate_feed(spark: SparkSession, data_dir: str, job: ChangeAggregation)
 def stream_ntriples_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct triples of the dump's files as they arrive, and how many lines stated each."""
     job = TripleLoader(spark, new_folder(spark, "loader"))
-    job.catch_up(replay_lines(read_table(spark, data_dir, "nt_lines"), new_folder(spark, "dump"), BATCHES))
+    job.catch_up(replay_lines(read_table(spark, data_dir, "nt_lines"), scratch_folder(spark, "dump"), BATCHES))
     return job.triples()
 
 

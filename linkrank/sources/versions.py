@@ -13,9 +13,11 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linkrank.files import Files
+from linkrank.plans.skew import join_small
 
 
 class VersionedFolder:
@@ -89,6 +91,7 @@ class UpsertTable:
 
     Each batch is stored as it comes and merged in when the table is read. ``merge`` reduces rows to one per key, and
     must give the same result however they were batched. Every ``compact_every`` batches are folded into a new base.
+    With ``n_buckets``, a base is split into folders by a hash of the key, so that ``look_up`` opens only some of them.
     """
 
     def __init__(
@@ -99,12 +102,14 @@ class UpsertTable:
         key: Sequence[str],
         merge: Callable[[DataFrame], DataFrame],
         compact_every: int = 16,
+        n_buckets: int | None = None,
     ):
         self._spark = spark
         self._schema = schema
         self._key = list(key)
         self._merge = merge
         self._compact_every = compact_every
+        self._n_buckets = n_buckets
         self._bases = VersionedFolder(spark, f"{root}/base")
         self._batches = VersionedFolder(spark, f"{root}/batches")
 
@@ -115,8 +120,7 @@ class UpsertTable:
     def initialize(self, rows: DataFrame) -> None:
         """Start from ``rows``, one per key, as version 0. A table that has been started is left as it is."""
         if self.version() is None:
-            with self._bases.commit(0) as path:
-                rows.write.parquet(path)
+            self._write_base(rows, 0)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> bool:
         """Take ``rows`` as batch ``version``, counted from 1. Return False if that batch was taken before."""
@@ -135,20 +139,16 @@ class UpsertTable:
         previous, current = max(self._bases.versions(), default=0), self.version() or 0
         if current == previous:
             return
-        with self._bases.commit(current) as path:
-            self.read().write.parquet(path)
+        self._write_base(self.read(), current)
         self._bases.discard_own(before=previous)
         self._batches.discard_own(before=previous + 1)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table now, or as it was at a recent ``version``. Only base rows that a batch touches are merged."""
-        bases, batches = self._bases.versions(), self._batches.versions()
-        last = max([*bases, *batches], default=0) if version is None else version
-        start = max((number for number in bases if number <= last), default=-1)
-        pending = [path for number, path in batches.items() if start < number <= last]
-        if start not in bases:
+        base, pending = self._folders(version)
+        if base is None:
             return self._merge(self._scan(pending))
-        base = self._scan([bases[start]])
+        base = self._scan([base]).drop("n_buckets", "bucket")
         if not pending:
             return base
         updates = self._scan(pending)
@@ -157,6 +157,40 @@ class UpsertTable:
         touched = base.join(keys, self._key, "left_semi")
         return self._merge(touched.unionByName(updates)).unionByName(base.join(keys, self._key, "left_anti"))
 
+    def look_up(self, keys: DataFrame, version: int | None = None) -> DataFrame:
+        """The rows of ``read`` that have one of the distinct ``keys``. They are picked out before the merge."""
+        base, pending = self._folders(version)
+        rows = self._scan(pending)
+        if base is not None:
+            rows = rows.unionByName(self._scan([base]).where(self._may_hold(base, keys)).select(rows.columns))
+        return self._merge(join_small(rows, keys, self._key, "left_semi"))
+
+    def _folders(self, version: int | None) -> tuple[str | None, list[str]]:
+        """The base, if there is one, and the later batches that make up a version."""
+        bases, batches = self._bases.versions(), self._batches.versions()
+        last = max([*bases, *batches], default=0) if version is None else version
+        start = max((number for number in bases if number <= last), default=-1)
+        return bases.get(start), [path for number, path in batches.items() if start < number <= last]
+
+    def _write_base(self, rows: DataFrame, version: int) -> None:
+        with self._bases.commit(version) as path:
+            if self._n_buckets is None:
+                rows.write.parquet(path)
+            else:
+                by_bucket = rows.withColumn("bucket", self._bucket(self._n_buckets)).repartition("bucket")
+                by_bucket.write.partitionBy("bucket").parquet(f"{path}/n_buckets={self._n_buckets}")
+
+    def _may_hold(self, base: str, keys: DataFrame) -> Column:
+        """A base names its own number of buckets, which a later run may have changed."""
+        for name in Files(self._spark, base).names(base):
+            if name.startswith("n_buckets=") and "bucket" in self._scan([base]).columns:
+                touched = keys.select(self._bucket(int(name.removeprefix("n_buckets=")))).distinct().collect()
+                return F.col("bucket").isin([bucket for (bucket,) in touched])
+        return F.lit(True)
+
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self._key), F.lit(n_buckets))
+
     def _scan(self, paths: list[str]) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(*paths)
 

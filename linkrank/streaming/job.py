@@ -7,8 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linkrank.operators.changes import valid_changes
+from linkrank.plans.partitioning import overridden
 from linkrank.sources.versions import UpsertTable
 
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """A stream that maintains tables under ``root``, and keeps its own progress there too.
@@ -30,7 +38,9 @@ class StreamJob(ABC):
             .option("checkpointLocation", self._progress)
             .foreachBatch(lambda batch, batch_id: self.write(batch, batch_id + 1))
         )
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        # A query copies the session's settings when it starts.
+        with overridden(stream.sparkSession, STATE_ON_DISK):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Work through everything that has arrived, and stop."""
@@ -48,7 +58,8 @@ class StreamJob(ABC):
 class ChangeAggregation(StreamJob):
     """An aggregate over the valid changes, each counted once, that is upserted into a table batch by batch.
 
-    There is no watermark, because a change counts however late it comes. Spark's state therefore keeps every change.
+    There is no watermark, because a change counts however late it comes. Spark's state therefore keeps every change,
+    in RocksDB and not on the executors' heap.
     """
 
     output_mode = "update"

@@ -1,15 +1,15 @@
 """Keep the triples, the degrees and the ranks of a graph current."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.functions.terms import iri_term
 from linkrank.jobs.maintenance import RANK_TABLE, TripleStore
-from linkrank.operators.changes import changed_states, last_states
+from linkrank.operators.changes import IS_VALID, changed_states, last_states
 from linkrank.operators.links import count_ends, link_pairs
 from linkrank.operators.triples import POSITIONS, find_triples
-from linkrank.plans.lineage import checkpoint
-from linkrank.plans.skew import join_small
+from linkrank.plans.lineage import checkpoint, staged
+from linkrank.plans.partitioning import own_session
 from linkrank.ranking.pagerank import pagerank
 from linkrank.sources.ntriples import malformed_lines, parse_lines, statements, without_sound_text
 from linkrank.sources.versions import SnapshotTable, UpsertTable, VersionedFolder
@@ -48,13 +48,14 @@ class TripleLoader(StreamJob):
 class LinkDegrees(StreamJob):
     """Every page's ``in_degree`` and ``out_degree`` under a change feed.
 
-    A batch moves only the degrees at the ends of links that it really makes or breaks.
+    A batch moves only the degrees at the ends of links that it really makes or breaks, and reads only the buckets of
+    the stored links that it touches.
     """
 
     def __init__(self, spark: SparkSession, root: str, predicate: str):
         super().__init__(root)
         self._predicate = predicate
-        self._links = TripleStore(spark, f"{root}/links")
+        self._links = TripleStore(spark, f"{root}/links", int(spark.conf.get("spark.sql.shuffle.partitions")))
         schema = "node string, in_degree bigint, out_degree bigint"
         self._degrees = UpsertTable(spark, f"{root}/degrees", schema, ["node"], _sum_degrees)
 
@@ -75,8 +76,7 @@ class LinkDegrees(StreamJob):
         return self._degrees.read().where("in_degree > 0 OR out_degree > 0")
 
     def _degree_changes(self, changed: DataFrame, version: int) -> DataFrame:
-        touched = changed.select(*POSITIONS)
-        before = checkpoint(join_small(self._links.states(version - 1), touched, POSITIONS, "left_semi"))
+        before = checkpoint(self._links.states_of(changed.select(*POSITIONS), version - 1))
         after = last_states(before.unionByName(changed))
         ends = "stack(2, s, 0, sign, o, sign, 0) AS (node, in_degree, out_degree)"
         signed = after.withColumn("sign", F.lit(1)).unionByName(before.withColumn("sign", F.lit(-1)))
@@ -86,19 +86,22 @@ class LinkDegrees(StreamJob):
 class RankRefresh(StreamJob):
     """A complete table of classic ranks, published anew after every batch of a change feed.
 
-    One new link can move every rank, so each batch costs a full ranking. Choose a trigger interval to match.
+    One new link can move every rank, so each batch costs a full ranking. Choose a trigger interval to match. The stored
+    graph takes only the batch. It is narrow, since of a triple that is no link only the subject matters.
     """
 
     def __init__(self, spark: SparkSession, root: str, predicate: str, iterations: int):
         super().__init__(root)
         self._predicate = predicate
         self._iterations = iterations
+        # A ranking changes settings, and this one runs in the stream's thread, beside whatever the caller does.
+        spark = own_session(spark)
         self._store = TripleStore(spark, f"{root}/graph")
         self._ranks = SnapshotTable(spark, f"{root}/ranks", RANK_TABLE)
 
     def initialize(self, triples: DataFrame) -> None:
         """Start from the graph before the feed's first change, unless the job has been started."""
-        self._store.initialize(triples)
+        self._store.initialize(self._narrow(triples, F.lit(True)))
 
     def catch_up(self, stream: DataFrame) -> None:
         """Work through everything that has arrived. If nothing ever has, publish the ranks of the initial graph."""
@@ -106,7 +109,7 @@ class RankRefresh(StreamJob):
         self._publish(0)
 
     def write(self, batch: DataFrame, version: int) -> None:
-        self._store.apply(batch, version)
+        self._store.apply(self._narrow(batch, F.expr(IS_VALID)), version)
         self._publish(version)
 
     def ranks(self) -> DataFrame:
@@ -116,8 +119,13 @@ class RankRefresh(StreamJob):
     def _publish(self, version: int) -> None:
         published = self._ranks.version()
         if published is None or published < version:
-            self._store.compact()
-            self._ranks.publish(pagerank(self._store.triples(), self._predicate, self._iterations), version)
+            with staged(self._store.triples().select(*POSITIONS)) as triples:
+                self._ranks.publish(pagerank(triples, self._predicate, self._iterations), version)
+
+    def _narrow(self, rows: DataFrame, is_stored: Column) -> DataFrame:
+        """A digest of the object is enough to tell which triple a later change deletes."""
+        is_other = is_stored & (F.col("p") != iri_term(self._predicate))
+        return rows.withColumn("o", F.when(is_other, F.md5("o")).otherwise(F.col("o")))
 
 
 def _sum_sightings(rows: DataFrame) -> DataFrame:

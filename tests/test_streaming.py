@@ -1,5 +1,8 @@
 """Each job is stopped in the middle of a batch, and a new object that shares only the folder finishes the stream."""
 
+import os
+import time
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
@@ -12,12 +15,20 @@ from linkrank.streaming.tables import LinkDegrees, RankRefresh, TripleLoader
 from tests.support import LINK, Stop, after_noon, assert_rows, change, frame, graph_of, stop_before_commit
 
 
+def make_a_month_old(file):
+    os.utime(file, (time.time() - 30 * 86_400,) * 2)
+
+
 class Feed:
     def __init__(self, spark, folder):
         self.spark, self.folder = spark, str(folder)
 
     def send(self, *changes):
+        """Every file but the first arrives with an old modification time."""
+        earlier = set(Path(self.folder).glob("part-*"))
         frame(self.spark, changes, "triple_changes").coalesce(1).write.mode("append").parquet(self.folder)
+        if earlier:
+            make_a_month_old(*set(Path(self.folder).glob("part-*")) - earlier)
 
     def stream(self):
         return change_stream(self.spark, self.folder, files_per_batch=1)
@@ -49,6 +60,7 @@ def test_loading_files_as_they_arrive(spark, tmp_path):
     (inbox / "1.nt").write_text("<a> <p> <b> .\n<a>\t<p>\t<\\u0062>.\n")
     TripleLoader(spark, root).catch_up(line_stream(spark, str(inbox)))
     (inbox / "2.nt").write_text("<a> <p> <b> .\nmade-up junk\n<a> <p> <c> .\n")
+    make_a_month_old(inbox / "2.nt")
     with stopped(), stop_before_commit("batches", version=2):
         TripleLoader(spark, root).catch_up(line_stream(spark, str(inbox)))
 
@@ -105,6 +117,7 @@ def test_a_late_add_joins_two_bursts(spark, feed, tmp_path):
     job = LinkBursts(spark, f"{tmp_path}/job", LINK, gap_seconds=600)
     job.catch_up(feed.stream())
     assert_rows(job.bursts(2), [burst(0, 30, 5)])
+    assert list(tmp_path.glob("job/progress/state/**/*.changelog")), "the state should be kept by RocksDB"
 
 
 def test_ranks_are_published_whole_and_pages_that_left_are_removed(spark, feed, tmp_path):
@@ -120,3 +133,4 @@ def test_ranks_are_published_whole_and_pages_that_left_are_removed(spark, feed,
     assert_rows(job.ranks(), [("<1>", 0.15), ("<2>", 0.575), ("<3>", 0.575)])
     job.catch_up(feed.stream())
     assert_rows(job.ranks(), [("<1>", 0.15), ("<3>", 1.0)])
+    assert len(list(tmp_path.glob("job/graph/triples/base/0*"))) == 1, "no batch should rewrite the graph"

@@ -1,5 +1,6 @@
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -67,3 +68,14 @@ def test_compaction_changes_neither_the_table_nor_its_previous_version(spark, tm
     assert list(VersionedFolder(spark, f"{tmp_path}/base").versions()) == [2, 4]
     assert by_key(table.read()) == {"a": 15, "b": 15, "untouched": 1}
     assert by_key(table.read(4)) == {"a": 14, "b": 10, "untouched": 1}
+
+
+def test_a_look_up_opens_only_the_buckets_of_its_keys(spark, tmp_path):
+    summing_table(spark, tmp_path, n_buckets=8).initialize(counts(spark, **{f"k{n}": n for n in range(50)}))
+    table = summing_table(spark, tmp_path, n_buckets=3)
+    table.upsert(counts(spark, k7=100, k8=100))
+    assert table.read().columns == ["key", "n"] and table.read().count() == 50
+    for file in tmp_path.glob("base/**/*.parquet"):
+        if "k7" not in pq.ParquetFile(file).read()["key"].to_pylist():
+            file.write_bytes(b"made-up bytes that are no Parquet")
+    assert by_key(table.look_up(frame(spark, [("k7",)], "key string"))) == {"k7": 107}
