@@ -15,6 +15,7 @@ from linkrank.graph import Graph, open_graph
 from linkrank.operators.links import link_pairs
 from linkrank.plans.lineage import checkpoint, checkpoint_counting
 from linkrank.plans.ordering import numbered_per_group
+from linkrank.plans.partitioning import co_partitioned, join_size
 from linkrank.plans.skew import HotKeys, hot_row_count, join_skewed
 from linkrank.structure.groups import label_ends
 
@@ -28,16 +29,18 @@ def cocited_pages(triples: DataFrame, predicate: str, min_shared: int, min_jacca
         raise ValueError("Related pages must share at least one source, and a positive share of their sources.")
     with open_graph(link_pairs(triples, predicate, distinct=False)) as graph:
         sources = ordered_sources(graph, min_shared)
-        pairs, n_pairs = checkpoint_counting(candidate_pairs(sources, min_shared, min_jaccard))
+        pairs = candidate_pairs(sources, min_shared, min_jaccard)
+        n_pairs, n_probes = pairs.agg(F.count("*"), F.sum("smaller_size")).first()
         links = sources.select("dst", "src")
-        of_smaller = join_skewed(links.toDF("smaller", "src"), pairs, "smaller", at_most=graph.max_in_degree)
-        of_both = join_skewed(of_smaller, links, ["dst", "src"], "left_semi", at_most=n_pairs)
-        related, n_related = checkpoint_counting(
-            of_both.groupBy(F.col("smaller").alias("src"), "dst", "both_sizes")
-            .agg(F.count("*").alias("n_shared"))
-            .withColumn("jaccard", F.expr("n_shared / (both_sizes - n_shared)"))
-            .where((F.col("n_shared") >= min_shared) & (F.col("jaccard") >= min_jaccard))
-        )
+        with co_partitioned(triples.sparkSession, graph.n_links + (n_probes or 0)):
+            of_smaller = join_skewed(links.toDF("smaller", "src"), pairs, "smaller", at_most=graph.max_in_degree)
+            of_both = join_skewed(of_smaller, links, ["dst", "src"], "left_semi", at_most=n_pairs)
+            related, n_related = checkpoint_counting(
+                of_both.groupBy(F.col("smaller").alias("src"), "dst", "both_sizes")
+                .agg(F.count("*").alias("n_shared"))
+                .withColumn("jaccard", F.expr("n_shared / (both_sizes - n_shared)"))
+                .where((F.col("n_shared") >= min_shared) & (F.col("jaccard") >= min_jaccard))
+            )
         named = label_ends(related, graph.vertices.selectExpr("id", "node AS label"), n_related)
         ordered = ["least(src_label, dst_label) AS page_a", "greatest(src_label, dst_label) AS page_b"]
         return checkpoint(named.selectExpr(*ordered, "n_shared", "jaccard"))
@@ -53,7 +56,7 @@ def ordered_sources(graph: Graph, min_shared: int) -> DataFrame:
 
 
 def candidate_pairs(sources: DataFrame, min_shared: int, min_jaccard: float) -> DataFrame:
-    """``(dst, smaller, both_sizes)`` for a superset of the related pairs."""
+    """``(dst, smaller, smaller_size, both_sizes)`` for a superset of the related pairs."""
     overlap_share = _SLACK * min_jaccard / (1 + min_jaccard)
     remaining, size = F.col("remaining"), F.col("size")
     as_larger = sources.where((remaining >= min_shared) & (remaining >= _SLACK * min_jaccard * size))
@@ -62,11 +65,11 @@ def candidate_pairs(sources: DataFrame, min_shared: int, min_jaccard: float) ->
     )
     # The work for one source grows with the square of its rows, so it is split much sooner than in a plain join.
     busy = HotKeys.find(as_larger, "src", shard_rows=math.isqrt(hot_row_count(sources.sparkSession)))
-    return (
+    pairs = (
         busy.join(as_larger, as_smaller)
         .where("smaller_size < size OR (smaller_size = size AND smaller < dst)")
         .withColumn("both_sizes", size + F.col("smaller_size"))
         .where(F.least("remaining", "smaller_remaining") >= overlap_share * F.col("both_sizes"))
-        .select("dst", "smaller", "both_sizes")
-        .distinct()
     )
+    with co_partitioned(sources.sparkSession, join_size(as_larger, as_smaller, "src")):
+        return checkpoint(pairs.select("dst", "smaller", "smaller_size", "both_sizes").distinct())

@@ -7,20 +7,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.functions.numerals import is_positive_finite
-from linkrank.graph import Edges, Graph, open_link_graph
+from linkrank.graph import Graph, open_link_graph
 from linkrank.operators.sketches import distinct_estimate
-from linkrank.plans.lineage import checkpoint, checkpoint_counting
+from linkrank.plans.lineage import checkpoint, checkpoint_counting, measured_checkpoint
+from linkrank.plans.partitioning import co_partitioned
+from linkrank.plans.skew import join_skewed, join_small
 
 # 2^9 registers per page give a standard error of 4.6%.
 SUPPORTER_REGISTER_BITS = 9
 
-_FRONTIERS_PER_MERGE = 6
+# A search that lasts this many hops has left the well-connected part of the graph, and goes on over shortcuts.
+TAIL_FROM_HOPS = 12
 
 
 def hops_from_anchors(triples: DataFrame, predicate: str, anchors: DataFrame) -> DataFrame:
     """``(topic, node, hops)`` for every page that a topic's anchors reach: the fewest links from any of them."""
     with open_link_graph(triples, predicate) as graph:
-        reached = breadth_first(graph.edges, usable_anchors(graph, anchors).select("topic", "id"), "topic")
+        reached = breadth_first(graph, usable_anchors(graph, anchors).select("topic", "id"), "topic")
         return graph.labelled(reached).select("topic", "node", "hops")
 
 
@@ -30,29 +33,72 @@ def usable_anchors(graph: Graph, anchors: DataFrame) -> DataFrame:
     return graph.identified(sound.groupBy("topic", "node").agg(F.max("weight").alias("weight")))
 
 
-def breadth_first(edges: Edges, starts: DataFrame, search: str) -> DataFrame:
+def breadth_first(graph: Graph, starts: DataFrame, search: str) -> DataFrame:
     """Run one search per value of the column ``search``, all together, from the distinct ids in ``starts``.
 
     The result adds ``hops``. Only the pages reached last follow their links, and only new ones are written. What was
-    reached before stays partitioned and sorted, so it is neither shuffled nor sorted again to rule out old pages.
+    reached before stays partitioned and sorted, in a few tables of doubling sizes, so old pages are seldom rewritten.
     """
     key = ["id", search]
 
-    def in_key_order(rows: DataFrame) -> DataFrame:
-        return checkpoint(rows.repartition(*key).sortWithinPartitions(*key))
+    def in_key_order(rows: DataFrame) -> tuple[DataFrame, int]:
+        return checkpoint_counting(rows.repartition(*key).sortWithinPartitions(*key))
 
-    frontier = in_key_order(starts.select(*key, F.lit(0).alias("hops")))
-    reached = [frontier]
-    for hops in count(1):
-        met = edges.send(frontier).groupBy(F.expr("dst AS id"), search).agg(F.expr("min(hops) + 1 AS hops"))
+    frontier, n_new = in_key_order(starts.select(*key, F.lit(0).alias("hops")))
+    reached, sizes = [frontier], [n_new]
+    for hops in range(1, TAIL_FROM_HOPS + 1):
+        met = graph.edges.send(frontier).groupBy(F.expr("dst AS id"), search).agg(F.expr("min(hops) + 1 AS hops"))
         for known in reached:
             met = met.join(known, key, "left_anti")
         frontier, n_new = checkpoint_counting(met, iteration=hops)
         if n_new == 0:
             return reduce(DataFrame.union, reached)
-        reached.append(frontier)
-        if len(reached) > _FRONTIERS_PER_MERGE:
-            reached = [in_key_order(reduce(DataFrame.union, reached))]
+        merged, n_merged = [frontier], n_new
+        while sizes and sizes[-1] < 2 * n_merged:
+            merged.append(reached.pop())
+            n_merged += sizes.pop()
+        reached.append(in_key_order(reduce(DataFrame.union, merged))[0] if len(merged) > 1 else frontier)
+        sizes.append(n_merged)
+    settled = measured_checkpoint(reduce(DataFrame.union, reached))
+    return settled.union(_search_tail(graph, settled, measured_checkpoint(frontier), search))
+
+
+def _search_tail(graph: Graph, settled: DataFrame, frontier: DataFrame, search: str) -> DataFrame:
+    """Finish the searches over only those links whose target some search has yet to reach.
+
+    Links grow into shortcuts as it goes, so a chain takes a logarithmic number of passes. A page can then be reached
+    by a longer way first, and goes back into the frontier when a shorter one is found.
+    """
+    key = ["id", search]
+    searches, n_searches = checkpoint_counting(frontier.select(search).distinct())
+    visits = join_small(settled, searches, search, "left_semi").groupBy("id").count()
+    closed = visits.where(F.col("count") == n_searches)
+    open_links = graph.edges.rows.where("src != dst").join(closed.selectExpr("id AS dst"), "dst", "left_anti")
+    links, n_links = checkpoint_counting(open_links.withColumn("length", F.lit(1)))
+    best = checkpoint(settled.join(links.selectExpr("dst AS id").distinct(), "id", "left_semi"))
+    with co_partitioned(links.sparkSession, n_links * n_searches):
+        for iteration in count(1):
+            sent = join_skewed(links, frontier.withColumnRenamed("id", "src"), "src", at_most=n_links)
+            offers = sent.groupBy(F.expr("dst AS id"), search).agg(F.expr("min(hops + length) AS offer"))
+            compared = best.select(*key, "hops").join(offers, key, "full")
+            improved = compared.selectExpr(*key, "least(hops, offer) AS hops", "hops IS NULL OR offer < hops AS is_new")
+            best, n_new = checkpoint_counting(improved, F.col("is_new"), iteration)
+            if n_new == 0:
+                return best.where(F.col("hops") > TAIL_FROM_HOPS).drop("is_new")
+            frontier = best.where("is_new").drop("is_new")
+            links = measured_checkpoint(_shortcuts(links, frontier, n_links).where(F.col("length") <= graph.n_pages))
+
+
+def _shortcuts(links: DataFrame, frontier: DataFrame, n_links: int) -> DataFrame:
+    """A page with one way in, and nothing left to send, hands its links over to the page at the start of that way."""
+    only_ways_in = (
+        links.groupBy(F.expr("dst AS id"))
+        .agg(F.count("*").alias("n_ways"), F.min("src").alias("origin"), F.min("length").alias("lead"))
+        .where("n_ways = 1")
+        .join(frontier, "id", "left_anti")
+    )
+    joined = join_skewed(links, only_ways_in.withColumnRenamed("id", "src"), "src", "left", at_most=n_links)
+    return joined.selectExpr("coalesce(origin, src) AS src", "dst", "length + coalesce(lead, 0) AS length")
 
 
 def approx_supporters(triples: DataFrame, predicate: str, distance: int) -> DataFrame:

@@ -9,7 +9,10 @@ from linkrank.operators.history import rank_quantiles
 from linkrank.operators.sketches import approx_graph_counts, approx_heavy_targets
 from linkrank.plans.partitioning import overridden
 from linkrank.plans.skew import HOT_ROWS_SETTING
+from linkrank.queries import estimates
+from linkrank.queries.settings import LINKS_TO
 from linkrank.ranking.walks import pagerank_by_walks
+from linkrank.sources.tables import read_table
 from linkrank.structure.distances import approx_supporters
 from tests.brute_force import ODD_TRIPLES, PlainGraph, distances, random_triples
 from tests.support import LINK, by_key, frame, graph_of, link_rows, rows_of
@@ -18,15 +21,15 @@ from tests.support import LINK, by_key, frame, graph_of, link_rows, rows_of
 def test_graph_sizes_are_close_and_ignore_repeats_and_order(spark):
     rows = random_triples(20_000, 30_000)
     triples = frame(spark, rows, "triples")
-    estimates = by_key(approx_graph_counts(triples.coalesce(1)))
-    assert estimates.keys() == {"<link>", "<LINK>", "<title>"}
-    for predicate, (n_triples, *sizes) in estimates.items():
+    found = by_key(approx_graph_counts(triples.coalesce(1)))
+    assert found.keys() == {"<link>", "<LINK>", "<title>"}
+    for predicate, (n_triples, *sizes) in found.items():
         plain = PlainGraph(rows, predicate.strip("<>"))
         assert n_triples == len(plain.link_rows)
         exact = [len(plain.targets), len(plain.sources), len(plain.endpoints), len(plain.links)]
         assert sizes == pytest.approx(exact, rel=0.05)
     doubled = by_key(approx_graph_counts(triples.union(triples).repartition(7)).drop("n_triples"))
-    assert doubled == {predicate: sizes[1:] for predicate, sizes in estimates.items()}
+    assert doubled == {predicate: sizes[1:] for predicate, sizes in found.items()}
 
 
 def test_heavy_targets_are_found_among_more_targets_than_the_sketch_holds(spark):
@@ -83,3 +86,27 @@ def test_walks_do_not_depend_on_how_the_work_is_split(spark):
     whole = rows_of(pagerank_by_walks(triples, LINK, 50))
     with overridden(spark, {HOT_ROWS_SETTING: "1"}):
         assert rows_of(pagerank_by_walks(triples.repartition(3), LINK, 50)) == whole
+
+
+def test_the_ready_made_estimates_are_close_on_the_sample_tables(spark, small_data):
+    plain = PlainGraph(rows_of(read_table(spark, small_data, "triples")), LINKS_TO)
+    n_links = by_key(estimates.approx_graph_counts(spark, small_data))[f"<{LINKS_TO}>"][-1]
+    assert n_links == pytest.approx(len(plain.links), rel=0.05)
+
+    counts = Counter(dst for _, dst in plain.link_rows)
+    heavy = {node for node, count in counts.items() if 1_000 * count >= counts.total()}
+    assert by_key(estimates.approx_heavy_targets(spark, small_data)).keys() >= heavy
+
+    exact, walked = plain.classic(tolerance=1e-6), by_key(estimates.approx_pagerank_walks(spark, small_data))
+    assert sum(abs(walked[node][1] - rank) for node, rank in exact.items()) < 0.1 * sum(exact.values())
+
+    for node, estimate in by_key(estimates.approx_supporters(spark, small_data)).items():
+        count = sum(0 < hops <= 3 for hops in distances([node], plain.sources).values())
+        assert abs(estimate - count) <= max(1, 0.2 * count)
+
+    history = set(rows_of(read_table(spark, small_data, "rank_history").dropna()))
+    quantiles = rows_of(estimates.approx_rank_quantiles(spark, small_data))
+    assert {permille for _, permille, _, _ in quantiles} == {500, 900, 990, 999}
+    for day, permille, n_pages, score in quantiles:
+        ordered = sorted(stored for _, run_date, stored in history if run_date == day)
+        assert bisect_left(ordered, score) - 1 <= n_pages * permille / 1000 <= bisect_right(ordered, score) + 2

@@ -52,6 +52,15 @@ def test_hops_from_the_nearest_sound_anchor(spark, salted):
     assert_rows(hops, expected)
 
 
+def test_hops_along_a_chain_of_a_thousand_links_with_detours_and_a_ring(spark):
+    detours = [("a20", "b0"), ("b300", "a700"), ("a100", "c0"), ("c90", "a110"), ("a1000", "a500"), ("b7", "b7")]
+    triples = link_rows([*chain("a", 1_000), *chain("b", 300), *chain("c", 90), *detours])
+    starts, targets = {"x": page("a0"), "y": page("a495"), "z": page("b290")}, PlainGraph(triples).targets
+    expected = [(topic, *found) for topic, node in starts.items() for found in distances([node], targets).items()]
+    anchors = frame(spark, [(*start, 1.0) for start in starts.items()], "topic_anchors")
+    assert_rows(hops_from_anchors(frame(spark, triples, "triples"), LINK, anchors), expected)
+
+
 def test_mutual_links_and_triangles(spark, salted):
     triples = random_triples(25, 120)
     plain = PlainGraph(triples)
