@@ -12,7 +12,9 @@ from linkrank.functions.terms import iri_term
 from linkrank.graph import open_graph
 from linkrank.operators.links import page_universe
 from linkrank.operators.triples import complete_triples
-from linkrank.plans.lineage import checkpoint, checkpoint_with
+from linkrank.plans.lineage import checkpoint, checkpoint_counting, checkpoint_with
+from linkrank.plans.ordering import first_rows
+from linkrank.plans.skew import join_skewed
 
 
 def page_embeddings(
@@ -44,6 +46,17 @@ def page_embeddings(
     return embeddings.join(page_universe(triples, predicate), "node", "left_semi")
 
 
+def link_affinity(embeddings: DataFrame, links: DataFrame) -> float | None:
+    """How often the source of one of ``links`` is nearer to its target than to a random page. None without links."""
+    pages, n_pages = checkpoint_counting(first_rows(embeddings, ["node"]))
+    trials = links.withColumn("position", F.pmod(F.xxhash64("src", "dst"), F.lit(max(n_pages, 1))) + 1)
+    vectors = {"src": ("node", "source"), "dst": ("node", "target"), "position": ("position", "other")}
+    for key, (column, name) in vectors.items():
+        trials = checkpoint(join_skewed(trials, pages.select(column, "embedding").toDF(key, name), key))
+    lead = "aggregate(zip_with(source, zip_with(target, other, (a, b) -> a - b), (a, b) -> a * b), 0d, (a, b) -> a + b)"
+    return trials.agg(F.expr(f"avg((1 + sign({lead})) / 2)")).first()[0]
+
+
 def _unit_length(vectors: DataFrame, axes: list[str]) -> DataFrame:
     length = f"greatest(sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)}), 1e-300d) AS length"
     return vectors.selectExpr("*", length).selectExpr("id", *(f"{axis} / length AS {axis}" for axis in axes))

@@ -14,7 +14,7 @@ from linkrank.ranking.iteration import rank_graph
 from linkrank.ranking.methods import classic
 from linkrank.structure.farms import neighbourhood_shapes
 
-RANK_ITERATIONS = 5
+RANK_ITERATIONS = 10
 PENALTY = 0.01
 
 # No feature of a page uses its own verdict, so training pages look to the model as all others do.

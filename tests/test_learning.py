@@ -1,4 +1,3 @@
-import logging
 import random
 from itertools import combinations, permutations
 
@@ -14,6 +13,7 @@ from linkrank.queries import models
 from linkrank.queries.settings import LINKS_TO, TYPE
 from linkrank.queries.structure import link_communities
 from linkrank.sources.tables import read_table
+from linkrank.sources.versions import VersionedFolder
 from tests.brute_force import ODD_TRIPLES, PlainGraph, random_triples
 from tests.support import LINK, by_key, frame, link_rows, page, rows_of, write_tables
 
@@ -54,16 +54,15 @@ def test_classes_spread_within_subject_areas(spark, salted):
     assert class_accuracy(predictions, frame(spark, classes[1::3], "node string, class_term string")) > 0.9
 
 
-def test_suggestions_equal_those_from_scoring_every_pair(spark, salted, monkeypatch):
-    rows = random_triples(40, 120) + link_rows(("all", number) for number in range(40))
-    plain, triples = PlainGraph(rows), frame(spark, rows, "triples")
-    fit, fitted = suggestions.fit_clues, []
+def test_a_class_spreads_however_far_it_has_to(spark):
+    known = frame(spark, [("<0>", "rare"), ("<x>", "common"), ("<y>", "common")], "node string, class_term string")
+    triples = frame(spark, link_rows([*((n, n + 1) for n in range(6)), ("x", "y")]), "triples")
+    assert by_key(predict_classes(triples, LINK, known))["<6>"] == "rare"
 
-    def fit_once(clues):
-        fitted.append(fitted[0] if fitted else fit(clues))
-        return fitted[0]
 
-    monkeypatch.setattr(suggestions, "fit_clues", fit_once)
+def test_suggestions_equal_those_from_scoring_every_pair(spark, salted):
+    rows = random_triples(40, 120) + link_rows(("all", number) for number in range(40))
+    plain, triples = PlainGraph(rows), frame(spark, rows, "triples")
     short = rows_of(suggestions.suggest_links(triples, LINK, 3))
     whole = rows_of(suggestions.suggest_links(triples, LINK, len(plain.pages)))
     missing = {(src, dst) for src, _ in plain.links for dst in plain.pages - plain.targets[src] - {src}}
@@ -84,14 +83,18 @@ def test_the_nearest_vector_lies_in_the_same_area(spark, salted):
 
 @pytest.mark.parametrize(
     ("query", "least_quality"),
-    [(models.learn_spam_pages, 0.9), (models.learn_page_classes, 0.5), (models.learn_link_suggestions, 0.3)],
-    ids=["spam", "classes", "links"],
+    [
+        (models.learn_spam_pages, 0.9),
+        (models.learn_page_classes, 0.5),
+        (models.learn_link_suggestions, 0.3),
+        (models.learn_page_embeddings, 0.7),
+    ],
+    ids=["spam", "classes", "links", "embeddings"],
 )
-def test_held_out_quality_on_the_sample_tables(spark, medium_data, caplog, query, least_quality):
-    with caplog.at_level(logging.INFO, logger=models.__name__):
-        query(spark, medium_data)
-    (report,) = [record for record in caplog.records if record.name == models.__name__]
-    assert report.args[0] >= least_quality
+def test_held_out_quality_on_the_sample_tables(spark, medium_data, tmp_path, query, least_quality):
+    result = query(spark, medium_data, str(tmp_path))
+    quality = spark.read.json(f"{VersionedFolder(spark, str(tmp_path)).latest()}/quality").first()
+    assert quality[0] >= least_quality and result.schema[-1].metadata == quality.asDict()
 
 
 @pytest.mark.parametrize("query", [models.learn_spam_pages, models.learn_page_classes], ids=["spam", "classes"])
