@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from linkrank.queries import (
+    derived_tables,
     dumps,
     estimates,
     links,
@@ -21,9 +22,10 @@ from linkrank.queries import (
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every public function that one of the query modules defines."""
+    batch = dumps, triples, links, stored_ranks, rankings, structure, updates, derived_tables
     return {
         name: function
-        for module in (dumps, triples, links, stored_ranks, rankings, structure, updates, streams, estimates, models)
+        for module in (*batch, streams, estimates, models)
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }
