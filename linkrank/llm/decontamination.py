@@ -63,10 +63,11 @@ def find_contamination(
 
 
 def _windows(benchmark: DataFrame, columns: Sequence[str], window_words: int) -> DataFrame:
+    texts = F.array(*map(text_or_empty, columns))
     firsts = F.sequence(F.lit(1), F.greatest(F.size("words") - (window_words - 1), F.lit(1)))
     window = F.array_join(F.slice("words", F.col("first"), window_words), " ")
     return (
-        benchmark.select(F.col("item_id").cast("string"), F.explode(F.array(*map(text_or_empty, columns))).alias("text"))
+        benchmark.select(F.col("item_id").cast("string"), F.explode(texts).alias("text"))
         .select("item_id", F.regexp_extract_all(ascii_lower(F.col("text")), F.lit(_WORD), 0).alias("words"))
         .where(F.size("words") > 0)
         .withColumn("first", F.explode(firsts))

@@ -21,11 +21,12 @@ def with_fields(frame: DataFrame, result: Column) -> DataFrame:
     """Evaluate the struct ``result`` once per row, and add its fields as columns."""
     spare = spare_name(frame)
     extended = frame.withColumn(spare, result)
-    return extended.withColumns({name: F.col(spare)[name] for name in extended.schema[spare].dataType.names}).drop(spare)
+    names = extended.schema[spare].dataType.names
+    return extended.withColumns({name: F.col(spare)[name] for name in names}).drop(spare)
 
 
 def with_finding(docs: DataFrame, findings: DataFrame, use: Callable[[Column], Column]) -> DataFrame:
-    """Bring each document its value from ``findings``, a table of ``(doc_id, value)``, and add the struct ``use(value)``.
+    """Add the fields of the struct ``use(value)``, where ``findings`` is a table of ``(doc_id, value)``.
 
     The value is null for a document without a finding. Texts are shuffled once, and never sorted.
     """

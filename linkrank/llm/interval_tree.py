@@ -7,8 +7,8 @@ from itertools import pairwise
 def common_prefix_intervals(strings: Sequence[bytes]) -> Iterator[tuple[int, int, int, int]]:
     """Walk the interval tree of sorted strings bottom-up, and yield ``(first, stop, depth, parent_depth)``.
 
-    The strings from ``first`` to ``stop`` are all those that share a prefix longer than ``parent_depth``, and they share
-    ``depth`` bytes. Each string is also an interval of its own. The root's parent has the depth -1.
+    The strings from ``first`` to ``stop`` are all those that share a prefix longer than ``parent_depth``, and they
+    share ``depth`` bytes. Each string is also an interval of its own. The root's parent has the depth -1.
     """
     stack, previous = [(-1, 0)], -1
     for last, shared in enumerate([*(_shared_prefix(*pair) for pair in pairwise(strings)), -1]):

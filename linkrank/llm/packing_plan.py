@@ -13,6 +13,7 @@ import numpy as np
 
 Configuration = tuple[int, ...]
 Plan = Counter[Configuration]
+Usage = dict[Configuration, float]
 
 _OPENING_PASSES, _PRICING_PASSES, _CLOSING_PASSES = 8, 32, 6
 _UPDATES_PER_PASS = 50
@@ -25,12 +26,12 @@ _ROUNDING_POINTS = (0.02, 0.1, 0.3, 0.5, 0.75, 1.0)
 
 
 def plan_packing(histogram: np.ndarray) -> Plan:
-    """How many sequences to make of each configuration. Together they hold each length exactly as often as it occurs."""
+    """How many sequences to make of each configuration. They hold each length exactly as often as it occurs."""
     usage = solve_relaxation(histogram)
     return min((_round(usage, histogram, point) for point in _ROUNDING_POINTS), key=Counter.total)
 
 
-def solve_relaxation(histogram: np.ndarray) -> dict[Configuration, float]:
+def solve_relaxation(histogram: np.ndarray) -> Usage:
     """Fractional uses of configurations, by multiplicative weights.
 
     Each length has a price, which is multiplied up while it is covered too little and down while too much. Each use is
@@ -81,7 +82,7 @@ def _best_configurations(prices: np.ndarray, histogram: np.ndarray, random: np.r
     ]
 
 
-def _reweigh(usage: dict[Configuration, float], prices: np.ndarray, histogram: np.ndarray) -> dict[Configuration, float]:
+def _reweigh(usage: Usage, prices: np.ndarray, histogram: np.ndarray) -> Usage:
     """Update ``prices`` in place, and return the new uses."""
     owners = np.repeat(np.arange(len(usage)), list(map(len, usage)))
     members = np.fromiter(chain.from_iterable(usage), np.int64)
@@ -95,7 +96,7 @@ def _reweigh(usage: dict[Configuration, float], prices: np.ndarray, histogram: n
     return {configuration: use for configuration, use in zip(usage, uses.tolist()) if use > _UNUSED}
 
 
-def _round(usage: dict[Configuration, float], histogram: np.ndarray, point: float) -> Plan:
+def _round(usage: Usage, histogram: np.ndarray, point: float) -> Plan:
     """Take the whole uses, then one more where the fraction reaches ``point``, and fit in what is left."""
     left, plan = histogram.tolist(), Counter()
     whole = [(configuration, int(use)) for configuration, use in usage.items() if use >= 1]
@@ -109,7 +110,7 @@ def _round(usage: dict[Configuration, float], histogram: np.ndarray, point: floa
 
 
 def best_fit(histogram: list[int], plan: Plan) -> Plan:
-    """Add pieces to a plan, longest first, each to the fullest sequence that has room. Equal sequences move together."""
+    """Add pieces to a plan, longest first, each to the fullest sequence with room. Equal sequences move together."""
     capacity = len(histogram) - 1
     groups = sorted((capacity - sum(configuration), configuration, count) for configuration, count in plan.items())
     for length in range(capacity, 0, -1):

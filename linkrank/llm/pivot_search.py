@@ -79,7 +79,8 @@ def top_k_inner_products(
         raise ValueError(f"k must be at least 1, got {k}.")
     with staged(_usable(vectors)) as vectors, staged(_usable(queries)) as queries:
         measures = F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(0)), F.max("square")
-        (n_vectors, width, square), (n_queries, query_width, _) = (one.agg(*measures).first() for one in (vectors, queries))
+        n_vectors, width, square = vectors.agg(*measures).first()
+        n_queries, query_width, _ = queries.agg(*measures).first()
         space = _fit_pivots(vectors, n_vectors, max(width, query_width), math.sqrt(square or 1))
         to_fill_cores = min(2 * vectors.sparkSession.sparkContext.defaultParallelism, n_vectors // _MIN_CELL_SIZE)
         n_cells = min(max(1, to_fill_cores, n_vectors * width // _CELL_COMPONENTS), _MAX_CELLS)
@@ -219,6 +220,7 @@ def _inner_products(queries: np.ndarray, vectors: np.ndarray, radius: float) ->
 
 
 def _keep_best(best: np.ndarray, best_ids: np.ndarray, rows: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
-    all_scores, all_ids = np.hstack([best[rows], scores]), np.hstack([best_ids[rows], np.broadcast_to(ids, scores.shape)])
+    all_scores = np.hstack([best[rows], scores])
+    all_ids = np.hstack([best_ids[rows], np.broadcast_to(ids, scores.shape)])
     order = np.lexsort((all_ids, -all_scores))[:, : best.shape[1]]
     best[rows], best_ids[rows] = np.take_along_axis(all_scores, order, 1), np.take_along_axis(all_ids, order, 1)

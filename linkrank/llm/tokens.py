@@ -67,7 +67,7 @@ class Encoder:
         added = self._tokenizer.get_added_tokens_decoder().values()
         if any(token.content.split() != [token.content] for token in added):
             return False
-        words = ["In", "to", "it", "'s", ".", ".", "1", "2", "e", "́", "é"]
+        words = ["In", "to", "it", "'s", ".", ".", "1", "2", "e", "\u0301", "é"]
         apart = self._ids_of(pa.array(words)).values.to_pylist()
         texts = [gap.join(["", *words, ""]) for gap in [*string.whitespace, string.whitespace]]
         return all(ids == apart for ids in self._ids_of(pa.array(texts)).to_pylist())
@@ -95,8 +95,8 @@ class _PlainWords:
     def ids_of(self, words: pa.Array) -> pa.Array:
         parts = pc.extract_regex(words, f"^(?P<stem>[{_LETTERS}]+)(?P<stop>[{_STOPS}]?)$")
         stems, stops = (column.to_numpy(zero_copy_only=False) for column in parts.drop_null().flatten())
-        spelled = " ".join(stems).translate(self._spellings).split(" ")
-        ids = [[token.id for token in self._tokenize(stem)] + self._ids_of_stops[stop] for stem, stop in zip(spelled, stops)]
+        spelled = zip(" ".join(stems).translate(self._spellings).split(" "), stops)
+        ids = [[token.id for token in self._tokenize(stem)] + self._ids_of_stops[stop] for stem, stop in spelled]
         both = pa.concat_arrays([pa.array(ids, _ID_LISTS), self._the_long_way(words.filter(parts.is_null()))])
         return both.take(pc.sort_indices(pc.sort_indices(parts.is_null())))
 

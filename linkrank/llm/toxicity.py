@@ -1,8 +1,8 @@
 """Toxicity scores from a support vector machine with a subsequence string kernel.
 
-The machine judges sentences. The kernel between two of them is the sum of the word kernel over their words. With Nyström
-landmarks the margin of a sentence becomes a sum of word scores, and each distinct word is scored once. A document's
-score weighs its worst margin, the evidence in all its sentences, and the density of that evidence.
+The machine judges sentences. The kernel between two of them is the sum of the word kernel over their words. With
+Nyström landmarks the margin of a sentence becomes a sum of word scores, and each distinct word is scored once. A
+document's score weighs its worst margin, the evidence in all its sentences, and the density of that evidence.
 
 Labels are given for documents. Every sentence of a clean one is a clean example, and the sentences of a toxic one that
 the model so far finds worst are toxic examples (Andrews, Tsochantaridis and Hofmann, 2003).
@@ -136,7 +136,7 @@ class _Judge:
 
 
 def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """What stands between white space, and the bounds of each text's tokens. A token said twice in a row counts once."""
+    """What stands between white space, and the bounds of each text's tokens. Equal tokens in a row count once."""
     split = pc.ascii_split_whitespace(pc.replace_substring(pc.ascii_lower(texts.cast(pa.string())), "\n", ".\n"))
     tokens, text_bounds = _join_spaced_letters(split.values, split.offsets.to_numpy())
     is_new = np.concatenate([[True], pc.not_equal(tokens[1:], tokens[:-1]), [True]])

@@ -14,12 +14,13 @@ BLOCKS = ["A headline", prose(1, 60), "Short.", prose(2, 80), prose(3, 40), "End
 ARTICLE = f"<h1>{BLOCKS[0]}</h1>" + "".join(f"\n  <p>{block}</p>" for block in BLOCKS[1:])
 MENU = "<ul>" + "".join(f'<li><a href="/{n}">Topic {n}</a>' for n in range(8)) + "</ul>"
 CHATTER = f"<p>{prose(4, 300)}</p>"
+SCRAPS = "< > </ <! <![ <? ]]> <p> </p> <a> <div> </div> <td> <h1> <article> <svg/> &# & ; x 9 '".split()
 LAYOUTS = {
     "semantic": f"<header>Site{MENU}</header><article>{ARTICLE}</article><aside>{CHATTER}</aside><footer>c</footer>",
     "ratios alone": f"<div>Welcome!{MENU}</div><div>{ARTICLE}</div><div>{MENU}<b>Buy</b> <i>now</i></div><div>c</div>",
     "table": f"<table><tr><td>{MENU}Log in<td>{ARTICLE}<td>{MENU}Weather</table>",
-    "named": f'<div class="has-sidebar"><div id="cookieNotice">{CHATTER}</div><div class="post tag-ads">{ARTICLE}</div>',
-    "comments": f'<main><article>{ARTICLE}</article><section id="comments"><article>{CHATTER}</article></section></main>',
+    "named": f'<div class="has-sidebar"><div id="cookieBar">{CHATTER}</div><div class="post tag-ads">{ARTICLE}</div>',
+    "comments": f'<main><article>{ARTICLE}</article><section id="comments"><article>{CHATTER}</article></section>',
     "unnamed comments": f"<article>{ARTICLE}</article><div><div>{CHATTER}</div></div>",
     "inserts": f'<article>{ARTICLE}<div class="ad">Buy</div>{MENU}<form>Sign up</form><p hidden>x</p></article>',
     "wrapped in a form": f"<form>{MENU}<article>{ARTICLE}</article></form>",
@@ -33,12 +34,12 @@ def test_only_the_article_is_left(layout):
 
 
 def test_markup_inside_a_block_leaves_no_trace():
-    page = "<p>Caf&eacute; <b>&amp;lt;</b>\n\t&#x1F600;<script>'</p>'</script> un<a href=x>link</a>ed<!-- no --><br>Next"
+    page = "<p>Caf&eacute; <b>&amp;lt;</b>\n\t&#x1F600;<script>'</p>'</script> un<a>link</a>ed<!-- no --><br>Next"
     assert main_text(page) == "Café &lt; 😀 unlinked\nNext"
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.sampled_from("< > </ <! <![ <? ]]> <p> </p> <a> <div> </div> <td> <article> <svg/> &# & ; x 9 '".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_broken_markup_never_raises(parts):
     assert all(line == line.strip() for line in main_text("".join(parts)).split("\n"))
 

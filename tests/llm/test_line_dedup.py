@@ -7,7 +7,7 @@ from linkrank.llm.line_dedup import drop_repeated_lines, keep_bitmaps
 from tests.llm.support import documents, keeps_other_columns, runs_no_python, sorted_rows, sql_rows
 
 LONG = "\n".join("menu" if n in (0, 63, 64, 19_000) else f"line {n}" for n in range(20_000))
-TEXTS = [None, "", "\n \n", "Menu\nown\n\tMENU \r", "menu", LONG, "É\nx\nx\nx\n", "é\n menu", "é\n", "é"]
+TEXTS = [None, "", "\n \n", "Menu\nown\n\tMENU \r", "menu", LONG, "É\nx\nx\nx\n", "é\n\u00a0menu", "é\n", "é"]
 
 
 def brute_force(texts: list, min_documents: int, keep_first: bool) -> list[tuple]:
@@ -18,7 +18,7 @@ def brute_force(texts: list, min_documents: int, keep_first: bool) -> list[tuple
     common = [found for key, found in places.items() if key and len(dict(found)) >= min_documents]
     dropped = {place for found in common for place in found[keep_first:]}
     kept = [[line for at, line in enumerate(lines) if (n, at) not in dropped] for n, lines in enumerate(split)]
-    return [(text and "\n".join(left), len(all_), len(all_) - len(left)) for text, all_, left in zip(texts, split, kept)]
+    return [(text and "\n".join(new), len(old), len(old) - len(new)) for text, old, new in zip(texts, split, kept)]
 
 
 @pytest.mark.parametrize("keep_first", [False, True])

@@ -15,7 +15,7 @@ from linkrank.llm.packing_plan import best_fit, knapsack, plan_packing, solve_re
 from linkrank.llm.tokens import Encoder
 from tests.llm.support import crc_of, documents, ids_of, keeps_other_columns, prose, table_rows, with_clashing_columns
 
-AWKWARD_TEXTS = ["", " \n", "It's 12..\tΣΑΣ İ e ́ a b\x1fc", "x<|endoftext|>y 😀", "a" * 5_000, prose(1, 900)]
+AWKWARD_TEXTS = ["", " \n", "It's 12..\tΣΑΣ İ e \u0301 a\u00a0b\x1fc", "x<|endoftext|>y 😀", "a" * 5_000, prose(1, 900)]
 
 
 def sequence_lengths(pieces: list) -> list[int]:

@@ -41,7 +41,8 @@ def test_odd_rows_have_defined_results(spark):
 
 def test_either_table_may_be_empty_and_a_lone_vector_finds_only_itself(spark):
     one = spark.createDataFrame([(0, [2])], SCHEMA)
-    assert top_k_inner_products(one.limit(0), one, 3).collect() == top_k_inner_products(one, one.limit(0), 3).collect() == []
+    assert top_k_inner_products(one.limit(0), one, 3).collect() == []
+    assert top_k_inner_products(one, one.limit(0), 3).collect() == []
     assert sorted_rows(top_k_inner_products(one, one, 3, skip_own_id=False)) == [(0, 1, 0, 4)]
 
 

@@ -32,7 +32,8 @@ def tangled_texts() -> list:
     draw, passage = random.Random(0), prose(0, 40)
     shared = [f"{prose(n, n % 9)}{passage[n % 7 :]}{prose(-n - 100, 5)}" for n in range(1, 40)]
     narrow = ["".join(draw.choices("ab", k=200)) for _ in range(4)]
-    return [None, "", passage[:60], passage[60:120], *shared, *narrow, "a" * 400, "é" * 150, passage * 2, passage, passage]
+    periodic = ["a" * 400, "é" * 150, passage * 2]
+    return [None, "", passage[:60], passage[60:120], *shared, *narrow, *periodic, passage, passage]
 
 
 @settings(max_examples=200, deadline=None)
