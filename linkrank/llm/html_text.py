@@ -1,14 +1,11 @@
 """The main text of web pages by text-to-tag ratios (Weninger, Hsu and Han, 2010).
 
-The parser's events are cut into lines at the edges of blocks, since a page's own line breaks mean nothing. Each line's
-ratio of text to tags is smoothed with its neighbours', and two-means clustering finds the threshold above which a line
-is content. The content region is the innermost element that holds most of those lines, so its short lines stay too.
-Links count as markup, and so does text in elements that declare themselves to be menus, adverts and the like.
+Each line's ratio of text to tags is smoothed with its neighbours', and two-means clustering finds the threshold from
+which a line is content. The container in which those lines gather is the content region, so that an article keeps its
+short lines too.
 """
 
-import re
 from collections import Counter
-from html.parser import HTMLParser
 from typing import NamedTuple
 
 import numpy as np
@@ -16,60 +13,47 @@ from pyspark.sql import DataFrame
 
 from linkrank.llm.batches import offsets_of, per_row
 from linkrank.llm.frames import text_or_empty
-
-# HTML elements by their part in a page.
-_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_PROSE = frozenset("p h1 h2 h3 h4 h5 h6 pre".split())
-_REGIONS = frozenset("article body center div main section td".split())
-_BLOCKS = (_PROSE | _REGIONS).union(
-    "address aside blockquote br caption dd details dialog dl dt fieldset figcaption figure footer form header hgroup "
-    "hr li menu nav ol summary table th tr ul".split()
-)
-_NOT_CONTENT = frozenset(
-    "aside audio button canvas dialog footer form iframe label menu nav noscript object script select style svg "
-    "template textarea title video".split()
-)
-
-# Words in a class, id or role that name something other than the article, and words that name the article.
-_NOT_CONTENT_NAMES = frozenset(
-    "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies copyright dialog foot footer masthead menu modal nav navbar navigation newsletter notice "
-    "pager pagination popup promo related replies reply share side sidebar signup social sponsor sponsored subscribe "
-    "toolbar widget".split()
-)
-_CONTENT_NAMES = frozenset("article body content entry main post story".split())
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
-_NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_LAYOUT_NAMES = frozenset("has no with".split())
+from linkrank.llm.html_lines import Line, Region, parse_page
 
 _SIGMA = 1.0
 _GAUSSIAN = np.exp(-0.5 * (np.arange(-3, 4) / _SIGMA) ** 2)
-_REGION_SHARE = 0.8
-_FEED_CHARACTERS = 1 << 20
+
+# The share of a container's content that counts for the container around it.
+_PASSED_UP = 0.55
+_LEAST_PLAIN_SHARE = 0.2
+
+
+class _Candidate(NamedTuple):
+    score: float
+    content: int
+    region: Region
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
-    """Add ``text``, the blocks of the article in ``html`` with one line each. It is empty if the html is null or has none.
+    """Add ``text``, the blocks of the article in ``html`` with one line each.
 
-    Every row is handled on its own, so repeated rows and nulls in other columns pass through.
+    It is empty if the html is null or has no article. Every row is handled on its own, so repeated rows and nulls in
+    other columns pass through.
     """
     return pages.withColumn("text", per_row(_main_text_of_bytes, "string")(text_or_empty("html").cast("binary")))
 
 
 def main_text(html: str) -> str:
     """The main text of one page, with character references decoded and white space inside a block made one space."""
-    page = _Page()
-    for start in range(0, len(html), _FEED_CHARACTERS):
-        page.feed(html[start : start + _FEED_CHARACTERS])
-    page.close()
-    if not any(line.text for line in page.lines):
+    lines, regions = parse_page(html)
+    if not lines:
         return ""
-    weights = np.array([line.n_plain for line in page.lines])
-    ratios = np.log1p(weights / np.array([max(line.n_tags, 1) for line in page.lines]))
+    weights = np.array([line.n_plain for line in lines])
+    ratios = np.log1p(weights / np.array([max(line.n_tags, 1) for line in lines]))
     smoothed = np.convolve(np.pad(ratios, len(_GAUSSIAN) // 2, "edge"), _GAUSSIAN / _GAUSSIAN.sum(), "valid")
-    content = weights * (smoothed >= _threshold(smoothed))
-    first, stop, is_article = _content_region(page.regions, content if content.any() else weights)
-    return "\n".join(line.text for line in page.lines[first:stop] if line.is_content(is_article))
+    # Smoothing may lift a short line among long ones, but is not to sink a lone paragraph between menus.
+    is_dense = np.maximum(smoothed, ratios) >= _threshold(smoothed)
+    region = _content_region(regions, weights * is_dense)
+    inside = range(region.first, region.stop)
+    if region.tag != "article":
+        core = [number for number in inside if is_dense[number] or lines[number].is_prose]
+        inside = range(core[0], core[-1] + 1) if core else ()
+    return "\n".join(lines[number].text for number in inside if _is_text(lines[number], region))
 
 
 def _main_text_of_bytes(html: bytes) -> str:
@@ -84,125 +68,38 @@ def _threshold(values: np.ndarray) -> float:
     return ordered[separation.argmax() + 1]
 
 
-def _content_region(regions: list[tuple[int, int, bool]], content: np.ndarray) -> tuple[int, int, bool]:
-    """The innermost article that holds most of the content, or else the innermost such region of several lines."""
-    totals = offsets_of(content)
-    shares = [((totals[stop] - totals[first] + 1) / (totals[-1] + 1), (first, stop, kind)) for first, stop, kind in regions]
-    articles = [region for share, region in shares if region[2] and share > 1 - _REGION_SHARE]
-    if len(articles) == 1:
-        return articles[0]
-    holding = [region for share, region in shares if share >= _REGION_SHARE]
-    return max(holding, key=lambda region: (region[2], region[1] - region[0] > 1))
-
-
-class _Line(NamedTuple):
-    text: str
-    n_plain: int
-    n_tags: int
-    is_prose: bool
-
-    def is_content(self, in_article: bool) -> bool:
-        """A line of the content region is left out if it is nearly all links, unless it is an article's paragraph."""
-        return bool(self.text) and (5 * self.n_plain >= len(self.text) or (self.is_prose and in_article))
-
-
-class _Element(NamedTuple):
-    tag: str
-    first_line: int
-    hidden_by: str | None
-    in_content: bool
-
-
-class _Page(HTMLParser):
-    """Collects ``lines``, and ``regions`` as ``(first line, stop, is an article)`` from the inside out."""
-
-    def __init__(self) -> None:
-        super().__init__()
-        self.lines: list[_Line] = []
-        self.regions: list[tuple[int, int, bool]] = []
-        self._open, self._depths = [_Element("", 0, None, False)], Counter()
-        self._parts, self._n_plain, self._n_tags = [], 0, 0
-        self._is_prose = self._has_hidden_text = False
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _BLOCKS:
-            self._end_line()
-            if tag != "br":
-                self._close("p")
-        if tag == "a" or (tag in ("li", "dd", "dt", "td", "th") and self._open[-1].tag == tag):
-            self._close(tag)
-        self._n_tags += 1
-        if tag not in _VOID:
-            self._open.append(self._element(tag, dict(attrs)))
-            self._depths[tag] += 1
-
-    def handle_endtag(self, tag: str) -> None:
-        if tag in _BLOCKS:
-            self._end_line()
-        self._close(tag)
-
-    def handle_data(self, data: str) -> None:
-        if self._open[-1].hidden_by:
-            self._has_hidden_text |= not data.isspace()
-            return
-        self._parts.append(data)
-        if self._depths["a"]:
-            self._is_prose = any(self._depths[tag] for tag in _PROSE)
-        else:
-            self._n_plain += len(data.strip())
-
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Browsers take ``<![...>`` for a comment, where the base class may raise."""
-        return self.parse_bogus_comment(i, report)
-
-    def close(self) -> None:
-        super().close()
-        self._end_line()
-        while len(self._open) > 1:
-            self._close(self._open[-1].tag)
-        self.regions.append((0, len(self.lines), False))
-
-    def _element(self, tag: str, attrs: dict[str, str | None]) -> _Element:
-        parent = self._open[-1]
-        is_content, is_other = _declared_part(attrs) if attrs and tag not in ("html", "body") else (False, False)
-        if tag == "main" or (tag == "article" and parent.hidden_by == "form"):
-            # Some sites wrap the whole page in a form, or in an element that is named after its sidebar.
-            hidden_by = None
-        elif is_other or tag in _NOT_CONTENT:
-            hidden_by = parent.hidden_by or tag
-        else:
-            # An article's own header holds its headline.
-            is_header = "header" in (tag, *_NAME_WORDS.findall(_names(attrs).lower())) if attrs else tag == "header"
-            hidden_by = parent.hidden_by or (tag if is_header and not parent.in_content else None)
-        return _Element(tag, len(self.lines), hidden_by, parent.in_content or is_content or tag in ("article", "main"))
-
-    def _close(self, tag: str) -> None:
-        """Close the innermost open ``tag``, if there is one, with whatever was left open in it."""
-        wanted = self._depths[tag] - 1
-        while self._depths[tag] > max(wanted, 0):
-            element = self._open.pop()
-            self._depths[element.tag] -= 1
-            if element.tag in _REGIONS and not element.hidden_by:
-                self.regions.append((element.first_line, len(self.lines), element.tag == "article"))
-
-    def _end_line(self) -> None:
-        text = " ".join("".join(self._parts).split())
-        if text or self._has_hidden_text:
-            self.lines.append(_Line(text, self._n_plain, self._n_tags, self._is_prose))
-            self._n_tags = 0
-        self._parts, self._n_plain = [], 0
-        self._is_prose = self._has_hidden_text = False
-
-
-def _names(attrs: dict[str, str | None]) -> str:
-    return " ".join(attrs.get(name) or "" for name in ("class", "id", "role"))
-
-
-def _declared_part(attrs: dict[str, str | None]) -> tuple[bool, bool]:
-    """Whether an element's attributes say that it is the content, and whether that it is something else."""
-    if "hidden" in attrs or _HIDING_STYLE.search(attrs.get("style") or ""):
-        return False, True
-    names = [{word.lower() for word in _NAME_WORDS.findall(name)} for name in _names(attrs).split()]
-    if any(words and words <= _CONTENT_NAMES for words in names):
-        return True, False
-    return False, any(words & _NOT_CONTENT_NAMES and not words & _LAYOUT_NAMES for words in names)
+def _content_region(regions: list[Region], content: np.ndarray) -> Region:
+    """The container with the most content close below it, or the article element around that.
+
+    An article's paragraphs lie side by side, while comments and teasers are wrapped one by one and so count for less.
+    Single lines, and longer siblings of one kind, are the paragraphs and chapters of a whole, and count in full.
+    """
+    totals, unclaimed, candidates = offsets_of(content).tolist(), [], []
+    for region in regions:
+        children = []
+        while unclaimed and unclaimed[-1].region.depth > region.depth and unclaimed[-1].region.first >= region.first:
+            children.append(unclaimed.pop())
+        if held := totals[region.stop] - totals[region.first]:
+            own = held - sum(child.content for child in children)
+            unclaimed.append(_Candidate(own + _passed_up(children), held, region))
+            candidates.append(unclaimed[-1])
+    articles = [candidate for candidate in candidates if candidate.region.tag == "article"]
+    if len(articles) == 1 and 10 * articles[0].content >= totals[-1]:
+        return articles[0].region
+    best = max(candidates, key=lambda candidate: candidate.score).region if candidates else regions[-1]
+    around = [region for region in regions if region.first <= best.first and best.stop <= region.stop]
+    return max(around, key=lambda region: (region.tag == "article", region.stop - region.first > 1))
+
+
+def _passed_up(children: list[_Candidate]) -> float:
+    kinds, total = Counter((child.region.tag, child.region.classes) for child in children), 0.0
+    for score, _, (first, stop, _, tag, classes) in children:
+        is_chapter = stop - first > 2 and kinds[tag, classes] > 1 and (classes or tag == "section")
+        total += score if stop - first == 1 or is_chapter else _PASSED_UP * score
+    return total
+
+
+def _is_text(line: Line, region: Region) -> bool:
+    """A line that is nearly all links is a menu, unless it is a paragraph of an article."""
+    is_menu = line.n_plain < _LEAST_PLAIN_SHARE * len(line.text)
+    return bool(line.text) and (not is_menu or (line.is_prose and region.tag == "article"))

@@ -11,7 +11,10 @@ from tests.llm.support import keeps_other_columns, prose, table_rows, with_clash
 
 # The pages below are made up for these tests.
 BLOCKS = ["A headline", prose(1, 60), "Short.", prose(2, 80), prose(3, 40), "End."]
-ARTICLE = f"<h1>{BLOCKS[0]}</h1>" + "".join(f"\n  <p>{block}</p>" for block in BLOCKS[1:])
+FIRST_HALF = f'<h1 id="social-life">{BLOCKS[0]}</h1>\n  <p>{BLOCKS[1]}</p><p>{BLOCKS[2]}'
+SECOND_HALF = "".join(f"\n  <p>{block}</p>" for block in BLOCKS[3:])
+ARTICLE = FIRST_HALF + SECOND_HALF
+REPLY = f'<div class="k7"><div><a href="/u">reader</a> <i>wrote</i></div><p>{prose(6, 40)}</p></div>'
 MENU = "<ul>" + "".join(f'<li><a href="/{n}">Topic {n}</a>' for n in range(8)) + "</ul>"
 CHATTER = f"<p>{prose(4, 300)}</p>"
 SCRAPS = "< > </ <! <![ <? ]]> <p> </p> <a> <div> </div> <td> <h1> <article> <svg/> &# & ; x 9 '".split()
@@ -24,6 +27,10 @@ LAYOUTS = {
     "unnamed comments": f"<article>{ARTICLE}</article><div><div>{CHATTER}</div></div>",
     "inserts": f'<article>{ARTICLE}<div class="ad">Buy</div>{MENU}<form>Sign up</form><p hidden>x</p></article>',
     "wrapped in a form": f"<form>{MENU}<article>{ARTICLE}</article></form>",
+    "wrapped with a sidebar": f'<div class="content-sidebar"><article>{ARTICLE}</article><div>{CHATTER}</div></div>',
+    "unnamed thread": f"<div><div>{ARTICLE}</div><div><h3>Readers</h3>{REPLY * 5}</div></div>",
+    "chapters": f'<div>{MENU}</div><div><div class="c">{FIRST_HALF}</div><div class="c">{SECOND_HALF}</div></div>',
+    "flat": f"Welcome{MENU}{ARTICLE}{MENU}<small>Imprint</small>",
     "bare": ARTICLE,
 }
 
