@@ -12,7 +12,7 @@ from linkrank.llm.batches import expand
 from linkrank.llm.frames import spare_name, with_fields
 from linkrank.llm.packing_plan import Plan, plan_packing
 from linkrank.llm.tokens import id_column, shared_encoder, texts_to_encode
-from linkrank.plans.lineage import staged
+from linkrank.plans.lineage import stage
 from linkrank.plans.ordering import running_total
 
 _SLOT_COLUMNS = ("length", "first_rank", "end_rank", "each", "first_sequence", "first_offset")
@@ -41,20 +41,23 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
     Only the histogram of lengths leaves the executors. The plan made from it has so many slots for each length, and the
     pieces of that length take them in order. They are numbered across sorted ranges, so any length may be frequent.
+    Only keys are numbered, and the rows follow in one join.
+
     Repeated rows get a slot each. A length that is null, below 1 or above ``capacity`` raises ValueError.
     """
-    spare = spare_name(pieces)
-    with staged(pieces.select("length", "doc_id", "piece", F.struct("*").alias("row"))) as rows:
-        plan = plan_packing(_histogram(rows, capacity))
-        ranked = running_total(rows, ["length"], ["doc_id", "piece"], F.lit(1))
-    slots = F.broadcast(pieces.sparkSession.createDataFrame(_slots(plan)))
+    rows = stage(pieces.select(F.monotonically_increasing_id().alias("row_id"), F.struct("*").alias("row")))
+    keys = rows.select("row_id", "row.length", "row.doc_id", "row.piece")
+    slots = pieces.sparkSession.createDataFrame(_slots(plan_packing(_histogram(keys, capacity))))
     place = "struct(first_sequence + nth div each AS sequence_id, first_offset + nth % each * length AS offset)"
-    placed = (
-        ranked.join(slots, "length")
+    places = (
+        running_total(keys, ["length"], ["doc_id", "piece", "row_id"], F.lit(1))
+        .join(F.broadcast(slots), "length")
         .where("running > first_rank AND running <= end_rank")
         .withColumn("nth", F.expr("running - 1 - first_rank"))
-        .select("row.*", F.expr(place).alias(spare))
+        .selectExpr("row_id", f"{place} AS place")
     )
+    spare = spare_name(pieces)
+    placed = rows.join(places.hint("shuffle_hash"), "row_id").select("row.*", F.col("place").alias(spare))
     return with_fields(placed, F.col(spare)).drop(spare)
 
 
@@ -81,7 +84,10 @@ def _histogram(rows: DataFrame, capacity: int) -> np.ndarray:
 
 
 def _slots(plan: Plan) -> pa.Table:
-    """A row for each length of each configuration: which pieces of that length it takes, and where it puts them."""
+    """A row for each length of each configuration: which pieces of that length it takes, and where it puts them.
+
+    The program tries at most 32 configurations for each length, so the size of this table does not follow the corpus.
+    """
     rows, taken, sequence = [], Counter(), 0
     for configuration, n_sequences in sorted(plan.items()):
         offset = 0

@@ -41,15 +41,14 @@ def tokenizer_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
 
 
-def packing_layout(docs: DataFrame) -> DataFrame:
-    """Where each piece of ``docs`` goes, with a checksum in place of its ids."""
-    pieces = cut_pieces(docs, tokenizer_file(), SEQUENCE_TOKENS, PACKED_END_ID)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+def production_pieces(docs: DataFrame) -> DataFrame:
+    """The pieces of ``docs``, each with a checksum of its ids."""
+    return cut_pieces(docs, tokenizer_file(), SEQUENCE_TOKENS, PACKED_END_ID).withColumn("ids_crc32", F.crc32("ids"))
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack all documents into as few training sequences as possible."""
-    return packing_layout(read_corpus_table(spark, data_dir, "documents"))
+    """Where each piece goes when all documents are packed into as few training sequences as possible."""
+    return pack_pieces(production_pieces(read_corpus_table(spark, data_dir, "documents")).drop("ids"), SEQUENCE_TOKENS)
 
 
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,7 +86,7 @@ def test_sequences_hold_every_token_of_odd_rows(spark):
 
 
 def test_no_documents_give_no_pieces_and_long_pieces_are_refused(spark):
-    assert queries.packing_layout(documents(spark, [])).collect() == []
+    assert pack_pieces(queries.production_pieces(documents(spark, [])), 2048).collect() == []
     with pytest.raises(ValueError, match="between 1 and 8"):
         pack_pieces(spark.sql("SELECT 1 AS doc_id, 0 AS piece, 9 AS length"), 8)
 
