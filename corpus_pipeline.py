@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from linkrank.llm import queries
 from linkrank.llm.decontamination import find_contamination
 from linkrank.llm.line_dedup import drop_repeated_lines
+from linkrank.llm.packing import pack_pieces
 from linkrank.llm.simhash import drop_near_duplicates
 from linkrank.llm.toxicity import score_toxicity
 from linkrank.plans.lineage import StageChain
@@ -48,8 +49,8 @@ def remove_contaminated_documents(spark: SparkSession, docs: DataFrame, sf_dir:
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a training sequence."""
-    return queries.packing_layout(docs)
+    """Give every piece of every document, with its token ids, a place in a training sequence."""
+    return pack_pieces(queries.production_pieces(docs), queries.SEQUENCE_TOKENS)
 
 
 STAGES = [
