@@ -27,17 +27,21 @@ from linkrank.llm.batches import offsets_of, per_row, slices
 from linkrank.llm.frames import text_or_empty, with_finding
 from linkrank.llm.interval_tree import maximal_repeats
 from linkrank.plans.lineage import stage, staged
+from linkrank.plans.partitioning import overridden
 from linkrank.plans.skew import join_skewed, join_small
 
 _BUCKET_SIZE = 2_000
 _SPLIT_FACTOR = 9
 _ROWS_AT_ONCE = 10_000
 _PARTS = (
-    "context_id binary, "
+    "bucket bigint, context bigint, "
     "parts array<struct<before: int, after: int, first_doc_id: bigint, first_position: int, n_occurrences: bigint>>"
 )
 _CUT = "struct<kept: binary, removed: array<struct<start: bigint, end: bigint>>>"
 
+# Each step ends in a written table, so its shuffle files can go at once instead of at some later garbage collection.
+_PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 100, *, bucket_size: int = _BUCKET_SIZE) -> DataFrame:
     """Add ``removed``, the maximal runs ``(start, end)`` of repeated bytes, and ``kept``, the text's other bytes.
@@ -95,34 +99,23 @@ def _repeat_parts(docs: DataFrame, window: int, bucket_size: int) -> Iterator[Da
     """``(doc_id, position, parts)``: for each anchor that lies in repeats, their parts within its context."""
     if window < 1:
         raise ValueError(f"A repeat must have at least one byte, got {window}.")
-    texts = (
-        docs.select(F.col("doc_id").cast("long"), text_or_empty().cast("binary").alias("text"))
-        .where(F.col("doc_id").isNotNull())
-        .repartition("doc_id")
-        .groupBy("doc_id")
-        .agg(F.min("text").alias("text"))
-    )
-    anchored = texts.join(_recurring_anchors(texts, window), "doc_id")
-    contexts = anchored.mapInArrow(_contexts, "doc_id bigint, position int, before int, bytes binary")
-    with ExitStack() as scratch:
-        contexts = _in_small_buckets(contexts, window, bucket_size, scratch)
+    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().cast("binary").alias("text")).dropna()
+    with overridden(docs.sparkSession, _PROMPT_CLEANUP), ExitStack() as scratch:
+        anchors = scratch.enter_context(staged(_recurring_anchors(texts, window)))
+        anchored = texts.join(anchors.hint("merge"), "doc_id").dropDuplicates(["doc_id"])
+        contexts = anchored.mapInArrow(_contexts, "doc_id bigint, position int, before int, bytes binary")
+        contexts = _in_small_buckets(contexts.where(F.length("bytes") >= window), window, bucket_size, scratch)
         suffix_array = (
-            contexts.groupBy("bucket", "before", "bytes")
+            contexts.groupBy("bucket", "context", "before", "bytes")
             .agg(F.count("*").alias("count"), F.min(F.struct("doc_id", "position")).alias("first"))
-            .selectExpr("bucket", "substr(bytes, before + 1) AS suffix", "substr(bytes, 1, before)", "count", "first.*")
-            .toDF("bucket", "suffix", "left", "count", "doc_id", "position")
+            .withColumns({"suffix": F.expr("substr(bytes, before + 1)"), "left": F.expr("substr(bytes, 1, before)")})
+            .select("bucket", "context", "suffix", "left", "count", "first.*")
             .repartition("bucket")
             .sortWithinPartitions("bucket", "suffix")
-            .withColumn("context_id", _context_id(F.length("left"), F.concat("left", "suffix")))
         )
         scan = partial(_scan_buckets, window, to_arrow_type(DataType.fromDDL(_PARTS)))
         parts = scratch.enter_context(staged(suffix_array.mapInArrow(scan, _PARTS)))
-        places = contexts.select("doc_id", "position", _context_id(F.col("before"), F.col("bytes")).alias("context_id"))
-        yield join_skewed(places, parts, "context_id").drop("context_id")
-
-
-def _context_id(before: Column, context: Column) -> Column:
-    return F.unhex(F.md5(F.concat(F.concat_ws(" ", "bucket", before, F.lit("")).cast("binary"), context)))
+        yield join_skewed(contexts.drop("before", "bytes"), parts, ["bucket", "context"])
 
 
 def _recurring_anchors(texts: DataFrame, window: int) -> DataFrame:
@@ -185,7 +178,7 @@ def _in_small_buckets(contexts: DataFrame, window: int, bucket_size: int, scratc
         width *= _SPLIT_FACTOR
     while True:
         contexts = scratch.enter_context(staged(_split(contexts, window, width)))
-        sizes = contexts.groupBy("bucket").agg(F.count_distinct(F.xxhash64("before", "bytes")).alias("size"))
+        sizes = contexts.groupBy("bucket").agg(F.count_distinct("context").alias("size"))
         crowded = scratch.enter_context(staged(sizes.where(F.col("size") > bucket_size).select("bucket")))
         if width == 1 or crowded.isEmpty():
             return reduce(DataFrame.unionByName, settled, contexts)
@@ -194,7 +187,10 @@ def _in_small_buckets(contexts: DataFrame, window: int, bucket_size: int, scratc
 
 
 def _split(contexts: DataFrame, window: int, width: int) -> DataFrame:
-    """Group each context's windows by how far they start before the anchor, in ranges of ``width``."""
+    """Group each context's windows by how far they start before the anchor, in ranges of ``width``.
+
+    The hash ``context`` only has to tell apart the few contexts of one bucket.
+    """
     return (
         contexts.withColumn("after", F.length("bytes") - F.col("before"))
         .withColumn("low", F.expr(f"explode(sequence(int(({window} - after) div {width}) * {width}, before, {width}))"))
@@ -207,6 +203,7 @@ def _split(contexts: DataFrame, window: int, width: int) -> DataFrame:
             "reach AS before",
             f"substr(bytes, before - reach + 1, reach + least(after, {window} - low)) AS bytes",
         )
+        .withColumn("context", F.xxhash64("before", "bytes"))
     )
 
 
@@ -220,14 +217,14 @@ def _scan_buckets(window: int, row_type: pa.DataType, batches: Iterable[pa.Recor
         yield pa.RecordBatch.from_struct_array(pa.array(some, row_type))
 
 
-def _scan_bucket(window: int, bucket: Iterable[tuple]) -> Iterable[tuple[bytes, list[tuple]]]:
-    _, suffixes, lefts, counts, doc_ids, positions, context_ids = zip(*bucket)
+def _scan_bucket(window: int, rows: Iterable[tuple]) -> list[tuple[int, int, list[tuple]]]:
+    buckets, contexts, suffixes, lefts, counts, doc_ids, positions = zip(*rows)
     places, parts = list(zip(doc_ids, positions)), {}
     for members, before, after in maximal_repeats(suffixes, [left[::-1] for left in lefts], counts, window):
         part = (before, after, *min(map(places.__getitem__, members)), sum(map(counts.__getitem__, members)))
         for member in members:
-            parts.setdefault(context_ids[member], []).append(part)
-    return parts.items()
+            parts.setdefault(member, []).append(part)
+    return [(buckets[member], contexts[member], found) for member, found in parts.items()]
 
 
 def _cut(text: bytes, bounds: list[int] | None) -> dict[str, Any]:
