@@ -30,6 +30,7 @@ from linkrank.plans.lineage import stage, staged
 from linkrank.plans.partitioning import overridden
 from linkrank.plans.skew import join_skewed, join_small
 
+SEGMENT_BYTES = 1 << 18
 _BUCKET_SIZE = 2_000
 _SPLIT_FACTOR = 9
 _ROWS_AT_ONCE = 10_000
@@ -69,7 +70,8 @@ def repeat_groups(docs: DataFrame, min_bytes: int = 100, *, bucket_size: int = _
     """
     part_key, group_key = ["first_doc_id", "first_start"], ["first_doc_id", "n_occurrences", "places"]
     earlier = Window.partitionBy(*group_key).orderBy("first_start")
-    starts_group = ~F.lag(F.expr(f"first_start + length - {min_bytes - 1}")).over(earlier).eqNullSafe(F.col("first_start"))
+    next_window = F.expr(f"first_start + length - {min_bytes - 1}")
+    starts_group = ~F.lag(next_window).over(earlier).eqNullSafe(F.col("first_start"))
     with _repeat_parts(docs, min_bytes, bucket_size) as anchored:
         occurrences = stage(
             anchored.select("doc_id", "position", F.inline("parts")).selectExpr(
@@ -99,10 +101,10 @@ def _repeat_parts(docs: DataFrame, window: int, bucket_size: int) -> Iterator[Da
     """``(doc_id, position, parts)``: for each anchor that lies in repeats, their parts within its context."""
     if window < 1:
         raise ValueError(f"A repeat must have at least one byte, got {window}.")
-    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().cast("binary").alias("text")).dropna()
+    texts, key = _segments(docs, window), ["doc_id", "base"]
     with overridden(docs.sparkSession, _PROMPT_CLEANUP), ExitStack() as scratch:
         anchors = scratch.enter_context(staged(_recurring_anchors(texts, window)))
-        anchored = texts.join(anchors.hint("merge"), "doc_id").dropDuplicates(["doc_id"])
+        anchored = texts.join(anchors.hint("merge"), key).dropDuplicates(key)
         contexts = anchored.mapInArrow(_contexts, "doc_id bigint, position int, before int, bytes binary")
         contexts = _in_small_buckets(contexts.where(F.length("bytes") >= window), window, bucket_size, scratch)
         suffix_array = (
@@ -118,8 +120,19 @@ def _repeat_parts(docs: DataFrame, window: int, bucket_size: int) -> Iterator[Da
         yield join_skewed(contexts.drop("before", "bytes"), parts, ["bucket", "context"])
 
 
+def _segments(docs: DataFrame, window: int) -> DataFrame:
+    """``(doc_id, base, text)``. A very long text is cut into overlapping segments, so that each window is in one."""
+    bases = F.sequence(F.lit(0), F.greatest(F.length("text") - window, F.lit(0)), F.lit(SEGMENT_BYTES))
+    return (
+        docs.select(F.col("doc_id").cast("long"), text_or_empty().cast("binary").alias("text"))
+        .where(F.col("doc_id").isNotNull())
+        .withColumn("base", F.explode(bases))
+        .withColumn("text", F.expr(f"substr(text, base + 1, {SEGMENT_BYTES + window - 1})"))
+    )
+
+
 def _recurring_anchors(texts: DataFrame, window: int) -> DataFrame:
-    """``(doc_id, anchors)`` with the anchors whose seed is that of another anchor too."""
+    """``(doc_id, base, anchors)`` with the anchors whose seed is that of another anchor too."""
     schema = "seed bigint, salt bigint, doc_id bigint, position int, before int, size int"
     n_alike = F.count("*").over(Window.partitionBy("seed", "salt"))
     return (
@@ -127,13 +140,13 @@ def _recurring_anchors(texts: DataFrame, window: int) -> DataFrame:
         .withColumn("n_alike", n_alike)
         .where("n_alike > 1 OR salt IS NOT NULL")
         .where("size > 0")
-        .groupBy("doc_id")
+        .groupBy("doc_id", F.expr(f"int((position - before) div {SEGMENT_BYTES}) * {SEGMENT_BYTES} AS base"))
         .agg(F.collect_set(F.struct("position", "before", "size")).alias("anchors"))
     )
 
 
 def _salted_anchors(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A seed that a task has seen recur needs no count. Its anchors get a salt, and one empty row stands in for them."""
+    """A seed that a task has seen recur needs no count. Its anchors get a salt, and an empty row stands in."""
     recurring = np.empty(0, np.int64)
     for batch in (whole[part] for whole in batches for part in slices(whole["text"], 8 << 20)):
         texts = batch["text"].to_pylist()
@@ -146,7 +159,7 @@ def _salted_anchors(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[
             "seed": pa.array(found["seed"]),
             "salt": pa.array(doc_ids, mask=~np.isin(found["seed"], recurring)),
             "doc_id": pa.array(doc_ids),
-            "position": pa.array(found["position"], pa.int32()),
+            "position": pa.array(batch["base"].to_numpy()[found["text"]] + found["position"], pa.int32()),
             "before": pa.array(found["before"], pa.int32()),
             "size": pa.array(found["before"] + found["after"], pa.int32()),
         }
@@ -160,7 +173,8 @@ def _contexts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, owners = batch["text"].to_pylist(), batch["anchors"].value_parent_indices()
         anchors = pa.Table.from_struct_array(batch["anchors"].flatten()).append_column("owner", owners)
         for some in anchors.to_batches(_ROWS_AT_ONCE):
-            starts = some["position"].to_numpy() - some["before"].to_numpy()
+            bases = batch["base"].take(some["owner"]).to_numpy()
+            starts = some["position"].to_numpy() - some["before"].to_numpy() - bases
             spans = zip(some["owner"].to_numpy().tolist(), starts.tolist(), (starts + some["size"].to_numpy()).tolist())
             contexts = pa.array([texts[owner][start:end] for owner, start, end in spans], pa.binary())
             columns = [batch["doc_id"].take(some["owner"]), some["position"], some["before"], contexts]

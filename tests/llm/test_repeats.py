@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from linkrank.llm import queries
+from linkrank.llm import queries, repeats
 from linkrank.llm.anchors import find_anchors
 from linkrank.llm.batches import offsets_of
 from linkrank.llm.repeats import remove_repeats, repeat_groups
@@ -49,8 +49,9 @@ def test_every_window_has_one_anchor_and_equal_windows_have_it_alike(texts, wind
     assert all(len(alike) == 1 for alike in anchors.values())
 
 
-@pytest.mark.parametrize("window, bucket_size", [(100, 2_000), (100, 2), (12, 5)])
-def test_removal_equals_brute_force_however_buckets_are_split(spark, window, bucket_size):
+@pytest.mark.parametrize("window, bucket_size, segment", [(100, 2_000, 1 << 18), (100, 2, 150), (12, 5, 1_000)])
+def test_removal_equals_brute_force_however_the_work_is_split(spark, monkeypatch, window, bucket_size, segment):
+    monkeypatch.setattr(repeats, "SEGMENT_BYTES", segment)
     texts = [*tangled_texts(), prose(77, 12_000) + prose(77, 9_000)]
     rows = remove_repeats(documents(spark, texts), window, bucket_size=bucket_size).orderBy("doc_id").collect()
     assert [(row.kept, list(map(tuple, row.removed))) for row in rows] == brute_force(texts, window)
