@@ -19,7 +19,7 @@ from linkrank.llm.batches import offsets_of, per_row, probe_groups
 from linkrank.llm.frames import text_or_empty
 from linkrank.llm.gray_index import GrayIndex
 from linkrank.plans.lineage import checkpoint, checkpoint_counting, stage, staged
-from linkrank.plans.skew import join_small
+from linkrank.plans.skew import join_skewed
 from linkrank.structure.components import connected_labels
 
 _HASH_SEED = 42
@@ -39,19 +39,18 @@ def near_duplicate_groups(
     fingerprint 0 and so form one group. A row without a ``doc_id`` links like any other, but cannot name a group.
     """
     prints = stage(docs.select("doc_id", fingerprint(text_or_empty(), shingle_words).alias("fingerprint")))
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_rows"))
     n_ranges = _range_count(prints, range_size)
     with staged(_gray_ranges(distinct, n_ranges)) as ranges:
         links, n_links = checkpoint_counting(_links(ranges, n_ranges, max_distance))
         labels = connected_labels(links, n_links, 2 * n_links).toDF("fingerprint", "label")
         linked = checkpoint(labels.join(ranges.select("fingerprint", "first_id"), "fingerprint"))
         names = linked.groupBy("label").agg(F.min("first_id").alias("component_id"))
-        components = stage(
-            ranges.join(join_small(linked.drop("first_id"), names, "label"), "fingerprint", "left").select(
-                "fingerprint", F.coalesce("component_id", "first_id").alias("component_id")
-            )
-        )
-    return join_small(prints, components, "fingerprint").select("doc_id", "fingerprint", "component_id")
+        named = ranges.join(join_skewed(linked.drop("first_id"), names, "label"), "fingerprint", "left")
+        shared = named.where("n_rows > 1 OR component_id IS NOT NULL")
+        components = stage(shared.selectExpr("fingerprint", "coalesce(component_id, first_id) AS component_id"))
+    grouped = join_skewed(prints, components, "fingerprint", "left")
+    return grouped.selectExpr("doc_id", "fingerprint", "coalesce(component_id, doc_id) AS component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
