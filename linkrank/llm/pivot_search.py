@@ -19,7 +19,6 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from linkrank.llm.batches import expand, per_batch, probe_groups
 from linkrank.plans.lineage import stage, staged
-from linkrank.plans.ordering import short_list
 
 _MAX_PIVOTS, _SAMPLE_PER_PIVOT, _PIVOT_ITERATIONS = 256, 32, 5
 _ANNULUS_SIZE = 256
@@ -128,7 +127,9 @@ def _usable(vectors: DataFrame) -> DataFrame:
 def _fit_pivots(vectors: DataFrame, n_vectors: int, width: int, radius: float) -> PivotSpace:
     """A few iterations of k-means on a sample."""
     n_pivots = min(math.isqrt(n_vectors) // 4 + 1, _MAX_PIVOTS)
-    sample = short_list(vectors, [F.xxhash64("vec_id")], n_pivots * _SAMPLE_PER_PIVOT).toArrow()["vector"]
+    n_sampled, draw = n_pivots * _SAMPLE_PER_PIVOT, F.xxhash64("vec_id")
+    thinned = vectors.where(draw % max(n_vectors // (2 * n_sampled), 1) == 0)
+    sample = thinned.orderBy(draw).limit(n_sampled).toArrow()["vector"]
     space = PivotSpace(radius, np.zeros((n_pivots, width + 1)))
     points = space.lift(space.matrix(sample.combine_chunks()))
     space.pivots[: len(points)] = points[:n_pivots]
