@@ -41,7 +41,11 @@ _PARTS = (
 _CUT = "struct<kept: binary, removed: array<struct<start: bigint, end: bigint>>>"
 
 # Each step ends in a written table, so its shuffle files can go at once instead of at some later garbage collection.
-_PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Contexts overlap, and are worth the stronger compression.
+_LEAN_ON_DISK = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 100, *, bucket_size: int = _BUCKET_SIZE) -> DataFrame:
@@ -102,16 +106,17 @@ def _repeat_parts(docs: DataFrame, window: int, bucket_size: int) -> Iterator[Da
     if window < 1:
         raise ValueError(f"A repeat must have at least one byte, got {window}.")
     texts, key = _segments(docs, window), ["doc_id", "base"]
-    with overridden(docs.sparkSession, _PROMPT_CLEANUP), ExitStack() as scratch:
+    with overridden(docs.sparkSession, _LEAN_ON_DISK), ExitStack() as scratch:
         anchors = scratch.enter_context(staged(_recurring_anchors(texts, window)))
         anchored = texts.join(anchors.hint("merge"), key).dropDuplicates(key)
         contexts = anchored.mapInArrow(_contexts, "doc_id bigint, position int, before int, bytes binary")
         contexts = _in_small_buckets(contexts.where(F.length("bytes") >= window), window, bucket_size, scratch)
+        copies = contexts.groupBy("bucket", "context", "before", "bytes")
+        folded = copies.agg(F.count("*").alias("count"), F.min(F.struct("doc_id", "position")).alias("first"))
+        halves = "substr(bytes, before + 1) AS suffix", "substr(bytes, 1, before) AS left"
         suffix_array = (
-            contexts.groupBy("bucket", "context", "before", "bytes")
-            .agg(F.count("*").alias("count"), F.min(F.struct("doc_id", "position")).alias("first"))
-            .withColumns({"suffix": F.expr("substr(bytes, before + 1)"), "left": F.expr("substr(bytes, 1, before)")})
-            .select("bucket", "context", "suffix", "left", "count", "first.*")
+            scratch.enter_context(staged(folded))
+            .selectExpr("bucket", "context", *halves, "count", "first.*")
             .repartition("bucket")
             .sortWithinPartitions("bucket", "suffix")
         )
