@@ -25,6 +25,11 @@ from linkrank.plans.ordering import short_list
 
 _SENTENCE_WORDS = 32
 _STEM_LENGTHS = (5, 7)
+
+# A longer run without white space is read as several tokens, which bounds the kernel's memory.
+_TOKEN_CHARACTERS = 256
+_OVERLONG = rf"([^[:space:]]{{{_TOKEN_CHARACTERS}}})([^[:space:]])"
+
 _EXAMPLE_CHARACTERS = 4_096
 _TEXT_BYTES_AT_ONCE = 4 << 20
 _SENTENCES_NAMED = 5
@@ -137,7 +142,10 @@ class _Judge:
 
 def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """What stands between white space, and the bounds of each text's tokens. Equal tokens in a row count once."""
-    split = pc.ascii_split_whitespace(pc.replace_substring(pc.ascii_lower(texts.cast(pa.string())), "\n", ".\n"))
+    texts = pc.replace_substring(pc.ascii_lower(texts.cast(pa.string())), "\n", ".\n")
+    split = pc.ascii_split_whitespace(texts)
+    if pc.max(pc.binary_length(split.values)).as_py() > _TOKEN_CHARACTERS:
+        split = pc.ascii_split_whitespace(pc.replace_substring_regex(texts, _OVERLONG, r"\1 \2"))
     tokens, text_bounds = _join_spaced_letters(split.values, split.offsets.to_numpy())
     is_new = np.concatenate([[True], pc.not_equal(tokens[1:], tokens[:-1]), [True]])
     is_new[text_bounds] = True
@@ -150,7 +158,7 @@ def _join_spaced_letters(tokens: pa.Array, text_bounds: np.ndarray) -> tuple[pa.
     follows_single = np.append(False, is_single[1:] & is_single[:-1])
     follows_single[text_bounds[:-1]] = False
     continues_run = follows_single & (np.roll(follows_single, 1) | np.roll(follows_single, -1))
-    kept = np.flatnonzero(np.append(~continues_run, True))
+    kept = _cut_every(np.flatnonzero(np.append(~continues_run, True)), _TOKEN_CHARACTERS)
     byte_offsets = np.frombuffer(tokens.buffers()[1], np.int32, len(tokens) + 1)[kept]
     joined = pa.StringArray.from_buffers(len(kept) - 1, pa.py_buffer(byte_offsets), tokens.buffers()[2])
     return joined, np.searchsorted(kept, text_bounds)
@@ -159,9 +167,13 @@ def _join_spaced_letters(tokens: pa.Array, text_bounds: np.ndarray) -> tuple[pa.
 def _sentence_bounds(tokens: pa.Array, text_bounds: np.ndarray) -> np.ndarray:
     """Sentences end at a stop, at the end of a line or text, or after ``_SENTENCE_WORDS`` tokens."""
     has_stop = pc.binary_length(pc.ascii_rtrim(tokens, ".!?")).to_numpy() < pc.binary_length(tokens).to_numpy()
-    bounds = np.union1d(text_bounds, np.flatnonzero(has_stop) + 1)
-    sentence, part = expand(-(-np.diff(bounds) // _SENTENCE_WORDS))
-    return np.append(bounds[sentence] + part * _SENTENCE_WORDS, len(tokens))
+    return _cut_every(np.union1d(text_bounds, np.flatnonzero(has_stop) + 1), _SENTENCE_WORDS)
+
+
+def _cut_every(bounds: np.ndarray, step: int) -> np.ndarray:
+    """Add bounds until none is more than ``step`` from the next."""
+    run, part = expand(-(-np.diff(bounds) // step))
+    return np.append(bounds[run] + part * step, bounds[-1])
 
 
 def _letters(tokens: pa.Array) -> pa.Array:
@@ -169,7 +181,8 @@ def _letters(tokens: pa.Array) -> pa.Array:
 
 
 def _sample(docs: DataFrame, labels: DataFrame, documents_per_class: int) -> DataFrame:
-    known = labels.where(F.col("toxic").isin(0, 1)).join(docs.select("doc_id"), "doc_id", "left_semi")
+    usable = labels.selectExpr("doc_id", "int(toxic)").where("toxic IN (0, 1)")
+    known = usable.join(docs.select("doc_id"), "doc_id", "left_semi")
     verdicts = known.groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic"))
     toxic, clean = (
         short_list(verdicts.where(F.col("toxic") == wanted), [F.xxhash64("doc_id")], documents_per_class)

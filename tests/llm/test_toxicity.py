@@ -46,7 +46,7 @@ def test_disguised_insults_are_caught_anywhere_in_a_text(spark, model):
 
 
 def test_clean_and_odd_rows_score_low(spark, model):
-    texts = [None, "", " \n", "12 ... $^", "😀", "z" * 100_000, prose(6, 50_000), "bake", "bake"]
+    texts = [None, "", " \n", "12 ... $^", "😀", "z" * 3_000_000, prose(6, 50_000), "bake", "bake"]
     rows = score_toxicity(documents(spark, texts, [None, *range(7), 6]), model).collect()
     assert len(rows) == 9 and all(0 <= row.score < 0.5 for row in rows) and keeps_other_columns(rows)
     assert score_toxicity(documents(spark, []), model).collect() == []
