@@ -53,9 +53,11 @@ class HotKeys:
         return cls._among(rows.groupBy(F.xxhash64(*on).alias("key")).count(), on, shard_rows)
 
     @classmethod
-    def from_counts(cls, counted: DataFrame, on: str, count: str, *, at_most: int) -> "HotKeys":
+    def from_counts(
+        cls, counted: DataFrame, on: str, count: str, *, at_most: int, shard_rows: int | None = None
+    ) -> "HotKeys":
         """As ``find``, from a table that already has each key once, with its number of rows in ``count``."""
-        shard_rows = hot_row_count(counted.sparkSession)
+        shard_rows = shard_rows or hot_row_count(counted.sparkSession)
         if at_most <= shard_rows:
             return cls((on,))
         return cls._among(counted.select(F.xxhash64(on), count).toDF("key", "count"), (on,), shard_rows)

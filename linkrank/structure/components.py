@@ -1,5 +1,6 @@
 """Weakly and strongly connected components, in far fewer passes than the longest path has links."""
 
+from dataclasses import replace
 from functools import reduce
 from itertools import count
 
@@ -10,10 +11,11 @@ from linkrank.graph import Edges, Graph, open_link_graph
 from linkrank.operators.links import count_ends
 from linkrank.plans.lineage import checkpoint_counting, checkpoint_with, measured_checkpoint
 from linkrank.plans.partitioning import co_partitioned
-from linkrank.plans.skew import join_skewed
+from linkrank.plans.skew import HotKeys, hot_row_count, join_skewed
 from linkrank.structure.groups import all_members, flatten_levels, label_ends, name_groups
 
 _LEVELS_PER_ORDER = 4
+_MIN_SHARD_EDGES = 64
 _SMALLEST_ID = -(1 << 63)
 
 
@@ -55,19 +57,30 @@ def connected_labels(edges: DataFrame, n_edges: int, n_vertices: int) -> DataFra
             merges = measured_checkpoint(
                 edges.selectExpr("explode(array(src, dst)) AS id", first)
                 .groupBy("id")
-                .agg(F.expr(f"min_by(first, xxhash64({order}, first)) AS label"))
+                .agg(F.expr(f"min_by(first, xxhash64({order}, first)) AS label"), F.count("*").alias("degree"))
             )
             edges, n_edges = checkpoint_counting(
-                label_ends(edges, merges, min(n_edges, n_vertices))
+                _merged_ends(edges, merges, n_edges)
                 .where("src_label != dst_label")
                 .selectExpr("least(src_label, dst_label) AS src", "greatest(src_label, dst_label) AS dst")
                 .distinct()
             )
-        levels.append(merges)
+        levels.append(merges.drop("degree"))
         if n_edges == 0:
             return flatten_levels(levels, n_vertices)
 
 
+def _merged_ends(edges: DataFrame, merges: DataFrame, n_edges: int) -> DataFrame:
+    """As ``label_ends``, with known degrees. Contraction breeds hubs, so any that outweighs a partition is split."""
+    spark = edges.sparkSession
+    per_partition = max(n_edges // int(spark.conf.get("spark.sql.shuffle.partitions")), _MIN_SHARD_EDGES)
+    shard_rows = min(per_partition, hot_row_count(spark))
+    hubs = HotKeys.from_counts(merges, "id", "degree", at_most=n_edges, shard_rows=shard_rows)
+    for end in ("src", "dst"):
+        edges = replace(hubs, on=(end,)).join(edges, merges.selectExpr(f"id AS {end}", f"label AS {end}_label"))
+    return edges
+
+
 def strong_labels(graph: Graph) -> DataFrame:
     """Label pages by strong component. Most pages that lie on no circle get no label.
 
