@@ -12,9 +12,9 @@ from typing import NamedTuple
 # HTML elements by their part in a page.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_PROSE = _HEADINGS | {"p", "pre", "blockquote"}
+PARAGRAPHS = _HEADINGS | {"p", "pre", "blockquote"}
 _REGIONS = frozenset("article body center div main section td".split())
-_BLOCKS = (_PROSE | _REGIONS).union(
+_BLOCKS = (PARAGRAPHS | _REGIONS).union(
     "address aside br caption dd details dialog dl dt fieldset figcaption figure footer form header hgroup hr li menu "
     "nav ol summary table th tr ul".split()
 )
@@ -38,12 +38,12 @@ _FEED_CHARACTERS = 1 << 20
 
 
 class Line(NamedTuple):
-    """``n_plain`` counts the characters outside links, and ``is_prose`` marks a paragraph, heading or quotation."""
+    """``n_plain`` counts the characters outside links, and ``block`` is the tag of the innermost block."""
 
     text: str
     n_plain: int
     n_tags: int
-    is_prose: bool
+    block: str
 
 
 class Region(NamedTuple):
@@ -55,9 +55,14 @@ class Region(NamedTuple):
     tag: str
     classes: str
 
+    @property
+    def n_lines(self) -> int:
+        return self.stop - self.first
+
 
 class _Element(NamedTuple):
     tag: str
+    block: str
     classes: str
     first_line: int
     depth: int
@@ -79,8 +84,8 @@ class _Page(HTMLParser):
         super().__init__()
         self.lines: list[Line] = []
         self.regions: list[Region] = []
-        self._open, self._n_open = [_Element("", "", 0, 0, None, False)], Counter()
-        self._parts, self._n_plain, self._n_tags, self._n_prose = [], 0, 0, 0
+        self._open, self._n_open = [_Element("", "", "", 0, 0, None, False)], Counter()
+        self._parts, self._n_plain, self._n_tags = [], 0, 0
         self._has_hidden_text = self._has_article = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -94,7 +99,6 @@ class _Page(HTMLParser):
         if tag not in _VOID:
             self._open.append(self._element(tag, dict(attrs)))
             self._n_open[tag] += 1
-            self._n_prose += tag in _PROSE
             self._has_article |= tag in ("article", "h1") and not self._open[-1].hidden_by
 
     def handle_endtag(self, tag: str) -> None:
@@ -133,8 +137,8 @@ class _Page(HTMLParser):
             is_other = part == "other" or tag in _NOT_CONTENT or ("header" in (tag, part) and not parent.in_content)
             hidden_by = parent.hidden_by or (tag if is_other else None)
         in_content = parent.in_content or part == "content" or tag in ("article", "main")
-        depth = parent.depth + (tag in _REGIONS)
-        return _Element(tag, attrs.get("class") or "", len(self.lines), depth, hidden_by, in_content)
+        block, depth = tag if tag in _BLOCKS else parent.block, parent.depth + (tag in _REGIONS)
+        return _Element(tag, block, attrs.get("class") or "", len(self.lines), depth, hidden_by, in_content)
 
     def _close(self, tag: str) -> None:
         """Close the innermost open ``tag``, if there is one, with whatever was left open in it."""
@@ -142,16 +146,15 @@ class _Page(HTMLParser):
         while self._n_open[tag] > n_left:
             if self._parts and self._open[-1].tag in _BLOCKS:
                 self._end_line()
-            closed, classes, first_line, depth, hidden_by, _ = self._open.pop()
+            closed, _, classes, first_line, depth, hidden_by, _ = self._open.pop()
             self._n_open[closed] -= 1
-            self._n_prose -= closed in _PROSE
             if closed in _REGIONS and not hidden_by:
                 self.regions.append(Region(first_line, len(self.lines), depth, closed, classes))
 
     def _end_line(self) -> None:
         text = " ".join("".join(self._parts).split())
         if text or self._has_hidden_text:
-            self.lines.append(Line(text, self._n_plain, self._n_tags, self._n_prose > 0))
+            self.lines.append(Line(text, self._n_plain, self._n_tags, self._open[-1].block))
             self._n_tags = 0
         self._parts, self._n_plain, self._has_hidden_text = [], 0, False
 

@@ -5,7 +5,6 @@ which a line is content. The container in which those lines gather is the conten
 short lines too.
 """
 
-from collections import Counter
 from typing import NamedTuple
 
 import numpy as np
@@ -13,14 +12,17 @@ from pyspark.sql import DataFrame
 
 from linkrank.llm.batches import offsets_of, per_row
 from linkrank.llm.frames import text_or_empty
-from linkrank.llm.html_lines import Line, Region, parse_page
+from linkrank.llm.html_lines import PARAGRAPHS, Line, Region, parse_page
 
 _SIGMA = 1.0
 _GAUSSIAN = np.exp(-0.5 * (np.arange(-3, 4) / _SIGMA) ** 2)
 
 # The share of a container's content that counts for the container around it.
 _PASSED_UP = 0.55
-_LEAST_PLAIN_SHARE = 0.2
+_HEADLINE_BONUS = 4.0
+
+# Blocks that say nothing about their text.
+_BARE = frozenset(["", "body", "center", "div", "main", "section"])
 
 
 class _Candidate(NamedTuple):
@@ -48,12 +50,11 @@ def main_text(html: str) -> str:
     smoothed = np.convolve(np.pad(ratios, len(_GAUSSIAN) // 2, "edge"), _GAUSSIAN / _GAUSSIAN.sum(), "valid")
     # Smoothing may lift a short line among long ones, but is not to sink a lone paragraph between menus.
     is_dense = np.maximum(smoothed, ratios) >= _threshold(smoothed)
-    region = _content_region(regions, weights * is_dense)
-    inside = range(region.first, region.stop)
-    if region.tag != "article":
-        core = [number for number in inside if is_dense[number] or lines[number].is_prose]
-        inside = range(core[0], core[-1] + 1) if core else ()
-    return "\n".join(lines[number].text for number in inside if _is_text(lines[number], region))
+    is_headline = [_is_headline(line) for line in lines]
+    region = _content_region(regions, weights * (is_dense | is_headline), is_headline)
+    inside = slice(region.first, region.stop)
+    chosen = lines[inside] if region.tag == "article" else _trimmed(lines[inside], is_dense[inside])
+    return "\n".join(line.text for line in chosen if line.text and not _is_menu(line))
 
 
 def _main_text_of_bytes(html: bytes) -> str:
@@ -68,38 +69,84 @@ def _threshold(values: np.ndarray) -> float:
     return ordered[separation.argmax() + 1]
 
 
-def _content_region(regions: list[Region], content: np.ndarray) -> Region:
+def _content_region(regions: list[Region], content: np.ndarray, is_headline: list[bool]) -> Region:
     """The container with the most content close below it, or the article element around that.
 
     An article's paragraphs lie side by side, while comments and teasers are wrapped one by one and so count for less.
-    Single lines, and longer siblings of one kind, are the paragraphs and chapters of a whole, and count in full.
+    The innermost container with the page's headline is preferred.
     """
-    totals, unclaimed, candidates = offsets_of(content).tolist(), [], []
+    totals, headlines = offsets_of(content).tolist(), offsets_of(is_headline).tolist()
+    if not (candidates := _candidates(regions, totals)):
+        return regions[-1]
+    headed = [one for one in candidates if headlines[one.region.stop] > headlines[one.region.first]]
+    articles = [one for one in candidates if one.region.tag == "article"]
+    if len(articles) == 1 and (articles[0] in headed or 10 * articles[0].content >= totals[-1]):
+        return articles[0].region
+    favourites = [one._replace(score=one.score * _HEADLINE_BONUS) for one in headed if one.region.n_lines > 1][:1]
+    best = _with_sequels(max(candidates + favourites), candidates, totals)
+    around = [best, *(region for region in regions if region.first <= best.first and best.stop <= region.stop)]
+    return max(around, key=lambda region: (region.tag == "article", region.n_lines > 1))
+
+
+def _candidates(regions: list[Region], totals: list[int]) -> list[_Candidate]:
+    """Score the regions that hold content, from the inside out. ``totals`` is the content before each line."""
+    unclaimed, candidates = [], []
     for region in regions:
-        children = []
+        last_first = []
         while unclaimed and unclaimed[-1].region.depth > region.depth and unclaimed[-1].region.first >= region.first:
-            children.append(unclaimed.pop())
+            last_first.append(unclaimed.pop())
         if held := totals[region.stop] - totals[region.first]:
-            own = held - sum(child.content for child in children)
-            unclaimed.append(_Candidate(own + _passed_up(children), held, region))
+            own, inherited = held - sum(child.content for child in last_first), _passed_up(last_first)
+            # Where the text lies in the region itself, the boxes after its end are not part of it.
+            end = totals[region.stop]
+            for child in last_first if own > inherited and region.tag != "article" else ():
+                if child.region.tag == "div" and totals[child.region.first] + child.content == end:
+                    region, end = region._replace(stop=child.region.first), end - child.content
+            unclaimed.append(_Candidate(own + inherited, held, region))
             candidates.append(unclaimed[-1])
-    articles = [candidate for candidate in candidates if candidate.region.tag == "article"]
-    if len(articles) == 1 and 10 * articles[0].content >= totals[-1]:
-        return articles[0].region
-    best = max(candidates, key=lambda candidate: candidate.score).region if candidates else regions[-1]
-    around = [region for region in regions if region.first <= best.first and best.stop <= region.stop]
-    return max(around, key=lambda region: (region.tag == "article", region.stop - region.first > 1))
+    return candidates
 
 
 def _passed_up(children: list[_Candidate]) -> float:
-    kinds, total = Counter((child.region.tag, child.region.classes) for child in children), 0.0
-    for score, _, (first, stop, _, tag, classes) in children:
-        is_chapter = stop - first > 2 and kinds[tag, classes] > 1 and (classes or tag == "section")
-        total += score if stop - first == 1 or is_chapter else _PASSED_UP * score
-    return total
+    """Siblings that are all single lines, or all chapters, are parts of a whole and count in full."""
+    regions = [child.region for child in children]
+    are_lines = all(region.n_lines == 1 for region in regions)
+    are_chapters = len(regions) > 1 and all(_are_chapters(regions[0], region) for region in regions)
+    return sum(child.score for child in children) * (1.0 if are_lines or are_chapters else _PASSED_UP)
+
+
+def _with_sequels(best: _Candidate, candidates: list[_Candidate], totals: list[int]) -> Region:
+    """Extend a region over the siblings that go on with its text: further chapters, or the body after a lead."""
+    region = best.region
+    for score, content, other in candidates:
+        is_next = other.depth == region.depth and other.first >= region.stop
+        is_body = score >= content > best.content
+        if is_next and totals[other.first] == totals[region.stop] and (is_body or _are_chapters(region, other)):
+            region = region._replace(stop=other.stop)
+    return region
+
+
+def _are_chapters(one: Region, other: Region) -> bool:
+    is_named_alike = one.classes == other.classes != "" and min(one.n_lines, other.n_lines) > 2
+    return one.tag == other.tag and (one.tag == "section" or is_named_alike)
+
+
+def _trimmed(lines: list[Line], is_dense: np.ndarray) -> list[Line]:
+    """Cut off what surrounds the text: sparse lines, bare ones around paragraphs, and all above the headline."""
+    totals = offsets_of([line.n_plain for line in lines])
+    mostly_bare = 2 * sum(line.n_plain for line in lines if line.block in _BARE) > totals[-1]
+    core = [
+        number
+        for number, line in enumerate(lines)
+        if line.n_plain and (line.block not in _BARE or (mostly_bare and is_dense[number]))
+    ]
+    headlines = [number for number in core if _is_headline(lines[number]) and 2 * totals[number] < totals[-1]]
+    return lines[(headlines or core)[0] : core[-1] + 1] if core else []
+
+
+def _is_headline(line: Line) -> bool:
+    return line.block == "h1" and line.n_plain > 0
 
 
-def _is_text(line: Line, region: Region) -> bool:
-    """A line that is nearly all links is a menu, unless it is a paragraph of an article."""
-    is_menu = line.n_plain < _LEAST_PLAIN_SHARE * len(line.text)
-    return bool(line.text) and (not is_menu or (line.is_prose and region.tag == "article"))
+def _is_menu(line: Line) -> bool:
+    return line.block not in PARAGRAPHS and 3 * line.n_plain < len(line.text)

@@ -31,6 +31,11 @@ LAYOUTS = {
     "unnamed thread": f"<div><div>{ARTICLE}</div><div><h3>Readers</h3>{REPLY * 5}</div></div>",
     "chapters": f'<div>{MENU}</div><div><div class="c">{FIRST_HALF}</div><div class="c">{SECOND_HALF}</div></div>',
     "flat": f"Welcome{MENU}{ARTICLE}{MENU}<small>Imprint</small>",
+    "unnamed notices": f"<div>{prose(7, 40)}</div><div>{ARTICLE}</div><div>{prose(8, 50)}</div>",
+    "flat with notices": f"<p>{prose(7, 30)}</p>{ARTICLE}<div>{prose(8, 30)}</div>",
+    "only divisions": f"<div>{MENU}</div><div>{''.join(f'<div>{block}</div>' for block in BLOCKS)}</div>",
+    "lead and body": f"<div><div>{FIRST_HALF}</div><div>{SECOND_HALF}</div><div>{REPLY * 3}</div></div>",
+    "flat with a thread": f"{MENU}{ARTICLE}<div>{REPLY * 2}</div><div><p>{prose(9, 20)}</p></div>",
     "bare": ARTICLE,
 }
 
