@@ -7,7 +7,7 @@ bounded size. Only the hubs' few rows of state travel to those.
 """
 
 from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -76,7 +76,7 @@ class Edges:
 
     @contextmanager
     def cached(self) -> Iterator["Edges"]:
-        with cached(self.table):
+        with cached(self.table), cached(self.hub_table) if self.hubs else nullcontext():
             yield self
 
     def _send(self, attached: DataFrame, state: DataFrame) -> DataFrame:
@@ -196,7 +196,8 @@ def open_graph(links: DataFrame, with_pages: DataFrame | None = None) -> Iterato
         weight = F.expr("sum(weight) AS weight" if "weight" in links.columns else "count(*) AS weight")
         edges = ids.encode(links.where("dst IS NOT NULL"), "src", "dst").groupBy("src", "dst").agg(weight)
         packed = Edges.pack(edges, hubs)
-        with cached(checkpoint(_attach(ids.table.drop("n_rows_out"), packed))) as table:
+        table = checkpoint(_attach(ids.table.drop("n_rows_out"), packed))
+        with replace(packed, table=table).cached():
             yield Graph(table, hubs, packed.hub_table, **size)
 
 

@@ -5,10 +5,22 @@ import pytest
 from linkrank.jobs.loading import DumpStore
 from linkrank.jobs.maintenance import RANK_TABLE, TripleStore, merge_dump, refresh_ranks
 from linkrank.jobs.resumable import ForeignStateError, resumable_pagerank
+from linkrank.queries.dumps import load_triple_store
 from linkrank.sources.tables import SCHEMAS
 from linkrank.sources.versions import SnapshotTable
 from tests.brute_force import PlainGraph, random_triples
-from tests.support import LINK, Stop, assert_rows, change, frame, graph_of, link_rows, rows_of, stop_before_commit
+from tests.support import (
+    LINK,
+    Stop,
+    assert_rows,
+    change,
+    frame,
+    graph_of,
+    link_rows,
+    rows_of,
+    stop_before_commit,
+    write_tables,
+)
 
 
 def test_a_stopped_ranking_goes_on_from_the_last_whole_iteration(spark, tmp_path, salted):
@@ -64,6 +76,12 @@ def test_files_of_one_name_in_two_folders_and_empty_files_are_all_accounted_for(
     assert_rows(store.ledger(), [("links [é].nt", 2, 2, 2, 0, 0), ("march.nt", *empty), ("april.nt", *empty)])
 
 
+def test_loading_the_stored_dump_twice_changes_no_count(spark, tmp_path):
+    data_dir = write_tables(spark, tmp_path / "tables", {"nt_lines": [("a.nt", 1, "<a> <p> <b> .")]})
+    for _ in range(2):
+        assert_rows(load_triple_store(spark, data_dir, f"{tmp_path}/store"), [("a.nt", 1, 1, 0, 0, 0)])
+
+
 def test_a_loaded_file_is_not_opened_again(spark, tmp_path):
     packed = tmp_path / "a.nt.gz"
     packed.write_bytes(gzip.compress(b"<a> <link> <b> .\n"))

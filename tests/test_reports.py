@@ -10,7 +10,7 @@ from linkrank.operators.ranks import XSD_DOUBLE, leading_pages, rank_triples
 from linkrank.plans.partitioning import overridden
 from linkrank.queries.rankings import configured_rank_runs
 from linkrank.ranking.iteration import NotSettledError
-from linkrank.ranking.reports import serve_rank_requests
+from linkrank.ranking.reports import fixed_methods, rank_report, serve_rank_requests
 from linkrank.sources.ntriples import read_ntriples
 from linkrank.sources.versions import VersionedFolder
 from tests.brute_force import PlainGraph, best_first, random_triples
@@ -55,6 +55,11 @@ def test_other_layouts_of_rank_triples(spark):
         rank_triples(ranks, rank_as="literal", rank_first=True)
 
 
+def test_a_report_from_a_table_of_triples(spark):
+    report = rank_report(graph_of(spark, [(1, 2), (2, 2)]), LINK, fixed_methods(1), limit=1)
+    assert_rows(report.select("method", "s", "rank"), [("classic", "<2>", 1.85), ("normalized", "<2>", 1.85)])
+
+
 def test_requests_are_served_or_rejected_one_by_one(spark):
     triples = random_triples(15, 25)
     served = [
