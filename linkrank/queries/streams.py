@@ -14,6 +14,7 @@ from linkrank.streaming.sources import replay_changes, replay_lines
 from linkrank.streaming.tables import LinkDegrees, RankRefresh, TripleLoader
 
 BATCHES = 3
+MIN_BUCKETS, TRIPLES_PER_BUCKET = 8, 8_000_000
 LATE_SECONDS = 3_600
 BURST_GAP_SECONDS = 600
 BURST_MIN_ADDS = 10
@@ -42,8 +43,10 @@ STREAM_NTRIPLES_LOAD_SQL = f"WITH {sql.DUMP} SELECT s, p, o, count(*) AS n_seen
 
 def stream_link_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every linked page's degrees, kept current through the change feed."""
-    job = LinkDegrees(spark, new_folder(spark, "degrees"), LINKS_TO)
-    job.initialize(read_table(spark, data_dir, "triples"))
+    triples = read_table(spark, data_dir, "triples")
+    n_buckets = max(MIN_BUCKETS, triples.count() // TRIPLES_PER_BUCKET)
+    job = LinkDegrees(spark, new_folder(spark, "degrees"), LINKS_TO, n_buckets)
+    job.initialize(triples)
     job.catch_up(_replayed_feed(spark, data_dir))
     return job.degrees()
 

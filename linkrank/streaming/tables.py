@@ -49,13 +49,14 @@ class LinkDegrees(StreamJob):
     """Every page's ``in_degree`` and ``out_degree`` under a change feed.
 
     A batch moves only the degrees at the ends of links that it really makes or breaks, and reads only the buckets of
-    the stored links that it touches.
+    the stored links that it touches. There are ``n_buckets`` of those, by default one for each shuffle partition.
     """
 
-    def __init__(self, spark: SparkSession, root: str, predicate: str):
+    def __init__(self, spark: SparkSession, root: str, predicate: str, n_buckets: int | None = None):
         super().__init__(root)
         self._predicate = predicate
-        self._links = TripleStore(spark, f"{root}/links", int(spark.conf.get("spark.sql.shuffle.partitions")))
+        n_buckets = n_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self._links = TripleStore(spark, f"{root}/links", n_buckets)
         schema = "node string, in_degree bigint, out_degree bigint"
         self._degrees = UpsertTable(spark, f"{root}/degrees", schema, ["node"], _sum_degrees)
 
