@@ -1,4 +1,4 @@
-"""Adding results to a caller's table without touching its other columns."""
+"""Telling the rows of a caller's table apart, and adding results to it without touching its other columns."""
 
 from collections.abc import Callable
 from itertools import count
@@ -6,11 +6,24 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Merged corpora may use one id for different texts, so only these two together name a text.
+TEXT_KEY = ["doc_id", "text_hash"]
+
 
 def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
+def text_hash() -> Column:
+    return F.xxhash64(text_or_empty())
+
+
+def has_repeats(frame: DataFrame, column: str) -> bool:
+    """Whether a value other than null is in several rows. Only that column is read."""
+    values = frame.select(F.col(column).alias("value")).dropna()
+    return not values.groupBy("value").count().where("count > 1").isEmpty()
+
+
 def spare_name(frame: DataFrame) -> str:
     """A column name that ``frame`` does not use."""
     taken = {name.lower() for name in frame.columns}
@@ -26,15 +39,12 @@ def with_fields(frame: DataFrame, result: Column) -> DataFrame:
 
 
 def with_finding(docs: DataFrame, findings: DataFrame, use: Callable[[Column], Column]) -> DataFrame:
-    """Add the fields of the struct ``use(value)``, where ``findings`` is a table of ``(doc_id, value)``.
+    """Add the fields of the struct ``use(value)``, where ``findings`` has ``doc_id`` or ``TEXT_KEY``, and then a value.
 
     The value is null for a document without a finding. Texts are shuffled once, and never sorted.
     """
-    spare = spare_name(docs)
-    joined = docs.join(findings.toDF("doc_id", spare).hint("shuffle_hash"), "doc_id", "left")
-    in_order = joined.select(*(_quoted(name) for name in docs.columns), spare)
-    return with_fields(in_order, use(F.col(spare))).drop(spare)
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+    spare, (*key, value) = spare_name(docs), findings.columns
+    own = {"doc_id": F.col("doc_id"), "text_hash": text_hash()}
+    found = findings.select(F.struct("*").alias(spare)).hint("shuffle_hash")
+    joined = docs.join(found, [own[name] == F.col(spare)[name] for name in key], "left")
+    return with_fields(joined, use(F.col(spare)[value])).drop(spare)

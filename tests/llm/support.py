@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Names that the operators use on the way, and two that need quoting.
-CLASHING = ("row", "key", "position", "first", "keep", "total", "running", "group", "_spare0", "a.b", "c d")
+CLASHING = (*"row row_id key text_hash label position first keep total running group _spare0".split(), "a.b", "c d")
 
 
 def documents(spark: SparkSession, texts: list, ids: list | None = None) -> DataFrame:
