@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrank.functions.text import ascii_lower
-from linkrank.llm.frames import text_or_empty, with_finding
+from linkrank.llm.frames import TEXT_KEY, text_hash, text_or_empty, with_finding
 from linkrank.plans.lineage import stage, staged
 from linkrank.plans.skew import join_small
 
@@ -25,13 +25,14 @@ def drop_repeated_lines(
 
 
 def keep_bitmaps(docs: DataFrame, min_documents: int = 2, *, keep_first: bool = True, min_length: int = 1) -> DataFrame:
-    """``(doc_id, keep)`` for the documents that lose a line.
+    """``(doc_id, text_hash, keep)`` for the texts that lose a line.
 
     Lines end at line feeds. A line's key is the line without ASCII white space at its ends, and with A to Z in lower
     case. A key of at least ``min_length`` characters that is found in at least ``min_documents`` documents loses all
     its lines, except with ``keep_first`` the first one by ``doc_id`` and position.
 
-    Repeated rows count as one document. Rows without a ``doc_id`` neither count nor lose lines.
+    Rows that share a ``doc_id`` count as one document, but each of their texts gets a bitmap of its own. Rows without
+    a ``doc_id`` neither count nor lose lines.
     """
     with staged(_hashed_lines(docs, min_length)) as lines, staged(_repeated_keys(lines, min_documents)) as repeated:
         dropped = join_small(lines, repeated, "line_hash")
@@ -61,7 +62,7 @@ def apply_keep_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
             F.coalesce(n_dropped, F.lit(0)).alias("n_dropped"),
         )
 
-    return with_finding(docs, bitmaps.select("doc_id", words), cut)
+    return with_finding(docs, bitmaps.select(*TEXT_KEY, words.alias("words")), cut)
 
 
 def _lines() -> Column:
@@ -69,13 +70,14 @@ def _lines() -> Column:
 
 
 def _hashed_lines(docs: DataFrame, min_length: int) -> DataFrame:
-    """``(line_hash, doc_id, position)``. The hash has 128 bits, so that 10^12 lines have no collision to expect."""
+    """``(line_hash, doc_id, text_hash, position)``. With 128 bits, 10^12 lines have no collision to expect."""
     return (
         docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
-        .select("doc_id", F.posexplode(_lines()).alias("position", "line"))
+        .select("doc_id", text_hash().alias("text_hash"), "text")
+        .select(*TEXT_KEY, F.posexplode(_lines()).alias("position", "line"))
         .withColumn("line", F.btrim("line", F.lit(string.whitespace)))
         .where(F.length("line") >= min_length)
-        .select(F.unhex(F.md5(ascii_lower(F.col("line")))).alias("line_hash"), "doc_id", "position")
+        .select(F.unhex(F.md5(ascii_lower(F.col("line")))).alias("line_hash"), *TEXT_KEY, "position")
     )
 
 
@@ -87,7 +89,8 @@ def _repeated_keys(lines: DataFrame, min_documents: int) -> DataFrame:
     """
     in_document = Window.partitionBy("line_hash", "doc_id").orderBy("position")
     return (
-        lines.repartitionByRange("line_hash", "doc_id")
+        lines.drop("text_hash")
+        .repartitionByRange("line_hash", "doc_id")
         .sortWithinPartitions("line_hash", "doc_id", "position")
         .withColumn("is_first", F.lag("position").over(in_document).isNull())
         .where("is_first")
@@ -99,13 +102,12 @@ def _repeated_keys(lines: DataFrame, min_documents: int) -> DataFrame:
 
 
 def _compress(dropped: DataFrame) -> DataFrame:
-    earlier_word = F.lag("word", default=-1).over(Window.partitionBy("doc_id").orderBy("word"))
-    runs = F.sort_array(F.collect_list(F.struct("word", "skip", "bits")))
+    """Positions are combined into words before they are shuffled, which also folds any number of repeated rows."""
+    runs = "transform(words, (one, n) -> struct(one.word - nvl(get(words, n - 1).word, -1) - 1 AS skip, one.bits))"
     return (
-        dropped.repartition("doc_id")
-        .groupBy("doc_id", (F.col("position") / _WORD_BITS).cast("int").alias("word"))
+        dropped.groupBy(*TEXT_KEY, (F.col("position") / _WORD_BITS).cast("int").alias("word"))
         .agg(F.expr(f"~bit_or(shiftleft(1L, position % {_WORD_BITS})) AS bits"))
-        .withColumn("skip", F.col("word") - earlier_word - 1)
-        .groupBy("doc_id")
-        .agg(F.transform(runs, lambda run: run.dropFields("word")).alias("keep"))
+        .groupBy(*TEXT_KEY)
+        .agg(F.sort_array(F.collect_list(F.struct("word", "bits"))).alias("words"))
+        .select(*TEXT_KEY, F.expr(runs).alias("keep"))
     )

@@ -1,4 +1,4 @@
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -29,7 +29,7 @@ def test_lines_go_as_by_brute_force(spark, either_plan, keep_first):
 
 
 def test_bitmaps_skip_the_words_that_keep_every_line(spark):
-    bitmaps = dict(keep_bitmaps(documents(spark, TEXTS), 3, keep_first=False).collect())
+    bitmaps = dict(keep_bitmaps(documents(spark, TEXTS), 3, keep_first=False).select("doc_id", "keep").collect())
     assert list(map(tuple, bitmaps[5])) == [(0, 2**63 - 2), (0, ~1), (294, ~(1 << 56))] and 2 not in bitmaps
 
 
@@ -39,6 +39,12 @@ def test_repeated_rows_and_rows_without_an_id_do_not_make_a_line_common(spark):
     assert [row.text for row in rows] == ["a\nb", "a", "a", ""]
 
 
+def test_texts_under_one_id_lose_only_their_own_lines(spark):
+    docs = documents(spark, ["own\nx\nmenu", "menu\nmine", "solo", None, "menu"], [1, 1, 1, 1, 2])
+    rows = drop_repeated_lines(docs, keep_first=False).select("text", "n_lines", "n_dropped").collect()
+    assert Counter(rows) == Counter([("own\nx", 3, 1), ("mine", 2, 1), ("solo", 1, 0), (None, 1, 0), ("", 1, 1)])
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert drop_repeated_lines(documents(spark, [])).collect() == []
 
