@@ -12,7 +12,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkrank.llm.frames import spare_name, with_fields
+from linkrank.llm.frames import has_repeats, spare_name, with_fields
+from linkrank.plans.lineage import stage
+from linkrank.plans.ordering import running_total
 
 # The largest number of sources bounds the matrix, which is broadcast, at 16 MB for any table.
 _MIN_SOURCES, _MAX_SOURCES = 64, 1024
@@ -23,15 +25,13 @@ def assign_shards(docs: DataFrame, n_shards: int, seed: int = 0) -> DataFrame:
     """Add ``shard`` and ``slot``, both from 0 and without gaps. The shards' row counts are at most one apart.
 
     The result depends on the ids and the seed, and not on how the table is laid out. Every row gets a slot of its own,
-    also if its ``doc_id`` is null or repeated. The other columns play no part.
+    however many have a null ``doc_id`` or the same one. The other columns only decide the order among such rows.
     """
     if n_shards < 1:
         raise ValueError(f"There must be at least one shard, got {n_shards}.")
-    rows = docs.select(F.xxhash64("doc_id").alias("key"), F.struct("*").alias("row"))
-    places = _places(rows.select("key"), n_shards, seed).groupBy("key").agg(F.collect_list("place").alias("places"))
-    copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    spare = spare_name(docs)
-    placed = rows.join(places.hint("merge"), "key").select("row.*", F.element_at("places", copy).alias(spare))
+    rows, keys = _keyed(docs)
+    places, spare = _places(keys, n_shards, seed), spare_name(docs)
+    placed = rows.join(places.hint("merge"), "row_id").select("row.*", F.col("place").alias(spare))
     return with_fields(placed, F.col(spare)).drop(spare)
 
 
@@ -66,8 +66,23 @@ def _hypergeometric(urn: np.ndarray, n_wanted: int, random: np.random.Generator)
     return drawn
 
 
+def _keyed(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(row_id, row)`` and ``(row_id, key)``. The first number is unique, and the second decides the row's draws.
+
+    As a rule the hash of the id serves as both. If rows share it, the table is written down with a number for each row.
+    They are then counted off across sorted ranges, so that even a third of all rows under one id spreads evenly.
+    """
+    rows = docs.select(F.xxhash64("doc_id").alias("key"), F.struct("*").alias("row"))
+    if not has_repeats(rows, "key"):
+        return rows.selectExpr("key AS row_id", "row"), rows.selectExpr("key AS row_id", "key")
+    rows = stage(rows.selectExpr("*", "xxhash64(string(row)) AS content", "monotonically_increasing_id() AS row_id"))
+    copies = running_total(rows.drop("row"), ["key"], ["content", "row_id"], F.lit(1))
+    keys = copies.selectExpr("row_id", "if(running = 1, key, xxhash64(key, running)) AS key")
+    return rows.select("row_id", "row"), stage(keys)
+
+
 def _places(keys: DataFrame, n_shards: int, seed: int) -> DataFrame:
-    """``(key, place)``. Sources and permutations come from hashes, so a task that runs again does the same."""
+    """``(row_id, place)``. Sources and permutations come from hashes, so a task that runs again does the same."""
     n_rows = keys.count()
     n_sources = min(max(n_rows // _KEYS_PER_SOURCE, _MIN_SOURCES), _MAX_SOURCES)
     n_targets = n_shards * -(-n_sources // n_shards) if n_shards <= _MAX_SOURCES else n_sources
@@ -76,7 +91,7 @@ def _places(keys: DataFrame, n_shards: int, seed: int) -> DataFrame:
         return F.xxhash64(F.lit(f"{purpose} {seed}"), "key")
 
     def permuted(group: str) -> Column:
-        return F.row_number().over(Window.partitionBy(group).orderBy(draw(f"order in {group}"))) - 1
+        return F.row_number().over(Window.partitionBy(group).orderBy(draw(f"order in {group}"), "row_id")) - 1
 
     keys = keys.withColumn("source", F.pmod(draw("source"), F.lit(n_sources)).cast("int"))
     counted = dict(keys.groupBy("source").count().collect())
@@ -89,16 +104,16 @@ def _places(keys: DataFrame, n_shards: int, seed: int) -> DataFrame:
         _deal(keys.withColumn("rank", permuted("source")), matrix)
         .withColumn("position", F.expr(f"target * {n_rows}L div {n_targets}") + permuted("target"))
         .withColumn("shard", F.expr(f"int(((position + 1) * {n_shards} - 1) div {max(n_rows, 1)}L)"))
-        .selectExpr("key", f"struct(shard, position - shard * {n_rows}L div {n_shards} AS slot) AS place")
+        .selectExpr("row_id", f"struct(shard, position - shard * {n_rows}L div {n_shards} AS slot) AS place")
     )
 
 
 def _deal(ranked: DataFrame, matrix: np.ndarray) -> DataFrame:
-    """``(key, target)``, by a binary search for each key's rank in the running totals of its source's line."""
+    """``(row_id, key, target)``, by a binary search for each key's rank in the running totals of its source's line."""
     totals = F.from_json(F.lit(json.dumps(matrix.cumsum(axis=1).tolist())), "array<array<bigint>>")
     lines = ranked.sparkSession.range(1, numPartitions=1).select(F.posexplode(totals).alias("source", "totals"))
     dealt = ranked.join(F.broadcast(lines), "source").withColumn("target", F.lit(0))
     for power in reversed(range(matrix.shape[1].bit_length())):
         step = 1 << power
         dealt = dealt.withColumn("target", F.expr(f"target + if(get(totals, target + {step - 1}) <= rank, {step}, 0)"))
-    return dealt.select("key", "target")
+    return dealt.select("row_id", "key", "target")

@@ -45,6 +45,17 @@ def test_the_order_is_random_and_depends_on_the_seed_but_not_on_the_layout(spark
     assert abs(np.corrcoef([first, range(5_000), order(docs, 2), np.roll(first, 1)])[0, 1:]).max() < 0.06
 
 
+def test_a_third_of_the_rows_may_lack_an_id_and_another_third_be_copies(spark):
+    docs = spark.range(90_000).selectExpr(
+        "CASE id % 3 WHEN 0 THEN id WHEN 1 THEN -1 END AS doc_id", "if(id % 3 = 1, 'copy', string(id)) AS text"
+    )
+    rows = assign_shards(docs, 4).collect()
+    assert Counter((row.doc_id, row.text) for row in rows) == Counter(docs.collect()) and is_evenly_filled(rows, 4)
+    shares = Counter((row.shard, row.doc_id) for row in rows if row.doc_id in (None, -1))
+    assert list(shares.values()) == pytest.approx([7_500] * 8, rel=0.05)
+    assert set(rows) == set(assign_shards(docs.repartition(5), 4).collect())
+
+
 def test_files_hold_their_shard_in_order(spark, tmp_path):
     write_shards(assign_shards(spark.range(90).toDF("doc_id"), 3), str(tmp_path / "out"))
     files = sorted((tmp_path / "out" / "shard=2").glob("*.parquet"))
