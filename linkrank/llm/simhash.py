@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.llm.batches import offsets_of, per_row, probe_groups
-from linkrank.llm.frames import text_or_empty
+from linkrank.llm.frames import TEXT_KEY, has_repeats, text_hash, text_or_empty
 from linkrank.llm.gray_index import GrayIndex
 from linkrank.plans.lineage import checkpoint, checkpoint_counting, stage, staged
 from linkrank.plans.skew import join_skewed
@@ -39,26 +39,22 @@ def near_duplicate_groups(
     fingerprint 0 and so form one group. A row without a ``doc_id`` links like any other, but cannot name a group.
     """
     prints = stage(docs.select("doc_id", fingerprint(text_or_empty(), shingle_words).alias("fingerprint")))
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_rows"))
-    n_ranges = _range_count(prints, range_size)
-    with staged(_gray_ranges(distinct, n_ranges)) as ranges:
-        links, n_links = checkpoint_counting(_links(ranges, n_ranges, max_distance))
-        labels = connected_labels(links, n_links, 2 * n_links).toDF("fingerprint", "label")
-        linked = checkpoint(labels.join(ranges.select("fingerprint", "first_id"), "fingerprint"))
-        names = linked.groupBy("label").agg(F.min("first_id").alias("component_id"))
-        named = ranges.join(join_skewed(linked.drop("first_id"), names, "label"), "fingerprint", "left")
-        shared = named.where("n_rows > 1 OR component_id IS NOT NULL")
-        components = stage(shared.selectExpr("fingerprint", "coalesce(component_id, first_id) AS component_id"))
-    grouped = join_skewed(prints, components, "fingerprint", "left")
-    return grouped.selectExpr("doc_id", "fingerprint", "coalesce(component_id, doc_id) AS component_id")
+    return _grouped(prints, max_distance, range_size).drop("label")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """Keep one row of each group, the one with the smallest ``doc_id``. Rows without an id go."""
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    rows = docs.select("doc_id", F.struct("*").alias("row"))
-    return rows.join(kept.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"]).select("row.*")
+    """Keep one row of each group, the one with the smallest ``doc_id``. Rows without an id go.
+
+    Different texts under one id are judged each on its own. If they are in one group, their hashes break the tie.
+    """
+    key = "doc_id", text_hash().alias("text_hash")
+    prints = stage(docs.select(*key, fingerprint(text_or_empty(), shingle_words).alias("fingerprint")))
+    firsts = _grouped(prints, max_distance, _RANGE_SIZE).where("doc_id = component_id")
+    kept = firsts.groupBy("label", "doc_id").agg(F.min("text_hash").alias("text_hash"))
+    rows = docs.select(*key, F.struct("*").alias("row"))
+    if has_repeats(prints, "doc_id"):
+        rows = rows.dropDuplicates(TEXT_KEY)
+    return rows.join(kept.hint("merge"), TEXT_KEY, "left_semi").select("row.*")
 
 
 def fingerprint(text: Column, shingle_words: int = 3) -> Column:
@@ -80,6 +76,23 @@ def _fingerprint(shingle_words: int, text: bytes) -> int:
     return int(np.packbits(2 * votes > len(hashes)).view(np.int64)[0])
 
 
+def _grouped(prints: DataFrame, max_distance: int, range_size: int) -> DataFrame:
+    """Add ``component_id``, and a ``label`` that tells groups apart even where one ``doc_id`` names several."""
+    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_rows"))
+    n_ranges = _range_count(prints, range_size)
+    with staged(_gray_ranges(distinct, n_ranges)) as ranges:
+        links, n_links = checkpoint_counting(_links(ranges, n_ranges, max_distance))
+        labels = connected_labels(links, n_links, 2 * n_links).toDF("fingerprint", "label")
+        linked = checkpoint(labels.join(ranges.select("fingerprint", "first_id"), "fingerprint"))
+        names = linked.groupBy("label").agg(F.min("first_id").alias("component_id"))
+        named = ranges.join(join_skewed(linked.drop("first_id"), names, "label"), "fingerprint", "left")
+        shared = named.where("n_rows > 1 OR component_id IS NOT NULL")
+        groups = stage(shared.selectExpr("fingerprint", "label", "coalesce(component_id, first_id) AS component_id"))
+    return join_skewed(prints, groups, "fingerprint", "left").selectExpr(
+        *prints.columns, "coalesce(component_id, doc_id) AS component_id", "coalesce(label, fingerprint) AS label"
+    )
+
+
 def _range_count(prints: DataFrame, range_size: int) -> int:
     n_rows = prints.count()
     to_fill_cores = min(4 * prints.sparkSession.sparkContext.defaultParallelism, n_rows // _MIN_RANGE_SIZE)

@@ -50,6 +50,12 @@ def test_one_row_of_each_group_stays(spark):
     assert keeps_other_columns(rows)
 
 
+def test_texts_under_one_id_stay_or_go_with_their_own_groups(spark):
+    docs = documents(spark, ["a b c", "a b c", "x y z", "p q r", "P q r"], [1, 2, 2, 2, 2])
+    kept = sorted((row.doc_id, row.text.lower()) for row in drop_near_duplicates(docs).collect())
+    assert kept == [(1, "a b c"), (2, "p q r"), (2, "x y z")]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 
