@@ -4,8 +4,8 @@
 2. Those get their context: the suffix and the bytes before it, as far as the windows of that anchor reach.
 3. Equal contexts are folded, and Spark sorts the rest by bucket and suffix. Each bucket is scanned for its repeats.
 
-Texts are compared as UTF-8 bytes, and no match crosses a document's end. Repeated rows count as one document. A row
-without a ``doc_id`` takes no part.
+Texts are compared as UTF-8 bytes, and no match crosses a document's end. Repeated rows count as one document. Different
+texts under one ``doc_id`` are documents of their own, in the order of their hashes. A row without an id takes no part.
 """
 
 from collections.abc import Iterable, Iterator
@@ -24,9 +24,10 @@ from pyspark.sql.types import DataType
 
 from linkrank.llm.anchors import find_anchors, seed_length
 from linkrank.llm.batches import offsets_of, per_row, slices
-from linkrank.llm.frames import text_or_empty, with_finding
+from linkrank.llm.frames import TEXT_KEY, has_repeats, text_hash, text_or_empty, with_finding
 from linkrank.llm.interval_tree import maximal_repeats
 from linkrank.plans.lineage import stage, staged
+from linkrank.plans.ordering import first_rows
 from linkrank.plans.partitioning import overridden
 from linkrank.plans.skew import join_skewed, join_small
 
@@ -54,15 +55,12 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, *, bucket_size: int =
     A byte goes if it lies in a string of ``min_bytes`` that also starts earlier: in a smaller ``doc_id``, or further up
     the same text, overlapping or not. A cut may split a character, so ``kept`` is binary. A null text keeps no bytes.
     """
-
-    def is_later(part: Column) -> Column:
-        return (part.first_doc_id != F.col("doc_id")) | (part.first_position != F.col("position"))
-
-    # All parts around an anchor contain it, so they add up to one span.
-    span = F.expr("array(position - array_max(parts.before), position + array_max(parts.after))")
-    with _repeat_parts(docs, min_bytes, bucket_size) as anchored:
-        later = anchored.withColumn("parts", F.filter("parts", is_later))
-        spans = stage(later.groupBy("doc_id").agg(F.flatten(F.collect_list(F.when(F.size("parts") > 0, span)))))
+    if has_repeats(docs, "doc_id"):
+        with staged(_renumbered(docs)) as texts:
+            found = _later_spans(texts, min_bytes, bucket_size).join(texts, "doc_id")
+            spans = stage(found.selectExpr("given_id AS doc_id", "text_hash", "bounds"))
+    else:
+        spans = _later_spans(docs, min_bytes, bucket_size)
     return with_finding(docs, spans, partial(per_row(_cut, _CUT), text_or_empty().cast("binary")))
 
 
@@ -72,6 +70,38 @@ def repeat_groups(docs: DataFrame, min_bytes: int = 100, *, bucket_size: int = _
     Each repeated string of ``min_bytes`` is extended both ways for as long as it is made of such strings that occur at
     all of its places and at no other. The first two columns name the group by its earliest occurrence.
     """
+    if not has_repeats(docs, "doc_id"):
+        return _occurrences(docs, min_bytes, bucket_size)
+    with staged(_renumbered(docs)) as texts:
+        found = _occurrences(texts, min_bytes, bucket_size)
+        for name in ("first_doc_id", "doc_id"):
+            given = join_small(found, texts.selectExpr(f"doc_id AS {name}", "given_id"), name)
+            found = given.withColumn(name, F.col("given_id")).select(found.columns)
+        return stage(found)
+
+
+def _renumbered(docs: DataFrame) -> DataFrame:
+    """Each text of each ``given_id`` once, under a ``doc_id`` of its own that keeps the order of the given ones."""
+    texts = docs.select(F.col("doc_id").cast("long"), text_hash().alias("text_hash"), "text").dropna(subset="doc_id")
+    numbered = texts.dropDuplicates(TEXT_KEY).join(first_rows(texts.select(TEXT_KEY).distinct(), TEXT_KEY), TEXT_KEY)
+    return numbered.selectExpr("position AS doc_id", "doc_id AS given_id", "text_hash", "text")
+
+
+def _later_spans(docs: DataFrame, min_bytes: int, bucket_size: int) -> DataFrame:
+    """``(doc_id, bounds)`` of the spans that also occur earlier, for documents with distinct ids."""
+
+    def is_later(part: Column) -> Column:
+        return (part.first_doc_id != F.col("doc_id")) | (part.first_position != F.col("position"))
+
+    # All parts around an anchor contain it, so they add up to one span.
+    span = F.expr("array(position - array_max(parts.before), position + array_max(parts.after))")
+    bounds = F.flatten(F.collect_list(F.when(F.size("parts") > 0, span))).alias("bounds")
+    with _repeat_parts(docs, min_bytes, bucket_size) as anchored:
+        return stage(anchored.withColumn("parts", F.filter("parts", is_later)).groupBy("doc_id").agg(bounds))
+
+
+def _occurrences(docs: DataFrame, min_bytes: int, bucket_size: int) -> DataFrame:
+    """``repeat_groups`` for documents with distinct ids."""
     part_key, group_key = ["first_doc_id", "first_start"], ["first_doc_id", "n_occurrences", "places"]
     earlier = Window.partitionBy(*group_key).orderBy("first_start")
     next_window = F.expr(f"first_start + length - {min_bytes - 1}")
@@ -105,10 +135,10 @@ def _repeat_parts(docs: DataFrame, window: int, bucket_size: int) -> Iterator[Da
     """``(doc_id, position, parts)``: for each anchor that lies in repeats, their parts within its context."""
     if window < 1:
         raise ValueError(f"A repeat must have at least one byte, got {window}.")
-    texts, key = _segments(docs, window), ["doc_id", "base"]
+    texts = _segments(docs, window)
     with overridden(docs.sparkSession, _LEAN_ON_DISK), ExitStack() as scratch:
         anchors = scratch.enter_context(staged(_recurring_anchors(texts, window)))
-        anchored = texts.join(anchors.hint("merge"), key).dropDuplicates(key)
+        anchored = texts.join(anchors.hint("merge"), ["doc_id", "base"])
         contexts = anchored.mapInArrow(_contexts, "doc_id bigint, position int, before int, bytes binary")
         contexts = _in_small_buckets(contexts.where(F.length("bytes") >= window), window, bucket_size, scratch)
         copies = contexts.groupBy("bucket", "context", "before", "bytes")

@@ -78,6 +78,18 @@ def test_repeated_rows_are_one_document_and_rows_without_an_id_stay_whole(spark)
     assert [row.kept for row in rows] == [text.encode()] * 3 + [b""]
 
 
+def test_texts_under_one_id_are_judged_each_on_its_own(spark):
+    copied, own = prose(1, 40), prose(2, 60)
+    docs = documents(spark, [copied, copied, own, "short", None, own], [10, 20, 20, 20, 20, 30])
+    rows = remove_repeats(docs).collect()
+    assert {(row.doc_id, row.text) for row in rows if row.removed} == {(20, copied), (30, own)}
+    assert sorted(row.kept.decode() for row in rows) == sorted([copied, own, "short", "", "", ""])
+    assert keeps_other_columns(rows)
+    expected = [(10, 0, len(copied.encode()), 2, doc_id, 0) for doc_id in (10, 20)]
+    expected += [(20, 0, len(own.encode()), 2, doc_id, 0) for doc_id in (20, 30)]
+    assert sorted_rows(repeat_groups(docs)) == expected
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 
