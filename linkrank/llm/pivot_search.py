@@ -68,8 +68,9 @@ def top_k_inner_products(
 ) -> DataFrame:
     """``(query_id, rank, vec_id, score)`` for each query's ``k`` best vectors, or all. Ties go to the smaller id.
 
-    Both tables have a ``vec_id`` and a ``vector`` of integers. Shorter vectors are padded with zeros, and a repeated id
-    counts once. Rows with a null anywhere take no part, nor do vectors so long that their scores could leave 64 bits.
+    Both tables have a ``vec_id`` and a ``vector`` of integers. Shorter vectors are padded with zeros. A repeated id
+    counts once, with the first of its vectors in sort order. Rows with a null anywhere take no part, nor do vectors so
+    long that their scores could leave 64 bits.
 
     Each query first searches its most promising cell, and then only the cells whose bound reaches its k-th score there.
     A task takes one cell and a block of about ``block_size`` queries. The pivots are fitted on at most 8,192 vectors.
@@ -120,7 +121,8 @@ def _usable(vectors: DataFrame) -> DataFrame:
         vectors.selectExpr("bigint(vec_id)", "cast(vector AS array<bigint>)")
         .withColumn("square", F.expr("aggregate(vector, 0d, (total, x) -> total + double(x) * x)"))
         .where(F.col("vec_id").isNotNull() & (F.col("square") < 2.0**63 * (1 - _SLACK)))
-        .dropDuplicates(["vec_id"])
+        .groupBy("vec_id")
+        .agg(F.min("vector").alias("vector"), F.min_by("square", "vector").alias("square"))
     )
 
 

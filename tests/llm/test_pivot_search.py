@@ -39,6 +39,12 @@ def test_odd_rows_have_defined_results(spark):
     assert sorted_rows(top_k_inner_products(table, table, 10)) == brute_force(usable, usable, 10)
 
 
+def test_a_repeated_id_has_the_same_vector_in_any_row_order(spark):
+    rows = [(1, [9]), (1, [2]), (2, [3]), (2, [7])]
+    vectors, asked = (spark.createDataFrame(some, SCHEMA).coalesce(1) for some in (rows, rows[::-1]))
+    assert sorted_rows(top_k_inner_products(vectors, asked, 1)) == [(1, 1, 2, 6), (2, 1, 1, 6)]
+
+
 def test_either_table_may_be_empty_and_a_lone_vector_finds_only_itself(spark):
     one = spark.createDataFrame([(0, [2])], SCHEMA)
     assert top_k_inner_products(one.limit(0), one, 3).collect() == []
