@@ -73,17 +73,12 @@ def _content_region(regions: list[Region], content: np.ndarray, is_headline: lis
     """The container with the most content close below it, or the article element around that.
 
     An article's paragraphs lie side by side, while comments and teasers are wrapped one by one and so count for less.
-    The innermost container with the page's headline is preferred.
+    The innermost container of each headline is preferred. An article element only widens what the scores chose.
     """
-    totals, headlines = offsets_of(content).tolist(), offsets_of(is_headline).tolist()
+    totals = offsets_of(content).tolist()
     if not (candidates := _candidates(regions, totals)):
         return regions[-1]
-    headed = [one for one in candidates if headlines[one.region.stop] > headlines[one.region.first]]
-    articles = [one for one in candidates if one.region.tag == "article"]
-    if len(articles) == 1 and (articles[0] in headed or 10 * articles[0].content >= totals[-1]):
-        return articles[0].region
-    favourites = [one._replace(score=one.score * _HEADLINE_BONUS) for one in headed if one.region.n_lines > 1][:1]
-    best = _with_sequels(max(candidates + favourites), candidates, totals)
+    best = _with_sequels(max(candidates + _favourites(candidates, is_headline)), candidates, totals)
     around = [best, *(region for region in regions if region.first <= best.first and best.stop <= region.stop)]
     return max(around, key=lambda region: (region.tag == "article", region.n_lines > 1))
 
@@ -107,6 +102,16 @@ def _candidates(regions: list[Region], totals: list[int]) -> list[_Candidate]:
     return candidates
 
 
+def _favourites(candidates: list[_Candidate], is_headline: list[bool]) -> list[_Candidate]:
+    """The innermost containers of a headline and more, with their bonus. A teaser's headline may well come first."""
+    headlines, favourites = offsets_of(is_headline).tolist(), []
+    for score, content, region in candidates:
+        is_innermost = not favourites or favourites[-1].region.stop <= region.first
+        if is_innermost and region.n_lines > 1 and headlines[region.stop] > headlines[region.first]:
+            favourites.append(_Candidate(score * _HEADLINE_BONUS, content, region))
+    return favourites
+
+
 def _passed_up(children: list[_Candidate]) -> float:
     """Siblings that are all single lines, or all chapters, are parts of a whole and count in full."""
     regions = [child.region for child in children]
@@ -120,7 +125,8 @@ def _with_sequels(best: _Candidate, candidates: list[_Candidate], totals: list[i
     region = best.region
     for score, content, other in candidates:
         is_next = other.depth == region.depth and other.first >= region.stop
-        is_body = score >= content > best.content
+        # A lead in an article element does not have its body outside of one.
+        is_body = score >= content > best.content and (region.tag != "article" or other.tag == "article")
         if is_next and totals[other.first] == totals[region.stop] and (is_body or _are_chapters(region, other)):
             region = region._replace(stop=other.stop)
     return region

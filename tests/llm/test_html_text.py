@@ -45,6 +45,13 @@ def test_only_the_article_is_left(layout):
     assert main_text(f"<title>Site</title><body>{LAYOUTS[layout]}").split("\n") == BLOCKS
 
 
+@pytest.mark.parametrize("heading", ["h1", "h2"])
+@pytest.mark.parametrize("layout", ["{story}{teaser}", "{teaser}{story}"])
+def test_a_lone_teaser_in_an_article_element_does_not_displace_the_story(layout, heading):
+    teaser = f"<article><{heading}>Read next</{heading}><p>{prose(10, 60)}</p></article>"
+    assert main_text(MENU + layout.format(story=f"<div>{ARTICLE}</div>", teaser=teaser)).split("\n") == BLOCKS
+
+
 def test_markup_inside_a_block_leaves_no_trace():
     page = "<p>Caf&eacute; <b>&amp;lt;</b>\n\t&#x1F600;<script>'</p>'</script> un<a>link</a>ed<!-- no --><br>Next"
     assert main_text(page) == "Café &lt; 😀 unlinked\nNext"
