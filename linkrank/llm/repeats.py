@@ -29,7 +29,7 @@ from linkrank.llm.interval_tree import maximal_repeats
 from linkrank.plans.lineage import stage, staged
 from linkrank.plans.ordering import first_rows
 from linkrank.plans.partitioning import overridden
-from linkrank.plans.skew import join_skewed, join_small
+from linkrank.plans.skew import HotKeys, join_skewed, join_small
 
 SEGMENT_BYTES = 1 << 18
 _BUCKET_SIZE = 2_000
@@ -39,6 +39,7 @@ _PARTS = (
     "bucket bigint, context bigint, "
     "parts array<struct<before: int, after: int, first_doc_id: bigint, first_position: int, n_occurrences: bigint>>"
 )
+_FIRST_PLACE = ["first_doc_id", "first_start"]
 _CUT = "struct<kept: binary, removed: array<struct<start: bigint, end: bigint>>>"
 
 # Each step ends in a written table, so its shuffle files can go at once instead of at some later garbage collection.
@@ -67,8 +68,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, *, bucket_size: int =
 def repeat_groups(docs: DataFrame, min_bytes: int = 100, *, bucket_size: int = _BUCKET_SIZE) -> DataFrame:
     """``(first_doc_id, first_start, length, n_occurrences, doc_id, start)`` for every occurrence of a maximal repeat.
 
-    Each repeated string of ``min_bytes`` is extended both ways for as long as it is made of such strings that occur at
-    all of its places and at no other. The first two columns name the group by its earliest occurrence.
+    Each repeated string of ``min_bytes`` is extended both ways for as long as all of its occurrences agree, whether or
+    not a part of it occurs elsewhere too. Groups may thus overlap or start alike, and the first three columns name one.
     """
     if not has_repeats(docs, "doc_id"):
         return _occurrences(docs, min_bytes, bucket_size)
@@ -102,7 +103,63 @@ def _later_spans(docs: DataFrame, min_bytes: int, bucket_size: int) -> DataFrame
 
 def _occurrences(docs: DataFrame, min_bytes: int, bucket_size: int) -> DataFrame:
     """``repeat_groups`` for documents with distinct ids."""
-    part_key, group_key = ["first_doc_id", "first_start"], ["first_doc_id", "n_occurrences", "places"]
+    with ExitStack() as scratch:
+        cores = scratch.enter_context(staged(_cores(docs, min_bytes, bucket_size)))
+        hot = HotKeys.find(cores, _FIRST_PLACE)
+        # Several cores may grow into the same repeat. The first of them gives its occurrences.
+        groups = (
+            _extensions(cores, hot, min_bytes, scratch)
+            .groupBy(*_FIRST_PLACE, "length")
+            .agg(
+                F.expr("first_start + min(side * gained) AS group_start"),
+                F.expr("length + sum(gained) AS group_length"),
+            )
+            .groupBy("first_doc_id", "group_start", "group_length")
+            .agg(F.min("first_start").alias("first_start"))
+        )
+        found = hot.join(cores, groups).withColumn("start", F.expr("start - first_start + group_start"))
+        whole = {"first_start": F.col("group_start"), "length": F.col("group_length")}
+        return stage(found.withColumns(whole).select(cores.columns))
+
+
+def _extensions(cores: DataFrame, hot: HotKeys, window: int, scratch: ExitStack) -> DataFrame:
+    """The bytes ``gained`` by each core on each ``side``, -1 or 1, over the cores that adjoin all of its occurrences.
+
+    It is a binary search on hashes of the next 1, 2, 4 and so on cores, so a text of n cores takes log n passes.
+    """
+    n_levels = (cores.groupBy("doc_id").count().agg(F.max("count") - 1).first()[0] or 0).bit_length()
+    edge = F.expr("if(side < 0, -start, start + length)")
+    sides = cores.withColumn("side", F.expr("explode(array(-1, 1))")).withColumn("edge", edge)
+    ahead = scratch.enter_context(staged(_with_steps(sides, window, n_levels)))
+    firsts = sides.where("doc_id = first_doc_id AND start = first_start")
+    reached = firsts.selectExpr(*_FIRST_PLACE, "length", "side", "0L AS gained")
+    agreed = F.expr("max(gained) + if(count(hash) = count(*) AND min(hash) = max(hash), max(gain), 0) AS gained")
+    for level in reversed(range(n_levels)):
+        steps = ahead.selectExpr("doc_id", "side", "edge", f"hash{level} AS hash", f"gain{level} AS gain")
+        tips = hot.join(cores.drop("length"), reached).withColumn("edge", edge + F.col("gained"))
+        tried = tips.join(steps.dropna(), ["doc_id", "side", "edge"], "left")
+        reached = scratch.enter_context(staged(tried.groupBy(*_FIRST_PLACE, "length", "side").agg(agreed)))
+    return reached
+
+
+def _with_steps(sides: DataFrame, window: int, n_levels: int) -> DataFrame:
+    """Add each level's ``gain`` in bytes from the next ``2 ** level`` cores, and their ``hash``, null across a gap."""
+
+    def later(column: Column | str, distance: int = 1) -> Column:
+        return F.lead(column, distance).over(Window.partitionBy("doc_id", "side").orderBy("edge"))
+
+    adjoins = later("edge") - F.col("edge") == later("length") - (window - 1)
+    digest = F.when(adjoins, later(F.xxhash64(*_FIRST_PLACE)))
+    for level in range(n_levels):
+        sides = sides.withColumns({f"hash{level}": digest, f"gain{level}": later("edge", 1 << level) - F.col("edge")})
+        near, far = F.col(f"hash{level}"), later(f"hash{level}", 1 << level)
+        digest = F.when(near.isNotNull() & far.isNotNull(), F.xxhash64(near, far))
+    return sides
+
+
+def _cores(docs: DataFrame, min_bytes: int, bucket_size: int) -> DataFrame:
+    """The occurrences of each core: a longest run of windows that occur at the same places and at no other."""
+    part_key, group_key = _FIRST_PLACE, ["first_doc_id", "n_occurrences", "places"]
     earlier = Window.partitionBy(*group_key).orderBy("first_start")
     next_window = F.expr(f"first_start + length - {min_bytes - 1}")
     starts_group = ~F.lag(next_window).over(earlier).eqNullSafe(F.col("first_start"))

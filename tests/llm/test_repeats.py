@@ -1,6 +1,7 @@
 import hashlib
 import random
 from collections import defaultdict
+from os.path import commonprefix
 
 import numpy as np
 import pytest
@@ -63,15 +64,22 @@ def test_groups_are_maximal_and_list_all_occurrences(spark):
     for doc_id, text in enumerate(texts):
         for start in range(len(text) - 29):
             places[text[start : start + 30]].append((doc_id, start))
-    classes, expected = {tuple(found) for found in places.values() if len(found) > 1}, []
-    for found in classes:
-        shifted = (tuple((doc_id, start + shift) for doc_id, start in found) for shift in range(-1, 1_000))
-        if next(shifted) not in classes:
-            length = 29 + next(shift for shift, moved in enumerate(shifted) if moved not in classes)
-            expected += [(*found[0], length, len(found), *place) for place in found]
+    expected = set()
+    for found in (found for found in places.values() if len(found) > 1):
+        left = len(commonprefix([texts[doc_id][:start][::-1] for doc_id, start in found]))
+        right = len(commonprefix([texts[doc_id][start:] for doc_id, start in found]))
+        starts = [(doc_id, start - left) for doc_id, start in found]
+        expected |= {(*starts[0], left + right, len(found), *place) for place in starts}
     assert sorted_rows(repeat_groups(documents(spark, tangled_texts()), 30, bucket_size=8)) == sorted(expected)
 
 
+def test_a_repeat_stays_whole_when_its_middle_also_occurs_elsewhere(spark, salted):
+    text = "".join(random.Random(0).choices("abcdefgh", k=1_000))
+    whole = [(0, 0, 1_000, 2, doc_id, 0) for doc_id in (0, 1)]
+    middle = [(0, 400, 200, 3, *place) for place in [(0, 400), (1, 400), (2, 0)]]
+    assert sorted_rows(repeat_groups(documents(spark, [text, text, text[400:600]]))) == whole + middle
+
+
 def test_repeated_rows_are_one_document_and_rows_without_an_id_stay_whole(spark):
     text = prose(3, 40)
     rows = remove_repeats(documents(spark, [text] * 4, [None, 1, 1, 2])).orderBy("doc_id").collect()
