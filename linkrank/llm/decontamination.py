@@ -1,23 +1,25 @@
 """Finding benchmark text in documents with an Aho-Corasick automaton.
 
-Words are runs of digits, ASCII letters and characters beyond ASCII, with A to Z in lower case. Both sides are
-normalised to their words with one space around each, so a match starts and ends at a word's edge.
+Words are runs of digits, ASCII letters and characters beyond ASCII, with A to Z in lower case. The automaton's
+symbols are whole words, so a match starts and ends at a word's edge.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
-from typing import Any
+from itertools import pairwise, repeat
+from typing import Any, NamedTuple
 
-import ahocorasick
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
-from linkrank.functions.text import ascii_lower
-from linkrank.llm.batches import per_row, per_worker
-from linkrank.llm.frames import spare_name, text_or_empty, with_fields
-from linkrank.plans.lineage import stage, staged
+from linkrank.llm.automaton import Automaton
+from linkrank.llm.batches import expand, offsets_of, per_batch, per_worker, slices
+from linkrank.llm.frames import text_or_empty, with_fields
 
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _NORMAL_BYTES = bytes(byte if re.match(_WORD, chr(byte)) else ord(" ") for byte in range(256)).lower()
@@ -27,6 +29,15 @@ _HITS = (
 )
 
 
+class _Index(NamedTuple):
+    """``owners`` has the number of each window's text, and ``item_ids`` the item of each text."""
+
+    automaton: Automaton
+    vocabulary: dict[bytes, int]
+    owners: np.ndarray
+    item_ids: list[str | None]
+
+
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -34,7 +45,6 @@ def find_contamination(
     columns: Sequence[str] = ("text",),
     window_words: int = 13,
     min_share: Fraction = Fraction(1, 20),
-    automaton_bytes: int = 4 << 20,
 ) -> DataFrame:
     """Add ``n_words``, ``n_hit``, ``item_ids``, ``spans`` and ``contaminated`` to every row of ``docs``.
 
@@ -46,72 +56,65 @@ def find_contamination(
 
     Null texts have no words. Repeated items count once. An item without an id causes hits, but is not listed.
 
-    The windows are measured before they are broadcast, and an automaton takes some 50 times their size. Windows of more
-    than ``automaton_bytes`` are dealt to several automata, which scan the corpus in turn with the same result.
+    One automaton holds all windows, and scans each text once. The benchmark's texts are broadcast, and every worker
+    builds the automaton from them, which takes up to 16 bytes for each word of each window.
     """
-    spare = spare_name(docs)
-    scanned = docs.withColumn(spare, F.lit(None).cast(_HITS))
-    with staged(_windows(benchmark, columns, window_words)) as windows:
-        n_bytes = windows.agg(F.sum(F.octet_length(F.concat_ws("", "window", "item_id")))).first()[0] or 1
-        n_automata = -(-n_bytes // automaton_bytes)
-        for number in range(n_automata):
-            share = windows.where(F.pmod(F.xxhash64("window", "item_id"), F.lit(n_automata)) == number)
-            scanned = (stage(scanned) if number else scanned).withColumn(spare, _scan(share, F.col(spare)))
+    texts = F.explode(F.array(*map(text_or_empty, columns))).alias("text")
+    items = benchmark.select("item_id", texts).selectExpr("string(item_id)", "binary(text)").distinct()
     n_hit, n_words = F.col("n_hit"), F.col("n_words")
     contaminated = (n_hit > 0) & (n_hit * min_share.denominator >= n_words * min_share.numerator)
-    return with_fields(scanned, F.col(spare)).drop(spare).withColumn("contaminated", contaminated)
-
-
-def _windows(benchmark: DataFrame, columns: Sequence[str], window_words: int) -> DataFrame:
-    texts = F.array(*map(text_or_empty, columns))
-    firsts = F.sequence(F.lit(1), F.greatest(F.size("words") - (window_words - 1), F.lit(1)))
-    window = F.array_join(F.slice("words", F.col("first"), window_words), " ")
-    return (
-        benchmark.select(F.col("item_id").cast("string"), F.explode(texts).alias("text"))
-        .select("item_id", F.regexp_extract_all(ascii_lower(F.col("text")), F.lit(_WORD), 0).alias("words"))
-        .where(F.size("words") > 0)
-        .withColumn("first", F.explode(firsts))
-        .select(window.cast("binary").alias("window"), "item_id")
-        .distinct()
-    )
-
-
-def _scan(windows: DataFrame, earlier_hits: Column) -> Column:
-    automaton = per_worker(windows.sparkSession, _automaton, [tuple(row) for row in windows.collect()])
-    scan = per_row(lambda text, earlier: _hits(automaton(), text, earlier), _HITS)
-    return scan(text_or_empty().cast("binary"), earlier_hits)
-
-
-def _automaton(windows: list[tuple[bytes, str | None]]) -> ahocorasick.Automaton:
-    """Map each window, with one character per byte, to its number of words and its items."""
-    automaton = ahocorasick.Automaton()
-    for window, item_id in windows:
-        pattern = f" {window.decode('latin-1')} "
-        if pattern not in automaton:
-            automaton.add_word(pattern, (pattern.count(" ") - 1, []))
-        if item_id is not None:
-            automaton.get(pattern)[1].append(item_id)
-    automaton.make_automaton()
-    return automaton
-
-
-def _hits(automaton: ahocorasick.Automaton, text: bytes, earlier: dict[str, Any] | None) -> dict[str, Any]:
-    """Scan one text, and merge what is found with the hits of earlier automata."""
-    words = text.translate(_NORMAL_BYTES).split()
-    hits = earlier or {"n_words": len(words), "n_hit": 0, "item_ids": [], "spans": []}
-    normal = b" %s " % b" ".join(words)
-    matches = list(automaton.iter(normal.decode("latin-1"))) if len(automaton) else []
-    if not matches:
-        return hits
-
-    spaces = np.flatnonzero(np.frombuffer(normal, np.uint8) == ord(" "))
-    is_hit, item_ids = np.zeros(len(words), bool), set(hits["item_ids"])
-    for span in hits["spans"]:
-        is_hit[span["first_word"] : span["first_word"] + span["n_words"]] = True
-    for last_space, (n_words, items) in matches:
-        stop = spaces.searchsorted(last_space)
-        is_hit[stop - n_words : stop] = True
-        item_ids.update(items)
+    return with_fields(docs, _scan(items, window_words)).withColumn("contaminated", contaminated)
+
+
+def _scan(items: DataFrame, window_words: int) -> Column:
+    index = per_worker(items.sparkSession, _index, [tuple(row) for row in items.collect()], window_words)
+    hits_type = to_arrow_type(DataType.fromDDL(_HITS))
+
+    def scan(texts: pa.Array) -> pa.Array:
+        found = [pa.array(list(_hits(index(), texts[part].to_pylist())), hits_type) for part in slices(texts)]
+        return pa.chunked_array(found, hits_type).combine_chunks()
+
+    return per_batch(scan, _HITS)(text_or_empty().cast("binary"))
+
+
+def _words(text: bytes) -> list[bytes]:
+    return text.translate(_NORMAL_BYTES).split()
+
+
+def _index(items: list[tuple[str | None, bytes]], window_words: int) -> _Index:
+    vocabulary, symbols, bounds = {}, [], [0]
+    for _, text in items:
+        symbols.extend(vocabulary.setdefault(word, len(vocabulary) + 1) for word in _words(text))
+        bounds.append(len(symbols))
+    symbols, n_words = np.array(symbols, np.int32), np.diff(bounds)
+    lengths = np.minimum(n_words, window_words)
+    owners, firsts = expand(np.where(n_words > 0, n_words - lengths + 1, 0))
+    automaton = Automaton(symbols, offsets_of(n_words)[owners] + firsts, lengths[owners])
+    return _Index(automaton, vocabulary, owners, [item_id for item_id, _ in items])
+
+
+def _hits(index: _Index, texts: list[bytes]) -> Iterator[dict[str, Any]]:
+    """Scan the texts in one go. The symbol 0 ends each, and stands for the words that the benchmark lacks."""
+    symbols, bounds = [], [0]
+    for text in texts:
+        symbols.extend(map(index.vocabulary.get, _words(text), repeat(0)))
+        symbols.append(0)
+        bounds.append(len(symbols))
+    matches = index.automaton.scan(np.array(symbols, np.int32))
+    for text, (first, stop) in zip(texts, pairwise(bounds)):
+        yield _hits_of_text(index, text, matches[first : stop - 1])
+
+
+def _hits_of_text(index: _Index, text: bytes, matches: np.ndarray) -> dict[str, Any]:
+    last_words = np.flatnonzero(matches)
+    if not len(last_words):
+        return {"n_words": len(matches), "n_hit": 0, "item_ids": [], "spans": []}
+
+    is_hit = np.zeros(len(matches), bool)
+    which, back = expand(index.automaton.lengths(matches[last_words]))
+    is_hit[last_words[which] - back] = True
+    owners = np.unique(index.owners[index.automaton.patterns(matches[last_words])])
+    item_ids = {index.item_ids[owner] for owner in owners.tolist()} - {None}
 
     places = [word.span() for word in re.finditer(_WORD, text.decode(errors="replace"))]
     runs = np.flatnonzero(np.diff(is_hit, prepend=False, append=False)).reshape(-1, 2).tolist()
@@ -119,4 +122,4 @@ def _hits(automaton: ahocorasick.Automaton, text: bytes, earlier: dict[str, Any]
         {"first_word": first, "n_words": stop - first, "start": places[first][0], "end": places[stop - 1][1]}
         for first, stop in runs
     ]
-    return {"n_words": len(words), "n_hit": int(is_hit.sum()), "item_ids": sorted(item_ids), "spans": spans}
+    return {"n_words": len(matches), "n_hit": int(is_hit.sum()), "item_ids": sorted(item_ids), "spans": spans}

@@ -1,8 +1,13 @@
+import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from linkrank.llm import queries
+from linkrank.llm.automaton import Automaton
+from linkrank.llm.batches import offsets_of
 from linkrank.llm.decontamination import find_contamination
-from tests.llm.support import documents, keeps_other_columns, sorted_rows, sql_rows
+from tests.llm.support import documents, keeps_other_columns, prose, sorted_rows, sql_rows
 
 # A benchmark made up for these tests.
 QUESTION = "Which of the 14 rivers of Élan runs north in winter and south in summer"
@@ -10,8 +15,19 @@ ITEMS = [(10, QUESTION, "The Grey Ouse"), (9, None, "grey ouse"), (9, "?!", "gre
 SCHEMA = "item_id bigint, question string, answer string"
 
 
-@pytest.mark.parametrize("automaton_bytes", [1 << 20, 100], ids=["one automaton", "several"])
-def test_hits_are_mapped_to_the_original_text(spark, automaton_bytes):
+@settings(max_examples=100, deadline=None)
+@given(st.lists(st.lists(st.integers(1, 2), min_size=1, max_size=6)), st.lists(st.integers(0, 2), max_size=30))
+def test_the_automaton_finds_what_brute_force_finds(patterns, passage):
+    text, lengths = passage * 25, np.array(list(map(len, patterns)), int)
+    automaton = Automaton(np.concatenate([*patterns, [2]]), offsets_of(lengths)[:-1], lengths)
+    ending = [[n for n, one in enumerate(patterns) if text[: end + 1][-len(one) :] == one] for end in range(len(text))]
+    matches = automaton.scan(np.array(text, int))
+    assert automaton.lengths(matches).tolist() == [lengths[found].max(initial=0) for found in ending]
+    assert set(automaton.patterns(matches)) == set().union(*ending)
+
+
+@pytest.mark.parametrize("n_other_items", [0, 100], ids=["small benchmark", "large benchmark"])
+def test_hits_are_mapped_to_the_original_text(spark, n_other_items):
     reworded = QUESTION.upper().replace(" ", " --\n")
     cases = [
         (f"😀 So: {reworded}?", 17, [reworded], ["10"], True),
@@ -27,8 +43,10 @@ def test_hits_are_mapped_to_the_original_text(spark, automaton_bytes):
         ("", 0, [], [], False),
     ]
     docs = documents(spark, [case[0] for case in cases], [None, *range(9), 8])
-    benchmark = spark.createDataFrame(ITEMS, SCHEMA)
-    rows = find_contamination(docs, benchmark, columns=["question", "answer"], automaton_bytes=automaton_bytes)
+    benchmark = spark.createDataFrame(ITEMS + [(100 + n, prose(n, 700), "") for n in range(n_other_items)], SCHEMA)
+    rows = find_contamination(docs, benchmark, columns=["question", "answer"])
+    # One scan, with no copy of the corpus from an earlier one.
+    assert rows._jdf.queryExecution().executedPlan().toString().count("EvalPython") == 1 and not rows.inputFiles()
     rows = rows.orderBy("doc_id").collect()
     found = [
         (row.text, row.n_words, [row.text[span.start : span.end] for span in row.spans], row.item_ids, row.contaminated)
