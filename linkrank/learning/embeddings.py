@@ -5,17 +5,24 @@ Every resource starts with a pseudo-random vector, and repeatedly moves to the m
 draw pages together as links do. The model is a table that is spread over the cluster, not an object in one memory.
 """
 
+from functools import reduce
+from itertools import batched
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.functions.terms import iri_term
-from linkrank.graph import open_graph
+from linkrank.graph import Edges, open_graph
 from linkrank.operators.links import page_universe
 from linkrank.operators.triples import complete_triples
-from linkrank.plans.lineage import checkpoint, checkpoint_counting, checkpoint_with
+from linkrank.plans.lineage import checkpoint, checkpoint_counting, dropping_shuffles, measured_checkpoint
 from linkrank.plans.ordering import first_rows
+from linkrank.plans.sieve import sift
 from linkrank.plans.skew import join_skewed
 
+# A vector for every edge is many times the size of the graph, so only so many of its axes are in a shuffle at once.
+AXES_PER_PASS = 8
+
 
 def page_embeddings(
     triples: DataFrame, predicate: str, dimensions: int = 32, iterations: int = 3, seed: int = 0
@@ -26,37 +33,71 @@ def page_embeddings(
     axes = [f"x{axis}" for axis in range(dimensions)]
     is_context = (F.col("p") == iri_term(predicate)) | ~F.col("o").startswith('"')
     statements = complete_triples(triples).select(F.col("s").alias("src"), F.when(is_context, F.col("o")).alias("dst"))
-    sums = [F.expr(f"sum({axis}) AS {axis}") for axis in axes]
-    with open_graph(statements) as graph, graph.neighbours().cached() as neighbours:
+    with (
+        dropping_shuffles(triples.sparkSession),
+        open_graph(statements) as graph,
+        graph.neighbours().cached() as neighbours,
+    ):
         # A resource that everything mentions says little about any one page, so it pulls less.
         degrees = neighbours.rows.groupBy(F.col("src").alias("id")).count()
         pulls = graph.vertices.join(degrees, "id", "left").selectExpr("id", "1 / sqrt(1 + coalesce(count, 0)) AS pull")
         pulls = checkpoint(pulls)
-        vectors = pulls.selectExpr("*", *(f"xxhash64({seed}, '{axis}', id) / pow(2, 63) AS {axis}" for axis in axes))
-        for iteration in range(1, iterations + 1):
-            pulling = vectors.selectExpr("id", *(f"{axis} * pull AS {axis}" for axis in axes))
-            moved = neighbours.send(pulling).select("dst", *axes).union(pulling).groupBy(F.expr("dst AS id")).agg(*sums)
-            centre = {axis: F.expr(f"avg({axis})") for axis in axes} if iteration == iterations else {}
-            vectors, centre = checkpoint_with(_unit_length(moved, axes).join(pulls, "id"), centre, iteration)
+        sums = [_first_sums(neighbours, pulls, axes, seed)]
+        for _ in range(1, iterations):
+            scales = measured_checkpoint(_side_by_side([pulls, *sums]).selectExpr("id", "pull", _length(axes)))
+            sums = [moved for part in sums for moved in _next_sums(neighbours, part, scales)]
+        vectors = _unit_length(_side_by_side(sums), axes)
+        centre = vectors.agg(*(F.avg(axis).alias(axis) for axis in axes)).first()
         # Averaging makes all vectors lean one way. Taking most of that out leaves what tells pages apart.
         share = 1 - 1 / max(graph.n_pages, 1)
         centred = vectors.selectExpr("id", *(f"{axis} - {share * (centre[axis] or 0.0)!r}d AS {axis}" for axis in axes))
         packed = f"array({', '.join(f'float(round({axis}, 5))' for axis in axes)}) AS embedding"
-        embeddings = graph.labelled(_unit_length(centred, axes).selectExpr("id", packed))
-    return embeddings.join(page_universe(triples, predicate), "node", "left_semi")
+        pages = graph.identified(page_universe(triples, predicate).select("node"))
+        return graph.labelled(_unit_length(centred, axes).selectExpr("id", packed).join(pages, "id", "left_semi"))
 
 
 def link_affinity(embeddings: DataFrame, links: DataFrame) -> float | None:
     """How often the source of one of ``links`` is nearer to its target than to a random page. None without links."""
-    pages, n_pages = checkpoint_counting(first_rows(embeddings, ["node"]))
-    trials = links.withColumn("position", F.pmod(F.xxhash64("src", "dst"), F.lit(max(n_pages, 1))) + 1)
-    vectors = {"src": ("node", "source"), "dst": ("node", "target"), "position": ("position", "other")}
-    for key, (column, name) in vectors.items():
-        trials = checkpoint(join_skewed(trials, pages.select(column, "embedding").toDF(key, name), key))
+    pages, n_pages = checkpoint_counting(first_rows(embeddings.selectExpr("node AS drawn"), ["drawn"]))
+    trials = checkpoint(links.withColumn("position", F.pmod(F.xxhash64("src", "dst"), F.lit(max(n_pages, 1))) + 1))
+    trials = checkpoint(join_skewed(trials, pages, "position"))
+    for key, name in {"src": "source", "dst": "target", "drawn": "other"}.items():
+        needed, _ = sift(embeddings.select("node", "embedding").toDF(key, name), trials, key)
+        trials = checkpoint(join_skewed(trials, needed, key).drop(key))
     lead = "aggregate(zip_with(source, zip_with(target, other, (a, b) -> a - b), (a, b) -> a * b), 0d, (a, b) -> a + b)"
     return trials.agg(F.expr(f"avg((1 + sign({lead})) / 2)")).first()[0]
 
 
+def _first_sums(neighbours: Edges, pulls: DataFrame, axes: list[str], seed: int) -> DataFrame:
+    """A starting vector follows from its id, so only ids travel. Those bound for a hub are added up beforehand."""
+    heard = neighbours.send(pulls).selectExpr("dst AS id", "src", "pull").union(pulls.select("id", "id", "pull"))
+    ordinary, of_hubs = neighbours.hubs.split(heard)
+    parts = [ordinary.repartition("id"), *([of_hubs] if neighbours.hubs else [])]
+    starts = [f"xxhash64({seed}, '{axis}', src) / pow(2, 63) * pull AS {axis}" for axis in axes]
+    return checkpoint(reduce(DataFrame.union, (_add_up(part.selectExpr("id", *starts)) for part in parts)))
+
+
+def _next_sums(neighbours: Edges, sums: DataFrame, scales: DataFrame) -> list[DataFrame]:
+    """Move the axes of ``sums`` one iteration on, as one table for each pass. ``scales`` has their vectors' lengths."""
+    moved = []
+    for axes in batched(sums.columns[1:], AXES_PER_PASS):
+        pulling = sums.join(scales, "id").selectExpr("id", *(f"{axis} / length * pull AS {axis}" for axis in axes))
+        moved.append(checkpoint(_add_up(neighbours.send(pulling).selectExpr("dst AS id", *axes).union(pulling))))
+    return moved
+
+
+def _add_up(vectors: DataFrame) -> DataFrame:
+    sums = (F.sum(axis).alias(axis) for axis in vectors.columns[1:])
+    return vectors.groupBy("id").agg(*sums).sortWithinPartitions("id")
+
+
+def _side_by_side(tables: list[DataFrame]) -> DataFrame:
+    return reduce(lambda left, right: left.join(right, "id"), tables)
+
+
+def _length(axes: list[str]) -> str:
+    return f"greatest(sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)}), 1e-300d) AS length"
+
+
 def _unit_length(vectors: DataFrame, axes: list[str]) -> DataFrame:
-    length = f"greatest(sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)}), 1e-300d) AS length"
-    return vectors.selectExpr("*", length).selectExpr("id", *(f"{axis} / length AS {axis}" for axis in axes))
+    return vectors.selectExpr("*", _length(axes)).selectExpr("id", *(f"{axis} / length AS {axis}" for axis in axes))

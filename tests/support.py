@@ -1,8 +1,10 @@
 """Builders and comparisons that the tests share."""
 
+import json
 import math
-from collections.abc import Iterable
-from contextlib import AbstractContextManager
+from collections.abc import Iterable, Iterator
+from contextlib import AbstractContextManager, contextmanager
+from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 from pathlib import Path
 from unittest.mock import patch
@@ -10,11 +12,13 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from linkrank.files import Files
+from linkrank.plans.partitioning import co_partitioned
 from linkrank.sources.tables import SCHEMAS
 
 LINK = "link"
@@ -134,6 +138,49 @@ def shuffled_rows(table: DataFrame) -> list[int]:
     return sorted(written, reverse=True)
 
 
+@dataclass
+class Traffic:
+    """What went into a checkpoint with these ``columns``: the columns and the row count of each shuffle and scan."""
+
+    columns: list[str]
+    shuffles: list[tuple[list[str], int]] = field(default_factory=list)
+    scans: list[tuple[list[str], int]] = field(default_factory=list)
+
+
+@contextmanager
+def recorded_traffic(spark: SparkSession) -> Iterator[list[Traffic]]:
+    """Record the checkpoints of a ``with`` block, with no adaptive plans and no broadcasts but those asked for."""
+    frame_type, recorded = type(spark.range(0)), []
+    checkpoint = frame_type.checkpoint
+
+    def checkpoint_and_record(table: DataFrame) -> DataFrame:
+        saved, traffic = checkpoint(table), Traffic(table.columns)
+        pending = [table._jdf.queryExecution().executedPlan()]
+        while pending:
+            node = pending.pop()
+            name, children = node.nodeName(), node.children()
+            pending += [children.apply(number) for number in range(children.size())]
+            if name == "InMemoryTableScan":
+                pending.append(node.relation().cachedPlan())
+            elif name == "Exchange":
+                traffic.shuffles.append(_columns_and_count(node, "shuffleRecordsWritten"))
+            elif name == "Scan ExistingRDD":
+                traffic.scans.append(_columns_and_count(node, "numOutputRows"))
+        recorded.append(traffic)
+        return saved
+
+    with co_partitioned(spark, 0), patch.object(frame_type, "checkpoint", checkpoint_and_record):
+        yield recorded
+
+
+def largest_shuffle(recorded: Iterable[Traffic]) -> int:
+    return max(n_rows for traffic in recorded for _, n_rows in traffic.shuffles)
+
+
+def _columns_and_count(node: JavaObject, metric: str) -> tuple[list[str], int]:
+    return StructType.fromJson(json.loads(node.schema().json())).names, node.metrics().apply(metric).value()
+
+
 def _plain(value: object) -> object:
     return value.replace(tzinfo=None) if isinstance(value, datetime) else value
 
