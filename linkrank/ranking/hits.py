@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.graph import open_link_graph
-from linkrank.plans.lineage import checkpoint, checkpoint_with
+from linkrank.graph import Edges, open_link_graph
+from linkrank.plans.lineage import checkpoint, checkpoint_with, dropping_shuffles
 from linkrank.ranking.iteration import ITERATIONS_PER_CHECKPOINT
 
 
@@ -15,15 +15,18 @@ def hubs_and_authorities(triples: DataFrame, predicate: str, iterations: int) ->
     """
     if iterations < 1:
         raise ValueError(f"Hubs and authorities need at least one iteration, got {iterations}.")
-    total = F.sum("score").alias("score")
-    with open_link_graph(triples, predicate) as graph, graph.reversed_edges().cached() as backwards:
-        authorities = graph.edges.gather(graph.vertices.selectExpr("id", "1d AS score"), total)
+    with (
+        dropping_shuffles(triples.sparkSession),
+        open_link_graph(triples, predicate) as graph,
+        graph.reversed_edges().cached() as backwards,
+    ):
+        authorities = _pass_on(graph.edges, graph.vertices.selectExpr("id", "1d AS score"))
         for done in range(1, iterations):
             if done % ITERATIONS_PER_CHECKPOINT == 0:
                 authorities = _summing_to_one(authorities)
-            authorities = graph.edges.gather(backwards.gather(authorities, total), total)
+            authorities = _pass_on(graph.edges, _pass_on(backwards, authorities))
         authorities = _summing_to_one(authorities)
-        hubs = _summing_to_one(backwards.gather(authorities, total))
+        hubs = _summing_to_one(_pass_on(backwards, authorities))
         scores = (
             graph.vertices.join(hubs.toDF("id", "hub"), "id", "left")
             .join(authorities.toDF("id", "authority"), "id", "left")
@@ -32,6 +35,11 @@ def hubs_and_authorities(triples: DataFrame, predicate: str, iterations: int) ->
         return checkpoint(scores.fillna(0.0))
 
 
+def _pass_on(edges: Edges, scores: DataFrame) -> DataFrame:
+    """Sharded edges read the scores a second time, so without a checkpoint a chain would double with every step."""
+    return edges.gather(checkpoint(scores) if edges.hubs else scores, F.sum("score").alias("score"))
+
+
 def _summing_to_one(scores: DataFrame) -> DataFrame:
     """Checkpoint and rescale. The scores are linear, so doing it only now and then just keeps them from overflowing."""
     scores, measured = checkpoint_with(scores, {"total": F.sum("score")})
