@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.files import Files
+from linkrank.plans.sieve import sift
 from linkrank.plans.skew import join_small
 
 
@@ -144,7 +145,7 @@ class UpsertTable:
         self._batches.discard_own(before=previous + 1)
 
     def read(self, version: int | None = None) -> DataFrame:
-        """The table now, or as it was at a recent ``version``. Only base rows that a batch touches are merged."""
+        """The table now, or as it was at a recent ``version``. Only base rows that a batch may touch are merged."""
         base, pending = self._folders(version)
         if base is None:
             return self._merge(self._scan(pending))
@@ -152,10 +153,8 @@ class UpsertTable:
         if not pending:
             return base
         updates = self._scan(pending)
-        # Keys are never null. Saying so makes both joins read the base alike, so that it is shuffled once at most.
-        base, keys = _with_keys(base, self._key), _with_keys(updates, self._key).select(self._key)
-        touched = base.join(keys, self._key, "left_semi")
-        return self._merge(touched.unionByName(updates)).unionByName(base.join(keys, self._key, "left_anti"))
+        touched, untouched = sift(_with_keys(base, self._key), updates, self._key)
+        return self._merge(touched.unionByName(updates)).unionByName(untouched)
 
     def look_up(self, keys: DataFrame, version: int | None = None) -> DataFrame:
         """The rows of ``read`` that have one of the distinct ``keys``. They are picked out before the merge."""
