@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 TASK_ROWS_SETTING = "spark.linkrank.taskRows"
-DEFAULT_TASK_ROWS = 8_000_000
+DEFAULT_TASK_ROWS = 2_000_000
 MIN_TASK_ROWS = 50_000
 MIN_PARTITIONS = 2
 
+# With fewer waves of tasks than this, a last one that leaves cores idle costs much of a stage's time, so it is filled.
+_FEW_WAVES = 8
+
 # For each session and setting: its own value under the key None, then the values of the open ``overridden`` blocks.
 _claims: dict[tuple[str, str], dict[object, str | None]] = {}
 _claims_lock = threading.Lock()
@@ -20,8 +23,10 @@ _claims_lock = threading.Lock()
 def partitions_for(spark: SparkSession, n_rows: int) -> int:
     """Choose a partition count that keeps every core busy and every partition small enough for memory."""
     task_rows = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
-    worth_starting = min(spark.sparkContext.defaultParallelism, n_rows // MIN_TASK_ROWS)
-    return max(MIN_PARTITIONS, worth_starting, -(-n_rows // task_rows))
+    cores, needed = spark.sparkContext.defaultParallelism, -(-n_rows // task_rows)
+    if cores < needed < _FEW_WAVES * cores:
+        return -(-needed // cores) * cores
+    return max(MIN_PARTITIONS, min(cores, n_rows // MIN_TASK_ROWS), needed)
 
 
 def join_size(left: DataFrame, right: DataFrame, on: str) -> int:

@@ -109,17 +109,19 @@ def _iterate(graph: Graph, methods: Methods) -> Iterator[_Outcome]:
     stride = 1 if graph.hubs else ITERATIONS_PER_CHECKPOINT
     pages = first_ranks(linked, methods)
     for iteration in count():
-        if done := [name for name, method in methods.items() if method.iterations == iteration]:
-            yield pages.select("id", *done), iteration
+        done = [name for name, method in methods.items() if method.iterations == iteration]
+        if done or (iteration and iteration % stride == 0):
+            ranks = checkpoint(pages.select("id", *methods))
+            pages = linked.table.join(ranks, "id")
+        if done:
+            yield ranks.select("id", *done), iteration
         if not (methods := {name: method for name, method in methods.items() if name not in done}):
             return
-        if iteration and iteration % stride == 0:
-            pages = linked.table.join(checkpoint(pages.select("id", *methods)), "id")
         pages = next_ranks(linked, methods, pages)
 
 
 def _iterate_with_stop_test(graph: Graph, methods: Methods, max_iterations: int) -> Iterator[_Outcome]:
-    ranks, largest = without_links(first_ranks(graph, methods)), {}
+    ranks, largest = checkpoint(without_links(first_ranks(graph, methods))), {}
     for iteration in count():
         done = [name for name, method in methods.items() if method.iterations == iteration]
         done += [name for name, change in largest.items() if change < methods[name].tolerance]
@@ -145,13 +147,15 @@ def _propagate(graph: Graph, name: str, method: ChangePropagation, max_iteration
 
 def _combine(graph: Graph, methods: Methods, results: list[DataFrame]) -> DataFrame:
     """Put the methods side by side, add the pages that are in no link, and scale the rescaled methods to average 1."""
-    combined = graph.table.where(IS_LINKED).select("id", "node")
+    combined = graph.table.selectExpr("id", "node", f"{IS_LINKED} AS _is_linked")
     for result in results:
-        combined = combined.join(result, "id")
-    unlinked_ranks = [f"{_unlinked_rank(method, graph.n_pages)} AS {name}" for name, method in methods.items()]
-    unlinked = graph.table.where(f"NOT ({IS_LINKED})").selectExpr("id", "node", *unlinked_ranks)
+        combined = combined.join(result, "id", "left")
+    ranks = [
+        f"if(_is_linked, {name}, {_unlinked_rank(method, graph.n_pages)}) AS {name}" for name, method in methods.items()
+    ]
     table, means = checkpoint_with(
-        unlinked.unionByName(combined), {name: F.avg(name) for name, method in methods.items() if method.rescaled}
+        combined.selectExpr("id", "node", *ranks),
+        {name: F.avg(name) for name, method in methods.items() if method.rescaled},
     )
     return table.withColumns({name: F.col(name) / mean for name, mean in means.items()})
 
