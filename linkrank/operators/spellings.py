@@ -12,6 +12,7 @@ from linkrank.functions.terms import iri, iri_text, is_iri
 from linkrank.operators.links import link_endpoints, page_universe
 from linkrank.operators.triples import POSITIONS, complete_triples
 from linkrank.plans.lineage import checkpoint, checkpoint_counting
+from linkrank.plans.sieve import sift
 from linkrank.plans.skew import join_skewed, join_small
 
 
@@ -36,12 +37,18 @@ def iri_spelling_groups(triples: DataFrame, predicate: str, base: str) -> DataFr
     return join_skewed(spellings, shared, "canonical", at_most=n_terms).select("term", "canonical", "n_spellings")
 
 
-def merge_spellings(triples: DataFrame, predicate: str, base: str) -> DataFrame:
-    """The triples with every page in its canonical spelling. Repeats are folded first. Others may become equal."""
+def merge_spellings(triples: DataFrame, predicate: str, base: str, fold_repeats: bool = True) -> DataFrame:
+    """The triples with every page in its canonical spelling. Repeats are folded first. Others may become equal.
+
+    Without ``fold_repeats`` some repeats stay, and only the triples that may hold another spelling are shuffled.
+    """
     triples = complete_triples(triples)
-    variants = checkpoint(canonical_spellings(page_universe(triples, predicate), base)).where("term != canonical")
-    merged = triples.distinct()
+    spellings = checkpoint(canonical_spellings(page_universe(triples, predicate), base))
+    variants = checkpoint(spellings.where("term != canonical"))
+    by_subject, others = sift(triples, variants.toDF("s", "canonical"), "s")
+    by_object, untouched = sift(others, variants.toDF("o", "canonical"), "o")
+    merged = affected = checkpoint(by_subject.union(by_object).distinct())
     for position in ("s", "o"):
-        merged = join_small(merged, variants.toDF(position, "canonical"), position, "left", keys_from=triples)
+        merged = join_small(merged, variants.toDF(position, "canonical"), position, "left", keys_from=affected)
         merged = merged.withColumn(position, F.coalesce("canonical", position)).select(*POSITIONS)
-    return merged
+    return checkpoint(merged).union(untouched.distinct() if fold_repeats else untouched)

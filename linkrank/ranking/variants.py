@@ -165,8 +165,7 @@ def pagerank_redirects_resolved(
 
 def pagerank_spellings_merged(triples: DataFrame, predicate: str, base: str, iterations: int) -> DataFrame:
     """Classic PageRank in which all spellings of an address are one page, under its canonical IRI."""
-    with staged(merge_spellings(triples, predicate, base)) as merged:
-        return pagerank(merged, predicate, iterations)
+    return pagerank(merge_spellings(triples, predicate, base, fold_repeats=False), predicate, iterations)
 
 
 def host_rank(triples: DataFrame, predicate: str, iterations: int) -> DataFrame:
