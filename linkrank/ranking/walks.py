@@ -3,20 +3,25 @@
 Walks are moved in crowds. A row ``(id, port, n)`` stands for ``n`` walks on page ``id`` that will leave by its link
 number ``port``, or for ``n`` visits that are over if the port is ``_NO_PORT``. A step therefore shuffles at most one
 row per link and task, however many walks there are. Every draw is a hash, so a retried task repeats it exactly.
+
+Most steps move only the few longest walks. These look their links up in buckets, instead of passing over every link.
 """
 
+from contextlib import ExitStack
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.graph import Graph, open_link_graph
 from linkrank.operators.ranks import DAMPING, teleport_share
 from linkrank.plans.lineage import cached, checkpoint, checkpoint_with
 from linkrank.plans.ordering import numbered_per_group
+from linkrank.plans.partitioning import partitions_for
 from linkrank.plans.skew import hot_row_count
 
 STEPS_PER_CHECKPOINT = 8
+LINKS_PER_BUCKET = 64
 
 # Moving a walk costs far less than shuffling a row, so one task can take a crowd this many times a hot key's size.
 _CROWD_FACTOR = 100
@@ -36,25 +41,35 @@ def pagerank_by_walks(
     rank = teleport_share(damping) * F.col("visits") / walks_per_page
     max_crowd = _CROWD_FACTOR * hot_row_count(triples.sparkSession)
     is_moving = F.col("port") != _NO_PORT
-    with open_link_graph(triples, predicate) as graph, cached(_ports(graph)) as ports:
+    with open_link_graph(triples, predicate) as graph, ExitStack() as cache:
+        ports, buckets = cache.enter_context(cached(_ports(graph))), None
+        bucket = F.expr(f"coalesce(pmod(xxhash64(id, port), {graph.n_links // LINKS_PER_BUCKET + 1}L), 0) AS bucket")
+        # Walks reach a bucket one by one, so they must be so few that one task could take them all.
+        few_walks = graph.n_links // partitions_for(triples.sparkSession, graph.n_links)
         starts = graph.vertices.selectExpr("id", "out_degree", f"explode(sequence(1, {walks_per_page})) AS walk")
         first_port = _draw_port(f"'{seed}/0', id, walk", "out_degree", damping)
         crowds = _crowds(starts.selectExpr("id", f"{first_port} AS port", "1L AS n"))
         n_moving, tallies = graph.n_pages * walks_per_page, None
         for step in count(1):
-            crowds = _step(crowds, ports, f"{seed}/{step}", damping, max_crowd if n_moving > max_crowd else None)
+            moved = crowds.join(ports, ["id", "port"], "left") if buckets is None else _look_up(crowds, buckets)
+            walks = _step(moved, f"{seed}/{step}", damping, max_crowd if n_moving > max_crowd else None)
+            crowds = _crowds(walks if buckets is None else walks.select("*", bucket).repartition("bucket"))
             if step % STEPS_PER_CHECKPOINT:
                 continue
             crowds, measured = checkpoint_with(crowds, {"n_moving": F.sum(F.when(is_moving, F.col("n")))})
-            tallies = crowds.where(~is_moving) if tallies is None else tallies.union(crowds.where(~is_moving))
+            ended = crowds.where(~is_moving).select("id", "n")
+            tallies = ended if tallies is None else tallies.union(ended)
             crowds, n_moving = crowds.where(is_moving), measured["n_moving"]
             if not n_moving:
                 return graph.labelled(tallies.groupBy("id").agg(F.sum("n").alias("visits"))).withColumn("rank", rank)
+            if buckets is None and n_moving <= few_walks:
+                crowds, buckets = crowds.select("*", bucket), _in_buckets(ports, bucket)
+                cache.close()
+                cache.enter_context(cached(buckets))
 
 
-def _step(crowds: DataFrame, ports: DataFrame, salt: str, damping: float, split_at: int | None) -> DataFrame:
+def _step(moved: DataFrame, salt: str, damping: float, split_at: int | None) -> DataFrame:
     """Move every walk along its link. Walk number 0 of a crowd is no walk, but the tally of the visits left behind."""
-    moved = crowds.join(ports, ["id", "port"], "left")
     size = "if(dst IS NULL, 0, n)"
     if split_at is None:
         walks = moved.selectExpr("*", f"explode(sequence(0L, {size})) AS walk")
@@ -66,15 +81,35 @@ def _step(crowds: DataFrame, ports: DataFrame, salt: str, damping: float, split_
         )
     # Spark compiles numbers into its generated code but not strings, so a salt as text lets all steps share a class.
     next_port = _draw_port(f"'{salt}', id, port, walk", "dst_degree", damping)
-    return _crowds(
-        walks.selectExpr(
-            "if(walk = 0, id, dst) AS id", f"if(walk = 0, {_NO_PORT}, {next_port}) AS port", "if(walk = 0, n, 1) AS n"
-        )
+    return walks.selectExpr(
+        "if(walk = 0, id, dst) AS id", f"if(walk = 0, {_NO_PORT}, {next_port}) AS port", "if(walk = 0, n, 1) AS n"
     )
 
 
 def _crowds(walks: DataFrame) -> DataFrame:
-    return walks.groupBy("id", "port").agg(F.expr("sum(n) AS n"))
+    return walks.groupBy(*(name for name in walks.columns if name != "n")).agg(F.expr("sum(n) AS n"))
+
+
+def _in_buckets(ports: DataFrame, bucket: Column) -> DataFrame:
+    """The ``ports`` as one row per ``bucket``, with a parallel array for each column."""
+    return checkpoint(
+        ports.select(bucket, F.struct("*").alias("link"))
+        .repartition("bucket")
+        .sortWithinPartitions("bucket")
+        .groupBy("bucket")
+        .agg(F.collect_list("link").alias("links"))
+        .selectExpr("bucket", *(f"links.{name} AS {name}s" for name in ports.columns))
+    )
+
+
+def _look_up(crowds: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Give the crowds the ``dst`` and ``dst_degree`` of their link, or nulls if they have none."""
+    place = "int(array_position(arrays_zip(ids, ports), struct(id AS ids, port AS ports))) - 1"
+    return (
+        crowds.join(buckets, "bucket", "left")
+        .selectExpr("*", f"if(port = {_NO_PORT}, NULL, {place}) AS place")
+        .selectExpr("id", "port", "n", "get(dsts, place) AS dst", "get(dst_degrees, place) AS dst_degree")
+    )
 
 
 def _draw_port(walk_key: str, degree: str, damping: float) -> str:
