@@ -162,7 +162,8 @@ class UpsertTable:
         rows = self._scan(pending)
         if base is not None:
             rows = rows.unionByName(self._scan([base]).where(self._may_hold(base, keys)).select(rows.columns))
-        return self._merge(join_small(rows, keys, self._key, "left_semi"))
+        likely, _ = sift(rows, keys, self._key)
+        return self._merge(join_small(likely, keys, self._key, "left_semi"))
 
     def _folders(self, version: int | None) -> tuple[str | None, list[str]]:
         """The base, if there is one, and the later batches that make up a version."""
@@ -176,7 +177,7 @@ class UpsertTable:
             if self._n_buckets is None:
                 rows.write.parquet(path)
             else:
-                by_bucket = rows.withColumn("bucket", self._bucket(self._n_buckets)).repartition("bucket")
+                by_bucket = rows.withColumn("bucket", self._bucket(self._n_buckets)).hint("rebalance", "bucket")
                 by_bucket.write.partitionBy("bucket").parquet(f"{path}/n_buckets={self._n_buckets}")
 
     def _may_hold(self, base: str, keys: DataFrame) -> Column:
