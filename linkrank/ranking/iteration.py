@@ -147,12 +147,11 @@ def _propagate(graph: Graph, name: str, method: ChangePropagation, max_iteration
 
 def _combine(graph: Graph, methods: Methods, results: list[DataFrame]) -> DataFrame:
     """Put the methods side by side, add the pages that are in no link, and scale the rescaled methods to average 1."""
-    combined = graph.table.selectExpr("id", "node", f"{IS_LINKED} AS _is_linked")
+    unlinked = [f"{_unlinked_rank(method, graph.n_pages)} AS {name}_unlinked" for name, method in methods.items()]
+    combined = graph.table.selectExpr("id", "node", f"{IS_LINKED} AS _is_linked", *unlinked)
     for result in results:
         combined = combined.join(result, "id", "left")
-    ranks = [
-        f"if(_is_linked, {name}, {_unlinked_rank(method, graph.n_pages)}) AS {name}" for name, method in methods.items()
-    ]
+    ranks = [f"if(_is_linked, {name}, {name}_unlinked) AS {name}" for name in methods]
     table, means = checkpoint_with(
         combined.selectExpr("id", "node", *ranks),
         {name: F.avg(name) for name, method in methods.items() if method.rescaled},
