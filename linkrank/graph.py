@@ -22,6 +22,9 @@ from linkrank.plans.skew import HotKeys
 
 IS_LINKED = "n_rows_in > 0 OR out_degree > 0"
 
+# When partitions are sized, this many values sent along a link count as one row.
+_VALUES_PER_ROW = 8
+
 
 @dataclass(frozen=True)
 class Edges:
@@ -167,18 +170,21 @@ class Graph:
             yield replace(self, table=table)
 
 
-def open_link_graph(triples: DataFrame, predicate: str) -> AbstractContextManager[Graph]:
+def open_link_graph(triples: DataFrame, predicate: str, *, n_rankings: int = 1) -> AbstractContextManager[Graph]:
     """The graph of one predicate's links, with every subject as a page. An edge weighs its number of triples."""
-    return open_graph(link_pairs(triples, predicate, distinct=False), links_and_subjects(triples, predicate))
+    links = link_pairs(triples, predicate, distinct=False)
+    return open_graph(links, links_and_subjects(triples, predicate), n_rankings=n_rankings)
 
 
 @contextmanager
-def open_graph(links: DataFrame, with_pages: DataFrame | None = None) -> Iterator[Graph]:
+def open_graph(links: DataFrame, with_pages: DataFrame | None = None, *, n_rankings: int = 1) -> Iterator[Graph]:
     """Build the graph of ``links`` and keep it cached and co-partitioned for a ``with`` block.
 
     ``links`` has the terms ``src`` and ``dst`` and is read twice. A row with a null ``dst`` only declares a page. An
     edge weighs the sum of its rows' ``weight``, or their number if there is no such column. ``with_pages`` has the
     same links and further rows that declare pages, and then takes the place of ``links`` for the first reading.
+
+    A task reads a value per link for each of the ``n_rankings`` that share a pass, so many get smaller partitions.
     """
     pages, size = checkpoint_with(
         count_ends(links if with_pages is None else with_pages, F.expr("bool_or(is_source) AS is_subject")),
@@ -190,7 +196,11 @@ def open_graph(links: DataFrame, with_pages: DataFrame | None = None) -> Iterato
             "max_out_degree": F.expr("coalesce(max(out_degree), 0)"),
         },
     )
-    with co_partitioned(links.sparkSession, size["n_pages"] + size["n_links"]):
+    n_rows = max(
+        size["n_pages"] + size["n_links"],
+        size["n_links"] * n_rankings // _VALUES_PER_ROW,
+    )
+    with co_partitioned(links.sparkSession, n_rows):
         ids = TermIds.number(pages.selectExpr("node", "in_degree AS n_rows_in", "out_degree AS n_rows_out"))
         hubs = HotKeys.from_counts(ids.table, "id", "n_rows_out", at_most=size["max_out_degree"])
         weight = F.expr("sum(weight) AS weight" if "weight" in links.columns else "count(*) AS weight")

@@ -67,7 +67,8 @@ def pagerank_personalized(
     ``anchors`` has ``(topic, node, weight)``. Pages that a topic gives no rank are left out. Topics travel together,
     ``TOPICS_PER_PASS`` columns to a pass over the edges.
     """
-    with open_link_graph(triples, predicate) as graph:
+    n_rankings = anchors.select("topic").distinct().limit(TOPICS_PER_PASS).count()
+    with open_link_graph(triples, predicate, n_rankings=n_rankings) as graph:
         usable = checkpoint(usable_anchors(graph, anchors))
         # Dividing by the largest weight first keeps the totals finite.
         heaviest = usable.groupBy("topic").agg(F.max("weight").alias("heaviest"))
