@@ -24,6 +24,8 @@ IS_LINKED = "n_rows_in > 0 OR out_degree > 0"
 
 # When partitions are sized, this many values sent along a link count as one row.
 _VALUES_PER_ROW = 8
+# So do this many bytes of the pages' terms.
+_TERM_BYTES_PER_ROW = 32
 
 
 @dataclass(frozen=True)
@@ -194,11 +196,13 @@ def open_graph(links: DataFrame, with_pages: DataFrame | None = None, *, n_ranki
             "n_links": F.expr("coalesce(sum(out_degree), 0)"),
             "max_in_degree": F.expr("coalesce(max(in_degree), 0)"),
             "max_out_degree": F.expr("coalesce(max(out_degree), 0)"),
+            "term_bytes": F.expr("coalesce(sum(octet_length(string(node))), 0)"),
         },
     )
     n_rows = max(
         size["n_pages"] + size["n_links"],
         size["n_links"] * n_rankings // _VALUES_PER_ROW,
+        size.pop("term_bytes") // _TERM_BYTES_PER_ROW,
     )
     with co_partitioned(links.sparkSession, n_rows):
         ids = TermIds.number(pages.selectExpr("node", "in_degree AS n_rows_in", "out_degree AS n_rows_out"))
