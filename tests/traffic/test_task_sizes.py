@@ -2,7 +2,8 @@ from pyspark.sql import functions as F
 
 from linkrank.plans.partitioning import TASK_ROWS_SETTING, overridden
 from linkrank.ranking.pagerank import pagerank
-from tests.support import LINK, assert_rows, graph_of, page
+from linkrank.ranking.variants import trust_rank
+from tests.support import LINK, assert_rows, frame, graph_of, page
 
 NAMES = [f"{number:0126d}" for number in range(100)]
 
@@ -17,3 +18,8 @@ def assert_spread_by_bytes(spark, ranking, *values):
 
 def test_long_terms_get_smaller_partitions(spark):
     assert_spread_by_bytes(spark, lambda triples: pagerank(triples, LINK, 1), 1.0)
+
+
+def test_trusted_pages_with_long_terms_get_smaller_partitions(spark):
+    trusted = frame(spark, [(page(name),) for name in NAMES], "node string")
+    assert_spread_by_bytes(spark, lambda triples: trust_rank(triples, LINK, trusted, 1), 1.0, 1.0, 1.0)
