@@ -119,7 +119,7 @@ def pagerank_damping_sweep(
 ) -> DataFrame:
     """Classic ranks under several damping factors from one run: ``node`` and a column for each key of ``dampings``."""
     methods = {name: classic(iterations, damping=damping) for name, damping in dampings.items()}
-    with open_link_graph(triples, predicate) as graph:
+    with open_link_graph(triples, predicate, n_rankings=len(methods)) as graph:
         return rank_graph(graph, methods).table.drop("id")
 
 
