@@ -2,7 +2,7 @@ from pyspark.sql import functions as F
 
 from linkrank.plans.partitioning import TASK_ROWS_SETTING, overridden
 from linkrank.ranking.pagerank import pagerank
-from linkrank.ranking.variants import trust_rank
+from linkrank.ranking.variants import pagerank_weighted, trust_rank
 from tests.support import LINK, assert_rows, frame, graph_of, page
 
 NAMES = [f"{number:0126d}" for number in range(100)]
@@ -23,3 +23,8 @@ def test_long_terms_get_smaller_partitions(spark):
 def test_trusted_pages_with_long_terms_get_smaller_partitions(spark):
     trusted = frame(spark, [(page(name),) for name in NAMES], "node string")
     assert_spread_by_bytes(spark, lambda triples: trust_rank(triples, LINK, trusted, 1), 1.0, 1.0, 1.0)
+
+
+def test_weighted_links_between_long_terms_get_smaller_partitions(spark):
+    vocabulary = frame(spark, [(page(LINK), "iri", False, 2.0)], "predicates")
+    assert_spread_by_bytes(spark, lambda triples: pagerank_weighted(triples, vocabulary, 1), 1.0)
