@@ -28,3 +28,7 @@ def test_trusted_pages_with_long_terms_get_smaller_partitions(spark):
 def test_weighted_links_between_long_terms_get_smaller_partitions(spark):
     vocabulary = frame(spark, [(page(LINK), "iri", False, 2.0)], "predicates")
     assert_spread_by_bytes(spark, lambda triples: pagerank_weighted(triples, vocabulary, 1), 1.0)
+
+
+def test_the_scaled_teleport_term_counts_pages_however_partitions_are_sized(spark):
+    assert_spread_by_bytes(spark, lambda triples: pagerank(triples, LINK, 1, scale_teleport=True), 0.8515)
