@@ -13,8 +13,8 @@ def link_farm_signs(triples: DataFrame, predicate: str) -> DataFrame:
         return graph.labelled(neighbourhood_shapes(graph, graph.neighbours()))
 
 
-def neighbourhood_shapes(graph: Graph, neighbours: Edges) -> DataFrame:
-    """The columns of ``link_farm_signs`` by ``id``."""
+def neighbourhood_shapes(graph: Graph, neighbours: Edges, *kept: str) -> DataFrame:
+    """The columns of ``link_farm_signs`` by ``id``, beside the ``kept`` columns of the graph's vertices."""
     degrees = checkpoint(
         neighbours.rows.groupBy(F.col("src").alias("id")).agg(
             F.count("*").alias("n_neighbours"), F.count_if("mutual").alias("n_mutual")
@@ -22,7 +22,7 @@ def neighbourhood_shapes(graph: Graph, neighbours: Edges) -> DataFrame:
     )
     clustering = "if(n_neighbours < 2, 0d, 2d * n_triangles / (double(n_neighbours) * (n_neighbours - 1)))"
     return (
-        graph.vertices.select("id")
+        graph.vertices.select("id", *kept)
         .join(degrees, "id", "left")
         .join(_count_triangles(neighbours, degrees), "id", "left")
         .fillna(0, ["n_neighbours", "n_mutual", "n_triangles"])
