@@ -2,7 +2,7 @@ from pyspark.sql import functions as F
 
 from linkrank.plans.partitioning import TASK_ROWS_SETTING, overridden
 from linkrank.ranking.iteration import ITERATIONS_PER_CHECKPOINT
-from linkrank.ranking.pagerank import pagerank
+from linkrank.ranking.pagerank import pagerank, pagerank_normalized
 from linkrank.ranking.variants import pagerank_weighted, trust_rank
 from tests.support import LINK, assert_rows, frame, graph_of, page
 
@@ -37,3 +37,7 @@ def test_the_scaled_teleport_term_counts_pages_however_partitions_are_sized(spar
 
 def test_the_smaller_partitions_last_beyond_a_checkpoint_of_the_ranks(spark):
     assert_spread_by_bytes(spark, lambda triples: pagerank(triples, LINK, ITERATIONS_PER_CHECKPOINT + 1), 1.0)
+
+
+def test_link_endpoints_with_long_terms_get_smaller_partitions(spark):
+    assert_spread_by_bytes(spark, lambda triples: pagerank_normalized(triples, LINK, 1), 1.0)
