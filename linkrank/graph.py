@@ -71,9 +71,12 @@ class Edges:
         """Give the other columns of each row of ``state`` to the edges that leave its ``id``."""
         return self._send(self.table.join(state, "id"), state)
 
-    def send_attached(self, rows: DataFrame) -> DataFrame:
-        """As ``send``, for a state that is joined with the arrays of ``table`` already."""
-        return self._send(rows, rows.drop("dst", *self.values))
+    def send_attached(self, rows: DataFrame, hub_rows: DataFrame | None = None) -> DataFrame:
+        """As ``send``, for a state that is joined with the arrays of ``table`` already.
+
+        ``hub_rows`` are the hubs' own ``rows`` once more, and save reading all the others again to find them.
+        """
+        return self._send(rows, (rows if hub_rows is None else hub_rows).drop("dst", *self.values))
 
     def gather(self, state: DataFrame, *aggregates: Column) -> DataFrame:
         """Send ``state`` along the edges and aggregate it per receiving ``id``."""
@@ -171,6 +174,13 @@ class Graph:
         with cached(table):
             yield replace(self, table=table)
 
+    @contextmanager
+    def links_only(self) -> Iterator["Graph"]:
+        """The linked pages without their terms, for many passes over the links. A cached row is always read whole."""
+        table = checkpoint(self.table.where(IS_LINKED).drop("node"))
+        with cached(table):
+            yield replace(self, table=table)
+
 
 def open_link_graph(triples: DataFrame, predicate: str, *, n_rankings: int = 1) -> AbstractContextManager[Graph]:
     """The graph of one predicate's links, with every subject as a page. An edge weighs its number of triples."""

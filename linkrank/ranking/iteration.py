@@ -1,12 +1,13 @@
 """Run ranking methods over a graph. Power iterations share each pass over the links, with one column of ranks apiece.
 
-Fixed iterations need no old ranks. Their state, ``pages``, is the graph's table with the ranks beside the links. Each
-mentions the one before only once, so several can be chained into one job. A stop test compares with the old ranks, so
-its state, ``ranks``, is the vertices without their links, checkpointed after every iteration. It takes dozens of those,
-which repays laying the graph out in ``linkrank.ranking.blocks``, unless one task could hold it all.
+Fixed iterations need no old ranks. Their state is the ``inflows``, from which one reading of the graph's table makes
+``pages``, with the ranks beside the links. Each mentions the one before only once, so several can be chained into one
+job. A stop test compares with the old ranks, so its state, ``ranks``, is the vertices without their links, checkpointed
+after every iteration. It takes dozens of those, which repays laying the graph out in ``linkrank.ranking.blocks``,
+unless one task could hold it all.
 """
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -74,14 +75,12 @@ def rank_graph(
 
 def first_ranks(graph: Graph, methods: Methods) -> DataFrame:
     """The ``pages`` before the first iteration."""
-    return graph.table.selectExpr("*", *(f"{method.first_rank()} AS {name}" for name, method in methods.items()))
+    return _with_ranks(graph.table, methods, None, graph.n_pages)
 
 
 def next_ranks(graph: Graph, methods: Methods, pages: DataFrame) -> DataFrame:
     """The ``pages`` one iteration on."""
-    received = graph.join_pages(_inflows(methods, pages, graph.weighted_edges.send_attached, "dst", "weight"))
-    formulas = (f"{method.next_rank(f'{name}_inflow', graph.n_pages)} AS {name}" for name, method in methods.items())
-    return received.selectExpr("*", *formulas)
+    return _with_ranks(graph.table, methods, _next_inflows(graph, methods, pages), graph.n_pages)
 
 
 def without_links(pages: DataFrame) -> DataFrame:
@@ -95,33 +94,54 @@ def next_changes(graph: Graph, methods: Methods, ranks: DataFrame) -> DataFrame:
     for name, method in methods.items():
         rank = method.next_rank(f"{name}_inflow", graph.n_pages)
         columns += [f"{rank} - {name} AS {name}_change", f"{rank} AS {name}"]
-    return ranks.join(_inflows(methods, ranks, graph.weighted_edges.send), "id", "left").selectExpr(*columns)
+    inflows = _inflows(methods, graph.weighted_edges.send(_outflows(methods, ranks)))
+    return ranks.join(inflows, "id", "left").selectExpr(*columns)
 
 
-def _inflows(methods: Methods, state: DataFrame, send: Callable[[DataFrame], DataFrame], *links: str) -> DataFrame:
-    outflows, sums = [], []
-    for name, method in methods.items():
-        divisor, factor = ("out_weight", "weight") if method.weighted else ("out_degree", "1")
-        outflows.append(f"try_divide({name}, {divisor}) AS {name}_outflow")
-        sums.append(F.expr(f"sum({name}_outflow * {factor}) AS {name}_inflow"))
-    return send(state.selectExpr("id", *links, *outflows)).groupBy(F.expr("dst AS id")).agg(*sums)
+def _with_ranks(table: DataFrame, methods: Methods, inflows: DataFrame | None, n_pages: int) -> DataFrame:
+    """Rows of a graph's ``table`` with the ranks that their ``inflows`` give them, or else with their first ranks."""
+    if inflows is None:
+        return table.selectExpr("*", *(f"{method.first_rank()} AS {name}" for name, method in methods.items()))
+    formulas = (f"{method.next_rank(f'{name}_inflow', n_pages)} AS {name}" for name, method in methods.items())
+    return table.join(inflows, "id", "left").selectExpr("*", *formulas)
+
+
+def _next_inflows(graph: Graph, methods: Methods, pages: DataFrame, hub_pages: DataFrame | None = None) -> DataFrame:
+    edges = graph.weighted_edges
+    of_hubs = None if hub_pages is None else _outflows(methods, hub_pages)
+    return _inflows(methods, edges.send_attached(_outflows(methods, pages, "dst", *edges.values), of_hubs))
+
+
+def _outflows(methods: Methods, state: DataFrame, *links: str) -> DataFrame:
+    divisors = {name: "out_weight" if method.weighted else "out_degree" for name, method in methods.items()}
+    outflows = (f"try_divide({name}, {divisor}) AS {name}_outflow" for name, divisor in divisors.items())
+    return state.selectExpr("id", *links, *outflows)
+
+
+def _inflows(methods: Methods, sent: DataFrame) -> DataFrame:
+    factors = {name: "weight" if method.weighted else "1" for name, method in methods.items()}
+    sums = (F.expr(f"sum({name}_outflow * {factor}) AS {name}_inflow") for name, factor in factors.items())
+    return sent.groupBy(F.expr("dst AS id")).agg(*sums)
 
 
 def _iterate(graph: Graph, methods: Methods) -> Iterator[_Outcome]:
-    linked = replace(graph, table=graph.table.where(IS_LINKED))
     # The hubs read the state a second time, so with them a chain would double in size with each iteration.
     stride = 1 if graph.hubs else ITERATIONS_PER_CHECKPOINT
-    pages = first_ranks(linked, methods)
-    for iteration in count():
-        done = [name for name, method in methods.items() if method.iterations == iteration]
-        if done or (iteration and iteration % stride == 0):
-            ranks = checkpoint(pages.select("id", *methods))
-            pages = linked.table.join(ranks, "id")
-        if done:
-            yield ranks.select("id", *done), iteration
-        if not (methods := {name: method for name, method in methods.items() if name not in done}):
-            return
-        pages = next_ranks(linked, methods, pages)
+    with graph.links_only() as linked:
+        hubs = checkpoint(graph.hubs.split(linked.vertices)[1]) if graph.hubs else None
+        inflows = None
+        for iteration in count():
+            done = [name for name, method in methods.items() if method.iterations == iteration]
+            going_on = {name: method for name, method in methods.items() if name not in done}
+            if iteration and going_on and (done or iteration % stride == 0):
+                inflows = checkpoint(inflows.sortWithinPartitions("id"))
+            pages = _with_ranks(linked.table, methods, inflows, graph.n_pages)
+            if done:
+                yield checkpoint(pages.select("id", *done)), iteration
+            if not (methods := going_on):
+                return
+            hub_pages = _with_ranks(hubs, methods, inflows, graph.n_pages) if graph.hubs else None
+            inflows = _next_inflows(linked, methods, pages, hub_pages)
 
 
 def _iterate_with_stop_test(graph: Graph, methods: Methods, max_iterations: int) -> Iterator[_Outcome]:

@@ -1,6 +1,7 @@
 """PageRank with another teleport rule, other weights or another unit than the page."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -109,8 +110,9 @@ def trust_rank(triples: DataFrame, predicate: str, trusted: DataFrame, iteration
     methods = {"rank": classic(iterations), "trusted_rank": PowerIteration(iterations=iterations, restart="trust")}
     with open_link_graph(triples, predicate) as graph:
         trust = graph.identified(trusted.select("node").distinct().withColumn("trust", F.lit(1.0)))
-        with graph.with_attributes(trust) as vouched:
-            table = rank_graph(vouched, methods).table
+        # Fixed iterations read this table only at their start and end, which would not repay a copy of it.
+        vouched = replace(graph, table=graph.join_pages(checkpoint(trust.repartition("id"))))
+        table = rank_graph(vouched, methods).table
     return table.selectExpr("node", "rank", "trusted_rank", "least(trusted_rank / rank, 1) AS trusted_share")
 
 
