@@ -15,6 +15,11 @@ MIN_PARTITIONS = 2
 # With fewer waves of tasks than this, a last one that leaves cores idle costs much of a stage's time, so it is filled.
 _FEW_WAVES = 8
 
+# Before rows are counted, this many bytes of their files stand for one. A triple takes about that in Parquet.
+_FILE_BYTES_PER_ROW = 16
+# Under adaptive execution the second takes the place of the first, if it is set.
+_PARTITION_SETTINGS = "spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 # For each session and setting: its own value under the key None, then the values of the open ``overridden`` blocks.
 _claims: dict[tuple[str, str], dict[object, str | None]] = {}
 _claims_lock = threading.Lock()
@@ -40,6 +45,20 @@ def join_size(left: DataFrame, right: DataFrame, on: str) -> int:
     return per_key.agg(F.sum("n_rows")).first()[0] or 0
 
 
+def sized_by_files(rows: DataFrame) -> AbstractContextManager[None]:
+    """Give the shuffles of a ``with`` block enough partitions for the files behind ``rows``, without reading them.
+
+    A session keeps its own count if that is higher, as it does for rows that come from no files.
+    """
+    spark, leaves = rows.sparkSession, rows._jdf.queryExecution().analyzed().collectLeaves()
+    sources = (leaves.apply(number) for number in range(leaves.size()))
+    relations = (source.relation() for source in sources if source.nodeName() == "LogicalRelation")
+    n_bytes = sum(files.sizeInBytes() for files in relations if files.getClass().getSimpleName() == "HadoopFsRelation")
+    needed = partitions_for(spark, n_bytes // _FILE_BYTES_PER_ROW) if n_bytes else 0
+    too_low = [name for name in _PARTITION_SETTINGS if int(spark.conf.get(name) or needed) < needed]
+    return overridden(spark, dict.fromkeys(too_low, str(needed)))
+
+
 def co_partitioned(spark: SparkSession, n_rows: int) -> AbstractContextManager[None]:
     """Plan the queries of a ``with`` block so that tables hashed on the same key join without a shuffle.
 

@@ -16,6 +16,7 @@ from linkrank.operators.spellings import merge_spellings
 from linkrank.operators.triples import complete_triples, distinct_subjects
 from linkrank.plans.lineage import checkpoint, checkpoint_counting, checkpoint_with, staged
 from linkrank.plans.ordering import first_rows
+from linkrank.plans.partitioning import sized_by_files
 from linkrank.plans.skew import join_small
 from linkrank.ranking.iteration import MAX_ITERATIONS, NotSettledError, rank_graph
 from linkrank.ranking.methods import PowerIteration, classic
@@ -134,7 +135,11 @@ def pagerank_weighted(triples: DataFrame, vocabulary: DataFrame, iterations: int
     links = edges.select(F.col("s").alias("src"), F.col("o").alias("dst"), (F.col("weight") / heaviest).alias("weight"))
     subjects = distinct_subjects(triples).toDF("src")
     method = PowerIteration(iterations=iterations, weighted=True)
-    with staged(links.unionByName(subjects, allowMissingColumns=True)) as rows, open_graph(rows) as graph:
+    with (
+        sized_by_files(triples),
+        staged(links.unionByName(subjects, allowMissingColumns=True)) as rows,
+        open_graph(rows) as graph,
+    ):
         return rank_graph(graph, {"rank": method}).ranks("rank")
 
 
