@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from linkrank.operators.ids import TermIds
 from linkrank.operators.links import count_ends, link_pairs, links_and_subjects
 from linkrank.plans.lineage import cached, checkpoint, checkpoint_with
-from linkrank.plans.partitioning import co_partitioned
+from linkrank.plans.partitioning import co_partitioned, sized_by_files
 from linkrank.plans.skew import HotKeys
 
 IS_LINKED = "n_rows_in > 0 OR out_degree > 0"
@@ -198,17 +198,19 @@ def open_graph(links: DataFrame, with_pages: DataFrame | None = None, *, n_ranki
 
     A task reads a value per link for each of the ``n_rankings`` that share a pass, so many get smaller partitions.
     """
-    pages, size = checkpoint_with(
-        count_ends(links if with_pages is None else with_pages, F.expr("bool_or(is_source) AS is_subject")),
-        {
-            "n_pages": F.expr("count(*)"),
-            "n_subjects": F.expr("count_if(is_subject)"),
-            "n_links": F.expr("coalesce(sum(out_degree), 0)"),
-            "max_in_degree": F.expr("coalesce(max(in_degree), 0)"),
-            "max_out_degree": F.expr("coalesce(max(out_degree), 0)"),
-            "term_bytes": F.expr("coalesce(sum(octet_length(string(node))), 0)"),
-        },
-    )
+    declared = links if with_pages is None else with_pages
+    with sized_by_files(declared):
+        pages, size = checkpoint_with(
+            count_ends(declared, F.expr("bool_or(is_source) AS is_subject")),
+            {
+                "n_pages": F.expr("count(*)"),
+                "n_subjects": F.expr("count_if(is_subject)"),
+                "n_links": F.expr("coalesce(sum(out_degree), 0)"),
+                "max_in_degree": F.expr("coalesce(max(in_degree), 0)"),
+                "max_out_degree": F.expr("coalesce(max(out_degree), 0)"),
+                "term_bytes": F.expr("coalesce(sum(octet_length(string(node))), 0)"),
+            },
+        )
     n_rows = max(
         size["n_pages"] + size["n_links"],
         size["n_links"] * n_rankings // _VALUES_PER_ROW,

@@ -1,7 +1,11 @@
 from unittest.mock import patch
 
+from pyspark.sql import functions as F
+
+from linkrank.operators.ids import TermIds
 from linkrank.plans import lineage
 from linkrank.plans.partitioning import TASK_ROWS_SETTING, overridden, sized_by_files
+from linkrank.ranking.pagerank import pagerank
 from linkrank.ranking.variants import pagerank_weighted
 from linkrank.sources.tables import read_table
 from tests.support import LINK, assert_rows, frame, link_rows, page, write_tables
@@ -38,3 +42,12 @@ def test_no_task_makes_half_of_the_weighted_links_distinct(spark, tmp_path):
         ranks = pagerank_weighted(ring, frame(spark, [(page(LINK), "iri", False, 2.0)], "predicates"), 1)
     assert_rows(ranks, [(page(number), 1.0) for number in range(N_PAGES)])
     assert max(largest) < N_PAGES / 2
+
+
+def test_no_task_counts_half_of_the_pages(spark, tmp_path):
+    ring = stored_ring(spark, tmp_path)
+    with overridden(spark, TOO_FEW), patch.object(TermIds, "number", wraps=TermIds.number) as numbering:
+        ranks = pagerank(ring, LINK, 1, scale_teleport=True)
+    assert_rows(ranks, [(page(number), 0.85 + 0.15 / N_PAGES) for number in range(N_PAGES)])
+    (counted,) = numbering.call_args.args
+    assert counted.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < N_PAGES / 2
