@@ -175,9 +175,13 @@ class Graph:
             yield replace(self, table=table)
 
     @contextmanager
-    def links_only(self) -> Iterator["Graph"]:
-        """The linked pages without their terms, for many passes over the links. A cached row is always read whole."""
-        table = checkpoint(self.table.where(IS_LINKED).drop("node"))
+    def links_only(self, *, weighted: bool) -> Iterator["Graph"]:
+        """The linked pages without their terms, for many passes over the links. A cached row is always read whole.
+
+        Only if ``weighted`` does it keep the weights, and so have ``weighted_edges``.
+        """
+        linked = self.table.where(IS_LINKED).drop("node")
+        table = checkpoint(linked if weighted else linked.drop("weight", "out_weight"))
         with cached(table):
             yield replace(self, table=table)
 

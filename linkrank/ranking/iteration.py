@@ -107,11 +107,15 @@ def _with_ranks(table: DataFrame, methods: Methods, inflows: DataFrame | None, n
 
 
 def _next_inflows(graph: Graph, methods: Methods, pages: DataFrame, hub_pages: DataFrame | None = None) -> DataFrame:
-    edges = graph.weighted_edges
+    edges = graph.weighted_edges if _any_weighted(methods) else graph.edges
     of_hubs = None if hub_pages is None else _outflows(methods, hub_pages)
     return _inflows(methods, edges.send_attached(_outflows(methods, pages, "dst", *edges.values), of_hubs))
 
 
+def _any_weighted(methods: Methods) -> bool:
+    return any(method.weighted for method in methods.values())
+
+
 def _outflows(methods: Methods, state: DataFrame, *links: str) -> DataFrame:
     divisors = {name: "out_weight" if method.weighted else "out_degree" for name, method in methods.items()}
     outflows = (f"try_divide({name}, {divisor}) AS {name}_outflow" for name, divisor in divisors.items())
@@ -127,7 +131,7 @@ def _inflows(methods: Methods, sent: DataFrame) -> DataFrame:
 def _iterate(graph: Graph, methods: Methods) -> Iterator[_Outcome]:
     # The hubs read the state a second time, so with them a chain would double in size with each iteration.
     stride = 1 if graph.hubs else ITERATIONS_PER_CHECKPOINT
-    with graph.links_only() as linked:
+    with graph.links_only(weighted=_any_weighted(methods)) as linked:
         hubs = checkpoint(graph.hubs.split(linked.vertices)[1]) if graph.hubs else None
         inflows = None
         for iteration in count():

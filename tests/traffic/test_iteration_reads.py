@@ -1,3 +1,4 @@
+from linkrank.ranking.pagerank import pagerank
 from linkrank.ranking.variants import trust_rank
 from tests.brute_force import PlainGraph, random_triples
 from tests.support import LINK, assert_rows, frame, recorded_traffic
@@ -21,3 +22,10 @@ def test_an_iteration_with_hubs_reads_the_links_once_in_place_and_no_terms(spark
     assert ["node" in columns for columns in readings_of_links(recorded)] == [True, True, *[False] * 5, True]
     shuffled = [columns for traffic in recorded for columns, _ in traffic.shuffles]
     assert not any({"dst", "out_degree"} <= {*columns} or "rank_inflow" in columns for columns in shuffled)
+
+
+def test_classic_iterations_read_no_weights(spark):
+    with recorded_traffic(spark) as recorded:
+        ranks = pagerank(frame(spark, TRIPLES, "triples"), LINK, 2)
+    assert_rows(ranks, GRAPH.classic(2).items())
+    assert ["weight" in columns for columns in readings_of_links(recorded)] == [True, False, False, False, True]
