@@ -178,10 +178,12 @@ class Graph:
     def links_only(self, *, weighted: bool) -> Iterator["Graph"]:
         """The linked pages without their terms, for many passes over the links. A cached row is always read whole.
 
-        Only if ``weighted`` does it keep the weights, and so have ``weighted_edges``.
+        Only if ``weighted`` does it keep the weights, and so have ``weighted_edges``. Even then a page whose links all
+        weigh 1 keeps none, and their ``weight`` is null.
         """
         linked = self.table.where(IS_LINKED).drop("node")
-        table = checkpoint(linked if weighted else linked.drop("weight", "out_weight"))
+        uneven = F.expr("if(array_min(weight) = 1 AND array_max(weight) = 1, array(), weight)")
+        table = checkpoint(linked.withColumn("weight", uneven) if weighted else linked.drop("weight", "out_weight"))
         with cached(table):
             yield replace(self, table=table)
 

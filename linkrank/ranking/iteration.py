@@ -123,7 +123,7 @@ def _outflows(methods: Methods, state: DataFrame, *links: str) -> DataFrame:
 
 
 def _inflows(methods: Methods, sent: DataFrame) -> DataFrame:
-    factors = {name: "weight" if method.weighted else "1" for name, method in methods.items()}
+    factors = {name: "coalesce(weight, 1)" if method.weighted else "1" for name, method in methods.items()}
     sums = (F.expr(f"sum({name}_outflow * {factor}) AS {name}_inflow") for name, factor in factors.items())
     return sent.groupBy(F.expr("dst AS id")).agg(*sums)
 

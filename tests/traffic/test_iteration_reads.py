@@ -1,7 +1,10 @@
-from linkrank.ranking.pagerank import pagerank
+from unittest.mock import patch
+
+from linkrank import graph
+from linkrank.ranking.pagerank import pagerank, pagerank_normalized
 from linkrank.ranking.variants import trust_rank
 from tests.brute_force import PlainGraph, random_triples
-from tests.support import LINK, assert_rows, frame, recorded_traffic
+from tests.support import LINK, assert_rows, frame, graph_of, recorded_traffic
 
 TRIPLES = random_triples(30, 60)
 GRAPH = PlainGraph(TRIPLES)
@@ -29,3 +32,12 @@ def test_classic_iterations_read_no_weights(spark):
         ranks = pagerank(frame(spark, TRIPLES, "triples"), LINK, 2)
     assert_rows(ranks, GRAPH.classic(2).items())
     assert ["weight" in columns for columns in readings_of_links(recorded)] == [True, False, False, False, True]
+
+
+def test_normalized_iterations_read_only_the_weights_of_pages_with_repeated_links(spark):
+    triples = graph_of(spark, [(1, 2), (1, 2), (1, 2), (1, 3), (2, 1), (2, 3), (3, 1)])
+    with patch.object(graph, "cached", wraps=graph.cached) as caching:
+        ranks = pagerank_normalized(triples, LINK, 1)
+    assert_rows(ranks, [("<1>", 0.15 + 0.85 * 1.5), ("<2>", 0.15 + 0.85 * 0.75), ("<3>", 0.15 + 0.85 * 0.75)])
+    (iterated,) = caching.call_args.args
+    assert_rows(iterated.selectExpr("explode(weight)"), [(1,), (3,)])
